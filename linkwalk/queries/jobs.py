@@ -44,9 +44,9 @@ def damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jump_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The pruned link graph's scores and their inequality under three jump models."""
+    """Scores and their inequality under three jump models, if pruning leaves any link."""
     rows = sweeps.scores_with_summary(sweeps.jump_sweep(_links(spark, folder), _output(spark)))
-    return rows.select("jump", "id", *_OUTCOME, "gini")
+    return rows.where(F.col("n_edges") > 0).select("jump", "id", *_OUTCOME, "gini")
 
 
 def mapreduce_rank_report(spark: SparkSession, folder: str) -> DataFrame:

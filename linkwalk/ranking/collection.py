@@ -7,6 +7,7 @@ row and ranks many such rows per task, so a thousand steps cost one shuffle. A g
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -30,6 +31,8 @@ from linkwalk.ranking.walk import STEP_SCHEMA, UNWEIGHTED, Walk
 from linkwalk.runtime.lineage import keep_and_measure, materialize
 from linkwalk.runtime.session import SMALL_GRAPH_ROWS, local_table
 
+logger = logging.getLogger(__name__)
+
 _FACTS = "n_vertices bigint, n_edges bigint, iterations int, converged boolean"
 _SUMMARY = ["n_vertices", "n_edges", "iterations", "converged", "total_score", "top_score", "gini"]
 
@@ -85,23 +88,27 @@ def rank_collection(graphs: Graph, study: Study) -> StudyTables:
     edges = graphs.edges.select(key, F.struct("src", "dst", "weight").alias("edge"))
     entries, seen = keep_and_measure(
         graphs.vertices.select(key, "id").unionByName(edges, allowMissingColumns=True),
-        F.count("*").alias("n_rows"),
+        F.count("id").alias("n_vertices"),
+        F.count("edge").alias("n_edges"),
         keep=materialize,
     )
+    logger.info("ranking graphs with %(n_vertices)d vertices and %(n_edges)d edges in all", seen)
+    n_rows = seen["n_vertices"] + seen["n_edges"]
     spark = entries.sparkSession
     limit = SMALL_GRAPH_ROWS.get(spark)
     parts = []
-    if seen["n_rows"] > limit:
+    if n_rows > limit:
         large = Lookup(entries.groupBy(key).count().where(F.col("count") > limit), [key])
         parts += _rank_each_large(materialize(large.join(entries, how="left_semi")), large, study)
         entries = large.join(entries, how="left_anti")
-    n_tasks = max(spark.sparkContext.defaultParallelism, seen["n_rows"] // SMALL_GRAPH_ROWS.default)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // SMALL_GRAPH_ROWS.default)
     parts.append(_rank_small(entries.repartition(n_tasks, key), key, study))
     return StudyTables(*(reduce(DataFrame.unionByName, same) for same in zip(*parts, strict=True)))
 
 
 def _rank_large(graph: Graph, study: Study) -> StudyTables:
     terrain = Terrain.for_walks(graph, study.walks.values())
+    logger.info("ranking %d vertices and %d edges", terrain.n_vertices, terrain.n_edges)
     rankings = rank_many(terrain, study.walks)
     if study.normalize:
         rankings = {value: ranking.normalized() for value, ranking in rankings.items()}

@@ -109,6 +109,13 @@ class _Run:
     def jump_weight(self) -> str:
         return self.confined(f"coalesce(double({self.walk.jump}), 0D)" if self.walk.jump else "1D")
 
+    def landing(self) -> str:
+        """SQL for the part of the current pool that jumps to a vertex."""
+        # Inside an array, the changing number stays out of the generated code, which is then
+        # compiled once instead of at every step.
+        rate = _double(self.pool / self.jump_total)
+        return f"array({rate}, {rate})[int({self.flag})] * {self.jump_weight()}"
+
     def start_score(self) -> str:
         uniform = _double(1 / max(self.n_vertices, 1))
         return self.confined(f"coalesce({self.walk.start}, 0D)" if self.walk.start else uniform)
@@ -181,8 +188,7 @@ def _steps(
     while not any(run.is_finished for run in runs):
         # A vertex's own row travels with the amounts sent to it. Joining it back instead would
         # square the optimizer's size estimate at every step, until planning stalls on it.
-        jumps = [f"{_double(r.pool / r.jump_total)} * {r.jump_weight()} AS {r.score}" for r in runs]
-        own = state.selectExpr("id", *jumps, *kept)
+        own = state.selectExpr("id", *(f"{run.landing()} AS {run.score}" for run in runs), *kept)
         arriving = links.send(state, amounts).selectExpr("id", *damped, *["NULL"] * len(kept))
         previous = state
         state, seen = keep_and_measure(own.union(arriving).groupBy(vertex).agg(*totals), *measures)
