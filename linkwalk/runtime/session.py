@@ -32,22 +32,30 @@ TASK_ROWS = Setting("spark.linkwalk.taskRows", 4_000_000)
 SMALL_GRAPH_ROWS = Setting("spark.linkwalk.smallGraphRows", 1_000_000)
 
 
-def build_session(
-    app_name: str = "linkwalk", master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library also works with any session of the caller's own."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
+    builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
+    """A session on this machine, tuned for the many short jobs that small graphs give."""
+    settings = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    return build_session("linkwalk", settings)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block and then put the old ones back."""

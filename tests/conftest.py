@@ -7,7 +7,7 @@ import pytest
 from linkwalk.runtime.session import (
     HOT_KEY_ROWS,
     SMALL_GRAPH_ROWS,
-    build_session,
+    local_session,
     scoped_settings,
 )
 from tests import samples
@@ -19,13 +19,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
+    session = local_session()
     # A zone far from UTC shows up any result that depends on the session's zone.
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session("linkwalk-tests", "local[*]", settings)
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     session.sparkContext.setLogLevel("ERROR")
     return session
 
