@@ -108,6 +108,6 @@ def reverse_edges(graph: Graph) -> Graph:
 def flag_unlisted_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add ``unlisted_end``: whether either end of an edge is missing from ``vertices``."""
     known = Lookup(vertices.select("id", F.lit(True).alias("listed")), ["id"])
-    flagged = known.join(known.join(edges, ["src"], "left", "src_"), ["dst"], "left", "dst_")
+    flagged = known.join_both_ends(edges, "left")
     unlisted = F.col("src_listed").isNull() | F.col("dst_listed").isNull()
     return flagged.select(*edges.columns, unlisted.alias("unlisted_end"))

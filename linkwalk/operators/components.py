@@ -49,7 +49,6 @@ def _pick_leaders(edges: DataFrame) -> Lookup:
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = leaders.join(edges, [end], "left", prefix=f"{end}_")
-    merged = edges.select(*(F.coalesce(f"{end}_leader", end).alias(end) for end in ("src", "dst")))
+    led = leaders.join_both_ends(edges, "left")
+    merged = led.select(*(F.coalesce(f"{end}_leader", end).alias(end) for end in ("src", "dst")))
     return order_ends(merged).where(F.col("src") != F.col("dst")).distinct()

@@ -92,7 +92,7 @@ def degree_share(graph: Graph, direction: str) -> DataFrame:
 
 def transition_probabilities(graph: Graph) -> DataFrame:
     """The chance ``p`` that a walker at ``src`` moves to ``dst``; no rows without out-weight."""
-    edges = to_directed(graph).materialized().edges
+    edges = to_directed(graph.materialized()).edges
     weighed = with_totals(edges, [*graph.by, "src"], F.sum("weight").alias("out_weight"))
     chance = F.col("weight") / F.col("out_weight")
     return weighed.where(F.col("out_weight") > 0).select(*graph.by, "src", "dst", chance.alias("p"))

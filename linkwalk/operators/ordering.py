@@ -64,8 +64,12 @@ def leaders(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position``.
 
-    Spark keeps only ``k`` rows per group in each task before it shuffles, so a huge group is safe.
+    For a small ``k``, Spark keeps only that many rows per group in each task before it shuffles.
+    Beyond its limit for that, all rows are numbered. Either way a huge group is safe.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = with_positions(rows, order, by).where(F.col("position") <= k)
+        return placed.select(*rows.columns, F.col("position").cast("int"))
     candidates = rows if by else rows.orderBy(*order).limit(k)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return candidates.withColumn("position", position).where(F.col("position") <= k)

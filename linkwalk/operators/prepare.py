@@ -11,6 +11,7 @@ from linkwalk.graph import Graph
 from linkwalk.operators.build import graph_from_edges, to_directed
 from linkwalk.operators.ordering import with_positions
 from linkwalk.operators.skew import Lookup
+from linkwalk.runtime.lineage import materialize
 
 
 def index_vertices(graph: Graph) -> DataFrame:
@@ -22,14 +23,13 @@ def index_vertices(graph: Graph) -> DataFrame:
 
 def relabel_graph(graph: Graph, labels: DataFrame) -> Graph:
     """Replace every vertex key by its ``id`` in the dictionary, keeping all attributes."""
-    numbers = Lookup(labels.withColumnRenamed("id", "_number"), [*graph.by, "label"])
-
-    def renumber(rows: DataFrame, column: str) -> DataFrame:
-        found = numbers.join(rows, [*graph.by, column])
-        return found.withColumn(column, F.col("_number")).select(*rows.columns)
-
-    listed = None if graph.listed is None else renumber(graph.listed, "id")
-    return replace(graph, edges=renumber(renumber(graph.edges, "src"), "dst"), listed=listed)
+    numbers = Lookup(labels.withColumnRenamed("id", "number"), [*graph.by, "label"])
+    ends = {end: F.col(f"{end}_number") for end in ("src", "dst")}
+    edges = numbers.join_both_ends(graph.edges).withColumns(ends).select(*graph.edges.columns)
+    if graph.listed is None:
+        return replace(graph, edges=edges)
+    listed = numbers.join(graph.listed, graph.key, prefix="_").withColumn("id", F.col("_number"))
+    return replace(graph, edges=edges, listed=listed.select(*graph.listed.columns))
 
 
 def restore_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,23 +45,18 @@ def drop_sinks(graph: Graph) -> Graph:
     ``dead_ends.peel_sinks`` follows such chains to their end. In an undirected graph only isolated
     vertices go.
     """
+    edges = materialize(graph.edges)
     if graph.directed:
-        edges = graph.materialized().edges
         sources = Lookup(edges.select(*graph.by, F.col("src").alias("id")).distinct(), graph.key)
-        edges, remaining = sources.join(edges, [*graph.by, "dst"], "left_semi"), sources.table
+        edges = sources.join(edges, [*graph.by, "dst"], "left_semi").select(*edges.columns)
+        remaining = sources.table
     else:
-        edges, remaining = graph.edges, Graph(graph.edges, by=graph.by).vertices
+        remaining = Graph(edges, by=graph.by).vertices
     if graph.listed is not None:
         remaining = remaining.join(graph.listed, graph.key, "left")
-    edges = edges.select(*graph.edges.columns)
     return replace(graph, edges=edges, listed=remaining, all_listed=True)
 
 
-def prune(graph: Graph) -> Graph:
-    """The directed graph without its sinks, under the original keys: what the jobs rank."""
-    return to_directed(drop_sinks(graph.materialized()))
-
-
 def prepare_graph(graph: Graph) -> tuple[Graph, DataFrame]:
     """The pruned graph with numbers for keys, and the dictionary of all keys, dropped ones too."""
     graph = graph.materialized()
@@ -76,8 +71,6 @@ def collapse(graph: Graph, attribute: str) -> Graph:
     """
     members = graph.listed.where(F.col(attribute).isNotNull())
     groups = Lookup(members.select(*graph.key, F.col(attribute).alias("group")), graph.key)
-    edges = graph.edges
-    for end in ("src", "dst"):
-        edges = groups.join(edges, [*graph.by, end], prefix=f"{end}_")
-    ends = {"src": F.col("src_group"), "dst": F.col("dst_group")}
-    return graph_from_edges(edges.withColumns(ends), directed=graph.directed, by=graph.by)
+    ends = {end: F.col(f"{end}_group") for end in ("src", "dst")}
+    edges = groups.join_both_ends(graph.edges).withColumns(ends)
+    return graph_from_edges(edges, directed=graph.directed, by=graph.by)

@@ -53,8 +53,7 @@ def top_subgraph(graph: Graph, scores: DataFrame, k: int) -> Graph:
     Edges carry ``src_score`` and ``dst_score``.
     """
     taken = Lookup(leaders(scores, k, highest_first()).select("id", "score"), ["id"])
-    edges = taken.join(taken.join(graph.edges, ["src"], prefix="src_"), ["dst"], prefix="dst_")
-    edges = edges.select(*graph.edges.columns, "src_score", "dst_score")
+    edges = taken.join_both_ends(graph.edges).select(*graph.edges.columns, "src_score", "dst_score")
     vertices = taken.table if graph.listed is None else taken.table.join(graph.listed, "id", "left")
     return replace(graph, edges=edges, listed=vertices, all_listed=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkwalk.runtime.lineage import keep_and_measure
+from linkwalk.runtime.lineage import keep_and_measure, materialize
 from linkwalk.runtime.session import HOT_KEY_ROWS, broadcast_limit
 
 # Any key beyond this many most frequent ones holds under a thousandth of the rows.
@@ -48,11 +48,23 @@ class Lookup:
             prefix: Put before the names of the table's other columns.
         """
         on = list(on or self.key)
+        return self._join(rows, on, how, prefix, sampled=rows)
+
+    def join_both_ends(self, edges: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a vertex table onto ``src`` and ``dst``, with the prefixes ``src_`` and ``dst_``."""
+        joined = sampled = edges if self.is_small else materialize(edges)
+        for end in ("src", "dst"):
+            joined = self._join(joined, [*self.key[:-1], end], how, f"{end}_", sampled)
+        return joined
+
+    def _join(
+        self, rows: DataFrame, on: list[str], how: str, prefix: str, sampled: DataFrame
+    ) -> DataFrame:
         names = dict(zip(self.key, on, strict=True))
         table = self.table.toDF(*(names.get(name, prefix + name) for name in self.table.columns))
         if self.is_small:
             return rows.join(F.broadcast(table), on, how)
-        return _salted_join(rows, table, on, how)
+        return _salted_join(rows, table, on, how, _hot_key_hashes(sampled, on))
 
 
 def with_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
@@ -88,8 +100,9 @@ def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
     return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    hot_hashes = _hot_key_hashes(rows, on)
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot_hashes: list[int]
+) -> DataFrame:
     if not hot_hashes:
         return rows.join(table.hint("merge"), on, how)
     is_hot = F.xxhash64(*on).isin(hot_hashes)

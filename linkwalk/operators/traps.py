@@ -41,8 +41,8 @@ def find_traps(graph: Graph) -> DataFrame:
     coloured = _spread_lowest(degrees.select("id", first_colour.alias("colour")), upstream)
 
     undrained = Lookup(coloured.where(F.col("colour") != _DRAINED), ["id"])
-    suspects = undrained.join(undrained.join(edges, ["src"]), ["dst"], prefix="dst_")
-    suspects = materialize(suspects.withColumn("leaks", F.col("colour") != F.col("dst_colour")))
+    leaks = (F.col("src_colour") != F.col("dst_colour")).alias("leaks")
+    suspects = materialize(undrained.join_both_ends(edges).select("src", "dst", leaks))
     roots = undrained.table.where(F.col("colour") == own_colour)
     reached = _spread_lowest(roots, suspects.where("NOT leaks").select("src", "dst"))
 

@@ -34,7 +34,7 @@ class GraphInput:
         store = ResultStore(self.rejected.sparkSession, output)
         store.claim(input=self.identity, **settings)
         if not store.has("quarantine"):
-            store.write("quarantine", self.rejected, "reason")
+            store.quarantine(self.rejected)
         return store
 
 

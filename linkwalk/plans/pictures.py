@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from linkwalk.operators.prepare import prune
+from linkwalk.operators.prepare import drop_sinks
 from linkwalk.operators.report import scored_graph
 from linkwalk.plans.inputs import GraphInput
 from linkwalk.ranking.collection import Study, run_study
@@ -22,7 +22,7 @@ def export_scored_graph(
     """Prune and rank, then write the ``arcs`` and the ``vertices`` with score and display label."""
     study = Study("damping", "double", {float(damping): Walk(damping, max_iterations)})
     store = source.open_store(output, job="picture", limit=max_iterations, attribute=attribute)
-    graph = prune(source.graph)
+    graph = drop_sinks(source.graph)
     picture = scored_graph(graph, run_study(graph, study).scores, attribute)
     store.write("arcs", picture.edges.withColumn("damping", F.lit(float(damping))), "damping")
     store.write("vertices", picture.vertices, "damping")

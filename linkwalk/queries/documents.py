@@ -13,21 +13,16 @@ from linkwalk.sources.results import ResultStore
 from linkwalk.sources.tables import read_table
 
 
-def _quarantine(rejected: DataFrame) -> None:
-    spark = rejected.sparkSession
-    ResultStore(spark, scratch_folder(spark, "load")).write("quarantine", rejected, "reason")
-
-
 def _valid_documents(spark: SparkSession, folder: str) -> GmlCollection:
     documents = read_gml(read_table(spark, folder, "gml_docs")).materialized()
-    _quarantine(documents.rejected)
+    ResultStore.scratch(spark).quarantine(documents.rejected)
     return documents
 
 
 def read_zip_members(spark: SparkSession, folder: str) -> DataFrame:
     """The descriptions and GML files inside the archives, as text."""
     table = read_table(spark, folder, "archives")
-    _quarantine(archives.unreadable_archives(table))
+    ResultStore.scratch(spark).quarantine(archives.unreadable_archives(table))
     return archives.read_zip_members(table)
 
 
@@ -64,7 +59,7 @@ def read_archived_arcs(spark: SparkSession, folder: str) -> DataFrame:
 def graph_from_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero cells of the sound matrices as edges from row to column."""
     graphs, skipped = matrices.graph_from_adjacency(read_table(spark, folder, "adjacency"))
-    _quarantine(skipped)
+    ResultStore.scratch(spark).quarantine(skipped)
     return graphs.edges
 
 

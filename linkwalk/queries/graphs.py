@@ -11,6 +11,7 @@ from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import Lookup
 from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, TEAM_NUMBERS, degrees_of
 from linkwalk.ranking.walk import DAMPING
+from linkwalk.sources.results import ResultStore
 from linkwalk.sources.tables import league_graph, link_graph, read_table
 
 #: Points at most this far apart are linked.
@@ -19,7 +20,9 @@ RADIUS = 0.125
 
 def graph_from_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The merged links, with their number of sightings and whether they touch an unknown page."""
-    merged = build.merge_edges(read_table(spark, folder, "edges"), F.count("*").alias("n_rows"))
+    sightings = read_table(spark, folder, "edges")
+    ResultStore.scratch(spark).quarantine(build.rejected_edges(sightings))
+    merged = build.merge_edges(sightings, F.count("*").alias("n_rows"))
     return build.flag_unlisted_ends(merged, read_table(spark, folder, "vertices"))
 
 
@@ -109,7 +112,8 @@ def graph_size(spark: SparkSession, folder: str) -> DataFrame:
     sizes = {}
     for name, graph in graphs.items():
         raw = graph.materialized()
-        stages = {"raw": degrees.graph_size(raw), "prepared": degrees.graph_size(prepare.prune(raw))}
+        prepared = build.to_directed(prepare.drop_sinks(raw))
+        stages = {"raw": degrees.graph_size(raw), "prepared": degrees.graph_size(prepared)}
         sizes[name] = stack(stages, "stage", "string")
     return stack(sizes, "graph", "string")
 
@@ -189,7 +193,7 @@ SELECT id, in_degree / sum(in_degree) OVER () AS share FROM degrees"""
 
 def jump_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Where jumps land on the pruned link graph: uniformly, by in-degree and by out-degree."""
-    return degrees.jump_distributions(prepare.prune(link_graph(spark, folder, listed=False)))
+    return degrees.jump_distributions(prepare.drop_sinks(link_graph(spark, folder, listed=False)))
 
 
 JUMP_DISTRIBUTIONS_SQL = f"""WITH {LINK_GRAPH}, {PRUNED}, {degrees_of("kept_nodes", "kept_arcs")}
@@ -210,7 +214,7 @@ SELECT src, dst, weight / out_weight AS p FROM arcs JOIN degrees ON id = src WHE
 
 def edge_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """The message that each link of the pruned graph carries."""
-    graph = prepare.prune(link_graph(spark, folder, listed=False))
+    graph = prepare.drop_sinks(link_graph(spark, folder, listed=False))
     return messages.edge_contributions(graph, DAMPING)
 
 
@@ -224,7 +228,7 @@ EDGE_CONTRIBUTIONS_SQL = f"WITH {_MESSAGES} SELECT * FROM messages"
 
 def contribution_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each remaining page's score from the messages that it receives."""
-    graph = prepare.prune(link_graph(spark, folder, listed=False))
+    graph = prepare.drop_sinks(link_graph(spark, folder, listed=False))
     return messages.contribution_scores(graph, messages.edge_contributions(graph, DAMPING), DAMPING)
 
 

@@ -88,7 +88,7 @@ def link_rank_to_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def degree_teleport_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Scores on the pruned link graph when jumps land by in-degree, and by out-degree."""
     walks = {direction: Walk(jump=degree_column(direction)) for direction in DIRECTIONS}
-    rankings = models.rank_many(prepare.prune(link_graph(spark, folder, listed=False)), walks)
+    rankings = models.rank_many(prepare.drop_sinks(link_graph(spark, folder, listed=False)), walks)
     return stack({name: r.with_outcome() for name, r in rankings.items()}, "direction", "string")
 
 

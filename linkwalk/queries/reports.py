@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwalk.operators import report
 from linkwalk.operators.build import to_directed
-from linkwalk.operators.prepare import collapse, prune
+from linkwalk.operators.prepare import collapse, drop_sinks
 from linkwalk.queries.definitions import (
     LEAGUE_GRAPH,
     LINK_GRAPH,
@@ -144,7 +144,7 @@ def damping_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def jump_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far the five jump models lie from each other on the pruned link graph."""
     jumps = (*SWEEP_JUMPS, "in_degree_teleport", "out_degree_teleport")
-    return comparisons.jump_model_agreement(prune(link_graph(spark, folder, listed=False)), jumps)
+    return comparisons.jump_model_agreement(drop_sinks(link_graph(spark, folder, listed=False)), jumps)
 
 
 def pruning_effect(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from linkwalk.graph import Graph
 from linkwalk.operators.build import edge_weight
 from linkwalk.operators.degrees import degree_column
 from linkwalk.operators.ordering import leaders
-from linkwalk.operators.prepare import prune
+from linkwalk.operators.prepare import drop_sinks
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import with_totals
 from linkwalk.ranking.power import RUNS_AT_ONCE, RankingError, iterate
@@ -97,7 +97,7 @@ def pagerank_mapreduce(
 ) -> Ranking:
     """Prune the graph and rank it without weights until the total change is below ``threshold``."""
     walk = Walk.by_messages(damping, max_iterations, threshold)
-    return rank(prune(graph), walk)
+    return rank(drop_sinks(graph), walk)
 
 
 def rank_graph(
@@ -113,7 +113,7 @@ def rank_graph(
     Without ``normalize`` the raw scores are returned, and it is an error if they do not total 1.
     """
     walk = Walk.named(jump, damping, max_iterations, correction=correction)
-    ranking = rank(prune(graph), walk)
+    ranking = rank(drop_sinks(graph), walk)
     if normalize:
         return ranking.normalized()
     if ranking.steps and abs(ranking.mass - 1) > ATOL + RTOL:

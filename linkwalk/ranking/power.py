@@ -178,7 +178,7 @@ def _steps(
     carried |= {f"old_{run.score}": run.score for run in runs}
     kept = [f"{source} AS {name}" for name, source in carried.items()]
     amounts = {run.score: run.walk.weight for run in runs}
-    damped = [f"{_double(run.walk.damping)} * {run.score}" for run in runs]
+    inflows = [(run.walk.damping * F.sum(run.score)).alias(run.score) for run in runs]
     totals = [F.sum(run.score).alias(run.score) for run in runs]
     totals += [F.max(name).alias(name) for name in carried]
     measures = [F.struct(*run.totals(), *run.changes()).alias(run.score) for run in runs]
@@ -186,12 +186,13 @@ def _steps(
 
     state = first
     while not any(run.is_finished for run in runs):
-        # A vertex's own row travels with the amounts sent to it. Joining it back instead would
-        # square the optimizer's size estimate at every step, until planning stalls on it.
         own = state.selectExpr("id", *(f"{run.landing()} AS {run.score}" for run in runs), *kept)
-        arriving = links.send(state, amounts).selectExpr("id", *damped, *["NULL"] * len(kept))
+        arriving = links.send(state, amounts).groupBy(vertex).agg(*inflows)
+        # Both sides are partitioned alike, so this union needs no shuffle. A join would square the
+        # optimizer's size estimate at every step, until planning stalls on its digits.
+        updated = own.unionByName(arriving, allowMissingColumns=True).groupBy(vertex).agg(*totals)
         previous = state
-        state, seen = keep_and_measure(own.union(arriving).groupBy(vertex).agg(*totals), *measures)
+        state, seen = keep_and_measure(updated, *measures)
         if previous is not first and not keep_steps:
             discard(previous)
         for run in runs:

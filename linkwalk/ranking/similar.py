@@ -1,81 +1,92 @@
 """For every vertex, the vertices that a walk which keeps jumping back to it visits most.
 
 All these personalised rankings are estimated together by pushing mass backwards from each target
-(Andersen et al., "Local computation of PageRank contributions", 2007). Mass that is still unpushed
-bounds the error of every pair, and a hub passes on so little per link that it is rarely expanded.
+(Andersen et al., "Local computation of PageRank contributions", 2007). The mass that is still
+unpushed bounds the error of every pair. What arrives at one source totals at most 1 / (1 - d), so
+only a bounded number of its targets can be due for a push, even if it is a hub.
 """
 
 from __future__ import annotations
 
 import sys
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.functions.numbers import or_zero
 from linkwalk.graph import Graph
-from linkwalk.operators.degrees import transition_probabilities
+from linkwalk.operators.build import to_directed
+from linkwalk.operators.degrees import weighted_degrees
 from linkwalk.operators.ordering import leaders
-from linkwalk.operators.skew import Lookup
-from linkwalk.ranking.links import fixed_partitioning, packed_links
+from linkwalk.operators.skew import Lookup, use_all_cores
 from linkwalk.ranking.walk import DAMPING
-from linkwalk.runtime.lineage import keep_and_measure, materialize
+from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
 
-# Roughly how many rows a link gives rise to in the widest pass; it only sizes the tasks.
-_ROWS_PER_LINK = 20
+# After these passes an unsettled target also pushes amounts down to half the threshold, which
+# would otherwise creep over it one by one and take a pass each.
+_STRICT_PASSES = 4
 
 
 def similar_vertices(
     graph: Graph, k: int, error: float = 0.01, damping: float = DAMPING
 ) -> DataFrame:
-    """``source``, ``position``, ``neighbour`` and ``estimate`` for each source's ``k`` most visited.
+    """``source``, ``position``, ``neighbour`` and ``estimate`` of each source's ``k`` favourites.
 
-    No estimate is above the exact visit share or more than ``error`` below it, listed or not. A
-    source gets fewer than ``k`` rows only if it cannot reach that many other vertices.
+    No estimate is above the exact share of visits or more than ``error`` below it, listed or not.
+    A source gets fewer than ``k`` rows only if it cannot reach that many other vertices.
     """
     if not 0 < damping < 1 or error <= 0:
         raise ValueError("similarity needs a damping between 0 and 1, and a positive error")
-    arcs = materialize(transition_probabilities(graph).where(F.col("p") > 0))
-    pushed = _push_backwards(arcs, damping, error / damping)
-    own_first = [F.col("neighbour") != F.col("source"), F.desc("estimate"), "neighbour"]
-    best = materialize(leaders(pushed, k + 1, own_first, ["source"]).drop("position"))
-    others = _fill_up(best, arcs, k, damping).where(F.col("neighbour") != F.col("source"))
-    top = leaders(others, k, own_first[1:], ["source"])
-    estimate = F.greatest("estimate", F.lit(sys.float_info.min)).alias("estimate")
-    return top.select("source", "position", "neighbour", estimate)
-
-
-def _push_backwards(arcs: DataFrame, damping: float, threshold: float) -> DataFrame:
-    """Lower bounds for all pairs that any mass reached. Settled targets leave the loop."""
-    in_degrees = Lookup(
-        Graph(arcs).vertex_totals(incoming={"out_degree": F.lit(1)}),
-        ["id"],
-        or_zero(F.sum("out_degree")).alias("n_links"),
-        or_zero(F.max("out_degree")).alias("max_degree"),
+    graph = to_directed(graph.materialized())
+    numbered = weighted_degrees(graph).withColumn("number", F.monotonically_increasing_id())
+    vertices = Lookup(numbered.drop("in_weight"), ["id"])
+    arcs = vertices.join_both_ends(graph.edges.where(F.col("weight") > 0)).selectExpr(
+        "src_number AS src", "dst_number AS dst", "weight / src_out_weight AS p"
     )
-    backwards = in_degrees.join(arcs.selectExpr("dst AS src", "src AS dst", "p"), ["src"])
-    n_links, max_degree = in_degrees.measures["n_links"], in_degrees.measures["max_degree"]
+    arcs = materialize(use_all_cores(materialize(arcs)))
 
-    due = F.col("unpushed") > threshold
-    passed = damping * F.col("unpushed") * F.col("p")
+    start = vertices.table.selectExpr("number AS src", "number AS dst")
+    pairs = _push_backwards(start, arcs, damping, error / damping)
+    is_other, best_first = F.col("src") != F.col("dst"), [F.desc("estimate"), "dst"]
+    best = materialize(leaders(pairs, k + 1, [is_other, *best_first], ["src"]).drop("position"))
+    top = leaders(_fill_up(best, arcs, k, damping).where(is_other), k, best_first, ["src"])
+
+    keys = Lookup(vertices.table.select("number", "id"), ["number"])
+    return keys.join_both_ends(top).select(
+        F.col("src_id").alias("source"),
+        "position",
+        F.col("dst_id").alias("neighbour"),
+        F.greatest("estimate", F.lit(sys.float_info.min)).alias("estimate"),
+    )
+
+
+def _push_backwards(
+    start: DataFrame, arcs: DataFrame, damping: float, threshold: float
+) -> DataFrame:
+    """An ``estimate`` for all pairs that any mass reaches. Settled targets leave the loop."""
+    unpushed = F.col("unpushed")
     totals = [F.sum(name).alias(name) for name in ("mass", "unpushed")]
-    state = in_degrees.table.selectExpr("id", "id AS target", "1D AS mass", "1D AS unpushed")
+    state = start.withColumns({"mass": F.lit(1.0), "unpushed": F.lit(1.0)})
     settled = []
-    with (
-        fixed_partitioning(arcs.sparkSession, _ROWS_PER_LINK * n_links),
-        packed_links(backwards, ["p"], n_links, max_degree) as links,
-    ):
-        while (busy := Lookup(state.where(due).select("target").distinct(), ["target"])).n_rows:
-            settled.append(busy.join(state, how="left_anti"))
-            held = busy.join(state, how="left_semi").select(
-                "id", "target", "mass", F.when(~due, F.col("unpushed")).alias("unpushed")
-            )
-            sent = links.follow(state.where(due)).select("dst", "target", passed, passed)
-            state = materialize(held.union(sent).groupBy("id", "target").agg(*totals))
-    pairs = reduce(DataFrame.unionByName, settled, state)
+    for number in count(1):
+        unsettled = Lookup(state.where(unpushed > threshold).select("dst").distinct(), ["dst"])
+        if not unsettled.n_rows:
+            break
+        settled.append(unsettled.join(state, how="left_anti"))
+        active = unsettled.join(state, how="left_semi")
+        due = unpushed > (threshold if number <= _STRICT_PASSES else threshold / 2)
+
+        amounts = F.collect_list(F.struct("dst", "unpushed")).alias("amounts")
+        pushing = Lookup(active.where(due).groupBy("src").agg(amounts), ["src"])
+        offered = pushing.join(arcs, ["dst"]).select("src", "p", F.inline("amounts"))
+        passed = damping * F.col("p") * unpushed
+        held = active.select("src", "dst", "mass", F.when(~due, unpushed).alias("unpushed"))
+        merged = held.union(offered.select("src", "dst", passed, passed))
+        state = materialize(merged.groupBy("src", "dst").agg(*totals))
+        discard(pushing.table)
     estimate = ((1 - damping) * F.col("mass")).alias("estimate")
-    return pairs.select(F.col("id").alias("source"), F.col("target").alias("neighbour"), estimate)
+    return reduce(DataFrame.unionByName, settled, state).select("src", "dst", estimate)
 
 
 def _fill_up(best: DataFrame, arcs: DataFrame, k: int, damping: float) -> DataFrame:
@@ -83,23 +94,20 @@ def _fill_up(best: DataFrame, arcs: DataFrame, k: int, damping: float) -> DataFr
 
     A vertex's ``k + 1`` likeliest links are enough for that: if it has more, those fill any list.
     """
-    likeliest = leaders(arcs, k + 1, [F.desc("p"), "dst"], ["src"])
-    links = F.collect_list(F.struct("dst", "p")).alias("links")
-    onward = Lookup(likeliest.groupBy("src").agg(links), ["src"])
+    likeliest = leaders(arcs, k + 1, [F.desc("p"), "dst"], ["src"]).groupBy("src")
+    onward = Lookup(likeliest.agg(F.collect_list(F.struct("dst", "p")).alias("links")), ["src"])
     finished, growing = [], best
     for _ in range(k):
-        lengths = growing.groupBy("source").count().where(F.col("count") <= k)
-        short = Lookup(lengths, ["source"], F.sum("count").alias("n_pairs"))
+        lengths = growing.groupBy("src").count().where(F.col("count") <= k)
+        short = Lookup(lengths, ["src"], F.sum("count").alias("n_pairs"))
         if not short.n_rows:
             break
         finished.append(short.join(growing, how="left_anti"))
         known = short.join(growing, how="left_semi")
-        steps = onward.join(known, ["neighbour"]).select("source", "estimate", F.inline("links"))
-        further = steps.select("source", "dst", damping * F.col("estimate") * F.col("p"))
-        merged = known.union(further).groupBy("source", "neighbour")
-        growing, seen = keep_and_measure(
-            merged.agg(F.max("estimate").alias("estimate")), F.count("*").alias("n"), keep=materialize
-        )
-        if seen["n"] == short.measures["n_pairs"]:
+        steps = onward.join(known, ["dst"]).select("src", "estimate", F.inline("links"))
+        further = steps.select("src", "dst", damping * F.col("estimate") * F.col("p"))
+        merged = known.union(further).groupBy("src", "dst").agg(F.max("estimate").alias("estimate"))
+        growing, seen = keep_and_measure(merged, F.count("*").alias("n_pairs"), keep=materialize)
+        if seen["n_pairs"] == short.measures["n_pairs"]:
             break
     return reduce(DataFrame.unionByName, finished, growing)

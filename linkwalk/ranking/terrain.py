@@ -45,7 +45,7 @@ class Terrain:
     ):
         if graph.by:
             raise ValueError("this is a collection of graphs; use rank_collection")
-        self._graph = to_directed(graph).materialized()
+        self._graph = to_directed(graph.materialized())
         self._weights = {name: F.lit(1) if name == UNWEIGHTED else F.col(name) for name in weights}
         terms = {UNWEIGHTED: F.lit(1)} | self._weights
         incoming = {f"in_{name}": term for name, term in terms.items()}

@@ -123,6 +123,9 @@ class Walk:
             raise ValueError(f"max_iterations must be at least 1, not {self.max_iterations}")
         if self.correction not in CORRECTIONS:
             raise ValueError(f"correction must be one of {CORRECTIONS}, not {self.correction!r}")
+        for column in (self.weight, self.jump, self.retain, self.start, self.within):
+            if column is not None and not column.isidentifier():
+                raise ValueError(f"a run can only name columns with plain names, not {column!r}")
         if isinstance(self.stop, Accuracy) and (self.damping == 1 or self.jump or self.drifts):
             raise ValueError("accuracy needs uniform jumps, a fixed total and a damping below 1")
 

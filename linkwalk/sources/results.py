@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 from linkwalk.operators.scores import stack
 from linkwalk.ranking.walk import Ranking
 from linkwalk.runtime import files
+from linkwalk.runtime.lineage import scratch_folder
+
+logger = logging.getLogger(__name__)
 
 
 def fingerprint(*tables: DataFrame | None) -> list[list[int]]:
@@ -35,6 +39,11 @@ class ResultStore:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> ResultStore:
+        """An empty store in a new folder inside the checkpoint folder."""
+        return cls(spark, scratch_folder(spark, "results"))
+
     def claim(self, **settings: Any) -> None:
         """Tie the folder to a job's input and settings; refuse it if it holds another job's."""
         location = f"{self.path}/_settings.json"
@@ -50,6 +59,11 @@ class ResultStore:
         if not self.has(table):
             files.create_json(self.spark, self._schema_file(table), rows.schema.jsonValue())
 
+    def quarantine(self, rejected: DataFrame) -> None:
+        """Set rejected input rows aside, in one folder per ``reason``."""
+        self.write("quarantine", rejected, "reason")
+        logger.info("rejected rows are in %s/quarantine", self.path)
+
     def write_lines(self, table: str, rows: DataFrame, by: str, graph: Sequence[str] = ()) -> None:
         """Write the column ``line`` as text files that, taken by name, are in ``position`` order.
 

@@ -9,6 +9,8 @@ from linkwalk.graph import Graph
 from linkwalk.operators.build import rejected_edges, usable_edges
 from linkwalk.operators.changes import change_states, latest_states, rejected_changes
 from linkwalk.operators.inequality import gini
+from linkwalk.operators.skew import Lookup
+from linkwalk.runtime.lineage import discard
 from linkwalk.sources.snapshots import UpsertTable
 from linkwalk.streaming.job import StreamJob
 
@@ -102,8 +104,12 @@ class DailyLinkGiniJob(StreamJob):
         links = dated.select(F.to_date("seen_at").alias("seen_day"), "dst", F.lit(1).alias("n"))
         self._counts.upsert(links, batch)
 
-        days = [row.seen_day for row in links.select("seen_day").distinct().collect()]
-        counts = self._counts.read().where(F.col("seen_day").isin(days))
+        day = F.col("seen_day")
+        span = [F.min(day).alias("first"), F.max(day).alias("last")]
+        days = Lookup(links.select(day).distinct(), ["seen_day"], *span)
+        # The range reaches the Parquet scan, which can then skip the stored batches of other days.
+        in_span = day.between(days.measures["first"], days.measures["last"])
+        counts = days.join(self._counts.read().where(in_span), how="left_semi")
         figures = gini(counts.withColumn("score", F.col("n").cast("double")), ["seen_day"], "dst")
         report = figures.select(
             "seen_day",
@@ -114,6 +120,7 @@ class DailyLinkGiniJob(StreamJob):
             "gini",
         )
         self._report.upsert(report, batch)
+        discard(days.table)
 
     def result(self) -> DataFrame:
         return self._report.read().drop("batch")

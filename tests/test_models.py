@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import linkwalk
 from linkwalk import Tolerance, Walk
 from linkwalk.operators.messages import contribution_scores, edge_contributions
-from linkwalk.operators.prepare import prune
+from linkwalk.operators.prepare import drop_sinks
 from linkwalk.ranking.baskets import top_basket_items
 from linkwalk.ranking.power import RUNS_AT_ONCE, RankingError
 from linkwalk.runtime.session import local_table
@@ -60,7 +60,7 @@ def test_messages_ignore_weights_and_leak_at_dead_ends(spark):
 
 def test_a_drifting_total_is_reported_or_refused(spark):
     graph = small_graph(spark, RAGGED)
-    ranking = linkwalk.pagerank_no_inlinks(prune(graph), max_iterations=10)
+    ranking = linkwalk.pagerank_no_inlinks(drop_sinks(graph), max_iterations=10)
     assert in_key_order(ranking.scores) == [0.019467, 0.145141, 0.117062, 0.068265]
     assert (ranking.converged, ranking.mass) == (False, pytest.approx(0.349935, abs=1e-6))
     with pytest.raises(RankingError, match="instead of 1"):
