@@ -1,8 +1,7 @@
 """Choose the damping factor whose ranking best explains observed visits.
 
-One run serves all candidates. A step of the run at damping d moves the scores by (d / D) ** step
-times what it moves them at damping D (Boldi, Santini and Vigna, "PageRank as a function of the
-damping factor", 2005), so the scores at any d follow from the steps of the run at the highest.
+One run serves all candidates: as ``ranking.power`` explains, the scores at any damping follow from
+the steps of a run at a higher one.
 """
 
 from __future__ import annotations

@@ -24,10 +24,9 @@ from linkwalk.operators.inequality import array_gini, gini
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import Lookup
 from linkwalk.ranking.models import rank_many
-from linkwalk.ranking.power import RankingError
 from linkwalk.ranking.small_graphs import rank_batch
 from linkwalk.ranking.terrain import Terrain
-from linkwalk.ranking.walk import STEP_SCHEMA, UNWEIGHTED, Walk
+from linkwalk.ranking.walk import STEP_SCHEMA, UNWEIGHTED, RankingError, Walk
 from linkwalk.runtime.lineage import keep_and_measure, materialize
 from linkwalk.runtime.session import SMALL_GRAPH_ROWS, local_table
 

@@ -18,7 +18,7 @@ from linkwalk.operators.ordering import leaders
 from linkwalk.operators.prepare import drop_sinks
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import with_totals
-from linkwalk.ranking.power import RUNS_AT_ONCE, RankingError, iterate
+from linkwalk.ranking.power import RUNS_AT_ONCE, iterate
 from linkwalk.ranking.retention import rank_by_retention
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import (
@@ -27,8 +27,10 @@ from linkwalk.ranking.walk import (
     MESSAGE_ITERATIONS,
     MESSAGE_THRESHOLD,
     Ranking,
+    RankingError,
     Tolerance,
     Walk,
+    is_one,
 )
 from linkwalk.runtime.lineage import checkpoint
 
@@ -116,7 +118,7 @@ def rank_graph(
     ranking = rank(drop_sinks(graph), walk)
     if normalize:
         return ranking.normalized()
-    if ranking.steps and abs(ranking.mass - 1) > ATOL + RTOL:
+    if ranking.steps and not is_one(ranking.mass):
         raise RankingError(f"the scores total {ranking.mass} instead of 1")
     return ranking
 

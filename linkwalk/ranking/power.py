@@ -2,33 +2,31 @@
 
 A step is one Spark job with one shuffle: scores join their co-partitioned out-links, the amounts
 are added up by target, and the result is checkpointed. The few totals that steer the next step are
-observed while the checkpoint is written. Several runs advance side by side as columns of the same
-table, so they share that job, and each leaves the table at its own last step.
+observed while the checkpoint is written.
+
+Several runs advance side by side as columns of one table, so they share that job, and each ends at
+its own step. Runs with uniform jumps that differ only in damping even share one column of the
+shuffle: step k at damping d moves the scores by (d / D) ** k times what it moves them at damping D
+(Boldi, Santini and Vigna, "PageRank as a function of the damping factor", 2005).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkwalk.functions.numbers import ATOL, RTOL
 from linkwalk.ranking.terrain import Sender, Walkable
-from linkwalk.ranking.walk import Ranking, Step, Tolerance, Walk
+from linkwalk.ranking.walk import Ranking, RankingError, Step, Tolerance, Walk, is_one
 from linkwalk.runtime.lineage import discard, keep_and_measure
 
 #: Bounds the width of a shuffled row; further runs wait for another pass over the same links.
 RUNS_AT_ONCE = 10
 
 
-class RankingError(RuntimeError):
-    """A run did not deliver one score per vertex, or lost score that it should have kept."""
-
-
 def iterate(
     terrain: Walkable,
     walks: Sequence[Walk],
@@ -46,39 +44,40 @@ def iterate(
         earlier_steps: Steps that led to the start scores and count towards the step limit.
         keep_steps: Keep the scores of every step readable, instead of freeing them once passed.
     """
-    rankings: dict[int, Ranking] = {}
+    runs = [_Run(walk, f"score_{at}", list(earlier_steps)) for at, walk in enumerate(walks)]
     with terrain.links() as links:
-        for batch in batched(enumerate(walks), RUNS_AT_ONCE):
-            runs = [_Run(walk, number, list(earlier_steps)) for number, walk in batch]
-            state = _start(terrain.vertices, runs)
-            while True:
-                rankings |= {run.number: run.ranking(state) for run in runs if run.is_finished}
-                runs = [run for run in runs if not run.is_finished]
-                if not runs:
-                    break
-                for state in _steps(links, state, runs, terrain.n_vertices, keep_steps):
-                    for run in runs:
-                        run.halted = bool(after_step and after_step(run.ranking(state)))
-    return [rankings[number] for number in range(len(walks))]
-
-
-@dataclass
+        for together in batched(runs, RUNS_AT_ONCE):
+            _choose_leaders(together)
+            state, update = _start(terrain, together), None
+            while active := [run for run in together if not run.is_finished]:
+                # New code has to be compiled and warmed up, so finished runs ride along for a while.
+                if update is None or 2 * len(_with_leaders(active)) <= len(update.runs):
+                    update = _Update(links, _with_leaders(active))
+                previous = state
+                state, seen = update.apply(state)
+                for run in active:
+                    run.record(state, seen[run.score], terrain.n_vertices)
+                    run.halted = bool(after_step and after_step(run.ranking()))
+                if not keep_steps and all(run.state is not previous for run in together):
+                    discard(previous)
+    return [run.ranking() for run in runs]
+
+
+@dataclass(eq=False)
 class _Run:
-    """One run's columns in the shared table, and its progress."""
+    """One run's progress, and the SQL for its ``score`` column in the shared table."""
 
     walk: Walk
-    number: int
-    steps: list[Step] = field(default_factory=list)
+    score: str
+    steps: list[Step]
+    leader: _Run | None = None
+    state: DataFrame | None = None
     n_vertices: int = 0
     jump_total: float = 0.0
     pool: float = 0.0
     keeps_total: bool = False
     halted: bool = False
 
-    @property
-    def score(self) -> str:
-        return f"score_{self.number}"
-
     @property
     def flag(self) -> str:
         """The boolean column of the vertices whose score joins the pool."""
@@ -96,113 +95,137 @@ class _Run:
         return self.steps[-1].converged or at_limit or self.halted
 
     def fixed_columns(self) -> dict[str, str]:
-        """SQL for the vertex columns that the run reads at every step."""
+        """The vertex columns that the run reads at every step."""
         weight = self.walk.weight
         flags = {"dangling": f"out_{weight} = 0", "no_inlinks": f"in_{weight} = 0", "none": "false"}
         named = {name: name for name in (self.walk.jump, self.walk.within) if name}
         return {self.flag: flags[self.walk.correction], **named}
 
     def confined(self, value: str) -> str:
-        """SQL for a value that is 0 outside the run's subgraph."""
+        """A value that is 0 outside the run's subgraph."""
         return f"IF({self.walk.within}, {value}, 0D)" if self.walk.within else value
 
     def jump_weight(self) -> str:
         return self.confined(f"coalesce(double({self.walk.jump}), 0D)" if self.walk.jump else "1D")
 
-    def landing(self) -> str:
-        """SQL for the part of the current pool that jumps to a vertex."""
-        # Inside an array, the changing number stays out of the generated code, which is then
-        # compiled once instead of at every step.
-        rate = _double(self.pool / self.jump_total)
-        return f"array({rate}, {rate})[int({self.flag})] * {self.jump_weight()}"
-
     def start_score(self) -> str:
         uniform = _double(1 / max(self.n_vertices, 1))
         return self.confined(f"coalesce({self.walk.start}, 0D)" if self.walk.start else uniform)
 
-    def totals(self) -> list[Column]:
-        """The aggregates that the next step depends on."""
-        corrected = F.sum(F.when(F.col(self.flag), F.col(self.score)).otherwise(0.0))
-        mass = F.sum(self.score)
-        return [mass.alias("mass"), self.walk.pool(corrected, mass).alias("pool")]
-
-    def changes(self) -> list[Column]:
-        """The aggregates that describe the step just taken."""
-        old = F.col(f"old_{self.score}")
-        change = F.abs(F.col(self.score) - old)
-        return [
-            F.count(old).alias("n_scores"),
-            F.count_if(self.tolerance.is_moving(change, old)).alias("n_moving"),
-            F.sum(change).alias("l1"),
-            F.sqrt(F.sum(change * change)).alias("l2"),
-            F.max(change).alias("linf"),
-        ]
-
-    def record(self, seen: Row, n_rows: int) -> None:
+    def landing(self) -> str:
+        """The part of the current pool that jumps to a vertex."""
+        return f"{self._changing(self.pool / self.jump_total)} * {self.jump_weight()}"
+
+    def following(self) -> str:
+        """The next score, from the move that the leader has just made."""
+        lead = self.leader.score
+        factor = (self.walk.damping / self.leader.walk.damping) ** (len(self.steps) + 1)
+        return f"old_{self.score} + {self._changing(factor)} * ({lead} - old_{lead})"
+
+    def measures(self, of_step: bool) -> Column:
+        """The totals that the next step depends on and, after a step, how far it moved."""
+        figures = [f"sum({self.score}) AS mass", f"sum(IF({self.flag}, {self.score}, 0D)) AS flagged"]
+        if of_step:
+            old, change = f"old_{self.score}", f"abs({self.score} - old_{self.score})"
+            allowed = f"{_double(self.tolerance.atol)} + {_double(self.tolerance.rtol)} * {old}"
+            figures += [
+                f"count({old}) AS n_scores",
+                f"count(IF({change} > {allowed}, 1, NULL)) AS n_moving",
+                f"sum({change}) AS l1",
+                f"sqrt(sum(pow({change}, 2))) AS l2",
+                f"max({change}) AS linf",
+            ]
+        return F.expr(f"struct({', '.join(figures)}) AS {self.score}")
+
+    def record(self, state: DataFrame, seen: Row, n_rows: int) -> None:
         if seen.n_scores != n_rows:
             raise RankingError(f"{seen.n_scores} scores for {n_rows} vertices; are the ids unique?")
-        if self.keeps_total and not _is_one(seen.mass):
+        if self.keeps_total and not is_one(seen.mass):
             raise RankingError(f"the scores total {seen.mass} instead of 1")
         converged = self.tolerance.is_met(seen.n_moving, seen.l1)
-        number = len(self.steps) + 1
-        self.steps.append(Step(number, seen.l1, seen.l2, seen.linf, seen.mass, converged))
-        self.pool = seen.pool
-
-    def ranking(self, state: DataFrame) -> Ranking:
-        rows = state.where((self.walk.within or "true") if self.steps else "false")
-        scores = rows.selectExpr("id", f"{self.score} AS score")
-        return Ranking(scores, tuple(self.steps), self.n_vertices)
+        self.steps.append(Step(len(self.steps) + 1, seen.l1, seen.l2, seen.linf, seen.mass, converged))
+        self.state = state
+
+    def ranking(self) -> Ranking:
+        rows = self.state.where((self.walk.within or "true") if self.steps else "false")
+        return Ranking(rows.selectExpr("id", f"{self.score} AS score"), tuple(self.steps), self.n_vertices)
+
+    def _changing(self, value: float) -> str:
+        # Inside an array, a number stays out of the generated code, which is then compiled once
+        # instead of at every step.
+        return f"array({_double(value)}, {_double(value)})[int({self.flag})]"
+
+
+class _Update:
+    """One step for a fixed set of runs."""
+
+    def __init__(self, links: Sender, runs: list[_Run]):
+        self.runs = runs
+        self._links = links
+        self._senders = [run for run in runs if not run.leader]
+        carried = {name: name for run in runs for name in run.fixed_columns()}
+        carried |= {f"old_{run.score}": run.score for run in runs}
+        self._carried = [f"{source} AS {name}" for name, source in carried.items()]
+        self._inflows = [(r.walk.damping * F.sum(r.score)).alias(r.score) for r in self._senders]
+        self._merged = [F.sum(run.score).alias(run.score) for run in self._senders]
+        self._merged += [F.max(name).alias(name) for name in carried]
+        self._measures = [run.measures(of_step=True) for run in runs]
+
+    def apply(self, state: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
+        """The next state, and each run's measures of it."""
+        landings = [f"{run.landing()} AS {run.score}" for run in self._senders]
+        own = state.selectExpr("id", *landings, *self._carried)
+        sent = self._links.send(state, {run.score: run.walk.weight for run in self._senders})
+        arriving = sent.groupBy("id").agg(*self._inflows)
+        # Both sides are partitioned alike, so this union needs no shuffle. A join would square the
+        # optimizer's size estimate at every step, until planning stalls on its digits.
+        updated = own.unionByName(arriving, allowMissingColumns=True).groupBy("id").agg(*self._merged)
+        if followers := [f"{run.following()} AS {run.score}" for run in self.runs if run.leader]:
+            updated = updated.selectExpr("*", *followers)
+        state, seen = keep_and_measure(updated, *self._measures)
+        _fill_pools(self.runs, seen)
+        return state, seen
 
 
-def _start(vertices: DataFrame, runs: list[_Run]) -> DataFrame:
+def _start(terrain: Walkable, runs: Sequence[_Run]) -> DataFrame:
     """The table of start scores, partitioned like the links."""
-    sums = [f"array(sum({run.confined('1D')}), sum({run.jump_weight()}))" for run in runs]
-    for run, (n_vertices, jump_total) in zip(runs, vertices.selectExpr(*sums).first(), strict=True):
+    sizes = [(terrain.n_vertices, terrain.n_vertices)] * len(runs)
+    if any(run.walk.jump or run.walk.within for run in runs):
+        sums = [f"array(sum({run.confined('1D')}), sum({run.jump_weight()}))" for run in runs]
+        sizes = terrain.vertices.selectExpr(*sums).first()
+    for run, (n_vertices, jump_total) in zip(runs, sizes, strict=True):
         run.n_vertices, run.jump_total = int(n_vertices or 0), jump_total or 0.0
+
     columns = {name: sql for run in runs for name, sql in run.fixed_columns().items()}
     columns |= {run.score: run.start_score() for run in runs}
-    state = vertices.selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    measures = [F.struct(*run.totals()).alias(run.score) for run in runs]
-    state, seen = keep_and_measure(state.repartition("id"), *measures)
+    rows = terrain.vertices.selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    state, seen = keep_and_measure(rows.repartition("id"), *(r.measures(of_step=False) for r in runs))
+    _fill_pools(runs, seen)
     for run in runs:
-        run.pool = seen[run.score].pool
-        run.keeps_total = run.walk.correction == "dangling" and _is_one(seen[run.score].mass or 0)
+        run.state = state
+        run.keeps_total = run.walk.correction == "dangling" and is_one(seen[run.score].mass or 0.0)
     return state
 
 
-def _steps(
-    links: Sender, first: DataFrame, runs: list[_Run], n_rows: int, keep_steps: bool
-) -> Iterator[DataFrame]:
-    """Advance all runs together, yielding the table after each step, until one of them ends."""
-    carried = {name: name for run in runs for name in run.fixed_columns()}
-    carried |= {f"old_{run.score}": run.score for run in runs}
-    kept = [f"{source} AS {name}" for name, source in carried.items()]
-    amounts = {run.score: run.walk.weight for run in runs}
-    inflows = [(run.walk.damping * F.sum(run.score)).alias(run.score) for run in runs]
-    totals = [F.sum(run.score).alias(run.score) for run in runs]
-    totals += [F.max(name).alias(name) for name in carried]
-    measures = [F.struct(*run.totals(), *run.changes()).alias(run.score) for run in runs]
-    vertex = F.col("id")
-
-    state = first
-    while not any(run.is_finished for run in runs):
-        own = state.selectExpr("id", *(f"{run.landing()} AS {run.score}" for run in runs), *kept)
-        arriving = links.send(state, amounts).groupBy(vertex).agg(*inflows)
-        # Both sides are partitioned alike, so this union needs no shuffle. A join would square the
-        # optimizer's size estimate at every step, until planning stalls on its digits.
-        updated = own.unionByName(arriving, allowMissingColumns=True).groupBy(vertex).agg(*totals)
-        previous = state
-        state, seen = keep_and_measure(updated, *measures)
-        if previous is not first and not keep_steps:
-            discard(previous)
-        for run in runs:
-            run.record(seen[run.score], n_rows)
-        yield state
+def _fill_pools(runs: Sequence[_Run], seen: dict[str, Row]) -> None:
+    for run in runs:
+        run.pool = run.walk.pool(seen[run.score].flagged or 0.0, seen[run.score].mass or 0.0)
 
 
-def _double(value: float) -> str:
-    return f"{float(value)!r}D"
+def _choose_leaders(runs: Sequence[_Run]) -> None:
+    """Let each run that starts where it jumps follow the like run with the highest damping."""
+    leaders: dict[tuple, _Run] = {}
+    for run in sorted(runs, key=lambda run: run.walk.damping, reverse=True):
+        walk = run.walk
+        if not (walk.jump or walk.start or walk.drifts):
+            leader = leaders.setdefault((walk.weight, walk.within, walk.correction), run)
+            if leader.walk.damping > walk.damping:
+                run.leader = leader
+
+
+def _with_leaders(runs: list[_Run]) -> list[_Run]:
+    return list(dict.fromkeys([*runs, *(run.leader for run in runs if run.leader)]))
 
 
-def _is_one(total: float) -> bool:
-    return abs(total - 1) <= ATOL + RTOL
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"

@@ -45,6 +45,15 @@ JUMP_MODELS = {
 }
 
 
+class RankingError(RuntimeError):
+    """A run did not deliver one score per vertex, or lost score that it should have kept."""
+
+
+def is_one(total: float) -> bool:
+    """Whether scores with this total count as a distribution."""
+    return abs(total - 1) <= ATOL + RTOL
+
+
 @dataclass(frozen=True)
 class Tolerance:
     """Stop once no score moves by more than ``atol + rtol * score``.

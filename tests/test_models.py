@@ -9,7 +9,8 @@ from linkwalk import Tolerance, Walk
 from linkwalk.operators.messages import contribution_scores, edge_contributions
 from linkwalk.operators.prepare import drop_sinks
 from linkwalk.ranking.baskets import top_basket_items
-from linkwalk.ranking.power import RUNS_AT_ONCE, RankingError
+from linkwalk.ranking.power import RUNS_AT_ONCE
+from linkwalk.ranking.walk import RankingError
 from linkwalk.runtime.session import local_table
 from tests import brute_force as plain
 from tests.compare import as_dict, assert_rows, rows_of
@@ -80,6 +81,13 @@ def test_more_runs_than_fit_side_by_side(spark):
         assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(TRAP), damping, 2).rows())
 
 
+def test_a_run_outlasts_the_one_whose_steps_it_shares(spark):
+    limits = {0.99: 1, 0.9: 2, 0.6: 5}
+    rankings = linkwalk.rank_many(small_graph(spark, RAGGED), {d: Walk(d, n) for d, n in limits.items()})
+    for d, ranking in rankings.items():
+        assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(RAGGED), d, limits[d]).rows())
+
+
 def test_hubs_that_are_split_give_the_same_scores(spark, as_if_large):
     edges = [(0, leaf, leaf % 3) for leaf in range(1, 90)] + [(leaf, leaf % 7) for leaf in range(60)]
     ranking = linkwalk.pagerank(small_graph(spark, edges), max_iterations=6)

@@ -11,6 +11,7 @@ import linkwalk
 from linkwalk.operators.ordering import leaders, with_positions
 from linkwalk.operators.skew import Lookup
 from linkwalk.queries import graphs, jobs, reports, sheets
+from linkwalk.ranking import power
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.runtime import lineage
 from linkwalk.runtime.session import TASK_ROWS, local_table, scoped_settings
@@ -31,13 +32,18 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def test_a_step_shuffles_only_the_partly_added_amounts(spark):
-    terrain = Terrain(small_graph(spark, TRAP))
-    with terrain.links() as links:
-        state = lineage.checkpoint(terrain.vertices.selectExpr("id", "1D AS x").repartition("id"))
-        plan = plan_of(links.send(state, {"x": "weight"}).groupBy("id").sum("x"))
-    assert plan.count("Exchange") == 1
-    assert "partial_sum" in plan and "InMemoryTableScan" in plan
+def test_a_step_of_a_sweep_shuffles_one_partly_added_column(spark, monkeypatch):
+    plans = []
+
+    def note_plan(frame, *measures):
+        plans.append(plan_of(frame))
+        return lineage.keep_and_measure(frame, *measures)
+
+    monkeypatch.setattr(power, "keep_and_measure", note_plan)
+    linkwalk.rank_many(small_graph(spark, TRAP), {d: linkwalk.Walk(d, 3) for d in plain.DAMPINGS})
+    _, below_the_shuffle = plans[-1].split("Exchange")
+    assert below_the_shuffle.count("partial_") == 1
+    assert "InMemoryTableScan" in below_the_shuffle
 
 
 def test_a_source_with_half_of_all_links_is_spread_over_tasks(spark, as_if_large):
@@ -133,6 +139,15 @@ def test_a_large_graph_in_a_collection_is_ranked_like_the_small_ones(spark, as_i
     assert_rows(store.read("summary").select("graph_id", "jump", "gini"), ginis)
 
 
+def test_a_run_survives_the_loss_of_all_cached_data(spark):
+    def lose_caches(ranking):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    (ranking,) = power.iterate(Terrain(small_graph(spark, TRAP)), [linkwalk.Walk(0.85, 3)], lose_caches)
+    assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(TRAP), limit=3).rows())
+
+
 def kept_folders(spark):
     return set(Path(urlparse(lineage.checkpoint_folder(spark)).path).iterdir())
 
