@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwalk.plans import inputs, sweeps
-from linkwalk.plans.ingest import ArchiveCatalog, account_for_lines, ingest_edge_files
+from linkwalk.plans.ingest import ArchiveCatalog, account_for_lines, ingest_edge_files, store_prepared_graph
 from linkwalk.plans.pictures import export_scored_graph
 from linkwalk.plans.refresh import EdgeTable
 from linkwalk.plans.requests import serve_requests
 from linkwalk.plans.resume import resumable_rank
+from linkwalk.queries.catalog import QUERIES
+from linkwalk.queries.graphs import RADIUS
 from linkwalk.ranking import walk
 from linkwalk.runtime.lineage import temporary_tables
 from linkwalk.runtime.session import build_session
@@ -107,6 +109,11 @@ def _rank(spark: SparkSession, options: Namespace) -> DataFrame:
     return resumed.ranking.with_outcome().orderBy("score", ascending=False)
 
 
+def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Direct, number and prune a graph, and store it with its dictionary of labels."""
+    return store_prepared_graph(_source(spark, options), options.output).table("labels")
+
+
 def _ingest_archives(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load zipped GML graphs into a catalog of vertex and edge tables."""
     catalog = ArchiveCatalog(spark, options.output)
@@ -136,12 +143,18 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     return job(spark, options.output).catch_up(stream)
 
 
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of tables and write its rows to a new folder."""
+    QUERIES[options.name](spark, options.input).write.parquet(options.output)
+    return spark.read.parquet(options.output)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="linkwalk", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *shared: ArgumentParser) -> Callable:
-        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+    def command(name: str, run: Callable, *shared: ArgumentParser, **layout) -> Callable:
+        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared, **layout)
         own.add_argument("input", help="a Parquet table or a folder of files")
         own.add_argument("output", help="a folder on shared storage")
         own.set_defaults(run=run)
@@ -157,7 +170,7 @@ def _parser() -> ArgumentParser:
     graph.add_argument("--undirected", action="store_true", help="edges: ignore direction")
     graph.add_argument("--skip-lines", type=int, default=0, help="gml: leading lines to drop")
     graph.add_argument("--column-is-source", action="store_true", help="matrices: transpose")
-    graph.add_argument("--radius", type=float, default=0.125, help="points: linking distance")
+    graph.add_argument("--radius", type=float, default=RADIUS, help="points: linking distance")
     damping = option("--damping", type=float, default=walk.DAMPING)
     limit = option("--max-iterations", type=int, default=walk.MAX_ITERATIONS)
     correction = option("--correction", choices=walk.CORRECTIONS, default="dangling")
@@ -175,6 +188,7 @@ def _parser() -> ArgumentParser:
     add("--requests", required=True, help="a Parquet table of requests")
     add = command("rank", _rank, graph, damping, limit, correction)
     add("--save-every", type=int, default=10, help="steps between saves")
+    command("prepare", _prepare, graph)
     add = command("ingest-archives", _ingest_archives)
     add("--table", action="store_true", help="the input is a Parquet table of path and content")
     command("ingest-edges", _ingest_edges)
@@ -184,4 +198,7 @@ def _parser() -> ArgumentParser:
     add("--job", choices=list(STREAMS), required=True)
     add("--schema", help="the columns of the files, such as 'src string, dst string'")
     add("--files-per-batch", type=int)
+    menu = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    add = command("query", _query, epilog=menu, formatter_class=RawDescriptionHelpFormatter)
+    add("--name", choices=list(QUERIES), required=True, metavar="NAME", help="one of those below")
     return parser

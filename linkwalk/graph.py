@@ -63,6 +63,17 @@ class Graph:
             totals = self.listed.drop(*terms).join(totals, self.key, "full")
         return totals.withColumns({name: or_zero(name) for name in terms})
 
+    def attribute(self, name: str) -> DataFrame:
+        """The key of every listed vertex with its value, or null, of one attribute."""
+        if self.listed is None or name not in self.listed.columns:
+            raise ValueError(f"the graph's vertices have no attribute {name!r}")
+        return self.listed.select(*self.key, name)
+
+    def require_single(self) -> None:
+        """Refuse a collection, for work that would confuse the equal ids of its graphs."""
+        if self.by:
+            raise ValueError(f"this needs one graph, not a collection by {', '.join(self.by)}")
+
     def materialized(self) -> Graph:
         """The same graph with its edges computed once, for work that reads them several times."""
         return replace(self, edges=materialize(self.edges))

@@ -28,7 +28,7 @@ def predict_attribute(graph: Graph, attribute: str, passes: int = 3) -> Evaluate
     if passes < 1:
         raise ValueError(f"passes must be at least 1, not {passes}")
     value, held_out = F.col(attribute), F.col("held_out")
-    vertices = graph.listed.select("id", value, (value.isNotNull() & is_held_out("id")).alias("held_out"))
+    vertices = graph.attribute(attribute).withColumn("held_out", value.isNotNull() & is_held_out("id"))
     known = checkpoint(vertices.where(value.isNotNull() & ~held_out).select("id", value.alias("known")))
     commonest = known.groupBy("known").count().orderBy(F.desc("count"), "known").first()
     fallback = F.lit(commonest and commonest.known).cast(vertices.schema[attribute].dataType)

@@ -18,13 +18,14 @@ def weak_components(graph: Graph) -> DataFrame:
     the one with the lowest hash among themselves and their neighbours. Because hashes are in no
     relation to the shape of the graph, even a long path shrinks by a constant factor per pass.
     """
+    graph.require_single()
     graph = graph.materialized()
     edges = graph.edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     merges: list[Lookup] = []
     while True:
         merges.append(_pick_leaders(edges))
         smaller, seen = keep_and_measure(
-            _contract(edges, merges[-1]), F.count("*").alias("n_edges"), keep=materialize
+            _merge_followers(edges, merges[-1]), F.count("*").alias("n_edges"), keep=materialize
         )
         discard(edges)
         edges = smaller
@@ -48,7 +49,7 @@ def _pick_leaders(edges: DataFrame) -> Lookup:
     return Lookup(leaders.where(F.col("leader") != F.col("id")), ["id"])
 
 
-def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
+def _merge_followers(edges: DataFrame, leaders: Lookup) -> DataFrame:
     led = leaders.join_both_ends(edges, "left")
     merged = led.select(*(F.coalesce(f"{end}_leader", end).alias(end) for end in ("src", "dst")))
     return order_ends(merged).where(F.col("src") != F.col("dst")).distinct()

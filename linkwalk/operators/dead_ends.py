@@ -22,7 +22,8 @@ def peel_sinks(graph: Graph) -> DataFrame:
     ``dst`` for the longest finished one. Paths are extended through every vertex that has at most
     one open path of its own, which halves the length of a plain chain each time.
     """
-    graph = to_directed(graph).materialized()
+    graph.require_single()
+    graph = to_directed(graph.materialized())
     open_paths = graph.edges.select("src", "dst")
     lone_vertices = graph.vertices.select(F.col("id").alias("src"))
     paths = open_paths.unionByName(lone_vertices, allowMissingColumns=True)

@@ -77,13 +77,15 @@ def lorenz_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def estimate_distribution(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def estimate_distribution(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per set, without sorting it: exact ``n_ids``, and estimated ``QUANTILES`` and ``gini``.
 
     The quantiles are off by at most a ten-thousandth in rank. The Gini coefficient treats scores
     within about 1% of each other as ties, which lowers it by less than 0.003 however heavy the
     tail. Doubles span about 2,100 doublings, which bounds the number of such bands.
     """
+    if not by:
+        return estimate_distribution(scores.withColumn("_set", F.lit(0)), ["_set"]).drop("_set")
     points = F.percentile_approx("score", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = scores.groupBy(*by).agg(
         F.count("*").alias("n_ids"), *(points[at].alias(name) for at, name in enumerate(QUANTILES))

@@ -13,9 +13,9 @@ from linkwalk.operators.skew import with_totals
 
 def edge_contributions(graph: Graph, damping: float) -> DataFrame:
     """One message per edge: ``dst``, ``src`` and ``(1 - d) / N + d / out_degree(src)``."""
+    contribution = _jump_share(graph, damping) + damping / F.col("out_degree")
     edges = to_directed(graph).edges.select("src", "dst")
     counted = with_totals(edges, ["src"], F.count("*").alias("out_degree"))
-    contribution = _jump_share(graph, damping) + damping / F.col("out_degree")
     return counted.select("dst", "src", contribution.alias("contribution"))
 
 
@@ -30,4 +30,5 @@ def contribution_scores(graph: Graph, messages: DataFrame, damping: float) -> Da
 
 
 def _jump_share(graph: Graph, damping: float) -> Column:
+    graph.require_single()
     return graph.vertices.agg(F.try_divide(F.lit(1 - damping), F.count("*"))).scalar()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.graph import Graph
-from linkwalk.operators.build import graph_from_edges, to_directed
+from linkwalk.operators.build import graph_from_edges, order_ends, to_directed
 from linkwalk.operators.ordering import with_positions
 from linkwalk.operators.skew import Lookup
 from linkwalk.runtime.lineage import materialize
@@ -26,6 +26,7 @@ def relabel_graph(graph: Graph, labels: DataFrame) -> Graph:
     numbers = Lookup(labels.withColumnRenamed("id", "number"), [*graph.by, "label"])
     ends = {end: F.col(f"{end}_number") for end in ("src", "dst")}
     edges = numbers.join_both_ends(graph.edges).withColumns(ends).select(*graph.edges.columns)
+    edges = edges if graph.directed else order_ends(edges)
     if graph.listed is None:
         return replace(graph, edges=edges)
     listed = numbers.join(graph.listed, graph.key, prefix="_").withColumn("id", F.col("_number"))
@@ -69,8 +70,7 @@ def collapse(graph: Graph, attribute: str) -> Graph:
 
     Edges inside a group become its self-loop. Vertices without a value go, with their edges.
     """
-    members = graph.listed.where(F.col(attribute).isNotNull())
-    groups = Lookup(members.select(*graph.key, F.col(attribute).alias("group")), graph.key)
+    groups = Lookup(graph.attribute(attribute).dropna().toDF(*graph.key, "group"), graph.key)
     ends = {end: F.col(f"{end}_group") for end in ("src", "dst")}
     edges = groups.join_both_ends(graph.edges).withColumns(ends)
     return graph_from_edges(edges, directed=graph.directed, by=graph.by)

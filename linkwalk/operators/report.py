@@ -52,6 +52,7 @@ def top_subgraph(graph: Graph, scores: DataFrame, k: int) -> Graph:
 
     Edges carry ``src_score`` and ``dst_score``.
     """
+    graph.require_single()
     taken = Lookup(leaders(scores, k, highest_first()).select("id", "score"), ["id"])
     edges = taken.join_both_ends(graph.edges).select(*graph.edges.columns, "src_score", "dst_score")
     vertices = taken.table if graph.listed is None else taken.table.join(graph.listed, "id", "left")
@@ -60,6 +61,7 @@ def top_subgraph(graph: Graph, scores: DataFrame, k: int) -> Graph:
 
 def top_score_sources(graph: Graph, scores: DataFrame, damping: float, k: int) -> DataFrame:
     """The ``k`` in-links that pass each vertex the most: their ``flow`` and ``share`` of its score."""
+    graph.require_single()
     edges = to_directed(graph).edges.where(F.col("weight") > 0)
     out_weights = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
     senders = Lookup(out_weights.join(scores, "id"), ["id"])
@@ -91,8 +93,8 @@ def degree_score_profile(graph: Graph, scores: DataFrame) -> DataFrame:
     band = F.expr("IF(in_degree = 0, 0L, shiftleft(1L, length(bin(in_degree)) - 1))")
     return (
         in_degree(graph)
-        .join(scores, "id")
-        .groupBy(band.alias("band"))
+        .join(scores, graph.key)
+        .groupBy(*graph.by, band.alias("band"))
         .agg(
             F.count("*").alias("n_vertices"),
             F.sum("score").alias("total_score"),

@@ -32,8 +32,9 @@ def find_traps(graph: Graph) -> DataFrame:
     a root, and all of that colour can reach it. So whatever a root reaches is a trap, unless an
     edge leads from there to another colour.
     """
-    edges = to_directed(graph).edges.where(F.col("weight") > 0).select("src", "dst")
-    edges = materialize(edges)
+    graph.require_single()
+    edges = materialize(to_directed(graph).edges.where(F.col("weight") > 0).select("src", "dst"))
+    # On 64-bit numbers this hash is one to one, so no two vertices share a colour.
     own_colour = F.xxhash64(F.col("id").cast("long"))
     degrees = Graph(edges).vertex_totals(outgoing={"out_degree": F.lit(1)})
     first_colour = F.when(F.col("out_degree") == 0, _DRAINED).otherwise(own_colour)

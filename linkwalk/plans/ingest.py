@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import or_zero
 from linkwalk.operators.build import merge_edges
+from linkwalk.operators.prepare import prepare_graph
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import Lookup
+from linkwalk.plans.inputs import GraphInput
 from linkwalk.runtime.lineage import discard, materialize
 from linkwalk.sources.archives import read_archived_graphs
 from linkwalk.sources.edge_files import EDGE_FILE_SCHEMA, read_edge_lines
@@ -90,3 +92,10 @@ def account_for_lines(load: Snapshot) -> DataFrame:
     )
     rejected = load.table("quarantine").groupBy("status").agg(F.count("*").alias("n_rows"))
     return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def store_prepared_graph(source: GraphInput, output: str) -> Snapshot:
+    """Store the numbered, pruned ``vertices`` and ``edges``, their ``labels`` and the ``quarantine``."""
+    graph, labels = prepare_graph(source.graph)
+    tables = {"vertices": graph.vertices, "edges": graph.edges, "labels": labels}
+    return Snapshots(labels.sparkSession, output).save({**tables, "quarantine": source.rejected})

@@ -28,7 +28,7 @@ from linkwalk.ranking.small_graphs import rank_batch
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import STEP_SCHEMA, UNWEIGHTED, RankingError, Walk
 from linkwalk.runtime.lineage import keep_and_measure, materialize
-from linkwalk.runtime.session import SMALL_GRAPH_ROWS, local_table
+from linkwalk.runtime.session import SMALL_GRAPH_ROWS, TASK_ROWS, local_table
 
 logger = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def rank_collection(graphs: Graph, study: Study) -> StudyTables:
         large = Lookup(entries.groupBy(key).count().where(F.col("count") > limit), [key])
         parts += _rank_each_large(materialize(large.join(entries, how="left_semi")), large, study)
         entries = large.join(entries, how="left_anti")
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // SMALL_GRAPH_ROWS.default)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // TASK_ROWS.get(spark))
     parts.append(_rank_small(entries.repartition(n_tasks, key), key, study))
     return StudyTables(*(reduce(DataFrame.unionByName, same) for same in zip(*parts, strict=True)))
 
@@ -123,8 +123,9 @@ def _rank_large(graph: Graph, study: Study) -> StudyTables:
 
 
 def _rank_each_large(entries: DataFrame, large: Lookup, study: Study) -> Iterator[StudyTables]:
+    """One distributed run per large graph. Their number is at most all rows over the limit."""
     (key,) = large.key
-    for row in large.table.toLocalIterator():
+    for row in large.table.collect():
         name = F.lit(row[key]).cast(entries.schema[key].dataType)
         own = entries.where(F.col(key) == name)
         edges = own.where(F.col("edge").isNotNull()).select("edge.*")

@@ -31,6 +31,8 @@ def fixed_partitioning(spark: SparkSession, n_rows: int) -> Iterator[None]:
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        # A step's shuffle files are not needed once it is checkpointed, and would pile up on disk.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
         # These three cost planning time at every step, and a step over all vertices gains nothing.
         "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
         "spark.sql.constraintPropagation.enabled": False,

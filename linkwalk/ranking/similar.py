@@ -38,6 +38,7 @@ def similar_vertices(
     """
     if not 0 < damping < 1 or error <= 0:
         raise ValueError("similarity needs a damping between 0 and 1, and a positive error")
+    graph.require_single()
     graph = to_directed(graph.materialized())
     numbered = weighted_degrees(graph).withColumn("number", F.monotonically_increasing_id())
     vertices = Lookup(numbered.drop("in_weight"), ["id"])

@@ -43,8 +43,7 @@ class Terrain:
     def __init__(
         self, graph: Graph, weights: Sequence[str] = ("weight",), attributes: Sequence[str] = ()
     ):
-        if graph.by:
-            raise ValueError("this is a collection of graphs; use rank_collection")
+        graph.require_single()
         self._graph = to_directed(graph.materialized())
         self._weights = {name: F.lit(1) if name == UNWEIGHTED else F.col(name) for name in weights}
         terms = {UNWEIGHTED: F.lit(1)} | self._weights

@@ -5,8 +5,8 @@ Every model repeats one update, for all vertices at once::
     score'(v) = damping * inflow(v) + pool * jump(v)
 
 ``inflow`` is what arrives over links, ``jump`` is a distribution over the vertices, and the pool is
-the score that jumps instead of following a link. The arithmetic in this module is written so that
-it applies alike to numbers, NumPy arrays and Spark columns.
+the score that jumps instead of following a link. The arithmetic in this module takes one figure
+or an array of them, so that it also serves a batch of graphs.
 """
 
 from __future__ import annotations
@@ -16,12 +16,17 @@ import sys
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import ATOL, RTOL
 from linkwalk.runtime.session import local_table
 
+Figures = float | np.ndarray
+Verdicts = bool | np.ndarray
+
+#: The default damping factor and step limit.
 DAMPING = 0.85
 MAX_ITERATIONS = 1000
 #: The damping factors and jump models that the two sweeps compare by default.
@@ -67,12 +72,15 @@ class Tolerance:
     total: float | None = None
 
     def for_graph(self, n_vertices: int, damping: float) -> Tolerance:
+        """This tolerance, which is the same for every graph."""
         return self
 
-    def is_moving(self, change, old):
+    def is_moving(self, change: Figures, old: Figures) -> Verdicts:
+        """Whether an absolute change is too large for a score that was ``old``."""
         return change > self.atol + self.rtol * old
 
-    def is_met(self, n_moving, l1):
+    def is_met(self, n_moving: Figures, l1: Figures) -> Verdicts:
+        """Whether a step with that many moving scores and that total change ends the run."""
         return n_moving == 0 if self.total is None else l1 < self.total
 
 
@@ -89,6 +97,7 @@ class Accuracy:
     error: float
 
     def for_graph(self, n_vertices: int, damping: float) -> Tolerance:
+        """The tolerance that guarantees this accuracy on a graph of that size."""
         floor = (1 - damping) / n_vertices
         mean_length = (math.log(floor, damping) if damping else 0) + 1 / (1 - damping) + 1
         return Tolerance(rtol=0.8 * self.error / mean_length, atol=0.15 * self.error * floor)
@@ -169,7 +178,7 @@ class Walk:
         """Whether jumps carry a part of the current total, which is then free to drift."""
         return self.correction == "no_inlinks" or self.retain is not None
 
-    def pool(self, corrected, mass):
+    def pool(self, corrected: Figures, mass: Figures) -> Figures:
         """The score that jumps in a step, from the corrected vertices' score and the total."""
         return self.damping * corrected + (1 - self.damping) * (mass if self.drifts else 1.0)
 
@@ -198,10 +207,12 @@ class Ranking:
 
     @property
     def iterations(self) -> int:
+        """The number of steps, including the one that passed the stop test."""
         return len(self.steps)
 
     @property
     def converged(self) -> bool:
+        """Whether the last step passed the stop test."""
         return bool(self.steps) and self.steps[-1].converged
 
     @property

@@ -27,7 +27,7 @@ class Setting:
 #: A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.linkwalk.hotKeyRows", 50_000)
 #: Vertices plus edges that one task handles in a step of an iteration.
-TASK_ROWS = Setting("spark.linkwalk.taskRows", 4_000_000)
+TASK_ROWS = Setting("spark.linkwalk.taskRows", 10_000_000)
 #: A graph of a collection with more vertices plus edges than this is ranked across the cluster.
 SMALL_GRAPH_ROWS = Setting("spark.linkwalk.smallGraphRows", 1_000_000)
 

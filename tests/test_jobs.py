@@ -147,6 +147,8 @@ def test_command_line_from_a_folder_of_archives(spark, tmp_path, capsys):
         ("listing", "points", "--format points --max-iterations 1", "Node "),
         ("picture", "gml_docs", "--format gml", "display_label"),
         ("rank", "edges", "--vertices {}/vertices.parquet --max-iterations 1", "converged"),
+        ("requests", "edges", "--requests {}/run_requests.parquet", "bad_jump"),
+        ("prepare", "gml_docs", "--format gml", "label"),
         ("ingest-archives", "archives", "--table", "total_weight"),
         ("merge-changes", "edge_changes", "--initial-edges {}/edges.parquet", "change_id"),
         ("stream", "edges", "--job degrees", "in_degree"),
@@ -156,3 +158,8 @@ def test_commands_print_a_report(spark, folder, tmp_path, capsys, command, table
     read_table(spark, folder, table).write.parquet(str(tmp_path / "in"))
     main([command, str(tmp_path / "in"), str(tmp_path / "out"), *options.format(folder).split()])
     assert column in capsys.readouterr().out
+
+
+def test_a_ready_made_query_from_the_command_line(spark, folder, tmp_path):
+    main(["query", folder, str(tmp_path / "out"), "--name", "in_degree"])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(plain.links(folder).nodes)
