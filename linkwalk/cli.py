@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +25,19 @@ from linkwalk.sources.gml import gml_files
 from linkwalk.sources.tables import SCHEMAS
 from linkwalk.streaming import edges as edge_streams
 from linkwalk.streaming import rankings as ranking_streams
-from linkwalk.streaming.job import parquet_stream
+from linkwalk.streaming.job import archive_stream, parquet_stream
 
 FORMATS = ("edges", "archives", "zip-files", "gml", "gml-files", "matrices", "points")
-#: Each streaming job with the table whose schema it reads by default.
+#: Each streaming job with the table whose schema its Parquet files have by default.
 STREAMS = {
     "edges": (edge_streams.EdgeMergeJob, "edges"),
     "degrees": (edge_streams.VertexDegreesJob, "edges"),
     "changes": (edge_streams.EdgeChangesJob, "edge_changes"),
     "daily-gini": (edge_streams.DailyLinkGiniJob, "edges"),
     "archives": (ranking_streams.ArchiveRankJob, "archives"),
+    "zip-files": (ranking_streams.ArchiveRankJob, None),
     "ranking": (ranking_streams.RankRefreshJob, "edges"),
+    "undirected-ranking": (partial(ranking_streams.RankRefreshJob, directed=False), "edges"),
 }
 
 
@@ -136,10 +139,13 @@ def _merge_changes(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Bring a streaming job up to date with the Parquet files that have arrived in a folder."""
+    """Bring a streaming job up to date with the files that have arrived in a folder."""
     job, table = STREAMS[options.job]
-    schema = options.schema or SCHEMAS[table]
-    stream = parquet_stream(spark, options.input, schema, options.files_per_batch)
+    if table is None:
+        stream = archive_stream(spark, options.input, options.files_per_batch)
+    else:
+        schema = options.schema or SCHEMAS[table]
+        stream = parquet_stream(spark, options.input, schema, options.files_per_batch)
     return job(spark, options.output).catch_up(stream)
 
 

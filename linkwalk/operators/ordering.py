@@ -70,6 +70,9 @@ def leaders(
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         placed = with_positions(rows, order, by).where(F.col("position") <= k)
         return placed.select(*rows.columns, F.col("position").cast("int"))
-    candidates = rows if by else rows.orderBy(*order).limit(k)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return candidates.withColumn("position", position).where(F.col("position") <= k)
+    if by:
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= k)
+    # The first rows of an order arrive in one partition, where serial numbers have no gaps.
+    position = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.orderBy(*order).limit(k).withColumn("position", position)

@@ -12,7 +12,6 @@ or an array of them, so that it also serves a batch of graphs.
 from __future__ import annotations
 
 import math
-import sys
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -168,10 +167,13 @@ class Walk:
 
     @classmethod
     def to_accuracy(cls, error: float, damping: float = DAMPING, start: str | None = None) -> Walk:
-        """A run without step limit that ends within a relative ``error`` of the exact scores."""
+        """A run that takes the steps needed to be within a relative ``error`` of the exact scores."""
         if not 1e-10 <= error <= 0.05:
             raise ValueError(f"error must lie between 1e-10 and 0.05, not {error}")
-        return cls(damping, sys.maxsize, Accuracy(error), start=start)
+        # The total error shrinks by the damping at every step, so this many suffice on any graph,
+        # even if rounding noise should keep the stop test from passing.
+        enough = math.log(error * (1 - damping) / 2**64, damping) if 0 < damping < 1 else 1
+        return cls(damping, math.ceil(enough), Accuracy(error), start=start)
 
     @property
     def drifts(self) -> bool:

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkwalk.cli import main
 from linkwalk.sources.tables import SCHEMAS, games_as_edges
 from linkwalk.streaming import edges
 from linkwalk.streaming.job import parquet_stream
 from linkwalk.streaming.rankings import ArchiveRankJob, RankRefreshJob
 from tests import brute_force as plain
 from tests.compare import assert_rows
-from tests.samples import arrow_table
+from tests.samples import LEAGUE_GML, arrow_table, zipped
 
 
 @pytest.fixture
@@ -111,3 +112,13 @@ def test_archive_rank(run_roughly, folder):
 def test_rank_refresh(run_roughly, folder):
     job = run_roughly(RankRefreshJob, "games", games_as_edges, directed=False)
     assert_rows(job.result(), plain.exact(plain.league(folder)).items(), rel=1e-3)
+
+
+def test_zip_files_are_ranked_as_they_arrive(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    for name in ("first.zip", "second.zip"):
+        (inbox / name).write_bytes(zipped(("league.gml", f"banner\n{LEAGUE_GML}")))
+        main(["stream", str(inbox), output, "--job", "zip-files"])
+    summary = ArchiveRankJob(spark, output).result().select("path", "batch", "n_vertices")
+    assert_rows(summary, [(f"file:{inbox}/first.zip", 0, 4), (f"file:{inbox}/second.zip", 1, 4)])
