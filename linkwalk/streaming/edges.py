@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkwalk.graph import Graph
 from linkwalk.operators.build import rejected_edges, usable_edges
@@ -11,9 +12,13 @@ from linkwalk.operators.changes import change_states, latest_states, rejected_ch
 from linkwalk.operators.inequality import gini
 from linkwalk.operators.skew import Lookup
 from linkwalk.runtime.lineage import discard
+from linkwalk.runtime.session import scoped_settings
 from linkwalk.sources.snapshots import UpsertTable
 from linkwalk.streaming.job import StreamJob
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class EdgeMergeJob(StreamJob):
     """From sightings: each pair's ``weight``, ``n_rows``, ``first_day`` and ``last_day``."""
@@ -45,14 +50,19 @@ class EdgeMergeJob(StreamJob):
 class VertexDegreesJob(StreamJob):
     """From sightings: each vertex's ``in_degree`` and ``out_degree``, counting a pair once.
 
-    Spark's state store remembers the pairs seen, so a batch holds only new ones. On a large graph,
-    configure the RocksDB state store so that they need not fit in memory.
+    Spark's state store remembers the pairs seen, so a batch holds only new ones. Unless the session
+    names a store, they are kept in RocksDB, so that they need not fit in memory.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._degrees = UpsertTable(spark, f"{folder}/degrees", self._merge)
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        store = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+        with scoped_settings(self.spark, {_STATE_STORE: store}):
+            return super().start(stream, **trigger)
+
     def process(self, rows: DataFrame, batch: int) -> None:
         if self._degrees.holds(batch):
             # The state store saves a batch's pairs only when they are read.

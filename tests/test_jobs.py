@@ -9,7 +9,7 @@ from linkwalk import Walk
 from linkwalk.cli import main
 from linkwalk.plans.refresh import EdgeTable
 from linkwalk.plans.resume import resumable_rank
-from linkwalk.runtime.session import local_table
+from linkwalk.runtime.session import local_table, scoped_settings
 from linkwalk.sources.results import ResultStore
 from linkwalk.sources.snapshots import UpsertTable
 from linkwalk.sources.tables import link_graph, read_table
@@ -62,8 +62,11 @@ def test_a_folder_is_refused_for_other_settings_or_input(spark, tmp_path):
 def test_listing_files_are_in_position_order(spark, tmp_path):
     edges = [(page, (page * page + 1) % 400) for page in range(400)] + [(p, p // 3) for p in range(400)]
     source = linkwalk.edge_input(edge_rows(spark, edges))
-    report = linkwalk.mapreduce_report(source, str(tmp_path), max_iterations=3)
-    text = "".join(path.read_text() for path in sorted(data_files(tmp_path / "listing")))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        report = linkwalk.mapreduce_report(source, str(tmp_path), max_iterations=3)
+    files = sorted(data_files(tmp_path / "listing"))
+    assert len(files) > 1
+    text = "".join(path.read_text() for path in files)
     assert text.splitlines() == [row.line for row in report.orderBy("position").collect()]
 
 
