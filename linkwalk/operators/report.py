@@ -65,7 +65,7 @@ def top_score_sources(graph: Graph, scores: DataFrame, damping: float, k: int) -
     edges = to_directed(graph).edges.where(F.col("weight") > 0)
     out_weights = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
     senders = Lookup(out_weights.join(scores, "id"), ["id"])
-    flow = damping * F.col("score") * F.col("weight") / F.col("out_weight")
+    flow = damping * F.col("score") * (F.col("weight") / F.col("out_weight"))
     flows = senders.join(edges, ["src"]).select("src", "dst", flow.alias("flow"))
     largest = leaders(flows, k, highest_first("flow", "src"), ["dst"])
     explained = largest.join(scores.withColumnRenamed("id", "dst"), "dst")

@@ -1,6 +1,5 @@
 """Estimates stay within their stated error of the exact answer."""
 
-import math
 from collections import defaultdict
 from itertools import groupby, pairwise
 
@@ -94,7 +93,7 @@ def check_similar(rows, net, k):
     following = arcs.successors()
     lists = {source: list(own) for source, own in groupby(sorted(rows), key=lambda row: row[0])}
     assert set(lists) == {src for src, _ in arcs.arcs}
-    for source in list(lists)[:: math.ceil(len(lists) / 400)]:
+    for source in list(lists)[:: 1 + len(lists) // 400]:
         _, positions, listed, values = zip(*lists[source], strict=True)
         others = plain.reachable(following, source) - {source}
         exact = plain.exact(arcs, jump={source: 1})
