@@ -98,8 +98,9 @@ def rank_collection(graphs: Graph, study: Study) -> StudyTables:
     parts = []
     if n_rows > limit:
         large = Lookup(entries.groupBy(key).count().where(F.col("count") > limit), [key])
-        parts += _rank_each_large(materialize(large.join(entries, how="left_semi")), large, study)
-        entries = large.join(entries, how="left_anti")
+        if large.n_rows:
+            parts += _rank_each_large(materialize(large.join(entries, how="left_semi")), large, study)
+            entries = large.join(entries, how="left_anti")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // TASK_ROWS.get(spark))
     parts.append(_rank_small(entries.repartition(n_tasks, key), key, study))
     return StudyTables(*(reduce(DataFrame.unionByName, same) for same in zip(*parts, strict=True)))
