@@ -60,15 +60,19 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array],
     returns: str,
-    column: str = "text",
+    column: Column | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """Apply ``kernel``, which gives one value per text, to chunks of whole, non-null texts."""
+    """Apply ``kernel``, which gives one value per text, to chunks of whole texts.
+
+    Args:
+        column: Non-null strings or binary values; by default ``text``, with nulls as empty.
+    """
 
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for chunk in chunks(texts, chunk_bytes)])
 
-    return F.arrow_udf(by_chunks, returns)(text_or_empty(column))
+    return F.arrow_udf(by_chunks, returns)(text_or_empty() if column is None else column)
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -91,7 +95,7 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(strings):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = strings.buffers()
-    width = np.int64 if pa.types.is_large_string(strings.type) else np.int32
+    width = np.int64 if strings.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, width, strings.offset + len(strings) + 1)[strings.offset :]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds.astype(np.int64) - bounds[0]
 

@@ -26,6 +26,11 @@ def row_draw(seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id").isNull(), "doc_id", text_or_empty())
 
 
+def row_identity() -> Column:
+    """A non-null key that rows share if they agree in ``doc_id`` and text, but never across ids."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(row_draw()))
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import text_or_empty
+from linkwalk.llm.columns import in_fold, row_identity, text_or_empty
 from linkwalk.llm.decontamination import find_contamination
+from linkwalk.llm.html.extraction import extract_main_text, train_extractor
+from linkwalk.llm.language import identify_languages, train_languages
+from linkwalk.llm.lm.attention import score_texts, train_attention_model
+from linkwalk.llm.lm.subwords import Subwords, with_subwords
+from linkwalk.llm.lm.unigram import count_words, score_words
 from linkwalk.llm.mixing import OTHER, Domain, mix_sources
+from linkwalk.llm.quality import score_quality, train_quality
 from linkwalk.llm.sharding import shard_documents
 from linkwalk.llm.simhash import near_duplicate_groups
-from linkwalk.operators.skew import use_all_cores
+from linkwalk.llm.toxicity import score_toxicity, train_toxicity
+from linkwalk.operators.skew import Lookup, use_all_cores
+from linkwalk.runtime.lineage import discard, materialize
 
 N_SHARDS = 40
 
@@ -74,6 +82,36 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.documents.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under word counts and under attention; a seventh is held out."""
+    docs = _documents(spark, folder).select("doc_id", "text", _held_out(7, 2), row_identity().alias("row"))
+    vocabulary = Subwords.load()
+    encoded = materialize(with_subwords(docs, vocabulary).drop("text"))
+    model = train_attention_model(encoded.where(~F.col("held_out")), vocabulary)
+    scores = Lookup(score_texts(encoded, model).groupBy("row").agg(F.max("score").alias("score")), ["row"])
+    discard(encoded)
+
+    counts = count_words(docs.where(~F.col("held_out")))
+    baseline = materialize(score_words(docs, counts))
+    train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"]
+    return scores.join(baseline).select(*columns)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, learned without a held-out fifth of the documents."""
+    docs, labels = (read_table(spark, folder, name).where(~in_fold(5, 0)) for name in ("documents", "labels"))
+    scored = score_toxicity(_documents(spark, folder), train_toxicity(docs, labels), threshold=0.5)
+    return scored.select("doc_id", _held_out(5, 0), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is of good quality, learned without a held-out fifth of the documents."""
+    docs, labels = (read_table(spark, folder, name).where(~in_fold(5, 0)) for name in ("documents", "labels"))
+    scored = score_quality(_documents(spark, folder), train_quality(docs, labels), threshold=0.3)
+    return scored.select("doc_id", _held_out(5, 0), "score", "predicted")
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of the benchmark, and of which items."""
     found = find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
@@ -87,6 +125,13 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, learned without a held-out quarter of the documents."""
+    model = train_languages(read_table(spark, folder, "documents").where(~in_fold(4, 2)))
+    identified = identify_languages(_documents(spark, folder), model)
+    return identified.select("doc_id", _held_out(4, 2), "lang_pred", "score")
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 40 shards of near equal bytes."""
     docs = read_table(spark, folder, "documents").withColumn("text_crc32", F.crc32(text_or_empty()))
@@ -94,5 +139,16 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return shard_documents(docs, N_SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts, comments and the like around it."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(use_all_cores(pages), train_extractor(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def _held_out(n_folds: int, fold: int) -> Column:
+    return in_fold(n_folds, fold).alias("held_out")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(read_table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from linkwalk.graph import Graph
 from linkwalk.llm import batches
-from linkwalk.llm.columns import free_name, long_array, row_draw
+from linkwalk.llm.columns import free_name, long_array, row_identity
 from linkwalk.llm.histogram import rank_among
 from linkwalk.operators.components import weak_components
 from linkwalk.operators.skew import Lookup
@@ -67,9 +67,7 @@ def drop_near_duplicates(
     It is the one with the smallest ``doc_id``. Null ids come last, a hash of the text settles
     ties, and of rows that agree in id and text just one stays.
     """
-    # The id itself is part of a row's identity, so a collision of hashes cannot confuse two ids.
-    identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(row_draw()))
-    row = free_name(docs, "row")
+    identity, row = row_identity(), free_name(docs, "row")
     prints = docs.select("doc_id", identity.alias(row), simhash(shingle_words).alias("fingerprint"))
     copies = materialize(prints.groupBy("doc_id", row, "fingerprint").count())
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row, "count")).alias("first")
