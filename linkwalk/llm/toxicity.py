@@ -6,6 +6,7 @@ therefore trained on those positives and on unlabelled text, which holds toxic d
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,28 +21,26 @@ from linkwalk.llm.training import Adam, SampleLimit, known_labels, labelled_samp
 from linkwalk.runtime.lineage import discard, materialize
 
 _STEM_BYTES = np.arange(3, 9)
-_STEPS = 400
-_RATE = 0.1
-_SPARSITY = 2e-5
-# A feature needs this G statistic to be kept: about one in a thousand reaches it by chance.
-_MIN_EVIDENCE = 10.0
-_MIN_POSTERIOR = 0.5
+_NO_STEM = 0
+# Occurrences are counted per this many words, and a short text is taken as half as many words longer.
+_RATE_WORDS = 200
+# What a feature needs to be kept: its G statistic, and the chance that a text which has it is toxic.
+_MIN_EVIDENCE, _MIN_POSTERIOR = 5.0, 0.5
+_STEPS, _RATE, _SPARSITY = 400, 0.1, 1e-5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model of which words and word stems a text holds.
-
-    Presence counts, not frequency, so one insult weighs as much in a long text as in a short one.
-    """
+    """A linear model of how often a text uses telling words and word stems, known by their hashes."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        owners, columns = _known_features(texts, self.features)
-        return pa.array(sigmoid(self.bias + np.bincount(owners, self.weights[columns], len(texts))))
+        owners, columns, rates, _ = _feature_rates(texts, self.features)
+        margins = self.bias + np.bincount(owners, self.weights[columns] * rates, len(texts))
+        return pa.array(sigmoid(margins))
 
 
 def train_toxicity(
@@ -58,7 +57,7 @@ def train_toxicity(
     id with conflicting labels is toxic. Without a confirmed document the model finds nothing toxic.
 
     Args:
-        prior: The share of all documents that are toxic; by default their share among the labels.
+        prior: The share of all documents that are toxic; by default estimated from the labels.
         limit: The bound on each of the two samples.
         max_features: How many of the words and stems that are enriched in positives get a weight.
     """
@@ -69,23 +68,23 @@ def train_toxicity(
     unlabelled = text_sample(docs, limit, seed).withColumn("label", F.lit(0))
     examples = materialize(positives.unionByName(unlabelled))
     sizes = dict(examples.groupBy("label").count().collect())
-    if not sizes.get(1):
+    if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     if prior is None:
-        prior = known.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0]
+        prior = _estimate_prior(docs, known, sizes[0])
 
     features = _enriched_features(examples, sizes[1], sizes[0], prior, max_features)
 
     def encode(texts: pa.Array) -> pa.Array:
-        owners, columns = _known_features(texts, features)
-        return batches.lists_by_owner(owners, columns.astype(np.int32), len(texts))
+        owners, columns, rates, _ = _feature_rates(texts, features)
+        return batches.lists_by_owner(owners, batches.record(column=columns, rate=rates), len(texts))
 
-    encoded = examples.select("label", batches.map_texts(encode, "array<int>").alias("columns"))
-    rows = encoded.groupBy("label", "columns").count().orderBy("label", "columns").toArrow()
+    vector = batches.map_texts(encode, "array<struct<column: bigint, rate: double>>").alias("vector")
+    rows = examples.select("label", F.xxhash64("text").alias("draw"), vector).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("draw", "ascending")])
     discard(examples)
-    is_positive, counts = rows["label"].to_numpy() == 1, rows["count"].to_numpy()
-    shares = (counts * is_positive / sizes[1], counts * ~is_positive / sizes[0])
-    weights, bias = minimise_risk(rows["columns"].combine_chunks(), *shares, prior, len(features))
+    vectors, is_positive = rows["vector"].combine_chunks(), rows["label"].to_numpy() == 1
+    weights, bias = minimise_risk(vectors, is_positive, prior, len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -119,74 +118,83 @@ def risk_slopes(
 
 
 def minimise_risk(
-    examples: pa.ListArray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, n_features: int
+    vectors: pa.ListArray, is_positive: np.ndarray, prior: float, n_features: int
 ) -> tuple[np.ndarray, float]:
-    """Sparse, non-negative weights and a bias for examples given as lists of feature numbers."""
-    columns = examples.flatten().to_numpy()
-    owners = batches.owners_of(examples.value_lengths().to_numpy())
-    weights, bias = np.zeros(n_features), np.array([np.log(prior / (1 - prior))])
+    """Sparse, non-negative weights and a bias, for examples given as lists of ``column`` and ``rate``."""
+    columns, rates = (field.to_numpy() for field in vectors.flatten().flatten())
+    owners = batches.owners_of(vectors.value_lengths().to_numpy())
+    shares = [members / members.sum() for members in (is_positive, ~is_positive)]
+    weights, bias = np.zeros(n_features), np.array([math.log(prior / (1 - prior))])
     optimiser = Adam({"weights": weights, "bias": bias})
     for step in range(_STEPS):
-        margins = bias + np.bincount(owners, weights[columns], len(examples))
-        slopes = risk_slopes(margins, positive, unlabelled, prior)
-        pull = np.bincount(columns, slopes[owners], n_features) + _SPARSITY
+        margins = bias + np.bincount(owners, weights[columns] * rates, len(vectors))
+        slopes = risk_slopes(margins, *shares, prior)
+        pull = np.bincount(columns, slopes[owners] * rates, n_features) + _SPARSITY
         optimiser.step({"weights": pull, "bias": slopes.sum(keepdims=True)}, _RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
 
 
+def _estimate_prior(docs: DataFrame, known: DataFrame, n_unlabelled: int) -> float:
+    """The toxic share of the labels, raised by its sampling error: too low a prior lets the fit overfit.
+
+    Labels that only ever confirm say nothing about that share, but do set a floor among all documents.
+    """
+    n_toxic, n_rated = known.agg(F.sum("label"), F.count("*")).first()
+    if n_toxic == n_rated:
+        n_rated = max(docs.count(), n_toxic + 1)
+    share = n_toxic / n_rated
+    margin = 2 * math.sqrt(share * (1 - share) * (1 / n_rated + 1 / n_unlabelled))
+    return max(share, min(share + margin, 1.25 * share, 0.45))
+
+
 def _enriched_features(
     examples: DataFrame, n_positive: int, n_unlabelled: int, prior: float, most: int
 ) -> np.ndarray:
-    """The features that positives hold most clearly more often than unlabelled texts."""
+    """The features that several positives use, and most clearly more than unlabelled texts do."""
 
-    def frequencies(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrivals:
             for label in (0, 1):
                 for texts in batches.chunks(batch["text"].filter(pc.equal(batch["label"], label))):
-                    features, n = _document_frequencies(texts)
-                    yield pa.record_batch({"feature": features, "p": n * label, "u": n * (1 - label)})
-
-    partial = examples.mapInArrow(frequencies, "feature bigint, p bigint, u bigint")
-    counts = partial.groupBy("feature").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
-    p, u = F.col("p"), F.col("u")
+                    _, columns, rates, features = _feature_rates(texts)
+                    total = np.bincount(columns, rates, len(features)).astype(np.float64)
+                    users = np.bincount(columns, minlength=len(features)) * label
+                    sums = {"p": total * label, "u": total * (1 - label), "users": users}
+                    yield pa.record_batch({"feature": features, **sums})
+
+    partial = examples.mapInArrow(add_up, "feature bigint, p double, u double, users bigint")
+    totals = partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("p", "u", "users")))
+    p, u = F.col("p"), F.col("u") + 1e-9
     pooled = (p + u) / (n_positive + n_unlabelled)
-    evidence = 2 * (p * F.log(p / n_positive / pooled) + u * F.log((u + 1e-9) / n_unlabelled / pooled))
-    telling = prior * p / n_positive >= _MIN_POSTERIOR * u / n_unlabelled
-    best = counts.where(telling & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature")
-    return best.limit(most).select("feature").toArrow()["feature"].to_numpy()
+    evidence = F.round(2 * (p * F.log(p / n_positive / pooled) + u * F.log(u / n_unlabelled / pooled)), 6)
+    telling = (F.col("users") > 1) & (prior * p / n_positive >= _MIN_POSTERIOR * u / n_unlabelled)
+    best = totals.where(telling & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature")
+    return np.sort(best.limit(most).select("feature").toArrow()["feature"].to_numpy())
 
 
-def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text and number, and per number a row of hashes: its stems and the whole word."""
+def _feature_rates(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """A sparse matrix as texts, columns and damped rates, and the columns' features; by default all."""
     words = batches.split_words(pc.utf8_lower(texts), batches.ALPHANUMERIC)
     encoded = words.values.dictionary_encode()
-    data, offsets = batches.raw_bytes(encoded.dictionary)
+    hashes, numbers = _hash_stems(encoded.dictionary), encoded.indices.to_numpy()
+    if features is None:
+        features = pc.unique(hashes[hashes != _NO_STEM]).to_numpy()
+    by_number = batches.positions_in(pa.array(hashes.ravel()), pa.array(features)).reshape(hashes.shape)
+    matters = (by_number >= 0).any(axis=1)[numbers]
+    found = by_number[numbers[matters]]
+    cells, counts = np.unique((words.owners[matters, None] << 32 | found)[found >= 0], return_counts=True)
+    owners, columns = cells >> 32, cells & 0xFFFFFFFF
+    rates = np.log1p(counts * _RATE_WORDS / (words.counts[owners] + _RATE_WORDS / 2))
+    return owners, columns, rates, features
+
+
+def _hash_stems(words: pa.Array) -> np.ndarray:
+    """A row of hashes for each word: those of its proper beginnings, then its own."""
+    data, offsets = batches.raw_bytes(words)
     starts, lengths = offsets[:-1], np.diff(offsets)
     places = np.arange(len(data)) - np.repeat(starts, lengths)
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(batches.scramble(places << 8 | data))])
-    whole = ~(running[offsets[1:]] - running[starts])[:, None]
+    whole = ~(running[offsets[1:]] - running[starts])
     stems = running.take(starts[:, None] + _STEM_BYTES, mode="clip") - running[starts, None]
-    hashes = np.hstack([np.where(_STEM_BYTES < lengths[:, None], stems, whole), whole])
-    return words.owners, encoded.indices.to_numpy(), hashes.view(np.int64)
-
-
-def _document_frequencies(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    owners, numbers, hashes = _word_features(texts)
-    features = pa.array(hashes.ravel()).dictionary_encode()
-    _, columns = _present(owners, numbers, features.indices.to_numpy().reshape(hashes.shape))
-    return features.dictionary, np.bincount(columns, minlength=len(features.dictionary))
-
-
-def _known_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a text and the position in ``features`` of something that it holds."""
-    owners, numbers, hashes = _word_features(texts)
-    columns = batches.positions_in(pa.array(hashes.ravel()), pa.array(features))
-    return _present(owners, numbers, columns.reshape(hashes.shape))
-
-
-def _present(owners: np.ndarray, numbers: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    matters = (columns >= 0).any(axis=1)[numbers]
-    owners, numbers = batches.distinct_pairs(owners[matters], numbers[matters])
-    owners, columns = np.repeat(owners, columns.shape[1]), columns[numbers].ravel()
-    return batches.distinct_pairs(owners[columns >= 0], columns[columns >= 0])
+    return np.column_stack([np.where(_STEM_BYTES < lengths[:, None], stems, _NO_STEM), whole]).view(np.int64)
