@@ -13,24 +13,25 @@ from linkwalk.operators.spatial import radius_graph
 from linkwalk.plans.inputs import archive_input, edge_input, gml_input, matrix_input, point_input
 from linkwalk.plans.sweeps import damping_sweep, jump_sweep, mapreduce_report
 from linkwalk.ranking.models import (
+    degree_teleport_rank,
     in_degree_rank,
+    link_rank,
+    link_rank_no_inlinks,
+    link_rank_step,
+    mapreduce_rank,
     out_degree_rank,
-    pagerank,
-    pagerank_degree_teleport,
-    pagerank_mapreduce,
-    pagerank_no_inlinks,
-    pagerank_step,
     personalized_rank,
     rank_graph,
     rank_many,
     rank_to_accuracy,
 )
-from linkwalk.ranking.walk import Ranking, Tolerance, Walk
+from linkwalk.ranking.walk import Accuracy, Ranking, Tolerance, Walk
 from linkwalk.sources.archives import archive_files, read_zip_members
 from linkwalk.sources.gml import gml_files, read_gml
 from linkwalk.sources.matrices import graph_from_adjacency
 
 __all__ = [
+    "Accuracy",
     "Graph",
     "Ranking",
     "Tolerance",
@@ -38,6 +39,7 @@ __all__ = [
     "archive_files",
     "archive_input",
     "damping_sweep",
+    "degree_teleport_rank",
     "drop_sinks",
     "edge_input",
     "gini",
@@ -47,14 +49,13 @@ __all__ = [
     "graph_from_edges",
     "in_degree_rank",
     "jump_sweep",
+    "link_rank",
+    "link_rank_no_inlinks",
+    "link_rank_step",
+    "mapreduce_rank",
     "mapreduce_report",
     "matrix_input",
     "out_degree_rank",
-    "pagerank",
-    "pagerank_degree_teleport",
-    "pagerank_mapreduce",
-    "pagerank_no_inlinks",
-    "pagerank_step",
     "personalized_rank",
     "point_input",
     "prepare_graph",

@@ -44,7 +44,7 @@ class EdgeTable:
 
 
 class PublishedRanking:
-    """PageRank scores that readers always find complete, each within a relative ``error``."""
+    """Link rank scores that readers always find complete, each within a relative ``error``."""
 
     def __init__(
         self, spark: SparkSession, folder: str, error: float = 1e-3, damping: float = DAMPING

@@ -65,8 +65,8 @@ degrees AS (
         USING (id))"""
 
 
-def pagerank_of(nodes: str = "nodes", arcs: str = "arcs") -> str:
-    """``degrees`` and ``ranking``: PageRank with the default parameters. Needs WITH RECURSIVE."""
+def ranking_of(nodes: str = "nodes", arcs: str = "arcs") -> str:
+    """``degrees`` and ``ranking``: link rank with the default parameters. Needs WITH RECURSIVE."""
     return f"""{degrees_of(nodes, arcs)},
 chances AS MATERIALIZED (
     SELECT src, dst, weight / out_weight AS p FROM {arcs} JOIN degrees ON id = src

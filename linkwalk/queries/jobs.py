@@ -11,7 +11,7 @@ from linkwalk.plans.pictures import export_scored_graph
 from linkwalk.plans.refresh import EdgeTable, PublishedRanking, refresh_after_changes
 from linkwalk.plans.requests import serve_requests
 from linkwalk.plans.resume import resumable_rank
-from linkwalk.queries.definitions import LINK_GRAPH, WINNING_CHANGES, pagerank_of
+from linkwalk.queries.definitions import LINK_GRAPH, WINNING_CHANGES, ranking_of
 from linkwalk.queries.graphs import RADIUS
 from linkwalk.ranking.models import rank_many
 from linkwalk.ranking.walk import DAMPING, MAX_ITERATIONS, Walk
@@ -124,7 +124,7 @@ def link_rank_resume(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.with_outcome().withColumn("resumed_after", F.lit(resumed_after))
 
 
-LINK_RANK_RESUME_SQL = f"""WITH RECURSIVE {LINK_GRAPH}, {pagerank_of()}
+LINK_RANK_RESUME_SQL = f"""WITH RECURSIVE {LINK_GRAPH}, {ranking_of()}
 SELECT *, least(iterations, 5) AS resumed_after FROM ranking"""
 
 

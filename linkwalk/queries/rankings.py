@@ -9,33 +9,33 @@ from linkwalk.operators import prepare
 from linkwalk.operators.build import reverse_edges
 from linkwalk.operators.degrees import DIRECTIONS, degree_column, uniform_scores
 from linkwalk.operators.scores import stack
-from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, degrees_of, pagerank_of
+from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, degrees_of, ranking_of
 from linkwalk.ranking import models
 from linkwalk.ranking.walk import Walk
 from linkwalk.sources.tables import league_graph, link_graph, page_visits, read_table
 
 
 def link_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """The PageRank of every page."""
-    return models.pagerank(link_graph(spark, folder)).with_outcome()
+    """The link rank of every page."""
+    return models.link_rank(link_graph(spark, folder)).with_outcome()
 
 
-LINK_RANK_SQL = f"WITH RECURSIVE {LINK_GRAPH}, {pagerank_of()} SELECT * FROM ranking"
+LINK_RANK_SQL = f"WITH RECURSIVE {LINK_GRAPH}, {ranking_of()} SELECT * FROM ranking"
 
 
 def reverse_link_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """PageRank against the links, which favours pages from which much can be reached."""
-    return models.pagerank(reverse_edges(link_graph(spark, folder))).with_outcome()
+    """Link rank against the links, which favours pages from which much can be reached."""
+    return models.link_rank(reverse_edges(link_graph(spark, folder))).with_outcome()
 
 
 REVERSE_LINK_RANK_SQL = f"""WITH RECURSIVE {LINK_GRAPH},
-reversed AS (SELECT a.dst AS src, a.src AS dst, weight FROM arcs a), {pagerank_of(arcs="reversed")}
+reversed AS (SELECT a.dst AS src, a.src AS dst, weight FROM arcs a), {ranking_of(arcs="reversed")}
 SELECT * FROM ranking"""
 
 
 def link_rank_no_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     """Page scores when those without in-links are spread, before and after normalising."""
-    ranking = models.pagerank_no_inlinks(link_graph(spark, folder))
+    ranking = models.link_rank_no_inlinks(link_graph(spark, folder))
     mass = F.lit(ranking.mass)
     return ranking.with_outcome().select(
         "id",
@@ -103,7 +103,7 @@ def rank_graph(spark: SparkSession, folder: str) -> DataFrame:
     return models.rank_graph(link_graph(spark, folder, listed=False)).with_outcome()
 
 
-RANK_GRAPH_SQL = f"""WITH RECURSIVE {LINK_GRAPH}, {PRUNED}, {pagerank_of("kept_nodes", "kept_arcs")}
+RANK_GRAPH_SQL = f"""WITH RECURSIVE {LINK_GRAPH}, {PRUNED}, {ranking_of("kept_nodes", "kept_arcs")}
 SELECT * FROM ranking"""
 
 
@@ -118,41 +118,41 @@ def out_degree_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def league_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """The PageRank of every team, idle ones included."""
-    return models.pagerank(league_graph(spark, folder, listed=True)).with_outcome()
+    """The link rank of every team, idle ones included."""
+    return models.link_rank(league_graph(spark, folder, listed=True)).with_outcome()
 
 
 LEAGUE_RANK_SQL = f"""WITH RECURSIVE {LEAGUE_GRAPH},
-everyone AS (SELECT label AS id FROM teams UNION SELECT id FROM nodes), {pagerank_of("everyone")}
+everyone AS (SELECT label AS id FROM teams UNION SELECT id FROM nodes), {ranking_of("everyone")}
 SELECT * FROM ranking"""
 
 
 def league_rank_step(spark: SparkSession, folder: str) -> DataFrame:
     """Team scores after a single step from equal scores."""
     graph = league_graph(spark, folder, listed=True).materialized()
-    return models.pagerank_step(graph, uniform_scores(graph))
+    return models.link_rank_step(graph, uniform_scores(graph))
 
 
 def league_rank_no_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     """Team scores when those without in-links are spread; on this graph that keeps the total."""
-    return models.pagerank_no_inlinks(league_graph(spark, folder, listed=True)).with_outcome()
+    return models.link_rank_no_inlinks(league_graph(spark, folder, listed=True)).with_outcome()
 
 
 def league_degree_teleport_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the playing teams when jumps favour those with many opponents."""
-    return models.pagerank_degree_teleport(league_graph(spark, folder), "in").with_outcome()
+    return models.degree_teleport_rank(league_graph(spark, folder), "in").with_outcome()
 
 
 def league_mapreduce_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the playing teams by who met whom, ignoring how often."""
-    return models.pagerank_mapreduce(league_graph(spark, folder)).with_outcome()
+    return models.mapreduce_rank(league_graph(spark, folder)).with_outcome()
 
 
 def league_rank_by_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The playing teams, ranked under dense numbers and reported under their labels."""
     graph, labels = prepare.prepare_graph(league_graph(spark, folder, listed=True))
-    return prepare.restore_labels(models.pagerank(graph).scores, labels)
+    return prepare.restore_labels(models.link_rank(graph).scores, labels)
 
 
-LEAGUE_RANK_BY_NUMBERS_SQL = f"""WITH RECURSIVE {LEAGUE_GRAPH}, {pagerank_of()}
+LEAGUE_RANK_BY_NUMBERS_SQL = f"""WITH RECURSIVE {LEAGUE_GRAPH}, {ranking_of()}
 SELECT id AS label, score FROM ranking"""

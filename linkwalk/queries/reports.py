@@ -15,11 +15,11 @@ from linkwalk.queries.definitions import (
     PAIRS_AS_ARCS,
     gini_of,
     nine_digits,
-    pagerank_of,
+    ranking_of,
 )
 from linkwalk.ranking import comparisons
 from linkwalk.ranking.baskets import top_basket_items
-from linkwalk.ranking.models import pagerank
+from linkwalk.ranking.models import link_rank
 from linkwalk.ranking.walk import DAMPING, SWEEP_DAMPINGS, SWEEP_JUMPS
 from linkwalk.sources.tables import (
     games_as_edges,
@@ -29,7 +29,7 @@ from linkwalk.sources.tables import (
     read_table,
 )
 
-_RANKED_PAGES = f"RECURSIVE {LINK_GRAPH}, {pagerank_of()}"
+_RANKED_PAGES = f"RECURSIVE {LINK_GRAPH}, {ranking_of()}"
 
 
 def co_purchase_top_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ CO_PURCHASE_TOP_PARTS_SQL = f"""WITH RECURSIVE
 pairs AS (
     SELECT a.l_partkey AS src, b.l_partkey AS dst, count(*)::DOUBLE AS weight
     FROM lineitem a JOIN lineitem b ON a.l_orderkey = b.l_orderkey AND a.l_partkey < b.l_partkey
-    GROUP BY ALL), {PAIRS_AS_ARCS}, {pagerank_of()}
+    GROUP BY ALL), {PAIRS_AS_ARCS}, {ranking_of()}
 SELECT (row_number() OVER (ORDER BY {nine_digits("score")} DESC, id))::INT AS position,
        id AS part_key, score, out_degree AS degree
 FROM ranking JOIN degrees USING (id) QUALIFY position <= 20"""
@@ -50,12 +50,12 @@ FROM ranking JOIN degrees USING (id) QUALIFY position <= 20"""
 
 def top_ranked_per_club(spark: SparkSession, folder: str) -> DataFrame:
     """The three leading teams of every club, with their share of its score."""
-    scores = pagerank(league_graph(spark, folder)).scores
+    scores = link_rank(league_graph(spark, folder)).scores
     top = report.group_leaders(league_teams(spark, folder), scores, "club", 3)
     return top.withColumnsRenamed({"id": "label", "share": "club_share"})
 
 
-TOP_RANKED_PER_CLUB_SQL = f"""WITH RECURSIVE {LEAGUE_GRAPH}, {pagerank_of()}
+TOP_RANKED_PER_CLUB_SQL = f"""WITH RECURSIVE {LEAGUE_GRAPH}, {ranking_of()}
 SELECT club,
        (row_number() OVER (PARTITION BY club ORDER BY {nine_digits("score")} DESC, label))::INT
            AS position,
@@ -66,7 +66,7 @@ FROM ranking JOIN teams ON label = id WHERE club IS NOT NULL QUALIFY position <=
 def club_score_inequality(spark: SparkSession, folder: str) -> DataFrame:
     """How much score each community of pages holds, and how unequally."""
     graph = link_graph(spark, folder)
-    return report.group_inequality(graph.listed, pagerank(graph).scores, "club")
+    return report.group_inequality(graph.listed, link_rank(graph).scores, "club")
 
 
 CLUB_SCORE_INEQUALITY_SQL = f"""WITH {_RANKED_PAGES},
@@ -80,14 +80,14 @@ def club_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     clubs = to_directed(collapse(league_graph(spark, folder, listed=True), "club")).materialized()
     inner = F.when(F.col("src") == F.col("dst"), F.col("weight"))
     weights = clubs.vertex_totals(outgoing={"out_weight": F.col("weight"), "inner_weight": inner})
-    return pagerank(clubs).scores.join(weights, "id").withColumnRenamed("id", "club")
+    return link_rank(clubs).scores.join(weights, "id").withColumnRenamed("id", "club")
 
 
 CLUB_GRAPH_RANK_SQL = f"""WITH RECURSIVE {MATCHES},
 pairs AS (
     SELECT least(h.club, a.club) AS src, greatest(h.club, a.club) AS dst, sum(weight) AS weight
     FROM matches JOIN teams h ON h.label = home JOIN teams a ON a.label = away
-    WHERE h.club IS NOT NULL AND a.club IS NOT NULL GROUP BY ALL), {PAIRS_AS_ARCS}, {pagerank_of()}
+    WHERE h.club IS NOT NULL AND a.club IS NOT NULL GROUP BY ALL), {PAIRS_AS_ARCS}, {ranking_of()}
 SELECT id AS club, score, out_weight, coalesce(weight, 0) AS inner_weight
 FROM ranking JOIN degrees USING (id) LEFT JOIN pairs ON src = id AND dst = id"""
 
@@ -95,7 +95,7 @@ FROM ranking JOIN degrees USING (id) LEFT JOIN pairs ON src = id AND dst = id"""
 def degree_score_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Page scores by band of in-degree, to see how far counting links explains them."""
     graph = link_graph(spark, folder).materialized()
-    return report.degree_score_profile(graph, pagerank(graph).scores)
+    return report.degree_score_profile(graph, link_rank(graph).scores)
 
 
 DEGREE_SCORE_PROFILE_SQL = f"""WITH {_RANKED_PAGES}
@@ -108,7 +108,7 @@ FROM ranking JOIN degrees USING (id) GROUP BY band"""
 def top_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """The links among the 200 leading pages: a part of the graph small enough to draw."""
     graph = link_graph(spark, folder).materialized()
-    return report.top_subgraph(graph, pagerank(graph).scores, 200).edges
+    return report.top_subgraph(graph, link_rank(graph).scores, 200).edges
 
 
 TOP_SUBGRAPH_SQL = f"""WITH {_RANKED_PAGES},
@@ -120,7 +120,7 @@ FROM arcs JOIN taken s ON s.id = src JOIN taken d ON d.id = dst"""
 def top_score_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The three in-links that pass each page the most score."""
     graph = link_graph(spark, folder).materialized()
-    return report.top_score_sources(graph, pagerank(graph).scores, DAMPING, 3)
+    return report.top_score_sources(graph, link_rank(graph).scores, DAMPING, 3)
 
 
 TOP_SCORE_SOURCES_SQL = f"""WITH {_RANKED_PAGES},

@@ -52,21 +52,21 @@ def rank(graph: Graph, walk: Walk) -> Ranking:
     return rank_many(graph, {walk: walk})[walk]
 
 
-def pagerank(
+def link_rank(
     graph: Graph,
     damping: float = DAMPING,
     max_iterations: int = MAX_ITERATIONS,
     rtol: float = RTOL,
     atol: float = ATOL,
 ) -> Ranking:
-    """Weighted PageRank with uniform jumps. Dangling vertices always jump, so scores total 1."""
+    """Weighted link rank with uniform jumps. Dangling vertices always jump, so scores total 1."""
     return rank(graph, Walk(damping, max_iterations, Tolerance(rtol, atol)))
 
 
-def pagerank_no_inlinks(
+def link_rank_no_inlinks(
     graph: Graph, damping: float = DAMPING, max_iterations: int = MAX_ITERATIONS
 ) -> Ranking:
-    """PageRank that spreads the score of vertices without in-links instead; the total drifts."""
+    """Link rank that spreads the score of vertices without in-links instead; the total drifts."""
     return rank(graph, Walk(damping, max_iterations, correction="no_inlinks"))
 
 
@@ -84,14 +84,14 @@ def out_degree_rank(
     return rank(graph, Walk.named("out_degree", damping, max_iterations)).normalized()
 
 
-def pagerank_degree_teleport(
+def degree_teleport_rank(
     graph: Graph, direction: str, damping: float = DAMPING, max_iterations: int = MAX_ITERATIONS
 ) -> Ranking:
-    """PageRank whose jumps land in proportion to the ``in`` or ``out`` degree."""
+    """Link rank whose jumps land in proportion to the ``in`` or ``out`` degree."""
     return rank(graph, Walk(damping, max_iterations, jump=degree_column(direction)))
 
 
-def pagerank_mapreduce(
+def mapreduce_rank(
     graph: Graph,
     damping: float = DAMPING,
     max_iterations: int = MESSAGE_ITERATIONS,
@@ -143,7 +143,7 @@ def starting_from(graph: Graph, scores: DataFrame) -> Graph:
     return replace(graph, listed=start, all_listed=True)
 
 
-def pagerank_step(
+def link_rank_step(
     graph: Graph, scores: DataFrame, damping: float = DAMPING, correction: str = "dangling"
 ) -> DataFrame:
     """Apply the update once to the given scores of the graph's vertices, taken as they are."""
@@ -154,7 +154,7 @@ def pagerank_step(
 def rank_to_accuracy(
     graph: Graph, error: float, damping: float = DAMPING, warm_start: DataFrame | None = None
 ) -> Ranking:
-    """PageRank with every score within a relative ``error`` of the exact one, at any graph size.
+    """Link rank with every score within a relative ``error`` of the exact one, at any graph size.
 
     Args:
         warm_start: Scores of an earlier version of the graph, to get there in fewer steps.

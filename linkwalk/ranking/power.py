@@ -7,7 +7,7 @@ observed while the checkpoint is written.
 Several runs advance side by side as columns of one table, so they share that job, and each ends at
 its own step. Runs with uniform jumps that differ only in damping even share one column of the
 shuffle: step k at damping d moves the scores by (d / D) ** k times what it moves them at damping D
-(Boldi, Santini and Vigna, "PageRank as a function of the damping factor", 2005).
+(Boldi, Santini and Vigna, 2005).
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Estimate PageRank from sampled random walks, as a quick first ranking of a very large graph."""
+"""Estimate link rank from sampled random walks, as a quick first ranking of a very large graph."""
 
 from __future__ import annotations
 

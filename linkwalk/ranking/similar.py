@@ -1,7 +1,7 @@
 """For every vertex, the vertices that a walk which keeps jumping back to it visits most.
 
 All these personalised rankings are estimated together by pushing mass backwards from each target
-(Andersen et al., "Local computation of PageRank contributions", 2007). The mass that is still
+(Andersen et al., 2007). The mass that is still
 unpushed bounds the error of every pair. What arrives at one source totals at most 1 / (1 - d), so
 only a bounded number of its targets can be due for a push, even if it is a hub.
 """

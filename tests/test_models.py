@@ -54,14 +54,14 @@ def test_sinks_are_dropped_only_once(spark):
 
 
 def test_messages_ignore_weights_and_leak_at_dead_ends(spark):
-    ranking = linkwalk.pagerank_mapreduce(small_graph(spark, RAGGED))
+    ranking = linkwalk.mapreduce_rank(small_graph(spark, RAGGED))
     assert in_key_order(ranking.scores) == [0.0375, 0.159076, 0.107068, 0.107068]
     assert (ranking.iterations, ranking.converged) == (10, True)
 
 
 def test_a_drifting_total_is_reported_or_refused(spark):
     graph = small_graph(spark, RAGGED)
-    ranking = linkwalk.pagerank_no_inlinks(drop_sinks(graph), max_iterations=10)
+    ranking = linkwalk.link_rank_no_inlinks(drop_sinks(graph), max_iterations=10)
     assert in_key_order(ranking.scores) == [0.019467, 0.145141, 0.117062, 0.068265]
     assert (ranking.converged, ranking.mass) == (False, pytest.approx(0.349935, abs=1e-6))
     with pytest.raises(RankingError, match="instead of 1"):
@@ -70,7 +70,7 @@ def test_a_drifting_total_is_reported_or_refused(spark):
 
 def test_a_step_takes_scores_as_they_are(spark):
     scores = local_table(spark, [(0, 3.0)], "id long, score double")
-    stepped = linkwalk.pagerank_step(small_graph(spark, TRAP), scores, damping=0.8)
+    stepped = linkwalk.link_rank_step(small_graph(spark, TRAP), scores, damping=0.8)
     assert in_key_order(stepped) == [0.05, 0.85, 0.85, 0.85]
 
 
@@ -90,13 +90,13 @@ def test_a_run_outlasts_the_one_whose_steps_it_shares(spark):
 
 def test_hubs_that_are_split_give_the_same_scores(spark, as_if_large):
     edges = [(0, leaf, leaf % 3) for leaf in range(1, 90)] + [(leaf, leaf % 7) for leaf in range(60)]
-    ranking = linkwalk.pagerank(small_graph(spark, edges), max_iterations=6)
+    ranking = linkwalk.link_rank(small_graph(spark, edges), max_iterations=6)
     assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(edges), limit=6).rows())
 
 
 def test_a_source_with_several_adjacency_lists(spark):
     edges = [(0, leaf, 1 + leaf % 5) for leaf in range(9000)]
-    ranking = linkwalk.pagerank(small_graph(spark, edges, directed=False), max_iterations=3)
+    ranking = linkwalk.link_rank(small_graph(spark, edges, directed=False), max_iterations=3)
     expected = plain.walk(plain.Network.of(edges, directed=False), limit=3)
     assert_rows(ranking.with_outcome(), expected.rows())
 
@@ -114,12 +114,12 @@ def test_a_huge_basket_is_ranked_without_its_pairs(spark):
 def test_repeated_vertex_ids_are_caught(spark):
     listed = local_table(spark, [(0,), (0,)], "id long")
     with pytest.raises(RankingError, match="unique"):
-        linkwalk.pagerank(linkwalk.graph_from_edges(edge_rows(spark, TRAP), listed))
+        linkwalk.link_rank(linkwalk.graph_from_edges(edge_rows(spark, TRAP), listed))
 
 
 def test_rows_need_no_weight_column(spark):
     rows = edge_rows(spark, TRAP).select(F.col("src").cast("int"), F.col("dst").cast("int"))
-    ranking = linkwalk.pagerank(linkwalk.graph_from_edges(rows), 0.8, max_iterations=1)
+    ranking = linkwalk.link_rank(linkwalk.graph_from_edges(rows), 0.8, max_iterations=1)
     assert in_key_order(ranking.scores) == [0.15, 0.216667, 0.416667, 0.216667]
 
 

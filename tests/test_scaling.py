@@ -156,7 +156,7 @@ def test_a_run_restores_the_session_and_keeps_nothing_per_step(spark):
     settings, left_behind = spark.conf.getAll, []
     for steps in (2, 6):
         before = kept_folders(spark)
-        linkwalk.pagerank(small_graph(spark, TRAP), max_iterations=steps)
+        linkwalk.link_rank(small_graph(spark, TRAP), max_iterations=steps)
         left_behind.append(len(kept_folders(spark) - before))
     assert max(left_behind) <= 4
     assert spark.conf.getAll == settings
