@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from linkwalk.graph import Graph
 from linkwalk.operators.build import graph_from_edges, rejected_edges, reverse_edges
 from linkwalk.operators.spatial import radius_graph, rejected_points
+from linkwalk.runtime.lineage import materialize
 from linkwalk.sources.archives import read_archived_graphs
 from linkwalk.sources.gml import read_gml
 from linkwalk.sources.matrices import graph_from_adjacency
-from linkwalk.sources.results import ResultStore, fingerprint
+from linkwalk.sources.results import ResultStore, checksum, fingerprint
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,10 @@ def edge_input(
     rows: DataFrame, vertices: DataFrame | None = None, directed: bool = True
 ) -> GraphInput:
     """One graph from edge rows and, optionally, a table of known vertices."""
-    graph = graph_from_edges(rows, vertices, directed)
-    return GraphInput(graph, rejected_edges(rows), [directed, fingerprint(rows, vertices)])
+    seen = Observation()
+    rejected = materialize(rejected_edges(rows.observe(seen, checksum(rows))))
+    identity = [directed, seen.get["checksum"], *([] if vertices is None else fingerprint(vertices))]
+    return GraphInput(graph_from_edges(rows, vertices, directed), rejected, identity)
 
 
 def point_input(points: DataFrame, radius: float) -> GraphInput:

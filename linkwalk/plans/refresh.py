@@ -29,7 +29,7 @@ class EdgeTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a feed of changes, and quarantine those that do not count."""
-        delivery = F.lit("_".join(str(part) for sums in fingerprint(changes) for part in sums))
+        delivery = F.lit(*fingerprint(changes))
         rejected = edge_changes.rejected_changes(changes).withColumn("delivery", delivery)
         self._store.write("quarantine", rejected, "delivery")
         self._states.upsert(edge_changes.change_states(changes))

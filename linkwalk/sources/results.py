@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +20,22 @@ from linkwalk.runtime.lineage import scratch_folder
 logger = logging.getLogger(__name__)
 
 
-def fingerprint(*tables: DataFrame | None) -> list[list[int]]:
-    """Row counts and checksums that tell one input from another, whatever the row order."""
+def checksum(table: DataFrame) -> Column:
+    """An aggregate, ``checksum``, that tells one table from another whatever their row order.
+
+    Row hashes are added up exactly, so repeated rows never cancel. Each also covers which of the
+    row's columns are null, since the hash function skips nulls.
+    """
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in table.columns]
+    digest = F.xxhash64(*(column.isNull() for column in columns), *columns).cast("decimal(38, 0)")
+    return F.concat_ws("_", F.count("*"), F.sum(digest)).alias("checksum")
+
+
+def fingerprint(*tables: DataFrame | None) -> list[str]:
+    """The ``checksum`` of each table that is given."""
     present = [table for table in tables if table is not None]
-    digests = {at: t.select(F.xxhash64("*").alias("digest")) for at, t in enumerate(present)}
-    sums = stack(digests, "table", "int").groupBy("table").agg(F.count("*"), F.bit_xor("digest"))
-    return sorted(list(row) for row in sums.collect())
+    sums = stack({at: table.agg(checksum(table)) for at, table in enumerate(present)}, "table", "int")
+    return [row.checksum for row in sorted(sums.collect())]
 
 
 @dataclass(frozen=True)

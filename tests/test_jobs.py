@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 import linkwalk
 from linkwalk import Walk
 from linkwalk.cli import main
+from linkwalk.plans.ingest import ingest_edge_files
 from linkwalk.plans.refresh import EdgeTable
 from linkwalk.plans.resume import resumable_rank
 from linkwalk.runtime.session import local_table, scoped_settings
-from linkwalk.sources.results import ResultStore
+from linkwalk.sources.results import ResultStore, fingerprint
 from linkwalk.sources.snapshots import UpsertTable
 from linkwalk.sources.tables import link_graph, read_table
 from tests import brute_force as plain
@@ -59,6 +60,30 @@ def test_a_folder_is_refused_for_other_settings_or_input(spark, tmp_path):
         linkwalk.jump_sweep(source, str(tmp_path), ["sideways"])
 
 
+def test_inputs_that_differ_only_in_a_doubled_row_are_told_apart(spark, tmp_path):
+    versions = [[(1, 2), doubled, doubled] for doubled in ((3, 4), (7, 8))]
+    first, second = (linkwalk.edge_input(edge_rows(spark, edges)) for edges in versions)
+    linkwalk.damping_sweep(first, str(tmp_path / "sweep"), [0.5], max_iterations=1)
+    with pytest.raises(ValueError, match="holds results for"):
+        linkwalk.damping_sweep(second, str(tmp_path / "sweep"), [0.5], max_iterations=1)
+    resumable_rank(first, str(tmp_path / "run"), pause_after=1)
+    with pytest.raises(ValueError, match="holds state for"):
+        resumable_rank(second, str(tmp_path / "run"))
+
+    for number, edges in enumerate(versions):
+        inbox = tmp_path / f"inbox{number}"
+        inbox.mkdir()
+        (inbox / "a.csv").write_text("src,dst,weight,seen_at\n" + "".join(f"{s},{d},,\n" for s, d in edges))
+        load = ingest_edge_files(spark, str(inbox), str(tmp_path / "graph"))
+        assert_rows(load.table("edges"), [(1, 2, 1.0, 1), (*edges[1], 2.0, 2)])
+
+
+def test_a_fingerprint_sees_which_column_is_null_but_not_the_row_order(spark):
+    tables = [[(1, None), (2, 3)], [(2, 3), (1, None)], [(None, 1), (2, 3)]]
+    one, reordered, shifted = fingerprint(*(edge_rows(spark, rows) for rows in tables))
+    assert one == reordered != shifted
+
+
 def test_listing_files_are_in_position_order(spark, tmp_path):
     edges = [(page, (page * page + 1) % 400) for page in range(400)] + [(p, p // 3) for p in range(400)]
     source = linkwalk.edge_input(edge_rows(spark, edges))
