@@ -77,6 +77,7 @@ def graph_from_edges(
     vertices: DataFrame | None = None,
     directed: bool = True,
     by: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> Graph:
     """Build a graph from a log of ``src``, ``dst`` and optional ``weight`` rows.
 
@@ -86,9 +87,10 @@ def graph_from_edges(
     Args:
         vertices: Known vertices (unique ``id``) and their attributes.
         by: Columns that tell the graphs of a collection apart.
+        also: Further aggregates over the rows of each pair, which become edge columns.
     """
     listed = None if vertices is None else vertices.where(F.col("id").isNotNull())
-    return Graph(merge_edges(rows, directed=directed, by=by), listed, directed, tuple(by))
+    return Graph(merge_edges(rows, *also, directed=directed, by=by), listed, directed, tuple(by))
 
 
 def to_directed(graph: Graph) -> Graph:

@@ -34,9 +34,16 @@ def normalize_scores(scores: DataFrame, by: Sequence[str] = (), name: str = "sco
 
 
 def norms(difference: Column) -> list[Column]:
-    """The aggregates ``l1``, ``l2`` and ``linf`` of a column of differences."""
+    """The aggregates ``l1``, ``l2`` and ``linf`` of a column of differences.
+
+    Squares are added up at three scales in the one pass, and the largest difference picks the scale
+    at which they neither overflow nor vanish.
+    """
     size = F.abs(difference)
-    return [F.sum(size).alias("l1"), F.sqrt(F.sum(size * size)).alias("l2"), F.max(size).alias("linf")]
+    l1, linf = F.sum(size), F.max(size)
+    huge, usual, tiny = (F.sqrt(F.sum((size * scale) ** 2)) / scale for scale in (2.0**-600, 1.0, 2.0**600))
+    l2 = F.when(linf > 2.0**400, huge).when(linf < 2.0**-400, tiny).otherwise(usual)
+    return [l1.alias("l1"), F.least(F.greatest(l2, linf), l1).alias("l2"), linf.alias("linf")]
 
 
 def score_distance(new: DataFrame, old: DataFrame, by: Sequence[str] = ()) -> DataFrame:

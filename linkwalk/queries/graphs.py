@@ -11,7 +11,9 @@ from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import Lookup
 from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, TEAM_NUMBERS, degrees_of
 from linkwalk.ranking.walk import DAMPING
+from linkwalk.runtime.lineage import scratch_folder
 from linkwalk.sources.results import ResultStore
+from linkwalk.sources.snapshots import Snapshots
 from linkwalk.sources.tables import league_graph, link_graph, read_table
 
 #: Points at most this far apart are linked.
@@ -19,11 +21,15 @@ RADIUS = 0.125
 
 
 def graph_from_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged links, with their number of sightings and whether they touch an unknown page."""
-    sightings = read_table(spark, folder, "edges")
-    ResultStore.scratch(spark).quarantine(build.rejected_edges(sightings))
-    merged = build.merge_edges(sightings, F.count("*").alias("n_rows"))
-    return build.flag_unlisted_ends(merged, read_table(spark, folder, "vertices"))
+    """The merged links, with their number of sightings and whether they touch an unknown page.
+
+    The graph's vertices and the rejected rows are stored along the way.
+    """
+    sightings, pages = (read_table(spark, folder, name) for name in ("edges", "vertices"))
+    graph = build.graph_from_edges(sightings, pages, also=[F.count("*").alias("n_rows")]).materialized()
+    tables = {"vertices": graph.vertices, "quarantine": build.rejected_edges(sightings)}
+    Snapshots(spark, scratch_folder(spark, "results")).save(tables)
+    return build.flag_unlisted_ends(graph.edges, pages)
 
 
 GRAPH_FROM_EDGES_SQL = f"""WITH {LINK_GRAPH}

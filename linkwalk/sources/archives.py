@@ -5,15 +5,16 @@ from __future__ import annotations
 import io
 import lzma
 import struct
+import sys
 import zipfile
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linkwalk.operators.skew import use_all_cores
 from linkwalk.sources.gml import OK, GmlCollection, check_gml
@@ -21,7 +22,8 @@ from linkwalk.sources.gml import OK, GmlCollection, check_gml
 #: The members that hold an archive's description and its graph.
 TEXT_SUFFIXES = (".txt", ".gml")
 
-_MEMBERS_SCHEMA = "array<struct<member: string, n_bytes: bigint, text: string>>"
+_BATCH_BYTES = 16 << 20
+_Reader = Callable[[zipfile.ZipFile | None], Iterable[tuple]]
 # What the standard library raises for damaged, encrypted or unsupported ZIP data and bad UTF-8.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -48,17 +50,20 @@ def read_zip_members(archives: DataFrame, suffixes: Sequence[str] = TEXT_SUFFIXE
     ``text`` is null if the member is damaged or not UTF-8. Of members with one name the last
     counts. An archive that does not open gives no rows; ``unreadable_archives`` lists those.
     """
-    opened = use_all_cores(archives).select("path", _members(suffixes).alias("members"))
-    newest_first = opened.withColumn("members", F.reverse("members"))
-    named = newest_first.withColumn("names", F.col("members.member"))
-    counted = F.filter("members", lambda m, at: F.array_position("names", m["member"]) == at + 1)
-    return named.select("path", F.inline(counted))
+    endings = tuple(suffixes)
+
+    def members(archive: zipfile.ZipFile | None) -> Iterator[tuple]:
+        latest = {entry.filename: entry for entry in archive.infolist()} if archive else {}
+        for name, entry in latest.items():
+            if name.endswith(endings):
+                yield name, min(entry.file_size, 2**63 - 1), _text(archive, entry)
+
+    return _open_each(use_all_cores(archives), members, "member string, n_bytes bigint, text string")
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """The paths whose content is missing or is not a whole ZIP file, with that ``reason``."""
-    opened = archives.select("path", _members(()).alias("members"))
-    return opened.where(F.isnull("members")).select("path", F.lit("bad_zip").alias("reason"))
+    return _open_each(archives, lambda archive: [] if archive else [("bad_zip",)], "reason string")
 
 
 def read_archived_graphs(archives: DataFrame) -> GmlCollection:
@@ -67,40 +72,52 @@ def read_archived_graphs(archives: DataFrame) -> GmlCollection:
     An archive's status is the first that applies of ``bad_zip``, ``not_one_gml``, ``bad_member``
     (damaged or not UTF-8) and ``bad_gml``, or else ``ok``.
     """
-    opened = use_all_cores(archives).select("path", _members([".gml"]).alias("members"))
-    has_one = F.array_size("members") == 1
-    text = F.when(has_one, F.get("members", 0)["text"])
-    damage = (
-        F.when(F.isnull("members"), "bad_zip")
-        .when(~has_one, "not_one_gml")
-        .when(text.isNull(), "bad_member")
-    )
-    texts = opened.select("path", damage.alias("damage"), text.alias("text"))
+    texts = _open_each(use_all_cores(archives), _only_graph, "damage string, text string")
     documents = check_gml(texts, skip_lines=1)
     status = F.coalesce("damage", F.when(F.col("status") == OK, OK).otherwise("bad_gml"))
     return GmlCollection(documents.withColumn("status", status).drop("damage"), "path")
 
 
-def _members(suffixes: Sequence[str]) -> Column:
-    schema = DataType.fromDDL(_MEMBERS_SCHEMA)
-    arrow_type, endings = to_arrow_type(schema), tuple(suffixes)
-
-    @F.arrow_udf(schema)
-    def members(contents: pa.Array) -> pa.Array:
-        return pa.array((_unzip(content.as_py(), endings) for content in contents), arrow_type)
-
-    # Marked as not repeatable only so that the optimizer never opens an archive twice.
-    return members.asNondeterministic()("content")
-
-
-def _unzip(content: bytes | None, suffixes: tuple[str, ...]) -> list[tuple] | None:
+def _open_each(archives: DataFrame, read: _Reader, columns: str) -> DataFrame:
+    """The rows that ``read`` gives for each archive, after its ``path``."""
+    schema = StructType([archives.schema["path"], *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+    contents = archives.select("path", "content")
+    return contents.mapInArrow(lambda batches: unzip_batches(batches, read, arrow_schema), schema)
+
+
+def unzip_batches(
+    batches: Iterable[pa.RecordBatch], read: _Reader, schema: pa.Schema, max_bytes: int = _BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Hand rows on as soon as ``max_bytes`` are decoded, however well the archives were compressed."""
+    rows, n_bytes = [], 0
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            for row in read(_open(content.as_py())):
+                rows.append((path.as_py(), *row))
+                n_bytes += sum(map(sys.getsizeof, rows[-1]))
+                if n_bytes >= max_bytes:
+                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+                    rows, n_bytes = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+
+def _open(content: bytes | None) -> zipfile.ZipFile | None:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        return zipfile.ZipFile(io.BytesIO(content or b""))
     except _DAMAGE:
         return None
-    with archive:
-        wanted = [entry for entry in archive.infolist() if entry.filename.endswith(suffixes)]
-        return [(e.filename, min(e.file_size, 2**63 - 1), _text(archive, e)) for e in wanted]
+
+
+def _only_graph(archive: zipfile.ZipFile | None) -> list[tuple]:
+    if archive is None:
+        return [("bad_zip", None)]
+    graphs = [entry for entry in archive.infolist() if entry.filename.endswith(".gml")]
+    if len(graphs) != 1:
+        return [("not_one_gml", None)]
+    text = _text(archive, graphs[0])
+    return [("bad_member" if text is None else None, text)]
 
 
 def _text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> str | None:

@@ -52,8 +52,9 @@ class GmlCollection:
 
     @property
     def vertices(self) -> DataFrame:
-        """``label``, ``node_id``, all scalar ``attributes``, and ``club`` where that is a string."""
-        return self.documents.select(self.key, F.inline("nodes"))
+        """``label``, ``node_id`` (null beyond 64 bits), all scalar ``attributes``, and a string ``club``."""
+        nodes = self.documents.select(self.key, F.inline("nodes"))
+        return nodes.withColumn("node_id", F.col("node_id").try_cast("bigint"))
 
     @property
     def edges(self) -> DataFrame:

@@ -9,7 +9,7 @@ import sys
 _TOKEN = re.compile(r'"[^"\n]*"|#[^\n]*|[\[\]]|[^\s\[\]"#]+|"')
 _KEY = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _SCALAR = re.compile(r'"[^"]*"|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[Ee][+-]?[0-9]+)?')
-_INTEGER = re.compile(r"([+-]?)0*([0-9]{1,19})")
+_INTEGER = re.compile(r"([+-]?)([0-9]+)")
 _ENTITY = re.compile(r"&(?:(amp|quot|lt|gt)|#0*([0-9]{1,7})|#x0*([0-9A-Fa-f]{1,6}));")
 # The named character entities of GML strings.
 _NAMED = {"amp": "&", "quot": '"', "lt": "<", "gt": ">"}
@@ -17,7 +17,7 @@ _NAMED = {"amp": "&", "quot": '"', "lt": "<", "gt": ">"}
 ENTRIES_SCHEMA = """struct<
     directed: boolean,
     multigraph: boolean,
-    nodes: array<struct<node_id: bigint, label: string, club: string, attributes: map<string, string>>>,
+    nodes: array<struct<node_id: string, label: string, club: string, attributes: map<string, string>>>,
     edges: array<struct<src: string, dst: string, weight: double>>
 >"""
 
@@ -37,8 +37,8 @@ def graph_entries(text: str | None) -> dict | None:
     nodes = [_node(_fields(value)) for key, value in graphs[0] if key == "node"]
     labels = {node["node_id"]: node["label"] for node in nodes}
     return {
-        "directed": _integer(settings.get("directed")) == 1,
-        "multigraph": _integer(settings.get("multigraph")) == 1,
+        "directed": _integer(settings.get("directed")) == "1",
+        "multigraph": _integer(settings.get("multigraph")) == "1",
         "nodes": nodes,
         "edges": [_edge(_fields(value), labels) for key, value in graphs[0] if key == "edge"],
     }
@@ -94,11 +94,13 @@ def _edge(fields: dict, labels: dict) -> dict:
     }
 
 
-def _integer(value: str | Pairs | None) -> int | None:
+def _integer(value: str | Pairs | None) -> str | None:
+    """The shortest spelling of a whole number of any size."""
     match = _INTEGER.fullmatch(value) if isinstance(value, str) else None
-    if match and -(2**63) <= (number := int(match[1] + match[2])) < 2**63:
-        return number
-    return None
+    if not match:
+        return None
+    digits = match[2].lstrip("0")
+    return match[1].strip("+") + digits if digits else "0"
 
 
 def _string(value: str | Pairs | None) -> str | None:

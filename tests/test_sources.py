@@ -1,11 +1,12 @@
 """Reading awkward files. Every document, archive and line here is made up, many broken on purpose."""
 
+import pyarrow as pa
 import pytest
 
 import linkwalk
 from linkwalk.plans.ingest import ArchiveCatalog, account_for_lines, ingest_edge_files
 from linkwalk.runtime.session import local_table
-from linkwalk.sources.archives import unreadable_archives
+from linkwalk.sources.archives import unreadable_archives, unzip_batches
 from linkwalk.sources.tables import SCHEMAS, read_table
 from tests.compare import as_dict, assert_rows, rows_of
 from tests.samples import LEAGUE_GML, gml_text, zipped
@@ -71,6 +72,28 @@ def test_a_folder_of_archives(spark, tmp_path):
     assert_rows(unreadable_archives(archives), [(f"file:{tmp_path}/cut.zip", "bad_zip")])
 
 
+def test_inflated_members_leave_a_task_in_batches_of_bounded_size():
+    content = zipped(*((f"{number}.txt", "x" * 100_000) for number in range(5)))
+    arrival = pa.record_batch({"path": list("abcdef"), "content": [content] * 6})
+    assert arrival.nbytes < 10_000
+
+    def texts(archive):
+        return ((archive.read(name).decode(),) for name in archive.namelist())
+
+    schema = pa.schema({"path": pa.string(), "text": pa.string()})
+    sent = list(unzip_batches([arrival], texts, schema, max_bytes=250_000))
+    assert max(batch.nbytes for batch in sent) < 350_000
+    assert sum(len(text) for batch in sent for text in batch["text"].to_pylist()) == 3_000_000
+
+
+def test_node_ids_may_exceed_64_bits(spark):
+    nodes = f'node [ id {2**70} label "a" ] node [ id {2**70 + 1} label "b" ] node [ id -0 label "c" ]'
+    text = f"graph [ directed 1 {nodes} edge [ source +0{2**70 + 1} target 0 ] ]"
+    documents = linkwalk.read_gml(local_table(spark, [("g", text)], SCHEMAS["gml_docs"]))
+    assert as_dict(documents.vertices.select("label", "node_id")) == {"a": None, "b": None, "c": 0}
+    assert_rows(documents.edges, [("g", "b", "c", 1.0, True)])
+
+
 def test_no_damaged_byte_stops_the_job(spark):
     whole = zipped(("g.gml", f"\n{LEAGUE_GML}"))
     damaged = [
