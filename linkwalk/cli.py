@@ -77,13 +77,13 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def _damping_sweep(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank at several damping factors and store scores, convergence and inequality."""
-    settings = (options.dampings, options.max_iterations, options.correction)
+    settings = (options.dampings, options.max_iterations, options.correction, options.stop)
     return sweeps.damping_sweep(_source(spark, options), options.output, *settings).read("summary")
 
 
 def _jump_sweep(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank under several jump models and store scores, convergence and inequality."""
-    settings = (options.jumps, options.damping, options.max_iterations, options.correction)
+    settings = (options.jumps, options.damping, options.max_iterations, options.correction, options.stop)
     return sweeps.jump_sweep(_source(spark, options), options.output, *settings).read("summary")
 
 
@@ -180,10 +180,19 @@ def _parser() -> ArgumentParser:
     damping = option("--damping", type=float, default=walk.DAMPING)
     limit = option("--max-iterations", type=int, default=walk.MAX_ITERATIONS)
     correction = option("--correction", choices=walk.CORRECTIONS, default="dangling")
-
-    add = command("damping-sweep", _damping_sweep, graph, limit, correction)
+    stop = option("--max-iterations", type=int, help="by default 1000, or none with --accuracy")
+    stop.add_argument(
+        "--accuracy",
+        dest="stop",
+        type=lambda error: walk.Accuracy(float(error)),
+        default=walk.Tolerance(),
+        metavar="ERROR",
+        help="run until every score is within this relative error of its limit",
+    )
+
+    add = command("damping-sweep", _damping_sweep, graph, stop, correction)
     add("--dampings", type=float, nargs="+", default=walk.SWEEP_DAMPINGS)
-    add = command("jump-sweep", _jump_sweep, graph, damping, limit, correction)
+    add = command("jump-sweep", _jump_sweep, graph, damping, stop, correction)
     add("--jumps", nargs="+", choices=list(walk.JUMP_MODELS), default=walk.SWEEP_JUMPS)
     add = command("listing", _listing, graph, damping)
     add("--max-iterations", type=int, default=walk.MESSAGE_ITERATIONS)

@@ -17,7 +17,7 @@ from linkwalk.operators.scores import stack
 from linkwalk.ranking.power import iterate
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import Ranking, Tolerance, Walk
-from linkwalk.runtime.lineage import keep_and_measure
+from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
 
 # Candidates are evenly spaced in 2 * artanh(sqrt(d)), along which the fit bends by about 1 at most,
 # so this spacing gives away less than 0.002 of fit.
@@ -52,14 +52,19 @@ def fit_damping(
     if not seen["total"]:
         return None
 
-    history: list[DataFrame] = []
+    recent: dict[str, DataFrame] = {}
     leading: list[Row] = []
 
     def is_decided(ranking: Ranking) -> bool:
-        history.append(ranking.scores)
-        if len(history) % _STEPS_PER_CHECK or len(history) == _STEPS_PER_CHECK:
+        nonlocal visited
+        recent[f"step_{ranking.iterations}"] = ranking.scores
+        if len(recent) < _STEPS_PER_CHECK:
             return False
-        candidates = _assess(history, visited, terrain.n_vertices, highest)
+        visited = _with_steps(visited, recent)
+        recent.clear()
+        if ranking.iterations == _STEPS_PER_CHECK:
+            return False
+        candidates = _assess(visited, terrain.n_vertices, highest)
         best = max(candidates, key=lambda candidate: candidate.fit)
         leading.append(best)
         return all(candidate.fit + candidate.doubt <= best.fit + error for candidate in candidates)
@@ -75,13 +80,18 @@ def _candidates(highest: float) -> list[float]:
     return [round(math.tanh(span * at / n_gaps / 2) ** 2, 4) for at in range(n_gaps)] + [highest]
 
 
-def _assess(history: list[DataFrame], visited: DataFrame, n_vertices: int, highest: float) -> list[Row]:
+def _with_steps(visited: DataFrame, steps: dict[str, DataFrame]) -> DataFrame:
+    """The visited pages with one more column for each step, so that no step is shuffled twice."""
+    columns = [F.max(F.when(F.col("step") == name, F.col("score"))).alias(name) for name in steps]
+    longer = materialize(visited.join(stack(steps, "step", "string").groupBy("id").agg(*columns), "id"))
+    discard(visited)
+    return longer
+
+
+def _assess(visited: DataFrame, n_vertices: int, highest: float) -> list[Row]:
     """Each candidate's ``fit`` so far, and twice what its recent changes suggest is still to come."""
-    steps = {f"step_{at}": scores for at, scores in enumerate(history, 1)}
-    paths = stack(steps, "step", "string").groupBy("id").agg(
-        *(F.max(F.when(F.col("step") == name, F.col("score"))).alias(name) for name in steps)
-    )
-    rows = paths.join(visited, "id").withColumn("damping", F.explode(F.lit(_candidates(highest))))
+    steps = [name for name in visited.columns if name.startswith("step_")]
+    rows = visited.withColumn("damping", F.explode(F.lit(_candidates(highest))))
     rows = rows.withColumn("ratio", F.col("damping") / highest)
 
     def log_score(names: list[str]) -> Column:
@@ -90,7 +100,7 @@ def _assess(history: list[DataFrame], visited: DataFrame, n_vertices: int, highe
             blend = f"(1 - ratio) * {earlier} + ratio * ({blend})"
         return F.log(n_vertices * F.expr(blend))
 
-    now, before = log_score(list(steps)), log_score(list(steps)[:-_STEPS_PER_CHECK])
+    now, before = log_score(steps), log_score(steps[:-_STEPS_PER_CHECK])
     fade = F.col("damping") ** _STEPS_PER_CHECK
     fit, change = (F.sum(F.col("visits") * x) / F.sum("visits") for x in (now, F.abs(now - before)))
     doubt = 2 * change * fade / (1 - fade)

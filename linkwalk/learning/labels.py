@@ -10,23 +10,26 @@ from linkwalk.graph import Graph
 from linkwalk.learning.evaluation import Evaluated, evaluate
 from linkwalk.operators.build import both_ways
 from linkwalk.operators.skew import Lookup
-from linkwalk.runtime.lineage import checkpoint
+from linkwalk.runtime.lineage import GrowingTable, checkpoint, discard, materialize
 
 # Votes are whole numbers, so that no tie depends on the order in which they are added.
 _KNOWN_VOTE = 3
 _GUESSED_VOTE = 1
 
 
-def predict_attribute(graph: Graph, attribute: str, passes: int = 3) -> Evaluated:
+def predict_attribute(graph: Graph, attribute: str, revisions: int = 2) -> Evaluated:
     """Label propagation: ``id``, the attribute, ``held_out`` and ``predicted`` per listed vertex.
 
-    A fifth of the known values is held out. In each pass every vertex takes the value with the
-    most votes among its neighbours in either direction, who vote with their known value or, more
-    weakly, their latest guess. Vertices that no vote reaches get the commonest known value, which
-    is also the baseline for the accuracy.
+    A fifth of the known values is held out. A vertex takes the value with the most votes among its
+    neighbours in either direction, who vote with their known value or, more weakly, their latest
+    guess. Votes spread until they reach no new vertex, however far that is. Only vertices with no
+    path to a known value get the commonest one, which is also the baseline for the accuracy.
+
+    Args:
+        revisions: How often the vertices next to a known value may change their first guess.
     """
-    if passes < 1:
-        raise ValueError(f"passes must be at least 1, not {passes}")
+    if revisions < 1:
+        raise ValueError(f"revisions must be at least 1, not {revisions}")
     value, held_out = F.col(attribute), F.col("held_out")
     vertices = graph.attribute(attribute).withColumn("held_out", value.isNotNull() & is_held_out("id"))
     known = checkpoint(vertices.where(value.isNotNull() & ~held_out).select("id", value.alias("known")))
@@ -35,8 +38,9 @@ def predict_attribute(graph: Graph, attribute: str, passes: int = 3) -> Evaluate
 
     arcs = both_ways(graph.materialized().edges.select("src", "dst").where("src != dst"))
     guesses = known.select("id", F.col("known").alias("guess")).limit(0)
-    for _ in range(passes):
+    for _ in range(1 + revisions):
         guesses = _vote(arcs, known.join(guesses, "id", "full"))
+    guesses = _spread_outwards(arcs, materialize(guesses))
 
     predicted = F.coalesce("guess", fallback).alias("predicted")
     predictions = vertices.join(guesses, "id", "left").select(*vertices.columns, predicted)
@@ -44,6 +48,20 @@ def predict_attribute(graph: Graph, attribute: str, passes: int = 3) -> Evaluate
     return evaluate(predictions, "accuracy", *map(F.avg, hits))
 
 
+def _spread_outwards(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Extend guesses hop by hop, reading only the arcs into vertices that still lack one."""
+    guesses = GrowingTable()
+    while True:
+        guesses.append(frontier)
+        reached = Lookup(frontier.select("id"), ["id"])
+        if not reached.n_rows:
+            return guesses.read()
+        spent = (arcs, frontier, reached.table)
+        arcs = materialize(reached.join(arcs, ["dst"], "left_anti"))
+        frontier = materialize(_vote(arcs, frontier.withColumn("known", F.lit(None))))
+        discard(*spent)
+
+
 def _vote(arcs: DataFrame, opinions: DataFrame) -> DataFrame:
     strength = F.when(F.isnull("known"), _GUESSED_VOTE).otherwise(_KNOWN_VOTE).alias("votes")
     voters = Lookup(opinions.select("id", F.coalesce("known", "guess").alias("guess"), strength), ["id"])

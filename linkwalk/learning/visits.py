@@ -11,11 +11,9 @@ from linkwalk.graph import Graph
 from linkwalk.learning.evaluation import Evaluated, evaluate
 from linkwalk.ranking.power import iterate
 from linkwalk.ranking.terrain import Terrain
-from linkwalk.ranking.walk import Tolerance, Walk
+from linkwalk.ranking.walk import Walk
 from linkwalk.runtime.lineage import checkpoint
 
-# As a feature, a rough ranking serves as well as a settled one.
-_ROUGH_RANKING = Walk(stop=Tolerance(total=0.01))
 # Coarser than the noise from the order of summation, so that reruns agree.
 _DECIMALS = 5
 
@@ -30,7 +28,7 @@ def predict_visits(graph: Graph, visits: DataFrame) -> Evaluated:
         visits: ``id`` and ``visits``, one row for each page that was measured.
     """
     terrain = Terrain(graph)
-    (ranking,) = iterate(terrain, [_ROUGH_RANKING])
+    (ranking,) = iterate(terrain, [Walk()])
     observed, held_out = F.col("observed"), F.col("held_out")
     pages = checkpoint(
         terrain.vertices.join(ranking.scores, "id")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import significant
 from linkwalk.operators.skew import Lookup
-from linkwalk.runtime.lineage import checkpoint
+from linkwalk.runtime.lineage import checkpoint, keep_and_measure, materialize
 
 
 def sorted_ranges(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
@@ -44,14 +44,24 @@ def with_positions(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    ranged = checkpoint(sorted_ranges(rows, order, by))
+    return number_ranges(checkpoint(sorted_ranges(rows, order, by)), by)
+
+
+def number_ranges(ranged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``with_positions`` for rows that ``sorted_ranges`` has sorted and that are kept as they lie."""
     offsets = range_offsets(ranged, by, F.min("_serial").alias("_first"))
-    position = F.col("_before") + F.col("_serial") - F.col("_first") + 1
-    return (
-        Lookup(offsets, [*by, "_range"])
-        .join(ranged)
-        .select(*rows.columns, position.alias("position"), F.col("_group_size").alias("group_size"))
-    )
+    position = (F.col("_before") + F.col("_serial") - F.col("_first") + 1).alias("position")
+    own = ranged.drop("_range", "_serial").columns
+    placed = Lookup(offsets, [*by, "_range"]).join(ranged)
+    return placed.select(*own, position, F.col("_group_size").alias("group_size"))
+
+
+def in_batches(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The rows of a table of distinct parameters, in order, fetching only ``size`` of them at a time."""
+    numbered, seen = keep_and_measure(with_positions(rows, rows.columns), F.count("*").alias("n"), keep=materialize)
+    for first in range(1, seen["n"] + 1, size):
+        batch = numbered.where(F.col("position").between(first, first + size - 1))
+        yield sorted(batch.select(*rows.columns).collect())
 
 
 def highest_first(value: str = "score", key: str = "id") -> list[Column]:

@@ -11,7 +11,7 @@ from linkwalk.graph import Graph
 from linkwalk.operators.build import graph_from_edges, order_ends, to_directed
 from linkwalk.operators.ordering import with_positions
 from linkwalk.operators.skew import Lookup
-from linkwalk.runtime.lineage import materialize
+from linkwalk.runtime.lineage import as_view, materialize
 
 
 def index_vertices(graph: Graph) -> DataFrame:
@@ -50,6 +50,7 @@ def drop_sinks(graph: Graph) -> Graph:
     if graph.directed:
         sources = Lookup(edges.select(*graph.by, F.col("src").alias("id")).distinct(), graph.key)
         edges = sources.join(edges, [*graph.by, "dst"], "left_semi").select(*edges.columns)
+        edges = as_view(edges) if sources.is_small else edges
         remaining = sources.table
     else:
         remaining = Graph(edges, by=graph.by).vertices

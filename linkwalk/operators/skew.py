@@ -100,6 +100,12 @@ def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
     return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
 
 
+def _is_exact(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_exact(field.dataType) for field in kind)
+    return isinstance(kind, (T.IntegralType, T.StringType, T.DateType))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, hot_hashes: list[int]
 ) -> DataFrame:
@@ -108,8 +114,7 @@ def _salted_join(
     is_hot = F.xxhash64(*on).isin(hot_hashes)
     n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Sums of doubles can differ in the last bit when a task is retried; the salt must not.
-    exact = (T.IntegralType, T.StringType, T.DateType)
-    stable = [field.name for field in rows.schema if isinstance(field.dataType, exact)]
+    stable = [field.name for field in rows.schema if _is_exact(field.dataType)]
     salt = F.when(is_hot, F.pmod(F.hash(*on, *stable), F.lit(n_salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     replicated = table.withColumn("_salt", every_salt).hint("merge")

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkwalk.graph import Graph
+from linkwalk.operators.ordering import in_batches
+from linkwalk.operators.prepare import drop_sinks
 from linkwalk.plans.inputs import GraphInput
-from linkwalk.plans.sweeps import complete_study
-from linkwalk.ranking.collection import Study
+from linkwalk.ranking.collection import Study, run_study
 from linkwalk.ranking.walk import DAMPING, JUMP_MODELS, MAX_ITERATIONS, Walk
+from linkwalk.runtime.lineage import materialize, temporary_tables
 from linkwalk.runtime.session import local_table
 from linkwalk.sources.results import fingerprint
 
+_RUN = ["jump", "damping", "max_iterations"]
+_RUNS_PER_BATCH = 50
 _OUTCOME = "run_id bigint, iterations int, converged boolean, top_score double, gini double"
 
 
@@ -41,13 +46,28 @@ def serve_requests(source: GraphInput, requests: DataFrame, output: str) -> Data
         requests: ``run_id``, ``jump``, ``damping`` and ``max_iterations``; null means the default.
     """
     checked = check_requests(requests)
-    accepted = checked.where(F.isnull("problem")).collect()
-    walks = {row.run_id: Walk.named(row.jump, row.damping, row.max_iterations) for row in accepted}
+    accepted = checked.where(F.isnull("problem")).select("run_id", *_RUN)
     outcomes = local_table(requests.sparkSession, [], _OUTCOME)
-    if walks:
+    if not accepted.isEmpty():
         store = source.open_store(output, requests=fingerprint(requests))
-        complete_study(source, Study("run_id", "bigint", walks, normalize=True), store)
+        if store.has("summary"):
+            accepted = accepted.join(store.read("summary").select("run_id").distinct(), "run_id", "left_anti")
+        _carry_out(source.graph, materialize(accepted), store)
         outcomes = store.read("summary").where(F.col("n_edges") > 0).select(*outcomes.columns)
     status = F.coalesce("problem", F.when(F.isnull("iterations"), "no_edges"), F.lit("ok"))
     reported = checked.join(outcomes, "run_id", "left")
     return reported.select("run_id", status.alias("status"), *outcomes.columns[1:])
+
+
+def _carry_out(graph: Graph, pending: DataFrame, store: ResultStore) -> None:
+    """Rank a bounded batch of different runs at a time, and join the requests back to the results."""
+    keyed = pending.withColumn("run", F.concat_ws(" ", *_RUN))
+    pruned = None
+    for runs in in_batches(keyed.select("run", *_RUN).distinct(), _RUNS_PER_BATCH):
+        pruned = pruned or drop_sinks(graph).materialized()
+        walks = {run: Walk.named(*settings) for run, *settings in runs}
+        with temporary_tables():
+            tables = run_study(pruned, Study("run", "string", walks, normalize=True))
+            for name, rows in tables._asdict().items():
+                requested = keyed.select("run", "run_id").join(rows, "run")
+                store.write(name, requested.select(*graph.by, *requested.drop("run", *graph.by).columns), "run_id")

@@ -12,7 +12,6 @@ from linkwalk.operators.skew import Lookup
 from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, TEAM_NUMBERS, degrees_of
 from linkwalk.ranking.walk import DAMPING
 from linkwalk.runtime.lineage import scratch_folder
-from linkwalk.sources.results import ResultStore
 from linkwalk.sources.snapshots import Snapshots
 from linkwalk.sources.tables import league_graph, link_graph, read_table
 

@@ -2,7 +2,8 @@
 
 In a collection the parallelism lies in the number of graphs. Spark packs each small graph into a
 row and ranks many such rows per task, so a thousand steps cost one shuffle. A graph above
-``SMALL_GRAPH_ROWS`` never goes into a row; it is ranked across the cluster like a single graph.
+``SMALL_GRAPH_ROWS`` never goes into a row; all those share one loop across the cluster. The limit
+decides only where a graph is ranked, never its steps or scores.
 """
 
 from __future__ import annotations
@@ -23,17 +24,19 @@ from linkwalk.operators.build import to_directed
 from linkwalk.operators.inequality import array_gini, gini
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import Lookup
+from linkwalk.ranking.keyed import rank_keyed
 from linkwalk.ranking.models import rank_many
 from linkwalk.ranking.small_graphs import rank_batch
 from linkwalk.ranking.terrain import Terrain
-from linkwalk.ranking.walk import STEP_SCHEMA, UNWEIGHTED, RankingError, Walk
+from linkwalk.ranking.walk import STEP_SCHEMA, UNWEIGHTED, Accuracy, RankingError, Step, Walk
 from linkwalk.runtime.lineage import keep_and_measure, materialize
 from linkwalk.runtime.session import SMALL_GRAPH_ROWS, TASK_ROWS, local_table
 
 logger = logging.getLogger(__name__)
 
 _FACTS = "n_vertices bigint, n_edges bigint, iterations int, converged boolean"
-_SUMMARY = ["n_vertices", "n_edges", "iterations", "converged", "total_score", "top_score", "gini"]
+_SIZES = ["n_vertices", "n_edges"]
+_SUMMARY = [*_SIZES, "iterations", "converged", "total_score", "top_score", "gini"]
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,9 @@ class StudyTables(NamedTuple):
 
 def run_study(graph: Graph, study: Study) -> StudyTables:
     """Rank a graph, or every graph of a collection, as it stands under each run of the study."""
-    return rank_collection(graph, study) if graph.by else _rank_large(graph, study)
+    if graph.by:
+        return rank_collection(graph, study)
+    return rank_single(Terrain.for_walks(graph, study.walks.values()), study)
 
 
 def rank_collection(graphs: Graph, study: Study) -> StudyTables:
@@ -82,6 +87,8 @@ def rank_collection(graphs: Graph, study: Study) -> StudyTables:
         plain = walk.jump in (None, "in_degree", "out_degree") and not (walk.start or walk.within)
         if not plain or walk.weight not in ("weight", UNWEIGHTED):
             raise ValueError("runs on a collection cannot name columns of their own")
+        if walk.retain and isinstance(walk.stop, Accuracy):
+            raise ValueError("on a collection, the degree models cannot run to an accuracy")
     (key,) = graphs.by
     graphs = to_directed(graphs)
     edges = graphs.edges.select(key, F.struct("src", "dst", "weight").alias("edge"))
@@ -99,15 +106,15 @@ def rank_collection(graphs: Graph, study: Study) -> StudyTables:
     if n_rows > limit:
         large = Lookup(entries.groupBy(key).count().where(F.col("count") > limit), [key])
         if large.n_rows:
-            parts += _rank_each_large(materialize(large.join(entries, how="left_semi")), large, study)
+            parts.append(_rank_large(large.join(entries, how="left_semi"), key, study))
             entries = large.join(entries, how="left_anti")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // TASK_ROWS.get(spark))
     parts.append(_rank_small(entries.repartition(n_tasks, key), key, study))
     return StudyTables(*(reduce(DataFrame.unionByName, same) for same in zip(*parts, strict=True)))
 
 
-def _rank_large(graph: Graph, study: Study) -> StudyTables:
-    terrain = Terrain.for_walks(graph, study.walks.values())
+def rank_single(terrain: Terrain, study: Study) -> StudyTables:
+    """``run_study`` for one graph."""
     logger.info("ranking %d vertices and %d edges", terrain.n_vertices, terrain.n_edges)
     rankings = rank_many(terrain, study.walks)
     if study.normalize:
@@ -123,15 +130,22 @@ def _rank_large(graph: Graph, study: Study) -> StudyTables:
     return StudyTables(scores, trace, _judged(summary.select(study.parameter, *_SUMMARY)))
 
 
-def _rank_each_large(entries: DataFrame, large: Lookup, study: Study) -> Iterator[StudyTables]:
-    """One distributed run per large graph. Their number is at most all rows over the limit."""
-    (key,) = large.key
-    for row in large.table.collect():
-        name = F.lit(row[key]).cast(entries.schema[key].dataType)
-        own = entries.where(F.col(key) == name)
-        edges = own.where(F.col("edge").isNotNull()).select("edge.*")
-        tables = _rank_large(Graph(edges, own.select("id").dropna(), all_listed=True), study)
-        yield StudyTables(*(table.select(name.alias(key), "*") for table in tables))
+def _rank_large(entries: DataFrame, key: str, study: Study) -> StudyTables:
+    edges = entries.where(F.col("edge").isNotNull()).select(key, "edge.*")
+    graphs = Graph(edges, entries.select(key, "id").dropna(subset="id"), by=(key,), all_listed=True)
+    names = [key, study.parameter]
+    parameter = F.lit(list(study.walks))[F.col("run")].cast(study.kind)
+    raw, steps = (
+        table.withColumns({key: F.col("graph"), study.parameter: parameter})
+        for table in rank_keyed(graphs, list(study.walks.values()))
+    )
+    last = F.max(F.struct(F.col("iteration").alias("iterations"), "converged", "mass")).alias("last")
+    runs = Lookup(steps.groupBy(*names, *_SIZES).agg(last).select(*names, *_SIZES, "last.*"), names)
+    if study.normalize:
+        raw = runs.join(raw).withColumn("score", F.try_divide("score", "mass"))
+    scores = raw.select(*names, "id", "score")
+    summary = gini(scores, names).join(runs.table, names).select(*names, *_SUMMARY)
+    return StudyTables(scores, steps.select(*names, *Step._fields), _judged(summary))
 
 
 def _rank_small(entries: DataFrame, key: str, study: Study) -> StudyTables:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
 from dataclasses import replace
-from itertools import batched
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -14,28 +13,32 @@ from linkwalk.functions.numbers import ATOL, RTOL, is_amount
 from linkwalk.graph import Graph
 from linkwalk.operators.build import edge_weight
 from linkwalk.operators.degrees import degree_column
-from linkwalk.operators.ordering import leaders
+from linkwalk.operators.ordering import in_batches, leaders
 from linkwalk.operators.prepare import drop_sinks
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import with_totals
 from linkwalk.ranking.power import RUNS_AT_ONCE, iterate
 from linkwalk.ranking.retention import rank_by_retention
-from linkwalk.ranking.terrain import Terrain
+from linkwalk.ranking.terrain import Packed, Terrain
 from linkwalk.ranking.walk import (
     DAMPING,
     MAX_ITERATIONS,
     MESSAGE_ITERATIONS,
     MESSAGE_THRESHOLD,
+    Accuracy,
     Ranking,
     RankingError,
     Tolerance,
     Walk,
     is_one,
 )
-from linkwalk.runtime.lineage import checkpoint
+from linkwalk.runtime.lineage import GrowingTable, checkpoint, discard, materialize, temporary_tables
 
 K = TypeVar("K", bound=Hashable)
 
+# Over several steps, scores that swing between two pages mostly cancel out.
+_STEPS_PER_CHECK = 4
+
 
 def rank_many(graph: Graph | Terrain, walks: Mapping[K, Walk]) -> dict[K, Ranking]:
     """Carry out several runs on one graph, sharing its layout and their steps. Equal runs run once."""
@@ -44,7 +47,7 @@ def rank_many(graph: Graph | Terrain, walks: Mapping[K, Walk]) -> dict[K, Rankin
     done = {walk: rank_by_retention(terrain, walk) for walk in distinct if walk.retain}
     if following := [walk for walk in distinct if not walk.retain]:
         done |= zip(following, iterate(terrain, following), strict=True)
-    return {key: done[walk] for key, walk in walks.items()}
+    return {key: replace(done[walk], n_edges=terrain.n_edges) for key, walk in walks.items()}
 
 
 def rank(graph: Graph, walk: Walk) -> Ranking:
@@ -105,16 +108,17 @@ def mapreduce_rank(
 def rank_graph(
     graph: Graph,
     damping: float = DAMPING,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int | None = None,
     jump: str = "traditional",
     correction: str = "dangling",
     normalize: bool = True,
+    stop: Tolerance | Accuracy = Tolerance(),
 ) -> Ranking:
     """Prune the graph and rank it under a named jump model, with scores that total 1.
 
     Without ``normalize`` the raw scores are returned, and it is an error if they do not total 1.
     """
-    walk = Walk.named(jump, damping, max_iterations, correction=correction)
+    walk = Walk.named(jump, damping, max_iterations, stop, correction=correction)
     ranking = rank(drop_sinks(graph), walk)
     if normalize:
         return ranking.normalized()
@@ -164,37 +168,78 @@ def rank_to_accuracy(
     return rank(starting_from(graph, warm_start), Walk.to_accuracy(error, damping, "start"))
 
 
+def settle_leaders(graph: Graph, k: int, error: float, damping: float = DAMPING) -> Ranking:
+    """Rank only until the scores near or above the ``k``-th highest are within a relative ``error``.
+
+    Changes fade by the damping at each step, so the move over the last few steps tells how far a
+    score has still to go. The run ends once that is within the error in total, and at every vertex
+    relative to the larger of its own score and the ``k``-th. This is an estimate of the error;
+    ``rank_to_accuracy`` proves it, for every vertex.
+    """
+    if k < 1 or error <= 0:
+        raise ValueError("k and error must be positive")
+    walk, fade = Walk.to_accuracy(min(error, 0.05), damping), damping**_STEPS_PER_CHECK
+    earlier: list[DataFrame] = []
+
+    def leaders_are_settled(ranking: Ranking) -> bool:
+        if ranking.iterations % _STEPS_PER_CHECK:
+            return False
+        earlier.append(materialize(ranking.scores.toDF("id", "before")))
+        if len(earlier) == 1:
+            return False
+        bar = leaders(ranking.scores, k, [F.desc("score"), "id"]).agg(F.min("score")).scalar()
+        to_go = F.abs(F.col("score") - F.col("before")) * fade / (1 - fade)
+        moves = ranking.scores.join(earlier[0], "id").withColumn("scale", F.greatest("score", bar))
+        (worst,) = moves.agg(F.greatest(F.sum(to_go), F.max(to_go / F.col("scale")))).first()
+        discard(earlier.pop(0))
+        return worst <= error
+
+    (ranking,) = iterate(Terrain(graph), [walk], leaders_are_settled)
+    last = [step._replace(converged=True) for step in ranking.steps[-1:]]
+    return replace(ranking, steps=(*ranking.steps[:-1], *last))
+
+
 def estimate_top_ranked(
-    graph: Graph, k: int, error: float = 0.045, damping: float = DAMPING
+    graph: Graph, k: int, error: float = 0.04, damping: float = DAMPING
 ) -> DataFrame:
-    """``position``, ``id`` and ``estimate`` of the ``k`` leaders, each within a relative ``error``."""
-    scores = rank_to_accuracy(graph, error, damping).scores
-    top = leaders(scores, k, [F.desc("score"), "id"])
+    """``position``, ``id`` and ``estimate`` of the ``k`` leaders; see ``settle_leaders``."""
+    top = leaders(settle_leaders(graph, k, error, damping).scores, k, [F.desc("score"), "id"])
     return top.select("position", "id", F.col("score").alias("estimate"))
 
 
+def target_weights(targets: DataFrame, *by: str) -> DataFrame:
+    """The total ``weight`` per ``id`` of the rows whose weight, 1 if missing, is finite and positive."""
+    weighted = targets.withColumn("weight", edge_weight(targets))
+    usable = weighted.where(is_amount(F.col("weight")) & (F.col("weight") > 0))
+    return usable.groupBy(*by, "id").agg(F.sum("weight").alias("weight"))
+
+
 def personalized_rank(
     graph: Graph, targets: DataFrame, damping: float = DAMPING, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """One ranking per ``topic``, whose jumps land on that topic's targets by their weight.
 
+    The links are packed once, and the topics pass over them a few at a time.
+
     Args:
         targets: ``topic``, ``id`` and optional ``weight``. Rows that name no vertex or have no
             finite, positive weight are ignored; repeated rows add up.
     """
-    base = Walk(damping, max_iterations)
-    graph = graph.materialized()
-    weighted = targets.withColumn("weight", edge_weight(targets))
-    usable = weighted.where(is_amount(F.col("weight")) & (F.col("weight") > 0))
-    merged = usable.groupBy("topic", "id").agg(F.sum("weight").alias("weight"))
-    chosen = checkpoint(merged.join(graph.vertices, "id", "left_semi"))
-    topics = sorted(row.topic for row in chosen.select("topic").dropna().distinct().collect())
-
-    nothing = chosen.select("id", F.col("weight").alias("score")).limit(0)
-    rankings = {None: Ranking(nothing, (), 0)}
-    for some in batched(topics, RUNS_AT_ONCE):
-        columns = {topic: f"jump_{at}" for at, topic in enumerate(some)}
-        jumps = chosen.groupBy("id").pivot("topic", list(some)).sum("weight")
-        walks = {topic: replace(base, jump=name) for topic, name in columns.items()}
-        rankings |= rank_many(with_vertex_columns(graph, jumps.toDF("id", *columns.values())), walks)
-    return stack({topic: r.with_outcome() for topic, r in rankings.items()}, "topic", "string")
+    terrain, base = Terrain(graph), Walk(damping, max_iterations)
+    named = target_weights(targets.dropna(subset="topic"), "topic")
+    chosen = materialize(named.join(terrain.vertices, "id", "left_semi"))
+    results = GrowingTable()
+    nothing = Ranking(chosen.select("id", F.col("weight").alias("score")).limit(0), (), 0)
+    results.append(stack({None: nothing.with_outcome()}, "topic", "string"))
+    with terrain.links() as links:
+        for rows in in_batches(chosen.select("topic").distinct(), RUNS_AT_ONCE):
+            columns = {row.topic: f"jump_{at}" for at, row in enumerate(rows)}
+            own = chosen.where(F.col("topic").isin(*columns))
+            jumps = own.groupBy("id").pivot("topic", list(columns)).sum("weight").toDF("id", *columns.values())
+            walks = [replace(base, jump=name) for name in columns.values()]
+            with temporary_tables():
+                vertices = terrain.vertices.join(jumps, "id", "left")
+                rankings = iterate(Packed(vertices, terrain.n_vertices, links), walks)
+                outcomes = {topic: r.with_outcome() for topic, r in zip(columns, rankings, strict=True)}
+                results.append(stack(outcomes, "topic", "string"))
+    return results.read()

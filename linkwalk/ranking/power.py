@@ -96,10 +96,8 @@ class _Run:
 
     def fixed_columns(self) -> dict[str, str]:
         """The vertex columns that the run reads at every step."""
-        weight = self.walk.weight
-        flags = {"dangling": f"out_{weight} = 0", "no_inlinks": f"in_{weight} = 0", "none": "false"}
         named = {name: name for name in (self.walk.jump, self.walk.within) if name}
-        return {self.flag: flags[self.walk.correction], **named}
+        return {self.flag: self.walk.corrected, **named}
 
     def confined(self, value: str) -> str:
         """A value that is 0 outside the run's subgraph."""

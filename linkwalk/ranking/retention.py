@@ -10,18 +10,22 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from linkwalk.ranking.terrain import Terrain
-from linkwalk.ranking.walk import Ranking, Step, Walk
+from linkwalk.ranking.walk import Accuracy, Ranking, Step, Walk
 from linkwalk.runtime.session import local_table
 
 
 def rank_by_retention(terrain: Terrain, walk: Walk) -> Ranking:
-    """The raw scores, whose total shrinks with every step. A graph without edges has none."""
+    """The raw scores, whose total shrinks with every step. A graph without edges has none.
+
+    Under ``Accuracy`` they are instead the limit that their shares of the total tend to.
+    """
     vertices = terrain.vertices.select("id", F.col(walk.retain).alias("degree"))
     histogram = vertices.groupBy("degree").count().toArrow()
     degrees, counts = histogram["degree"].to_numpy(), histogram["count"].to_numpy()
     rows, steps = [], []
     if terrain.n_edges:
-        scores, steps = _settle(walk, degrees / terrain.n_edges, counts)
+        solve = _solve_limit if isinstance(walk.stop, Accuracy) else _settle
+        scores, steps = solve(walk, degrees / terrain.n_edges, counts)
         rows = zip(degrees.tolist(), scores.tolist(), strict=True)
     by_degree = local_table(vertices.sparkSession, rows, "degree bigint, score double")
     scored = vertices.join(F.broadcast(by_degree), "degree").select("id", "score")
@@ -37,9 +41,34 @@ def _settle(walk: Walk, shares: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
         old = scores
         scores = walk.damping * shares * old + walk.pool(0.0, counts @ old) / n_vertices
         change = np.abs(scores - old)
-        figures = (counts @ change, np.sqrt(counts @ change**2), change.max(), counts @ scores)
-        converged = bool(tolerance.is_met(tolerance.is_moving(change, old).sum(), figures[0]))
-        steps.append(Step(iteration, *map(float, figures), converged))
+        converged = tolerance.is_met(tolerance.is_moving(change, old).sum(), counts @ change)
+        steps.append(_step(iteration, change, scores, counts, converged))
         if converged:
             break
     return scores, steps
+
+
+def _solve_limit(walk: Walk, shares: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[Step]]:
+    """The leading eigenvector, which plain steps near only slowly when the top degrees are close.
+
+    It is proportional to ``1 / (gap + damping * (top share - share))``, where ``gap`` is how far the
+    eigenvalue lies above what the top vertex retains. Each step halves the logarithm of its range.
+    """
+    landing = (1 - walk.damping) / counts.sum()
+    behind = walk.damping * (shares.max() - shares)
+    low, high = landing, 1 - walk.damping
+    scores = np.full(len(counts), 1 / counts.sum())
+    steps: list[Step] = []
+    while not (steps and steps[-1].converged):
+        gap = np.sqrt(low * high)
+        old, scores = scores, landing / (gap + behind)
+        low, high = (gap, high) if counts @ scores > 1 else (low, gap)
+        scores /= counts @ scores
+        settled = high / low <= 1 + walk.stop.error / 2
+        steps.append(_step(len(steps) + 1, np.abs(scores - old), scores, counts, settled))
+    return scores, steps
+
+
+def _step(number: int, change: np.ndarray, scores: np.ndarray, counts: np.ndarray, converged: bool) -> Step:
+    figures = (counts @ change, np.sqrt(counts @ change**2), change.max(), counts @ scores)
+    return Step(number, *map(float, figures), bool(converged))

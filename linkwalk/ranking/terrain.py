@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,18 @@ class Walkable(Protocol):
     def links(self) -> AbstractContextManager[Sender]: ...
 
 
+@dataclass(frozen=True)
+class Packed:
+    """A ``Walkable`` over links that are packed already, for further runs with other vertex columns."""
+
+    vertices: DataFrame
+    n_vertices: int
+    sender: Sender
+
+    def links(self) -> AbstractContextManager[Sender]:
+        return nullcontext(self.sender)
+
+
 class Terrain:
     """A graph made ready for walks under one or more edge ``weights``.
 
@@ -54,7 +67,7 @@ class Terrain:
             self._graph.vertex_totals(incoming, outgoing).select(*columns),
             ["id"],
             or_zero(F.sum("out_degree")).alias("n_edges"),
-            or_zero(F.max("out_degree")).alias("max_degree"),
+            *(or_zero(F.max(name)).alias(f"max_{name}") for name in ("in_degree", "out_degree")),
         )
         self.vertices = self._totals.table
         self.n_vertices = self._totals.n_rows
@@ -68,12 +81,21 @@ class Terrain:
         return cls(graph, [walk.weight for walk in walks], attributes)
 
     @contextmanager
-    def links(self) -> Iterator[Links]:
-        """The packed links. Under each weight's name they hold the chance of following them."""
-        chances = {n: or_zero(F.try_divide(w, f"_out_{n}")) for n, w in self._weights.items()}
-        edges = self._totals.join(self._graph.edges, ["src"], prefix="_")
-        edges = edges.withColumns({**chances, "out_degree": F.col("_out_degree")})
-        max_degree = self._totals.measures["max_degree"]
+    def links(self, backwards: bool = False) -> Iterator[Links]:
+        """The packed links. Under each weight's name they hold the chance of following them.
+
+        Args:
+            backwards: Lead from target to source, with the same chances: the transposed matrix.
+        """
+        chances = {n: or_zero(F.try_divide(w, f"src_out_{n}")) for n, w in self._weights.items()}
+        if backwards:
+            edges = self._totals.join_both_ends(self._graph.edges)
+            turned = {"src": F.col("dst"), "dst": F.col("src"), "out_degree": F.col("dst_in_degree")}
+        else:
+            edges = self._totals.join(self._graph.edges, ["src"], prefix="src_")
+            turned = {"out_degree": F.col("src_out_degree")}
+        edges = edges.withColumns(chances | turned)
+        max_degree = self._totals.measures["max_in_degree" if backwards else "max_out_degree"]
         with (
             fixed_partitioning(edges.sparkSession, self.n_vertices + self.n_edges),
             packed_links(edges, list(chances), self.n_edges, max_degree) as links,

@@ -12,6 +12,7 @@ or an array of them, so that it also serves a batch of graphs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -70,7 +71,11 @@ class Tolerance:
     atol: float = ATOL
     total: float | None = None
 
-    def for_graph(self, n_vertices: int, damping: float) -> Tolerance:
+    def step_limit(self, damping: float) -> int:
+        """The step limit of a run that is given none."""
+        return MAX_ITERATIONS
+
+    def for_graph(self, n_vertices: Figures, damping: float, log: Callable = np.log) -> Tolerance:
         """This tolerance, which is the same for every graph."""
         return self
 
@@ -95,10 +100,19 @@ class Accuracy:
 
     error: float
 
-    def for_graph(self, n_vertices: int, damping: float) -> Tolerance:
-        """The tolerance that guarantees this accuracy on a graph of that size."""
+    def __post_init__(self) -> None:
+        if not 1e-10 <= self.error <= 0.05:
+            raise ValueError(f"error must lie between 1e-10 and 0.05, not {self.error}")
+
+    def step_limit(self, damping: float) -> int:
+        """Steps that suffice on any graph, even if rounding noise keeps the stop test from passing."""
+        shrunk = math.log(self.error * (1 - damping) / 2**64, damping) if 0 < damping < 1 else 1
+        return math.ceil(shrunk)
+
+    def for_graph(self, n_vertices: Figures, damping: float, log: Callable = np.log) -> Tolerance:
+        """The tolerance that guarantees this accuracy on a graph of that size, or on each of several."""
         floor = (1 - damping) / n_vertices
-        mean_length = (math.log(floor, damping) if damping else 0) + 1 / (1 - damping) + 1
+        mean_length = (log(floor) / math.log(damping) if damping else 0) + 1 / (1 - damping) + 1
         return Tolerance(rtol=0.8 * self.error / mean_length, atol=0.15 * self.error * floor)
 
 
@@ -143,17 +157,24 @@ class Walk:
         for column in (self.weight, self.jump, self.retain, self.start, self.within):
             if column is not None and not column.isidentifier():
                 raise ValueError(f"a run can only name columns with plain names, not {column!r}")
-        if isinstance(self.stop, Accuracy) and (self.damping == 1 or self.jump or self.drifts):
+        unprovable = self.damping == 1 or self.jump or self.correction == "no_inlinks"
+        if isinstance(self.stop, Accuracy) and unprovable:
             raise ValueError("accuracy needs uniform jumps, a fixed total and a damping below 1")
 
     @classmethod
     def named(
-        cls, jump: str, damping: float = DAMPING, max_iterations: int = MAX_ITERATIONS, **options
+        cls,
+        jump: str,
+        damping: float = DAMPING,
+        max_iterations: int | None = None,
+        stop: Tolerance | Accuracy = Tolerance(),
+        **options,
     ) -> Walk:
-        """The run for one of the ``JUMP_MODELS``."""
+        """The run for one of the ``JUMP_MODELS``. By default it has the step limit of its stop test."""
         if jump not in JUMP_MODELS:
             raise ValueError(f"unknown jump model {jump!r}; choose from {', '.join(JUMP_MODELS)}")
-        return cls(damping, max_iterations, **options | JUMP_MODELS[jump])
+        limit = stop.step_limit(damping) if max_iterations is None else max_iterations
+        return cls(damping, limit, stop, **options | JUMP_MODELS[jump])
 
     @classmethod
     def by_messages(
@@ -168,12 +189,13 @@ class Walk:
     @classmethod
     def to_accuracy(cls, error: float, damping: float = DAMPING, start: str | None = None) -> Walk:
         """A run that takes the steps needed to be within a relative ``error`` of the exact scores."""
-        if not 1e-10 <= error <= 0.05:
-            raise ValueError(f"error must lie between 1e-10 and 0.05, not {error}")
-        # The total error shrinks by the damping at every step, so this many suffice on any graph,
-        # even if rounding noise should keep the stop test from passing.
-        enough = math.log(error * (1 - damping) / 2**64, damping) if 0 < damping < 1 else 1
-        return cls(damping, math.ceil(enough), Accuracy(error), start=start)
+        return cls.named("traditional", damping, stop=Accuracy(error), start=start)
+
+    @property
+    def corrected(self) -> str:
+        """The SQL condition on a ``Terrain`` vertex under which its score joins the pool."""
+        sides = {"dangling": "out", "no_inlinks": "in"}
+        return f"{sides[self.correction]}_{self.weight} = 0" if self.correction in sides else "false"
 
     @property
     def drifts(self) -> bool:
@@ -201,11 +223,15 @@ STEP_SCHEMA = "iteration int, l1 double, l2 double, linf double, mass double, co
 
 @dataclass(frozen=True)
 class Ranking:
-    """The outcome of a run: ``scores`` (``id``, ``score``) and the steps that led to them."""
+    """The outcome of a run: ``scores`` (``id``, ``score``) and the steps that led to them.
+
+    ``n_vertices`` and, where its edges exist as a table, ``n_edges`` count the graph as it was ranked.
+    """
 
     scores: DataFrame
     steps: tuple[Step, ...]
     n_vertices: int
+    n_edges: int | None = None
 
     @property
     def iterations(self) -> int:

@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linkwalk.runtime import files
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_views: WeakSet[DataFrame] = WeakSet()
 _temporary: ContextVar[dict[str, SparkSession] | None] = ContextVar("temporary", default=None)
 
 
@@ -52,13 +53,37 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table now and keep it as Parquet, unless this module has already kept it."""
-    if frame in _own_folders:
+    if frame in _own_folders or frame in _views:
         return frame
     folder = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
     return _register(frame.sparkSession.read.schema(frame.schema).parquet(folder), folder)
 
 
+def as_view(frame: DataFrame) -> DataFrame:
+    """Mark a table that filters a kept one without a shuffle, so that ``materialize`` makes no copy."""
+    _views.add(frame)
+    return frame
+
+
+class GrowingTable:
+    """The rows that a loop hands in piece by piece, in one folder, so its plan does not grow with them."""
+
+    def __init__(self) -> None:
+        self._first: DataFrame | None = None
+        self._folder = ""
+
+    def append(self, rows: DataFrame) -> None:
+        if self._first is None:
+            self._first, self._folder = rows, scratch_folder(rows.sparkSession, "table")
+        rows.select(*self._first.columns).write.mode("append").parquet(self._folder)
+
+    def read(self) -> DataFrame:
+        """All rows so far, of which there must be one piece at least."""
+        reader = self._first.sparkSession.read.schema(self._first.schema)
+        return _register(reader.parquet(self._folder), self._folder)
+
+
 def keep_and_measure(
     frame: DataFrame, *measures: Column, keep: Callable[[DataFrame], DataFrame] = checkpoint
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -75,13 +75,13 @@ class ResultStore:
         logger.info("rejected rows are in %s/quarantine", self.path)
 
     def write_lines(self, table: str, rows: DataFrame, by: str, graph: Sequence[str] = ()) -> None:
-        """Write the column ``line`` as text files that, taken by name, are in ``position`` order.
+        """Write the ``line`` of rows from ``sorted_ranges`` as text files whose names keep that order.
 
         Args:
             graph: Columns that tell several listings apart. They go before each line, with tabs.
         """
-        order = [by, *graph, "position"]
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # The writer would otherwise sort each partition by the folder alone, and not stably.
+        ordered = rows.sortWithinPartitions(by, "_serial")
         lines = ordered.select(by, F.concat_ws("\t", *graph, "line").alias("line"))
         _replacing(lines, by).text(f"{self.path}/{table}")
 

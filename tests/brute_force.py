@@ -122,6 +122,18 @@ def exact(net, d=0.85, jump=None):
     return walk(net, d, limit=5000, jump=jump, total=1e-13).scores
 
 
+def settled(net, name, d=0.85):
+    """The limit of a jump model's normalised scores."""
+    if name == "traditional":
+        return exact(net, d)
+    degrees = net.degrees(name)
+    kept, scores = np.array([degrees[node] for node in net.nodes]) / len(net.arcs), np.ones(len(net.nodes))
+    for _ in range(5000):
+        scores = d * kept * scores + (1 - d) * scores.mean()
+        scores /= scores.sum()
+    return dict(zip(net.nodes, scores.tolist(), strict=True))
+
+
 def jump_model(net, name, d=0.85, limit=1000, spread="dangling"):
     if name.endswith("teleport"):
         return walk(net, d, limit, jump=dict(net.degrees(name))).normalized()

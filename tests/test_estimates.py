@@ -1,5 +1,6 @@
 """Estimates stay within their stated error of the exact answer."""
 
+import os
 from collections import defaultdict
 from itertools import groupby, pairwise
 
@@ -8,8 +9,10 @@ import pytest
 
 from linkwalk.operators.inequality import estimate_distribution
 from linkwalk.queries import estimates, sheets
+from linkwalk.ranking.models import settle_leaders
 from linkwalk.ranking.sampling import random_walk_rank
 from linkwalk.ranking.similar import similar_vertices
+from linkwalk.sources.tables import link_graph
 from tests import brute_force as plain
 from tests.compare import as_dict, rows_of
 from tests.samples import small_graph
@@ -77,8 +80,20 @@ def test_random_walks_fill_a_link_farm(spark, as_if_large):
 
 
 def test_top_ranked(spark, folder):
+    check_leaders(rows_of(estimates.approx_top_ranked(spark, folder)), folder)
+
+
+def test_the_leaders_settle_long_before_all_scores_do(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ranking = settle_leaders(link_graph(spark, folder), 100, 0.04)
+    top = sorted(rows_of(ranking.scores), key=lambda row: -row[1])[:100]
+    check_leaders([(position, *row) for position, row in enumerate(top, 1)], folder)
+    assert ranking.converged and ranking.iterations < 0.45 * len(plain.walk(plain.links(folder)).steps)
+
+
+def check_leaders(rows, folder):
     exact = plain.exact(plain.links(folder))
-    positions, ids, values = zip(*sorted(rows_of(estimates.approx_top_ranked(spark, folder))), strict=True)
+    positions, ids, values = zip(*sorted(rows), strict=True)
     k = min(100, len(exact))
     bar = sorted(exact.values())[-k]
     assert positions == tuple(range(1, k + 1)) and len(set(ids)) == k

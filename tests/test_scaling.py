@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,14 +12,14 @@ import linkwalk
 from linkwalk.operators.ordering import leaders, with_positions
 from linkwalk.operators.skew import Lookup
 from linkwalk.queries import graphs, jobs, reports, sheets
-from linkwalk.ranking import power
-from linkwalk.ranking.terrain import Terrain
+from linkwalk.ranking import power, terrain
+from linkwalk.ranking.collection import Study, rank_collection
 from linkwalk.runtime import lineage
-from linkwalk.runtime.session import TASK_ROWS, local_table, scoped_settings
+from linkwalk.runtime.session import SMALL_GRAPH_ROWS, TASK_ROWS, local_table, scoped_settings
 from linkwalk.sources.tables import SCHEMAS
 from tests import brute_force as plain
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import LEAGUE_GML, TRAP, gml_text, small_graph
+from tests.samples import LEAGUE_GML, TRAP, edge_rows, gml_text, small_graph
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -48,9 +49,9 @@ def test_a_step_of_a_sweep_shuffles_one_partly_added_column(spark, monkeypatch):
 
 def test_a_source_with_half_of_all_links_is_spread_over_tasks(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, -1, id) AS src", "id AS dst")
-    terrain = Terrain(linkwalk.graph_from_edges(rows))
-    with scoped_settings(spark, {TASK_ROWS.key: 2_500}), terrain.links() as links:
-        assert largest_task_share(links.follow(terrain.vertices.select("id"))) < 0.15
+    ground = terrain.Terrain(linkwalk.graph_from_edges(rows))
+    with scoped_settings(spark, {TASK_ROWS.key: 2_500}), ground.links() as links:
+        assert largest_task_share(links.follow(ground.vertices.select("id"))) < 0.15
 
 
 def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, as_if_large):
@@ -139,12 +140,59 @@ def test_a_large_graph_in_a_collection_is_ranked_like_the_small_ones(spark, as_i
     assert_rows(store.read("summary").select("graph_id", "jump", "gini"), ginis)
 
 
+def collection_of(spark, sizes):
+    rows = [(g, n, (n * n + g) % size, 1.0 + n % 3) for g, size in enumerate(sizes) for n in range(size - 1)]
+    return linkwalk.graph_from_edges(local_table(spark, rows, "g int, src long, dst long, weight double"), by=["g"])
+
+
+def test_more_large_graphs_take_no_more_jobs(spark):
+    study, n_jobs = Study("damping", "double", {0.85: linkwalk.Walk(0.85, 3)}), []
+    for n_graphs in (2, 20):
+        spark.sparkContext.setJobGroup(f"{n_graphs} graphs", "")
+        with scoped_settings(spark, {SMALL_GRAPH_ROWS.key: 5}):
+            assert rank_collection(collection_of(spark, [12] * n_graphs), study).summary.count() == n_graphs
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_graphs} graphs")))
+    assert n_jobs[1] <= n_jobs[0] + 2
+
+
+def test_steps_and_scores_depend_on_neither_route_nor_neighbours(spark):
+    walks = {"accurate": linkwalk.Walk.to_accuracy(1e-3, 0.4), "close": linkwalk.Walk(0.2)}
+    study, graphs = Study("run", "string", walks), collection_of(spark, [4, 3000, 40])
+    in_tasks = rank_collection(graphs, study)
+    with scoped_settings(spark, {SMALL_GRAPH_ROWS.key: 1}):
+        across_the_cluster = rank_collection(graphs, study)
+    alone = rank_collection(collection_of(spark, [4]), study)
+    for packed, spread, single in zip(in_tasks, across_the_cluster, alone, strict=True):
+        assert_rows(spread, rows_of(packed))
+        assert_rows(single, rows_of(packed.where("g = 0")))
+
+
+def test_twenty_five_topics_pack_the_links_once(spark, monkeypatch):
+    packing = Mock(wraps=terrain.packed_links)
+    monkeypatch.setattr(terrain, "packed_links", packing)
+    jumps = {f"topic {n}": {n % 4: 1.0, (n + 1) % 4: float(n + 1)} for n in range(25)}
+    rows = [(topic, *target) for topic, targets in jumps.items() for target in targets.items()]
+    targets = local_table(spark, rows, "topic string, id long, weight double")
+    ranked = linkwalk.personalized_rank(small_graph(spark, TRAP), targets, max_iterations=2)
+    runs = {topic: plain.walk(plain.Network.of(TRAP), limit=2, jump=jump) for topic, jump in jumps.items()}
+    assert_rows(ranked, [row for topic, run in runs.items() for row in run.rows(topic)])
+    assert packing.call_count == 1 and "Union" not in plan_of(ranked)
+
+
+def test_a_sweep_writes_its_edges_only_merged_and_packed(spark, tmp_path, monkeypatch):
+    keeping = Mock(wraps=lineage._register)
+    source = linkwalk.edge_input(edge_rows(spark, [*TRAP, (0, 9)]))
+    monkeypatch.setattr(lineage, "_register", keeping)
+    linkwalk.jump_sweep(source, str(tmp_path), max_iterations=1)
+    assert sum(bool({"dst", "_dst"} & set(call.args[0].columns)) for call in keeping.call_args_list) == 2
+
+
 def test_a_run_survives_the_loss_of_all_cached_data(spark):
     def lose_caches(ranking):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
 
-    (ranking,) = power.iterate(Terrain(small_graph(spark, TRAP)), [linkwalk.Walk(0.85, 3)], lose_caches)
+    (ranking,) = power.iterate(terrain.Terrain(small_graph(spark, TRAP)), [linkwalk.Walk(0.85, 3)], lose_caches)
     assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(TRAP), limit=3).rows())
 
 
