@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.graph import Graph
 from linkwalk.operators.build import to_directed
 from linkwalk.operators.skew import Lookup
-from linkwalk.runtime.lineage import discard, materialize
+from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
 
 # Paths around a cycle double without end; no path to a dead end is nearly this long.
 _ENDLESS = 2**60
@@ -20,28 +22,69 @@ def peel_sinks(graph: Graph) -> DataFrame:
     That number is the count of vertices on the longest path from it to a sink, so the passes need
     not be run one by one. The working table holds paths (``src``, ``dst``, ``length``), with a null
     ``dst`` for the longest finished one. Paths are extended through every vertex that has at most
-    one open path of its own, which halves the length of a plain chain each time.
+    one open path of its own, which halves the length of a plain chain each time. Vertices that are
+    shown to reach a cycle leave the table, so later passes work only on what is undecided.
     """
     graph.require_single()
     graph = to_directed(graph.materialized())
     open_paths = graph.edges.select("src", "dst")
-    lone_vertices = graph.vertices.select(F.col("id").alias("src"))
-    paths = open_paths.unionByName(lone_vertices, allowMissingColumns=True)
+    vertices = materialize(graph.vertices.select("id"))
+    paths = open_paths.unionByName(vertices.toDF("src"), allowMissingColumns=True)
     paths = materialize(paths.withColumn("length", F.lit(1).cast("long")))
 
     n_removed = 0
-    while True:
+    for number in count(1):
         passable = _passable_vertices(paths)
         if passable.measures["n_removed"] == n_removed:
             break
         n_removed = passable.measures["n_removed"]
         longer = materialize(_extend(paths, passable))
         discard(paths, passable.table)
-        paths = longer
+        # Looking for survivors costs several small passes, so it is done ever more rarely.
+        paths = _without_survivors(longer, number) if number > 1 and number.bit_count() == 1 else longer
 
     removed = passable.table.where(F.isnull("next"))
     depths = removed.select("id", F.col("finished").cast("int").alias("removed_in"))
-    return paths.where(F.isnull("dst")).select(F.col("src").alias("id")).join(depths, "id", "left")
+    return vertices.join(depths, "id", "left")
+
+
+def _without_survivors(paths: DataFrame, seed: int) -> DataFrame:
+    """Drop the vertices that reach a cycle by following one promising path from each vertex.
+
+    A path is most promising if it returns to its start or leads to a vertex that was dropped before,
+    and otherwise if many paths go on from its end.
+    """
+    open_paths = paths.where(F.col("dst").isNotNull()).select("src", "dst")
+    degrees = Lookup(paths.groupBy(F.col("src").alias("id")).agg(F.count("dst").alias("degree")), ["id"])
+    safe = (F.isnull("degree") | (F.col("src") == F.col("dst"))).alias("safe")
+    best = F.max(F.struct(safe, "degree", F.xxhash64("dst", F.lit(seed)), "dst")).alias("best")
+    chosen = degrees.join(open_paths, ["dst"], "left").groupBy("src").agg(best)
+    cycling = Lookup(_ends_in_cycle(chosen.selectExpr("src AS id", "best.dst AS at", "best.safe")), ["id"])
+    survivors = Lookup(
+        cycling.table.union(cycling.join(open_paths, ["dst"], "left_semi").select("src")).distinct(), ["id"]
+    )
+    undecided = materialize(survivors.join(paths, ["src"], "left_anti"))
+    discard(paths, degrees.table, cycling.table, survivors.table)
+    return undecided
+
+
+def _ends_in_cycle(walks: DataFrame) -> DataFrame:
+    """The ``id`` of each walk, one step long so far, that is ``safe`` or leads to one that is or to a cycle.
+
+    Walks double in length. One whose two halves pass the same lowest vertex has gone round a cycle.
+    """
+    walks = walks.withColumns({"lowest": F.col("at"), "at": F.when(~F.col("safe"), F.col("at"))})
+    while True:
+        walks, seen = keep_and_measure(walks, F.count("at").alias("n_open"), keep=materialize)
+        if not seen["n_open"]:
+            return walks.where("safe").select("id")
+        safe = F.expr("safe OR (next_safe OR lowest = next_lowest) IS TRUE")
+        walks = Lookup(walks, ["id"]).join(walks, ["at"], "left", "next_").select(
+            "id",
+            F.when(~safe, F.col("next_at")).alias("at"),
+            safe.alias("safe"),
+            F.least("lowest", "next_lowest").alias("lowest"),
+        )
 
 
 def _passable_vertices(paths: DataFrame) -> Lookup:
