@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,13 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)
+
+    def partitions(self, name: str, wanted: Set[str]) -> DataFrame:
+        """The rows in those subfolders, such as ``day=2025-01-31``. No other is listed or opened."""
+        schema, folder = StructType.fromJson(self.schemas[name]), f"{self.path}/{name}"
+        paths = [f"{folder}/{each}" for each in files.list_names(self.spark, folder) if each in wanted]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
 
 
 class Snapshots:
@@ -44,30 +52,34 @@ class Snapshots:
         self.path = path
         self._own: set[str] = set()
 
-    def save(self, tables: Mapping[str, DataFrame], **note: Any) -> Snapshot:
-        """Add a version. Its tables and note appear together or not at all."""
+    def save(self, tables: Mapping[str, DataFrame], by: Sequence[str] = (), **note: Any) -> Snapshot:
+        """Add a version, partitioned ``by`` these columns. Tables and note appear together or not at all."""
         number = max(self._numbers(), default=0) + 1
         folder = self._folder(number)
         for name, rows in tables.items():
-            rows.write.parquet(f"{folder}/{name}")
+            rows.write.partitionBy(*by).parquet(f"{folder}/{name}")
         marker = {"note": note, "schemas": {n: t.schema.jsonValue() for n, t in tables.items()}}
         files.create_json(self.spark, f"{folder}/{_MARKER}", marker)
         self._own.add(folder)
         return Snapshot(self.spark, folder, number, **marker)
 
+    def get(self, number: int) -> Snapshot | None:
+        """The version with this number, if it is complete."""
+        marker = files.read_json(self.spark, f"{self._folder(number)}/{_MARKER}")
+        return marker and Snapshot(self.spark, self._folder(number), number, **marker)
+
     def newest_first(self) -> Iterator[Snapshot]:
         """The complete versions."""
-        for number in sorted(self._numbers(), reverse=True):
-            if marker := files.read_json(self.spark, f"{self._folder(number)}/{_MARKER}"):
-                yield Snapshot(self.spark, self._folder(number), number, **marker)
+        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Snapshot | None:
         """The newest complete version, if there is one."""
         return next(self.newest_first(), None)
 
-    def release_before(self, number: int) -> None:
+    def release_before(self, number: int, but: Iterable[Snapshot] = ()) -> None:
         """Free the older versions that this very object saved. Those of earlier runs stay."""
-        for folder in sorted(own for own in self._own if own < self._folder(number)):
+        unneeded = self._own - {version.path for version in but}
+        for folder in sorted(own for own in unneeded if own < self._folder(number)):
             files.remove_own(self.spark, folder)
             self._own.remove(folder)
 
@@ -82,11 +94,14 @@ class Snapshots:
 class UpsertTable:
     """A keyed table that takes small batches without being rewritten for each.
 
-    A batch is saved as a version of its own and merged in when the table is read. Every
-    ``compact_every`` batches the merged whole is saved, which bounds the cost of reading.
+    A batch is saved as a version of its own and merged in when the table is read. Once there are
+    ``compact_every`` parts, the newest are merged into one. An older part joins them only if it is
+    at most twice as large as they are together, so a large table is rewritten only when the changes
+    to it are large too.
 
     Args:
         merge: Reduces rows to one per key. Merging merged rows again must give the same result.
+        day: A date column of the key, by which the table is partitioned.
     """
 
     def __init__(
@@ -95,10 +110,12 @@ class UpsertTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
+        day: str | None = None,
     ):
         self._versions = Snapshots(spark, path)
         self._merge = merge
         self._compact_every = compact_every
+        self._by = [day] if day else []
 
     def holds(self, batch: int) -> bool:
         """Whether the batch with this number, or a later one, is already in the table."""
@@ -112,29 +129,41 @@ class UpsertTable:
         batch = last_batch + 1 if batch is None else batch
         if batch <= last_batch:
             return
-        compact = len(parts) >= self._compact_every
-        if compact:
-            rows = self._union(parts).unionByName(rows)
-        self._versions.save({"rows": self._merge(rows)}, batch=batch, whole=compact or not parts)
-        if compact:
+        absorbed = self._worth_merging(parts) if len(parts) >= self._compact_every else []
+        merged = self._merge(reduce(DataFrame.unionByName, [*(part.table("rows") for part in absorbed), rows]))
+        merged = merged.hint("rebalance", *self._by) if self._by else merged
+        below = parts[len(absorbed)].number if len(parts) > len(absorbed) else 0
+        newest = self._versions.save({"rows": merged}, self._by, batch=batch, below=below)
+        if absorbed:
             # The parts that were just merged stay for one more cycle, for readers under way.
-            self._versions.release_before(parts[-1].number)
+            self._versions.release_before(newest.number, but=parts)
 
-    def read(self) -> DataFrame:
-        """The table as of the last complete batch."""
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The table as of the last complete batch; of a partitioned one, optionally only some days."""
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"{self._versions.path} holds no table yet")
-        return self._merge(self._union(parts)) if len(parts) > 1 else parts[0].table("rows")
+        if days is None:
+            tables = [part.table("rows") for part in parts]
+        else:
+            wanted = {f"{self._by[0]}={day}" for day in days}
+            tables = [part.partitions("rows", wanted) for part in parts]
+        return self._merge(reduce(DataFrame.unionByName, tables)) if len(parts) > 1 else tables[0]
 
     def _parts(self) -> list[Snapshot]:
-        parts = []
-        for version in self._versions.newest_first():
-            parts.append(version)
-            if version.note["whole"]:
-                break
+        """The versions that make up the table, newest first. Each names the one ``below`` it."""
+        parts = list(islice(self._versions.newest_first(), 1))
+        while parts and (below := parts[-1].note["below"]):
+            if not (part := self._versions.get(below)):
+                raise FileNotFoundError(f"{self._versions.path} lacks its version {below}")
+            parts.append(part)
         return parts
 
-    @staticmethod
-    def _union(parts: list[Snapshot]) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part.table("rows") for part in parts))
+    def _worth_merging(self, parts: list[Snapshot]) -> list[Snapshot]:
+        total = 0
+        for at, part in enumerate(parts):
+            size = files.total_bytes(self._versions.spark, part.path)
+            if at > len(parts) // 2 and size > 2 * total:
+                return parts[:at]
+            total += size
+        return parts

@@ -10,8 +10,6 @@ from linkwalk.graph import Graph
 from linkwalk.operators.build import rejected_edges, usable_edges
 from linkwalk.operators.changes import change_states, latest_states, rejected_changes
 from linkwalk.operators.inequality import gini
-from linkwalk.operators.skew import Lookup
-from linkwalk.runtime.lineage import discard
 from linkwalk.runtime.session import scoped_settings
 from linkwalk.sources.snapshots import UpsertTable
 from linkwalk.streaming.job import StreamJob
@@ -100,13 +98,13 @@ class EdgeChangesJob(StreamJob):
 class DailyLinkGiniJob(StreamJob):
     """From sightings: how unequally each day's links are spread over their targets.
 
-    Counts per day and target are kept, and a batch recomputes only the days that it has rows for,
-    which also corrects a day when its rows come late.
+    Counts per target are kept in a folder per day. A batch reads and recomputes only the days that
+    it has rows for, which also corrects a day when its rows come late.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = UpsertTable(spark, f"{folder}/counts", self._add_up)
+        self._counts = UpsertTable(spark, f"{folder}/counts", self._add_up, day="seen_day")
         self._report = UpsertTable(spark, f"{folder}/report", self._newest)
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -114,12 +112,7 @@ class DailyLinkGiniJob(StreamJob):
         links = dated.select(F.to_date("seen_at").alias("seen_day"), "dst", F.lit(1).alias("n"))
         self._counts.upsert(links, batch)
 
-        day = F.col("seen_day")
-        span = [F.min(day).alias("first"), F.max(day).alias("last")]
-        days = Lookup(links.select(day).distinct(), ["seen_day"], *span)
-        # The range reaches the Parquet scan, which can then skip the stored batches of other days.
-        in_span = day.between(days.measures["first"], days.measures["last"])
-        counts = days.join(self._counts.read().where(in_span), how="left_semi")
+        counts = self._counts.read(days=[day for (day,) in links.select("seen_day").distinct().collect()])
         figures = gini(counts.withColumn("score", F.col("n").cast("double")), ["seen_day"], "dst")
         report = figures.select(
             "seen_day",
@@ -130,7 +123,6 @@ class DailyLinkGiniJob(StreamJob):
             "gini",
         )
         self._report.upsert(report, batch)
-        discard(days.table)
 
     def result(self) -> DataFrame:
         return self._report.read().drop("batch")

@@ -154,6 +154,32 @@ def test_compaction_frees_only_versions_of_the_same_run(spark, tmp_path):
     assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 3, 4, 5]
 
 
+def test_small_batches_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 3)
+    table.upsert(spark.range(50_000).selectExpr("xxhash64(id) AS id", "1L AS n"))
+    large = data_files(tmp_path)
+    for _ in range(5):
+        table.upsert(local_table(spark, [(0, 1)], "id long, n long"))
+    assert large.items() <= data_files(tmp_path).items()
+    assert sum(path.stat().st_size for path in data_files(tmp_path) if path not in large) < 10_000
+    assert table.read().count() == 50_001 and as_dict(table.read().where("id = 0")) == {0: 5}
+
+
+def test_a_sweep_to_an_accuracy_gives_the_limits_of_the_scores(spark, tmp_path):
+    source, net = linkwalk.edge_input(edge_rows(spark, TRAP)), plain.Network.of(TRAP)
+    store = linkwalk.jump_sweep(source, str(tmp_path), damping=0.5, stop=linkwalk.Accuracy(1e-7))
+    jumps = ("traditional", "in_degree", "out_degree")
+    limits = [(jump, *row) for jump in jumps for row in plain.settled(net, jump, 0.5).items()]
+    assert_rows(store.read("scores"), limits, rel=1e-7)
+    with pytest.raises(ValueError, match="holds results for"):
+        linkwalk.jump_sweep(source, str(tmp_path), damping=0.5)
+
+
+def test_the_general_entry_point_reports_the_size_after_pruning(spark):
+    ranking = linkwalk.rank_graph(linkwalk.graph_from_edges(edge_rows(spark, [*TRAP, (0, 9)])), max_iterations=1)
+    assert (ranking.n_vertices, ranking.n_edges) == (4, 8)
+
+
 def test_command_line_from_a_folder_of_archives(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "league.zip").write_bytes(zipped(("league.gml", f"banner\n{LEAGUE_GML}")))

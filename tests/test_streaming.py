@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkwalk.cli import main
+from linkwalk.runtime.session import local_table
 from linkwalk.sources.tables import SCHEMAS, games_as_edges
 from linkwalk.streaming import edges
 from linkwalk.streaming.job import parquet_stream
@@ -93,6 +96,22 @@ def test_daily_gini_is_corrected_by_late_rows(run_roughly, folder):
     assert_rows(run_roughly(edges.DailyLinkGiniJob, "edges").result(), expected)
 
 
+def test_a_batch_with_an_early_and_a_late_day_reads_only_those_two(spark, tmp_path, monkeypatch):
+    def sightings(*days):
+        return local_table(spark, [(0, day, None, datetime(2025, 1, day)) for day in days], SCHEMAS["edges"])
+
+    job = edges.DailyLinkGiniJob(spark, str(tmp_path))
+    job.process(sightings(*range(1, 11)), 0)
+    job.process(sightings(11, 12), 1)
+    measuring = Mock(wraps=edges.gini)
+    monkeypatch.setattr(edges, "gini", measuring)
+    job.process(sightings(2, 20), 2)
+    folders = {path.split("/")[-2] for path in measuring.call_args.args[0].inputFiles()}
+    assert folders == {"seen_day=2025-01-02", "seen_day=2025-01-20"}
+    expected = [(date(2025, 1, day), 1 + (day == 2)) for day in [*range(1, 13), 20]]
+    assert_rows(job.result().select("seen_day", "n_links"), expected)
+
+
 def test_archive_rank(run_roughly, folder):
     nets = plain.archived_networks(folder)
     runs = {path: plain.walk(net) for path, net in nets.items() if net.nodes}
