@@ -23,12 +23,25 @@ _INLINE = set(
 _UNRENDERED = set("canvas iframe noscript object script select style svg template textarea title".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TEXT_HOLDERS = _HEADINGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody tfoot thead tr ul".split()
 )
 _ENDED_BY_START = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "body": {"head"}}
 _ENDED_BY_START |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
+# Tags and common parts of names, by the region of a page that they announce; the first match counts.
+_REGIONS = {
+    "comments": "comment commentlist discussion disqus reply replie respond response",
+    "aside": "ad adsbygoogle advert advertisement aside banner breadcrumb button complementary consent"
+    " contentinfo cookie copyright dialog footer form masthead menu modal nav navbar navigation newsletter"
+    " notice popup promo recommended related share sidebar social sponsor sponsored subscribe widget",
+    "header": "header",
+    "article": "article entry post story",
+    "content": "content main",
+}
+_REGION_CUES = {region: set(cues.split()) for region, cues in _REGIONS.items()}
+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_PHRASE = re.compile(
     "©|copyright|rights reserved|cookie|subscribe|newsletter|advertis|sponsored|sign up|log in|share this"
@@ -41,20 +54,26 @@ class Element:
 
     Attributes:
         context: The tags and the parts of class names, ids and roles of it and its ancestors.
+        regions: The last two different regions that they announce, the innermost last.
         holder: The nearest block-level element, from itself upwards.
         container: The nearest of those that groups paragraphs, such as a ``div``.
-        prose: The characters outside links of the blocks whose container it is.
+        prose: The characters outside links and asides of the blocks whose container it is.
     """
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     context: frozenset[str] = frozenset()
+    regions: tuple[str, str] = ("", "")
     hidden: bool = False
     label: str | None = None
     holder: Element | None = field(default=None, repr=False)
     container: Element | None = field(default=None, repr=False)
     prose: int = 0
 
+    @property
+    def is_aside(self) -> bool:
+        return self.regions[1] in ("comments", "aside")
+
     @property
     def outer_container(self) -> Element | None:
         return self.container.parent and self.container.parent.container
@@ -85,10 +104,11 @@ class _BlockReader(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag not in _INLINE and tag not in _UNRENDERED and not self._current.hidden:
-            self._end_block()
+        if tag not in _INLINE and tag not in _UNRENDERED:
             while (last := self._current.holder.tag) == "p" or last in _ENDED_BY_START.get(tag, ()):
                 self.handle_endtag(last)
+            if not self._current.hidden:
+                self._end_block()
         self._current = self._child(tag, dict(attrs))
         self._open[tag] += 1
 
@@ -109,28 +129,38 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open["a"] else 0
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)
+
     def close(self):
-        super().close()
+        # A page that is cut off inside a tag or a comment does not show that rest as text.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent, cues, hidden = self._current, {f"in:{tag}"}, tag in _UNRENDERED
-        if attributes:
-            hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-            # Names on the outermost elements describe the whole page, not a part of it.
-            if tag not in ("html", "body"):
-                names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-                cues.update(f"name:{part.lower().removesuffix('s')}" for part in _NAME_PART.findall(names))
-        context = parent.context.union(cue for cue in cues if self._known is None or cue in self._known)
-        child = Element(tag, parent, context, parent.hidden or hidden, attributes.get(LABEL_ATTRIBUTE, parent.label))
-        child.holder = parent.holder if tag in _INLINE or child.hidden else child
-        child.container = parent.container if child.holder is not child or tag in _TEXT_HOLDERS else child
+        parent, names = self._current, set()
+        child = Element(tag, parent, parent.context, parent.regions, parent.hidden or tag in _UNRENDERED)
+        child.label = attributes.get(LABEL_ATTRIBUTE, parent.label)
+        child.holder = parent.holder if tag in _INLINE else child
+        child.container = parent.container if tag in _INLINE or tag in _TEXT_HOLDERS else child
+        # Attributes of the outermost elements describe the whole page, not a part of it.
+        if attributes and tag not in ("html", "body"):
+            child.hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+            written = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            names = {part.lower().removesuffix("s") for part in _NAME_PART.findall(written)}
+        cues = [f"in:{tag}", *(f"name:{name}" for name in names)]
+        child.context |= {cue for cue in cues if self._known is None or cue in self._known}
+        names.add(tag)
+        region = next((region for region, own in _REGION_CUES.items() if own & names), parent.regions[1])
+        if region != parent.regions[1] and parent.regions[1] != "comments":
+            child.regions = (parent.regions[1], region)
         return child
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder, link_chars = self._current.holder, min(self._link_chars, len(text))
-            holder.container.prose += len(text) - link_chars
+            holder.container.prose += 0 if holder.is_aside else len(text) - link_chars
             self.blocks.append(Block(text, holder, link_chars / len(text)))
         self._pieces, self._link_chars = [], 0
 
@@ -157,7 +187,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features of each block: its ancestors, its text and its place in the page."""
     containers = list(dict.fromkeys(block.element.container for block in blocks))
     all_prose = 1 + sum(container.prose for container in containers)
-    richest = max(containers, key=lambda container: container.prose, default=None)
+    richest = max(containers, key=lambda container: container.prose) if all_prose > 1 else None
     titles = [i for i, block in enumerate(blocks) if block.element.tag == "h1" and block.link_share < 1]
     titled = blocks[titles[-1]].element.container if titles else None
 
@@ -177,6 +207,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         features.append(
             [
                 *sorted(element.context),
+                f"region:{element.regions[1]}",
+                f"regions:{':'.join(element.regions)}",
+                f"aside:{element.is_aside}",
                 f"tag:{element.tag}",
                 f"size:{kind}:{size}",
                 f"links:{links}",

@@ -13,13 +13,6 @@ from linkwalk.llm.html.crf import Chain, ChainModel, fit_chains
 from linkwalk.llm.html.layouts import layout_page
 from linkwalk.llm.training import SampleLimit, text_sample
 
-# Markup by which a page itself says that something within its article is not part of the text.
-_ASIDES = {f"in:{tag}" for tag in "aside button dialog footer form nav".split()} | {
-    f"name:{name}"
-    for name in "ad advert advertisement banner comment cookie footer menu nav newsletter notice promo"
-    " related share sidebar social sponsor sponsored widget".split()
-}
-
 
 def train_extractor(
     pages: DataFrame, limit: SampleLimit = SampleLimit(400, 8 << 20), n_layouts: int = 1200, seed: int = 0
@@ -38,7 +31,7 @@ def train_extractor(
     chains = []
     for html in [*own, *(layout_page(seed + number) for number in range(n_layouts))]:
         blocks = leaf_blocks(html)
-        if any(labels := block_labels(blocks)):
+        if labels := block_labels(blocks):
             chains.append(Chain(block_features(blocks), relations(blocks), labels))
     return fit_chains(chains, N_RELATIONS)
 
@@ -66,8 +59,9 @@ def main_text(html: str, model: ChainModel) -> str:
 
 
 def block_labels(blocks: list[Block]) -> list[bool]:
-    """Which blocks a page's annotations, or else its semantic markup, mark as main text."""
+    """Which blocks a page's annotations, or else its semantic markup, mark as main text; empty if unlabelled."""
     elements = [block.element for block in blocks]
-    if any(element.label == "main" for element in elements):
+    if any(element.label in ("main", "other") for element in elements):
         return [element.label == "main" for element in elements]
-    return ["in:article" in element.context and not element.context & _ASIDES for element in elements]
+    labels = ["in:article" in element.context and not element.is_aside for element in elements]
+    return labels if any(labels) else []

@@ -25,6 +25,7 @@ _PARTS = {
     "comments": ("", "comments comment-list discussion replies reply responses respond disqus reader-comments"),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
+_MISLEADING_FRAMES = ["<form>{}</form>", '<div class="has-sidebar">{}</div>', '<div class="with-ads">{}</div>']
 _STOCK_PHRASES = {
     "advert": ["Advertisement", "Sponsored"],
     "notice": ["We use cookies.", "Subscribe to keep reading."],
@@ -45,7 +46,9 @@ class _Composer:
         self.semantic, self.named = random.choice([(1, 0), (1, 0.7), (0.5, 1), (0, 1), (0, 1), (0, 0)])
 
     def page(self) -> str:
-        article = self.article()
+        article = self.article() if self.chance(0.95) or not (self.semantic or self.named) else ""
+        if self.chance(0.08):
+            return self.table_page()
         if self.chance(0.08):
             return article if self.chance(0.5) else f'<body {LABEL_ATTRIBUTE}="main">{self.prose(1, 3)}</body>'
         top = self.some(notice=0.3, header=0.8, menu=0.7, advert=0.3)
@@ -53,6 +56,14 @@ class _Composer:
         page = top + self.framed(middle) + self.some(form=0.3, footer=0.9, notice=0.2)
         return f'<html><body {LABEL_ATTRIBUTE}="other">{self.framed(page, 0.2)}</body></html>'
 
+    def table_page(self) -> str:
+        def cells(**chances: float) -> str:
+            return "".join(f"<td>{self.filling(kind)}</td>" for kind, p in chances.items() if self.chance(p))
+
+        story = f'<td {LABEL_ATTRIBUTE}="main"><h1>{self.words(2, 9)}</h1>{self.prose(1, 9)}</td>'
+        rows = [cells(header=0.5, menu=0.7), cells(menu=0.6) + story + cells(sidebar=0.3), cells(footer=0.9)]
+        return f'<table {LABEL_ATTRIBUTE}="other"><tr>{"<tr>".join(rows)}</table>'
+
     def article(self) -> str:
         level = self.random.choice("11112")
         title = f"<h{level}>{self.words(2, 12)}</h{level}>" if self.chance(0.9) else ""
@@ -119,13 +130,17 @@ class _Composer:
         return f"<{tag}{attributes}>{inner}</{tag}>"
 
     def framed(self, inner: str, chance: float = 0.5) -> str:
-        return self.part("frame", inner) if self.chance(chance) else inner
+        if not self.chance(chance):
+            return inner
+        if self.chance(0.15 * max(self.semantic, self.named)):
+            return self.random.choice(_MISLEADING_FRAMES).format(inner)
+        return self.part("frame", inner)
 
     def links(self) -> str:
         links = [self.link() for _ in range(self.random.randint(2, 6))]
         if self.chance(0.6):
             return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
-        return self.random.choice(["<p>{}</p>", "<div>{}</div>"]).format(" | ".join(links))
+        return self.random.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(" | ".join(links))
 
     def link(self) -> str:
         return f'<a href="#">{self.words(1, self.random.choice([2, 2, 8]))}</a>'
