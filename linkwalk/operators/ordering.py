@@ -58,7 +58,9 @@ def number_ranges(ranged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def in_batches(rows: DataFrame, size: int) -> Iterator[list[Row]]:
     """The rows of a table of distinct parameters, in order, fetching only ``size`` of them at a time."""
-    numbered, seen = keep_and_measure(with_positions(rows, rows.columns), F.count("*").alias("n"), keep=materialize)
+    numbered, seen = keep_and_measure(
+        with_positions(rows, rows.columns), F.count("*").alias("n"), keep=materialize
+    )
     for first in range(1, seen["n"] + 1, size):
         batch = numbered.where(F.col("position").between(first, first + size - 1))
         yield sorted(batch.select(*rows.columns).collect())

@@ -6,8 +6,6 @@ with at least one edge and no edge out.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,11 @@ from linkwalk.functions.numbers import or_zero
 from linkwalk.graph import Graph
 from linkwalk.operators.build import to_directed
 from linkwalk.operators.skew import Lookup, with_totals
-from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
+from linkwalk.operators.spreading import spread_lowest
+from linkwalk.runtime.lineage import materialize
 
 # The colour of everything that can reach a sink. It is lower than any vertex's own colour.
 _DRAINED = -(2**63)
-# Most graphs settle within this many plain passes; only longer searches pay for shortcuts.
-_PLAIN_PASSES = 8
 
 
 def find_traps(graph: Graph) -> DataFrame:
@@ -39,13 +36,13 @@ def find_traps(graph: Graph) -> DataFrame:
     degrees = Graph(edges).vertex_totals(outgoing={"out_degree": F.lit(1)})
     first_colour = F.when(F.col("out_degree") == 0, _DRAINED).otherwise(own_colour)
     upstream = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    coloured = _spread_lowest(degrees.select("id", first_colour.alias("colour")), upstream)
+    coloured = spread_lowest(degrees.select("id", first_colour.alias("colour")), upstream)
 
     undrained = Lookup(coloured.where(F.col("colour") != _DRAINED), ["id"])
     leaks = (F.col("src_colour") != F.col("dst_colour")).alias("leaks")
     suspects = materialize(undrained.join_both_ends(edges).select("src", "dst", leaks))
     roots = undrained.table.where(F.col("colour") == own_colour)
-    reached = _spread_lowest(roots, suspects.where("NOT leaks").select("src", "dst"))
+    reached = spread_lowest(roots, suspects.where("NOT leaks").select("src", "dst"))
 
     exits = suspects.where("leaks").select(F.col("src").alias("id")).distinct()
     leaking = Lookup(reached.join(exits, "id").select("colour").distinct(), ["colour"])
@@ -61,52 +58,3 @@ def find_traps(graph: Graph) -> DataFrame:
     ]
     members = materialize(trapped.table.join(entries, "id", "left"))
     return with_totals(members, ["colour"], *figures).drop("colour", "count")
-
-
-def _spread_lowest(colours: DataFrame, edges: DataFrame) -> DataFrame:
-    """Pass colours from ``src`` to ``dst`` until each vertex has the lowest that can reach it.
-
-    Only colours that have just changed are passed on. A long search also uses shortcuts that
-    double in length with each pass, so a chain or ring of n vertices takes about log n passes.
-    """
-    state = materialize(colours.withColumn("changed", F.lit(True)))
-    shortcuts, n_doublings = None, 0
-    for number in count(1):
-        news = Lookup(state.where("changed").select("id", "colour"), ["id"])
-        offers = news.join(edges, ["src"])
-        if number > _PLAIN_PASSES:
-            if n_doublings:
-                shortcuts, n_doublings = _double(shortcuts), n_doublings - 1
-            else:
-                shortcuts, n_doublings = _first_shortcuts(edges)
-            known = Lookup(state.select("id", "colour"), ["id"])
-            offers = offers.unionByName(known.join(shortcuts, ["src"]))
-        held = state.select("id", "colour", F.col("colour").alias("before"))
-        offered = offers.select(F.col("dst").alias("id"), "colour")
-        changed = ~F.min("colour").eqNullSafe(F.min("before"))
-        lowest = (
-            held.unionByName(offered, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.min("colour").alias("colour"), changed.alias("changed"))
-        )
-        newer, seen = keep_and_measure(lowest, F.count_if("changed").alias("n"), keep=materialize)
-        discard(state, news.table)
-        state = newer
-        if not seen["n"]:
-            return state.drop("changed")
-
-
-def _first_shortcuts(edges: DataFrame) -> tuple[DataFrame, int]:
-    """One edge into each vertex, and how often they can be doubled before outgrowing any path."""
-    proper = edges.where(F.col("src") != F.col("dst"))
-    one_each = proper.groupBy("dst").agg(F.min_by("src", F.xxhash64("src", "dst")).alias("src"))
-    shortcuts, seen = keep_and_measure(one_each, F.count("*").alias("n"), keep=materialize)
-    return shortcuts, seen["n"].bit_length()
-
-
-def _double(shortcuts: DataFrame) -> DataFrame:
-    earlier = Lookup(shortcuts.select("dst", F.col("src").alias("origin")), ["dst"])
-    doubled = earlier.join(shortcuts, ["src"]).select("dst", F.col("origin").alias("src"))
-    longer = materialize(doubled)
-    discard(shortcuts, earlier.table)
-    return longer

@@ -69,5 +69,4 @@ def _carry_out(graph: Graph, pending: DataFrame, store: ResultStore) -> None:
         with temporary_tables():
             tables = run_study(pruned, Study("run", "string", walks, normalize=True))
             for name, rows in tables._asdict().items():
-                requested = keyed.select("run", "run_id").join(rows, "run")
-                store.write(name, requested.select(*graph.by, *requested.drop("run", *graph.by).columns), "run_id")
+                store.write(name, keyed.select("run", "run_id").join(rows, "run").drop("run"), "run_id")

@@ -11,6 +11,7 @@ from linkwalk.plans.pictures import export_scored_graph
 from linkwalk.plans.refresh import EdgeTable, PublishedRanking, refresh_after_changes
 from linkwalk.plans.requests import serve_requests
 from linkwalk.plans.resume import resumable_rank
+from linkwalk.plans.spam import audit_link_spam
 from linkwalk.queries.definitions import LINK_GRAPH, WINNING_CHANGES, ranking_of
 from linkwalk.queries.graphs import RADIUS
 from linkwalk.ranking.models import rank_many
@@ -146,3 +147,9 @@ def rank_refresh_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     changes = read_table(spark, folder, "edge_changes")
     ranking = PublishedRanking(spark, _output(spark))
     return refresh_after_changes(link_graph(spark, folder), changes, ranking)
+
+
+def link_spam_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading pages that get little score from the topic ``trusted``, and the ranking without them."""
+    trusted = read_table(spark, folder, "jump_targets").where(F.col("topic") == "trusted")
+    return audit_link_spam(link_graph(spark, folder), trusted, _output(spark))

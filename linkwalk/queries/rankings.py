@@ -11,6 +11,7 @@ from linkwalk.operators.degrees import DIRECTIONS, degree_column, uniform_scores
 from linkwalk.operators.scores import stack
 from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, degrees_of, ranking_of
 from linkwalk.ranking import models
+from linkwalk.ranking.hubs import hubs_and_authorities
 from linkwalk.ranking.walk import Walk
 from linkwalk.sources.tables import league_graph, link_graph, page_visits, read_table
 
@@ -98,6 +99,11 @@ def personalized_rank(spark: SparkSession, folder: str) -> DataFrame:
     return models.personalized_rank(link_graph(spark, folder), targets)
 
 
+def hub_authority_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's worth as a directory of good pages, and as a page that good directories list."""
+    return hubs_and_authorities(link_graph(spark, folder))
+
+
 def rank_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that survive pruning, ranked with the default parameters."""
     return models.rank_graph(link_graph(spark, folder, listed=False)).with_outcome()

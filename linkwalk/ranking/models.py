@@ -235,7 +235,9 @@ def personalized_rank(
         for rows in in_batches(chosen.select("topic").distinct(), RUNS_AT_ONCE):
             columns = {row.topic: f"jump_{at}" for at, row in enumerate(rows)}
             own = chosen.where(F.col("topic").isin(*columns))
-            jumps = own.groupBy("id").pivot("topic", list(columns)).sum("weight").toDF("id", *columns.values())
+            jumps = own.groupBy("id").pivot("topic", list(columns)).sum("weight").toDF(
+                "id", *columns.values()
+            )
             walks = [replace(base, jump=name) for name in columns.values()]
             with temporary_tables():
                 vertices = terrain.vertices.join(jumps, "id", "left")

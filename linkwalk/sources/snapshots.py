@@ -130,7 +130,9 @@ class UpsertTable:
         if batch <= last_batch:
             return
         absorbed = self._worth_merging(parts) if len(parts) >= self._compact_every else []
-        merged = self._merge(reduce(DataFrame.unionByName, [*(part.table("rows") for part in absorbed), rows]))
+        merged = self._merge(
+            reduce(DataFrame.unionByName, [*(part.table("rows") for part in absorbed), rows])
+        )
         merged = merged.hint("rebalance", *self._by) if self._by else merged
         below = parts[len(absorbed)].number if len(parts) > len(absorbed) else 0
         newest = self._versions.save({"rows": merged}, self._by, batch=batch, below=below)

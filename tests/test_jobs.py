@@ -176,7 +176,9 @@ def test_a_sweep_to_an_accuracy_gives_the_limits_of_the_scores(spark, tmp_path):
 
 
 def test_the_general_entry_point_reports_the_size_after_pruning(spark):
-    ranking = linkwalk.rank_graph(linkwalk.graph_from_edges(edge_rows(spark, [*TRAP, (0, 9)])), max_iterations=1)
+    ranking = linkwalk.rank_graph(
+        linkwalk.graph_from_edges(edge_rows(spark, [*TRAP, (0, 9)])), max_iterations=1
+    )
     assert (ranking.n_vertices, ranking.n_edges) == (4, 8)
 
 

@@ -142,7 +142,9 @@ def test_a_large_graph_in_a_collection_is_ranked_like_the_small_ones(spark, as_i
 
 def collection_of(spark, sizes):
     rows = [(g, n, (n * n + g) % size, 1.0 + n % 3) for g, size in enumerate(sizes) for n in range(size - 1)]
-    return linkwalk.graph_from_edges(local_table(spark, rows, "g int, src long, dst long, weight double"), by=["g"])
+    return linkwalk.graph_from_edges(
+        local_table(spark, rows, "g int, src long, dst long, weight double"), by=["g"]
+    )
 
 
 def test_more_large_graphs_take_no_more_jobs(spark):
@@ -192,7 +194,9 @@ def test_a_run_survives_the_loss_of_all_cached_data(spark):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
 
-    (ranking,) = power.iterate(terrain.Terrain(small_graph(spark, TRAP)), [linkwalk.Walk(0.85, 3)], lose_caches)
+    (ranking,) = power.iterate(
+        terrain.Terrain(small_graph(spark, TRAP)), [linkwalk.Walk(0.85, 3)], lose_caches
+    )
     assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(TRAP), limit=3).rows())
 
 
