@@ -146,7 +146,8 @@ class _BlockReader(HTMLParser):
         child.container = parent.container if tag in _INLINE or tag in _TEXT_HOLDERS else child
         # Attributes of the outermost elements describe the whole page, not a part of it.
         if attributes and tag not in ("html", "body"):
-            child.hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+            if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
+                child.hidden = True
             written = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             names = {part.lower().removesuffix("s") for part in _NAME_PART.findall(written)}
         cues = [f"in:{tag}", *(f"name:{name}" for name in names)]

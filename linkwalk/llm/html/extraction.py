@@ -59,7 +59,7 @@ def main_text(html: str, model: ChainModel) -> str:
 
 
 def block_labels(blocks: list[Block]) -> list[bool]:
-    """Which blocks a page's annotations, or else its semantic markup, mark as main text; empty if unlabelled."""
+    """Which blocks are main text by a page's annotations or else its markup; empty if neither says."""
     elements = [block.element for block in blocks]
     if any(element.label in ("main", "other") for element in elements):
         return [element.label == "main" for element in elements]

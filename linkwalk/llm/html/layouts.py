@@ -20,12 +20,18 @@ _PARTS = {
     "sidebar": ("aside", "sidebar side aside widget related recommended popular rail complementary teaser"),
     "sharing": ("aside", "share social sharing toolbar"),
     "advert": ("aside", "ad advert advertisement adsbygoogle sponsor sponsored promo banner ad-slot"),
-    "notice": ("dialog", "cookie cookie-banner consent notice alert popup modal gdpr disclaimer overlay paywall"),
+    "notice": (
+        "dialog", "cookie cookie-banner consent notice alert popup modal gdpr disclaimer overlay paywall"
+    ),
     "form": ("form", "newsletter subscribe signup search login form"),
-    "comments": ("", "comments comment-list discussion replies reply responses respond disqus reader-comments"),
+    "comments": (
+        "", "comments comment-list discussion replies reply responses respond disqus reader-comments"
+    ),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
-_MISLEADING_FRAMES = ["<form>{}</form>", '<div class="has-sidebar">{}</div>', '<div class="with-ads">{}</div>']
+_MISLEADING_FRAMES = [
+    "<form>{}</form>", '<div class="has-sidebar">{}</div>', '<div class="with-ads">{}</div>'
+]
 _STOCK_PHRASES = {
     "advert": ["Advertisement", "Sponsored"],
     "notice": ["We use cookies.", "Subscribe to keep reading."],
@@ -50,7 +56,7 @@ class _Composer:
         if self.chance(0.08):
             return self.table_page()
         if self.chance(0.08):
-            return article if self.chance(0.5) else f'<body {LABEL_ATTRIBUTE}="main">{self.prose(1, 3)}</body>'
+            return self.random.choice([article, f'<body {LABEL_ATTRIBUTE}="main">{self.prose(1, 3)}</body>'])
         top = self.some(notice=0.3, header=0.8, menu=0.7, advert=0.3)
         middle = self.some(sidebar=0.2, menu=0.2) + article + self.some(advert=0.2, comments=0.5, sidebar=0.6)
         page = top + self.framed(middle) + self.some(form=0.3, footer=0.9, notice=0.2)
@@ -80,7 +86,7 @@ class _Composer:
     def prose(self, least: int, most: int) -> str:
         blocks = []
         for _ in range(self.random.randint(least, most)):
-            tag = self.random.choice([*["p"] * 12, "h2", "h3", "ul", "ol", "blockquote", "pre", "table", "div"])
+            tag = self.random.choice(["p"] * 12 + "h2 h3 ul ol blockquote pre table div".split())
             if tag in ("ul", "ol", "table"):
                 item = "<tr><td>{}</td></tr>" if tag == "table" else "<li>{}</li>"
                 inner = "".join(item.format(self.words(1, 14)) for _ in range(self.random.randint(2, 4)))
@@ -149,7 +155,8 @@ class _Composer:
         return self.words(1, most) + ("." if self.chance(0.8) else "")
 
     def words(self, least: int, most: int) -> str:
-        return " ".join(self.random.choices(["la", "lorem", "ipsum", "dolorum"], k=self.random.randint(least, most)))
+        n_words = self.random.randint(least, most)
+        return " ".join(self.random.choices(["la", "lorem", "ipsum", "dolorum"], k=n_words))
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability

@@ -128,7 +128,8 @@ def train_languages(
         max_languages: More languages are an error, which bounds the size of the model.
     """
     text = text_or_empty()
-    middle = F.substring(text, F.greatest(F.shiftright(F.length(text) - passage_chars, 1), F.lit(1)), passage_chars)
+    margin = F.shiftright(F.length(text) - passage_chars, 1)
+    middle = F.substring(text, F.greatest(margin, F.lit(1)), passage_chars)
     from_first_letter = F.substring(text, F.regexp_instr(text, F.lit(_LETTER)), passage_chars)
     candidates = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
         F.col("lang").cast("string"),

@@ -27,7 +27,9 @@ from linkwalk.llm.training import (
     sigmoid,
 )
 
-_CHARACTER_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation]
+_CHARACTER_KINDS = [
+    string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation
+]
 _N_KINDS = len(_CHARACTER_KINDS) + 1
 _KIND_OF_BYTE = np.array(
     [next((i for i, kind in enumerate(_CHARACTER_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)]
@@ -189,7 +191,9 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
 
     word_bytes = np.minimum(np.diff(batches.raw_bytes(words.values)[1]), _LONG_WORD)
     lengths = _shares(passage, word_bytes - 1, n_passages, _LONG_WORD)
-    repeats = [np.bincount(passage, seen, n_passages) / np.maximum(n_words, 1) for seen in _repeats(words, place)]
+    repeats = [
+        np.bincount(passage, seen, n_passages) / np.maximum(n_words, 1) for seen in _repeats(words, place)
+    ]
     depth = np.log1p(np.arange(n_passages) - np.repeat(firsts[:-1], sizes)) / 4
     features = np.column_stack([kinds, lengths, *repeats, n_words / passage_words, depth])
     return np.sqrt(features, dtype=np.float32), sizes

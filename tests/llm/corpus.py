@@ -36,6 +36,7 @@ ODD_DOCUMENTS = [
     (1009, "the very same row twice", "xx", "src5"),
     (-(2**63), "漢字かな交じり文を区切らずに書く", None, "src6"),
 ]
+ODD_ITEMS = [(20, None), (21, ""), (None, "without an id"), (22, "Same row"), (22, "same row")]
 
 
 def table(spark, name, rows):
@@ -77,7 +78,7 @@ def made_up_corpus():
     return {
         "documents": documents + ODD_DOCUMENTS,
         "labels": labels + [(None, 1, 1), (1, None, None), (2, 1, 0), (99_999, 0, 1)],
-        "benchmark": items + [(20, None), (21, ""), (None, "without an id"), (22, "Same row"), (22, "same row")],
+        "benchmark": items + ODD_ITEMS,
         "pages": [(1, None, None), (None, "u", ""), (2, "u", "<p"), (2, "u", "<p")],
     }
 

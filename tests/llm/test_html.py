@@ -27,10 +27,11 @@ LAYOUTS = {
     "named": f'<div class="cookieNotice">{OTHER}</div><div id="topMenu">{LINKS}</div><div class="wrap">'
     f'<div class="post-body">{STORY}</div><div class="user-comments"><p>{OTHER}</p><p>{OTHER * 3}</p></div>'
     f'<div class="right-sidebar"><p>{OTHER}</p></div></div><div class="page-footer">Valley Post</div>',
-    "opaque": f'<div class="x1">{LINKS}</div><div class="x2">{STORY}</div><div class="x3"><ul><li>{LINKS}</ul></div>'
-    '<div class="x4">Copyright Valley Post</div>',
-    "table": f"<table><tr><td>{LINKS}<tr><td><ul><li>{LINKS}</ul><td>{STORY}<tr><td>&copy; Valley Post</table>",
-    "insets": f'<article><header><h1>Flood in the valley</h1></header><p>{FIRST}<div class="ad">Buy boots today.</div>'
+    "opaque": f'<div class="x1">{LINKS}</div><div class="x2">{STORY}</div>'
+    f'<div class="x3"><ul><li>{LINKS}</ul></div><div class="x4">Copyright Valley Post</div>',
+    "table": f"<table><tr><td>{LINKS}<tr><td><ul><li>{LINKS}</ul><td>{STORY}<tr><td>&copy; Post</table>",
+    "insets": f'<article><header><h1>Flood in the valley</h1></header><p>{FIRST}'
+    '<div class="ad">Buy boots today.</div>'
     f"<p>{SECOND}<form><label>Your address</label><input><button>Send</button></form><p>Nobody was hurt."
     f'<div class="comments"><p>{OTHER}</div></article>',
     "main only": f"<nav>{LINKS}</nav><main>{STORY}</main><footer>{OTHER}</footer>",
@@ -60,7 +61,7 @@ def test_a_page_of_only_menus_has_no_text_and_a_huge_article_loses_none(model):
     ("page", "blocks"),
     [
         ("<p>a<b>b</b>\n c<br>d&amp;amp;&#233;&#x41;<p>e", ["ab c d&amp;éA", "e"]),
-        ('<title>t</title><script>"</p>x"</script><style>p{}</style><!-- c -->a<div>b</div>c', ["a", "b", "c"]),
+        ('<title>t</title><script>"</p>x"</script><style>p{}</style><!-- c -->a<div>b</div>c', list("abc")),
         ('<p hidden>x<p>a<span style="display: none">y</span>b</i></div>', ["ab"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";<![odd", ["deep �"]),
@@ -74,13 +75,16 @@ def test_blocks_of_broken_markup(page, blocks):
 def test_hand_labels_teach_a_site_its_own_names(spark):
     page = f'<div class="zork"{{}}><p>{FIRST}</p></div><div class="quux"><p>{OTHER * 2}</p></div>{{}}'
     pages = [(n, None, page.format(' data-label="main"', f"<!-- {n} -->")) for n in range(30)]
-    assert main_text(page.format("", ""), train_extractor(table(spark, "pages", pages), n_layouts=50)) == FIRST
+    taught = train_extractor(table(spark, "pages", pages), n_layouts=50)
+    assert main_text(page.format("", ""), taught) == FIRST
 
 
 def test_supplied_pages_give_their_articles(spark, supplied):
     expected = []
     for page_id, url, page in plain.table(supplied, "pages"):
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+        text = " ".join(
+            html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split()
+        )
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, supplied), expected)
 
@@ -92,12 +96,15 @@ def test_null_empty_and_repeated_pages(spark, corpus, corpus_folder):
 def test_decoding_and_marginals_agree_with_trying_every_labelling():
     draw = np.random.default_rng(0)
     for _ in range(20):
-        gains, transitions, relations = draw.normal(size=6), draw.normal(size=(3, 2, 2)), draw.integers(0, 3, 6)
+        gains, transitions = draw.normal(size=6), draw.normal(size=(3, 2, 2))
+        relations = draw.integers(0, 3, 6)
         potentials = transitions[relations] + gains[:, None, None] * [0, 1]
-        scores = {labels: potentials[range(6), (0, *labels[:-1]), labels].sum() for labels in product((0, 1), repeat=6)}
+        scores = {y: potentials[range(6), (0, *y[:-1]), y].sum() for y in product((0, 1), repeat=6)}
         model = ChainModel(dict(zip("abcdef", gains.tolist(), strict=True)), transitions.tolist())
         assert tuple(model.decode("abcdef", relations)) == max(scores, key=scores.get)
         expected = np.zeros((6, 2, 2))
         for labels, score in scores.items():
             expected[range(6), (0, *labels[:-1]), labels] += np.exp(score)
-        assert pair_marginals(potentials[None], np.array([0]))[0] == pytest.approx(expected / expected[0].sum())
+        assert pair_marginals(potentials[None], np.array([0]))[0] == pytest.approx(
+            expected / expected[0].sum()
+        )

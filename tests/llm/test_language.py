@@ -25,7 +25,9 @@ def test_phrases_are_longest_matches_plus_one_byte(reference, text):
 
 
 def test_whole_texts_decide_and_neighbours_do_not():
-    model = LanguageModel({name: SuffixAutomaton.build(text) for name, text in {"a": b"abab ab", "x": b"xyxy xy"}.items()})
+    model = LanguageModel(
+        {name: SuffixAutomaton.build(text) for name, text in {"a": b"abab ab", "x": b"xyxy xy"}.items()}
+    )
     texts = ["ab " * 500 + "xy " * 2000, " AB!", "q", "12 ?", ""]
     together = model.identify(pa.array(texts)).to_pylist()
     assert together == [model.identify(pa.array([text]))[0].as_py() for text in texts]
@@ -41,7 +43,7 @@ def test_held_out_languages_are_recognised(spark, request, tables):
     truth = {row[0]: row[2] for row in documents if row[0] in range(360)}
     assert len(rows) == len(documents)
     assert all(held == in_fold(doc_id, 4, 2) and 0 <= score <= 1 for doc_id, held, _, score in rows)
-    assert np.mean([lang == truth[doc_id] for doc_id, held, lang, _ in rows if held and doc_id in truth]) > 0.97
+    assert np.mean([lang == truth[n] for n, held, lang, _ in rows if held and n in truth]) > 0.97
     letterless = [row for row in documents if not any(map(str.isalpha, row[1] or ""))]
     assert sum(row[2] == "und" for row in rows) == len(letterless)
 
