@@ -15,6 +15,7 @@ from linkwalk.plans.pictures import export_scored_graph
 from linkwalk.plans.refresh import EdgeTable
 from linkwalk.plans.requests import serve_requests
 from linkwalk.plans.resume import resumable_rank
+from linkwalk.plans.spam import audit_link_spam
 from linkwalk.queries.catalog import QUERIES
 from linkwalk.queries.graphs import RADIUS
 from linkwalk.ranking import walk
@@ -87,6 +88,20 @@ def _jump_sweep(spark: SparkSession, options: Namespace) -> DataFrame:
     return sweeps.jump_sweep(_source(spark, options), options.output, *settings).read("summary")
 
 
+def _study(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare the settled scores under any pairs of jump model and damping factor."""
+    runs = [(jump, float(damping)) for jump, damping in options.model or sweeps.STUDY_RUNS]
+    store = sweeps.model_study(_source(spark, options), options.output, runs, walk.Accuracy(options.accuracy))
+    return store.read("summary")
+
+
+def _audit_spam(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the leading pages that trusted pages do not vouch for, and a ranking without them."""
+    trusted = spark.read.parquet(options.trusted)
+    audit = audit_link_spam(_source(spark, options).graph, trusted, options.output, damping=options.damping)
+    return audit.where("suspect")
+
+
 def _listing(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank without weights and write all vertices as text, by falling score."""
     settings = (options.damping, options.max_iterations, options.threshold)
@@ -194,6 +209,11 @@ def _parser() -> ArgumentParser:
     add("--dampings", type=float, nargs="+", default=walk.SWEEP_DAMPINGS)
     add = command("jump-sweep", _jump_sweep, graph, damping, stop, correction)
     add("--jumps", nargs="+", choices=list(walk.JUMP_MODELS), default=walk.SWEEP_JUMPS)
+    add = command("study", _study, graph)
+    add("--model", nargs=2, action="append", metavar=("JUMP", "DAMPING"), help="may be repeated")
+    add("--accuracy", type=float, default=1e-5, metavar="ERROR", help="the relative error of every score")
+    add = command("audit-spam", _audit_spam, graph, damping)
+    add("--trusted", required=True, help="a Parquet table of trusted ids with optional weights")
     add = command("listing", _listing, graph, damping)
     add("--max-iterations", type=int, default=walk.MESSAGE_ITERATIONS)
     add("--threshold", type=float, default=walk.MESSAGE_THRESHOLD)

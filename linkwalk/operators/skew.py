@@ -67,6 +67,11 @@ class Lookup:
         return _salted_join(rows, table, on, how, _hot_key_hashes(sampled, on))
 
 
+def join_unique(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large, kept table with one row per key onto rows, spreading their hot keys over tasks."""
+    return _salted_join(rows, table, list(on), how, _hot_key_hashes(rows, list(on)))
+
+
 def with_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group to it, without moving a whole group into one task."""
     if by:

@@ -50,6 +50,13 @@ def jump_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(F.col("n_edges") > 0).select("jump", "id", *_OUTCOME, "gini")
 
 
+def settled_rank_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sweeps of the pruned link graph, with every score within a relative 1e-5 of its limit."""
+    rows = sweeps.scores_with_summary(sweeps.model_study(_links(spark, folder), _output(spark)))
+    run = ["split_part(run, '@', 1) AS jump", "double(split_part(run, '@', 2)) AS damping"]
+    return rows.where(F.col("n_edges") > 0).selectExpr(*run, "id", "score", "gini", "n_vertices", "n_edges")
+
+
 def mapreduce_rank_report(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of the pruned link graph, ranked without weights."""
     rows = sweeps.mapreduce_report(_links(spark, folder), _output(spark))

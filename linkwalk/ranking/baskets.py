@@ -11,16 +11,17 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import or_zero
 from linkwalk.operators.ordering import highest_first, leaders
 from linkwalk.operators.skew import Lookup, with_totals
-from linkwalk.ranking.links import Links, fixed_partitioning, packed_links
+from linkwalk.ranking.links import Links, loop_session, packed_links
 from linkwalk.ranking.power import iterate
 from linkwalk.ranking.walk import DAMPING, MAX_ITERATIONS, Walk
 from linkwalk.runtime.lineage import keep_and_measure, materialize
+from linkwalk.runtime.session import in_session
 
 
 def top_basket_items(
@@ -50,6 +51,10 @@ class _ThroughBaskets:
     out_of: Links
     own_part: Links
 
+    @property
+    def session(self) -> SparkSession:
+        return self.into.session
+
     def send(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in amounts]
         in_baskets = self.into.send(rows, amounts).groupBy("id").agg(*totals)
@@ -89,9 +94,11 @@ class _Baskets:
         ]
         max_degrees = [self._items.measures["max_baskets"], self._seen["max_items"], 1]
         n_rows = self._seen["n_rows"]
-        with fixed_partitioning(self.contents.sparkSession, n_rows), ExitStack() as held:
+        session = loop_session(self.contents.sparkSession, n_rows)
+        hops = [in_session(hop.toDF("src", "dst", "weight", "out_degree"), session) for hop in hops]
+        with ExitStack() as held:
             packed = [
-                packed_links(hop.toDF("src", "dst", "weight", "out_degree"), ["weight"], n_rows, most)
+                packed_links(hop, ["weight"], n_rows, most)
                 for hop, most in zip(hops, max_degrees, strict=True)
             ]
             yield _ThroughBaskets(*map(held.enter_context, packed))

@@ -10,6 +10,7 @@ from linkwalk.ranking.links import Links
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import MAX_ITERATIONS, Tolerance
 from linkwalk.runtime.lineage import checkpoint, discard, keep_and_measure
+from linkwalk.runtime.session import in_session
 
 # Each score with the score that it is summed from, and the degree by which it is passed on in turn.
 _ROLES = {"authority": ("hub", "in_degree"), "hub": ("authority", "out_degree")}
@@ -30,14 +31,15 @@ def hubs_and_authorities(
     state = terrain.vertices.withColumns(dict.fromkeys(_ROLES, F.lit(uniform)))
     iterations, converged, total = 0, False, terrain.n_edges * uniform
     with terrain.links() as along, terrain.links(backwards=True) as against:
-        state = checkpoint(state.repartition("id"))
+        state = checkpoint(in_session(state, along.session).repartition("id"))
         while total and not converged and iterations < max_iterations:
             iterations, converged = iterations + 1, True
             for role, links in (("authority", along), ("hub", against)):
                 state, seen = _pass_on(state, links, role, total, stop)
                 total, converged = seen["total"], converged and stop.is_met(seen["n_moving"], seen["l1"])
     outcome = {"iterations": F.lit(iterations), "converged": F.lit(converged)}
-    return state.where(F.lit(iterations > 0)).select("id", *_ROLES).withColumns(outcome)
+    scores = state.where(F.lit(iterations > 0)).select("id", *_ROLES)
+    return in_session(scores, terrain.vertices.sparkSession).withColumns(outcome)
 
 
 def _pass_on(

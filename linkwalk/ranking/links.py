@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwalk.runtime.lineage import checkpoint, discard
-from linkwalk.runtime.session import HOT_KEY_ROWS, TASK_ROWS, scoped_settings
+from linkwalk.runtime.session import HOT_KEY_ROWS, TASK_ROWS, side_session
 
 _LINKS_PER_ROW = 4_096
 # Below this many rows, starting a further task costs more than it saves.
 _MIN_TASK_ROWS = 50_000
 
 
-@contextmanager
-def fixed_partitioning(spark: SparkSession, n_rows: int) -> Iterator[None]:
-    """Give all shuffles in a loop one partition count, chosen for ``n_rows`` rows per step.
+def loop_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session for a loop, whose shuffles all have one partition count, chosen for ``n_rows`` per step.
 
-    Adaptive execution is paused because a checkpoint taken under it forgets its partitioning,
+    Adaptive execution is off there because a checkpoint taken under it forgets its partitioning,
     which would make every step shuffle the links again.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
@@ -38,8 +37,7 @@ def fixed_partitioning(spark: SparkSession, n_rows: int) -> Iterator[None]:
         "spark.sql.constraintPropagation.enabled": False,
         "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
     }
-    with scoped_settings(spark, settings):
-        yield
+    return side_session(spark, settings)
 
 
 @dataclass(frozen=True)
@@ -50,6 +48,11 @@ class Links:
     values: tuple[str, ...]
     hubs: DataFrame | None
 
+    @property
+    def session(self) -> SparkSession:
+        """The session in which a loop over these links should hold its state."""
+        return self.lists.sparkSession
+
     def follow(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every out-link of its ``id``, adding ``dst`` and the link's values."""
         return self._unpack(rows).selectExpr("*", *(f"_{v}[_at] AS {v}" for v in self.values))
@@ -73,7 +76,7 @@ class Links:
 def packed_links(
     edges: DataFrame, values: Sequence[str], n_edges: int, max_degree: int
 ) -> Iterator[Links]:
-    """Pack edges into ``Links`` for the length of a ``with`` block inside ``fixed_partitioning``.
+    """Pack edges of a ``loop_session`` into ``Links`` for the length of a ``with`` block.
 
     A source with many links gets several lists. A hub, whose links would fill a quarter of a
     partition, is also split into shards that lie in different partitions. By that definition there

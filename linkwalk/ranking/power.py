@@ -7,7 +7,7 @@ observed while the checkpoint is written.
 Several runs advance side by side as columns of one table, so they share that job, and each ends at
 its own step. Runs with uniform jumps that differ only in damping even share one column of the
 shuffle: step k at damping d moves the scores by (d / D) ** k times what it moves them at damping D
-(Boldi, Santini and Vigna, 2005).
+(Boldi, Santini and Vigna, 2005). Slow runs to an accuracy instead skip ahead every few steps.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from linkwalk.ranking.extrapolation import CYCLE, extrapolated, side_by_side
 from linkwalk.ranking.terrain import Sender, Walkable
-from linkwalk.ranking.walk import Ranking, RankingError, Step, Tolerance, Walk, is_one
-from linkwalk.runtime.lineage import discard, keep_and_measure
+from linkwalk.ranking.walk import Accuracy, Ranking, RankingError, Step, Tolerance, Walk, is_one
+from linkwalk.runtime.lineage import checkpoint, discard, keep_and_measure
+from linkwalk.runtime.session import in_session
 
 #: Bounds the width of a shuffled row; further runs wait for another pass over the same links.
 RUNS_AT_ONCE = 10
@@ -44,22 +46,30 @@ def iterate(
         earlier_steps: Steps that led to the start scores and count towards the step limit.
         keep_steps: Keep the scores of every step readable, instead of freeing them once passed.
     """
-    runs = [_Run(walk, f"score_{at}", list(earlier_steps)) for at, walk in enumerate(walks)]
+    home = terrain.vertices.sparkSession
+    runs = [_Run(walk, f"score_{at}", home, list(earlier_steps)) for at, walk in enumerate(walks)]
     with terrain.links() as links:
         for together in batched(runs, RUNS_AT_ONCE):
             _choose_leaders(together)
-            state, update = _start(terrain, together), None
+            states, update = [_start(terrain, together, links.session)], None
             while active := [run for run in together if not run.is_finished]:
                 # New code has to be compiled and warmed up, so finished runs ride along for a while.
                 if update is None or 2 * len(_with_leaders(active)) <= len(update.runs):
                     update = _Update(links, _with_leaders(active))
-                previous = state
-                state, seen = update.apply(state)
+                state, seen = update.apply(states[-1])
+                states.append(state)
                 for run in active:
                     run.record(state, seen[run.score], terrain.n_vertices)
                     run.halted = bool(after_step and after_step(run.ranking()))
-                if not keep_steps and all(run.state is not previous for run in together):
-                    discard(previous)
+                skipping = [run for run in active if run.may_skip and not (run.is_finished or after_step)]
+                if skipping and len(states) <= CYCLE:
+                    continue
+                if slow := [run for run in skipping if run.is_slow]:
+                    states.append(_skip_ahead(states, update.runs, slow))
+                *passed, state = states
+                states = [state]
+                if not keep_steps:
+                    discard(*(old for old in passed if all(run.state is not old for run in together)))
     return [run.ranking() for run in runs]
 
 
@@ -69,6 +79,7 @@ class _Run:
 
     walk: Walk
     score: str
+    home: SparkSession
     steps: list[Step]
     leader: _Run | None = None
     state: DataFrame | None = None
@@ -94,6 +105,15 @@ class _Run:
         at_limit = len(self.steps) >= self.walk.max_iterations
         return self.steps[-1].converged or at_limit or self.halted
 
+    @property
+    def may_skip(self) -> bool:
+        """Whether only the limit of the scores matters, and not the way there."""
+        return isinstance(self.walk.stop, Accuracy)
+
+    @property
+    def is_slow(self) -> bool:
+        return self.steps[-1].l1 > 0.1 * self.steps[-CYCLE].l1
+
     def fixed_columns(self) -> dict[str, str]:
         """The vertex columns that the run reads at every step."""
         named = {name: name for name in (self.walk.jump, self.walk.within) if name}
@@ -146,7 +166,8 @@ class _Run:
 
     def ranking(self) -> Ranking:
         rows = self.state.where((self.walk.within or "true") if self.steps else "false")
-        return Ranking(rows.selectExpr("id", f"{self.score} AS score"), tuple(self.steps), self.n_vertices)
+        scores = in_session(rows.selectExpr("id", f"{self.score} AS score"), self.home)
+        return Ranking(scores, tuple(self.steps), self.n_vertices)
 
     def _changing(self, value: float) -> str:
         # Inside an array, a number stays out of the generated code, which is then compiled once
@@ -185,7 +206,7 @@ class _Update:
         return state, seen
 
 
-def _start(terrain: Walkable, runs: Sequence[_Run]) -> DataFrame:
+def _start(terrain: Walkable, runs: Sequence[_Run], session: SparkSession) -> DataFrame:
     """The table of start scores, partitioned like the links."""
     sizes = [(terrain.n_vertices, terrain.n_vertices)] * len(runs)
     if any(run.walk.jump or run.walk.within for run in runs):
@@ -197,7 +218,8 @@ def _start(terrain: Walkable, runs: Sequence[_Run]) -> DataFrame:
     columns = {name: sql for run in runs for name, sql in run.fixed_columns().items()}
     columns |= {run.score: run.start_score() for run in runs}
     rows = terrain.vertices.selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    state, seen = keep_and_measure(rows.repartition("id"), *(r.measures(of_step=False) for r in runs))
+    rows = in_session(rows, session).repartition("id")
+    state, seen = keep_and_measure(rows, *(r.measures(of_step=False) for r in runs))
     _fill_pools(runs, seen)
     for run in runs:
         run.state = state
@@ -205,6 +227,19 @@ def _start(terrain: Walkable, runs: Sequence[_Run]) -> DataFrame:
     return state
 
 
+def _skip_ahead(states: Sequence[DataFrame], runs: Sequence[_Run], slow: Sequence[_Run]) -> DataFrame:
+    """The last state, with the scores of the slow runs extrapolated from all of them."""
+    moved = checkpoint(side_by_side(states, [run.score for run in slow]))
+    ahead = {
+        run.score: extrapolated(moved, run.score, (1 - run.walk.damping) / run.n_vertices) for run in slow
+    }
+    columns = [f"{ahead.get(name, name)} AS {name}" for name in states[-1].columns]
+    state, seen = keep_and_measure(moved.selectExpr(*columns), *(run.measures(of_step=False) for run in runs))
+    _fill_pools(runs, seen)
+    discard(moved)
+    return state
+
+
 def _fill_pools(runs: Sequence[_Run], seen: dict[str, Row]) -> None:
     for run in runs:
         run.pool = run.walk.pool(seen[run.score].flagged or 0.0, seen[run.score].mass or 0.0)
@@ -215,7 +250,7 @@ def _choose_leaders(runs: Sequence[_Run]) -> None:
     leaders: dict[tuple, _Run] = {}
     for run in sorted(runs, key=lambda run: run.walk.damping, reverse=True):
         walk = run.walk
-        if not (walk.jump or walk.start or walk.drifts):
+        if not (walk.jump or walk.start or walk.drifts or run.may_skip):
             leader = leaders.setdefault((walk.weight, walk.within, walk.correction), run)
             if leader.walk.damping > walk.damping:
                 run.leader = leader

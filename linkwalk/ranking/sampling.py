@@ -10,6 +10,7 @@ from linkwalk.graph import Graph
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import DAMPING
 from linkwalk.runtime.lineage import discard, keep_and_measure
+from linkwalk.runtime.session import in_session
 
 # The walks are called off once they could add no more than these parts to all visits together,
 # and, at the present rate, to the visits of any vertex that has many.
@@ -44,6 +45,7 @@ def random_walk_rank(
     at_start = F.lit(walks_per_vertex).cast("long")
     state = terrain.vertices.select("id", at_start.alias("walkers"), at_start.alias("visits"))
     with terrain.links() as links:
+        state = in_session(state, links.session)
         while True:
             moves = links.follow(state).select("dst", leaving).where("walkers > 0")
             rows = state.selectExpr("id", "0L AS walkers", "visits").union(
@@ -54,4 +56,5 @@ def random_walk_rank(
             discard(previous)
             if not seen["busy"]:
                 break
-    return state.select("id", (visits / float(seen["n_visits"] or 1)).alias("estimate"))
+    estimates = state.select("id", (visits / float(seen["n_visits"] or 1)).alias("estimate"))
+    return in_session(estimates, terrain.vertices.sparkSession)

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import or_zero
 from linkwalk.graph import Graph
 from linkwalk.operators.build import to_directed
 from linkwalk.operators.skew import Lookup
-from linkwalk.ranking.links import Links, fixed_partitioning, packed_links
+from linkwalk.ranking.links import Links, loop_session, packed_links
 from linkwalk.ranking.walk import UNWEIGHTED, Walk
+from linkwalk.runtime.session import in_session
 
 
 class Sender(Protocol):
     """Moves amounts over links, like ``Links.send``."""
 
+    @property
+    def session(self) -> SparkSession: ...
+
     def send(self, rows: DataFrame, amounts: Mapping[str, str]) -> DataFrame: ...
 
 
@@ -80,8 +84,7 @@ class Terrain:
         attributes = [name for w in walks for name in (w.jump, w.start, w.within) if name]
         return cls(graph, [walk.weight for walk in walks], attributes)
 
-    @contextmanager
-    def links(self, backwards: bool = False) -> Iterator[Links]:
+    def links(self, backwards: bool = False) -> AbstractContextManager[Links]:
         """The packed links. Under each weight's name they hold the chance of following them.
 
         Args:
@@ -96,8 +99,5 @@ class Terrain:
             turned = {"out_degree": F.col("src_out_degree")}
         edges = edges.withColumns(chances | turned)
         max_degree = self._totals.measures["max_in_degree" if backwards else "max_out_degree"]
-        with (
-            fixed_partitioning(edges.sparkSession, self.n_vertices + self.n_edges),
-            packed_links(edges, list(chances), self.n_edges, max_degree) as links,
-        ):
-            yield links
+        edges = in_session(edges, loop_session(edges.sparkSession, self.n_vertices + self.n_edges))
+        return packed_links(edges, list(chances), self.n_edges, max_degree)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,21 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session with the given one's settings and these on top, which no other work is affected by."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in [*changed, *settings.items()]:
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a table of another session. The optimizer removes the empty side of the union."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema]
+    return session.range(0).select(*nulls).limit(0).union(frame)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on the size of a broadcast table in bytes; negative if switched off."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -175,6 +175,18 @@ def test_a_sweep_to_an_accuracy_gives_the_limits_of_the_scores(spark, tmp_path):
         linkwalk.jump_sweep(source, str(tmp_path), damping=0.5)
 
 
+def test_a_study_settles_closed_rings_at_high_damping_in_few_steps(spark, tmp_path):
+    edges = [(0, 1), (1, 0), (2, 3), (3, 4), (4, 2), (5, 0, 9.0), (5, 2), (5, 6), (6, 5), (7, 5), (7, 8)]
+    edge_rows(spark, edges).write.parquet(str(tmp_path / "in"))
+    runs = [("traditional", 0.99), ("traditional", 0.3), ("out_degree", 0.85)]
+    models = [word for jump, damping in runs for word in ("--model", jump, str(damping))]
+    main(["study", str(tmp_path / "in"), str(tmp_path / "out"), *models])
+    store, net = ResultStore(spark, str(tmp_path / "out")), plain.Network.of(edges).pruned()
+    limits = [(f"{jump}@{d}", *row) for jump, d in runs for row in plain.settled(net, jump, d).items()]
+    assert_rows(store.read("scores"), limits, rel=1e-5)
+    assert store.read("summary").where("converged AND iterations < 30").count() == 3
+
+
 def test_the_general_entry_point_reports_the_size_after_pruning(spark):
     ranking = linkwalk.rank_graph(
         linkwalk.graph_from_edges(edge_rows(spark, [*TRAP, (0, 9)])), max_iterations=1

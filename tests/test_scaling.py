@@ -200,6 +200,13 @@ def test_a_run_survives_the_loss_of_all_cached_data(spark):
     assert_rows(ranking.with_outcome(), plain.walk(plain.Network.of(TRAP), limit=3).rows())
 
 
+def test_a_run_leaves_the_callers_session_alone_and_hands_its_scores_back(spark):
+    settings, seen = spark.conf.getAll, []
+    ground = terrain.Terrain(small_graph(spark, TRAP))
+    (ranking,) = power.iterate(ground, [linkwalk.Walk(0.85, 1)], lambda _: seen.append(spark.conf.getAll))
+    assert seen == [settings] and ranking.scores.sparkSession is spark
+
+
 def kept_folders(spark):
     return set(Path(urlparse(lineage.checkpoint_folder(spark)).path).iterdir())
 
