@@ -1,8 +1,4 @@
-"""Train the self-attention model on a whole corpus, and score texts with it.
-
-Both read the ``subwords`` column of ``with_subwords``. Keep that table first, so that texts are
-encoded only once.
-"""
+"""Train the self-attention model on all rows of ``encode_corpus``, and score such rows with it."""
 
 from __future__ import annotations
 
@@ -19,7 +15,7 @@ from pyspark.sql import functions as F
 from linkwalk.llm import batches
 from linkwalk.llm.columns import with_fields
 from linkwalk.llm.lm.classes import END, TokenClasses, fit_classes
-from linkwalk.llm.lm.network import Architecture, forward
+from linkwalk.llm.lm.network import TINY, Architecture, class_cells, forward
 from linkwalk.llm.lm.subwords import Subwords, unpack
 from linkwalk.llm.training import Adam, Parameters
 
@@ -48,8 +44,7 @@ class AttentionModel:
         for start in range(0, len(windows), _WINDOWS_PER_BATCH):
             batch = slice(start, start + _WINDOWS_PER_BATCH)
             probabilities, _ = forward(self.shape, self.parameters, windows[batch])
-            chosen = np.arange(0, probabilities.size, self.shape.n_classes) + true_classes[batch].ravel()
-            of_class[batch] = probabilities.take(chosen).reshape(-1, self.shape.stride)
+            of_class[batch].ravel()[:] = probabilities.take(class_cells(true_classes[batch].ravel())) + TINY
         in_class = self.classes.log_share.take(previous * self.shape.n_tokens + following)
         return np.log(of_class.take(places)) + in_class + self.classes.log_share_of_id.take(ids), sizes
 
@@ -71,7 +66,7 @@ def train_attention_model(
     In each phase, all tasks start from the same weights and learn from their own texts, and Spark
     averages the results by tokens seen. The short first phases bring the tasks into one basin,
     where averages are good. The weights depend slightly on how the texts are partitioned. Without
-    any text, all tokens are equally likely.
+    any text the model stays untrained, and its scores are still finite.
 
     Args:
         phases: The relative shares of the texts that the phases learn from.

@@ -6,6 +6,7 @@ context; each of the last ``stride`` predicts the class of the token that follow
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from linkwalk.llm import batches
 from linkwalk.llm.training import Parameters, random_matrix
 
+#: Added where a sum or a probability could underflow to 0.
+TINY = 1e-35
+_BITS_PER_NAT = 2**23 / math.log(2)
+_BITS_OF_ONE = 127.0 * 2**23
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -38,23 +44,22 @@ class Architecture:
     stride: int = 16
 
     def __post_init__(self):
-        if min(vars(self).values()) < 1 or self.stride > self.window or self.n_tokens < 2:
-            raise ValueError("sizes must be positive, with two tokens at least and stride <= window")
+        if min(vars(self).values()) < 1 or self.stride > self.window or self.width % 2:
+            raise ValueError("sizes must be positive, the width even and the stride within the window")
 
     @cached_property
     def distances(self) -> np.ndarray:
         """How far each position of a window lies before each predicting one; negative if after it."""
-        return np.arange(self.window - self.stride, self.window)[:, None] - np.arange(self.window)
+        return np.arange(self.window - self.stride, self.window) - np.arange(self.window)[:, None]
 
     def initial_parameters(self, generator: np.random.Generator) -> Parameters:
         return {
             "embedding": generator.normal(0, 0.3, (self.n_tokens, self.width)).astype(np.float32),
             "query": random_matrix(generator, self.width, self.width),
             "distance": -np.log1p(np.arange(self.window, dtype=np.float32)),
-            "own": random_matrix(generator, self.width, self.hidden),
-            "value": random_matrix(generator, self.width, self.hidden),
-            "hidden_bias": np.full(self.hidden, 0.5, np.float32),
-            "output": random_matrix(generator, self.hidden, self.n_classes),
+            "hidden": random_matrix(generator, 2 * self.width, self.hidden).T,
+            "hidden_bias": np.full((self.hidden, 1), 0.5, np.float32),
+            "output": random_matrix(generator, self.hidden, self.n_classes).T,
         }
 
     def windows(self, inputs: np.ndarray, sizes: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,85 +77,92 @@ class Architecture:
         return sliding_window_view(laid_out, self.window)[:: self.stride], places
 
 
-def fast_exp(values: np.ndarray) -> np.ndarray:
-    """The exponential within 6%, by writing a float's bits (Schraudolph, 1999); it overwrites its input.
+def fast_exp(values: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
+    """``exp(values + bias)`` within 6%, by writing a float's bits (Schraudolph, 1999).
 
-    A softmax divides by the sum of these same values, so its result still totals 1.
+    A softmax divides by the sum of these same values, so its result still totals 1. A bias of minus
+    infinity gives exactly 0. ``values`` is overwritten.
     """
-    np.clip(values, -30, 30, out=values)
-    values *= np.float32(2**23 / np.log(2))
-    bits = values.astype(np.int32)
-    bits += 127 << 23
-    return bits.view(np.float32)
+    values *= _BITS_PER_NAT
+    values += bias * _BITS_PER_NAT + _BITS_OF_ONE
+    return np.clip(values, 0, 1.75 * _BITS_OF_ONE, out=values).astype(np.int32).view(np.float32)
 
 
 def forward(
-    shape: Architecture,
-    weights: Parameters,
-    windows: np.ndarray,
-    exp: Callable[[np.ndarray], np.ndarray] = fast_exp,
+    shape: Architecture, weights: Parameters, windows: np.ndarray, exp: Callable = fast_exp
 ) -> tuple[np.ndarray, Callable[[np.ndarray], Parameters]]:
     """Run the network on a batch of windows.
 
-    With a single head, the key projection folds into ``query`` and the output projection into ``value``.
+    With a single head, the key projection folds into ``query`` and the value projection into
+    ``hidden``. Activations have a column per predicting position, so NumPy's inner loops are long.
 
     Returns:
-        The class probabilities at every predicting position, and a function from the true classes
-        (-1 for none) to the gradients of the mean cross-entropy.
+        The class probabilities, and a function from the true classes (-1 for none) to the gradients
+        of the mean cross-entropy.
     """
-    by_window = (len(windows), shape.stride, -1)
+
+    def by_window(columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(len(columns), len(windows), shape.stride).swapaxes(0, 1)
+
+    def per_window(matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        np.matmul(matrices, by_window(columns), out=by_window(products))
+        return products
+
     keys = weights["embedding"].take(windows, axis=0)
-    own = keys[:, -shape.stride :].reshape(-1, shape.width)
-    queries = (own @ weights["query"]).reshape(by_window)
+    own = np.ascontiguousarray(keys[:, -shape.stride :].reshape(-1, shape.width).T)
+    queries = weights["query"] @ own
     visible = shape.distances >= 0
-    attention = exp(queries @ keys.mT)
-    attention *= visible * np.exp(weights["distance"])[shape.distances]
-    _normalise_rows(attention.reshape(-1, shape.window))
-    gathered = (attention @ keys).reshape(-1, shape.width)
-    hidden = own @ weights["own"]
-    hidden += gathered @ weights["value"]
+    bias = np.where(visible, weights["distance"][shape.distances], -np.inf)
+    attention = _normalised(exp(per_window(keys, queries), np.tile(bias, len(windows))))
+    features = np.concatenate([own, per_window(keys.mT, attention)])
+    hidden = weights["hidden"] @ features
     hidden += weights["hidden_bias"]
     np.clip(hidden, 0, np.inf, out=hidden)
-    probabilities = exp(hidden @ weights["output"])
-    _normalise_rows(probabilities)
+    probabilities = _normalised(exp(weights["output"] @ hidden, 0.0))
 
     def backward(classes: np.ndarray) -> Parameters:
-        d_logits = probabilities.copy()
-        d_logits.ravel()[np.arange(0, d_logits.size, shape.n_classes) + np.maximum(classes, 0)] -= 1
-        d_logits[np.flatnonzero(classes < 0)] = 0
-        d_hidden = d_logits @ weights["output"].T
+        counted = ((classes >= 0) / len(classes)).astype(keys.dtype)
+        d_logits = probabilities * counted
+        d_logits.ravel()[class_cells(classes)] -= counted
+        d_hidden = weights["output"].T @ d_logits
         d_hidden *= hidden > 0
-        d_gathered = d_hidden @ weights["value"].T
-        d_scores = d_gathered.reshape(by_window) @ keys.mT
-        d_scores -= _row_sums(d_gathered * gathered).reshape(by_window)
+        d_own, d_gathered = np.split(weights["hidden"].T @ d_hidden, 2)
+        d_scores = per_window(keys, d_gathered)
+        d_scores -= (d_gathered * features[shape.width :]).sum(axis=0)
         d_scores *= attention
-        d_queries = (d_scores @ keys).reshape(-1, shape.width)
-        d_keys = attention.mT @ d_gathered.reshape(by_window)
-        d_keys += d_scores.mT @ queries
-        d_own = d_hidden @ weights["own"].T + d_queries @ weights["query"].T
-        d_keys[:, -shape.stride :] += d_own.reshape(by_window)
-
-        tokens = windows.ravel().astype(np.intp)
-        d_embedding = [np.bincount(tokens, part, shape.n_tokens) for part in d_keys.reshape(-1, shape.width).T]
-        by_position = _row_sums(d_scores.reshape(len(windows), -1).T)
-        sums = {
-            "embedding": np.column_stack(d_embedding),
-            "query": own.T @ d_queries,
-            "distance": np.bincount(shape.distances[visible], by_position[visible.ravel()], shape.window),
-            "own": own.T @ d_hidden,
-            "value": gathered.T @ d_hidden,
-            "hidden_bias": _row_sums(d_hidden.T),
-            "output": hidden.T @ d_logits,
+        d_queries = per_window(keys.mT, d_scores)
+        d_own += weights["query"].T @ d_queries
+        d_keys = by_window(attention) @ by_window(d_gathered).mT
+        d_keys += by_window(d_scores) @ by_window(queries).mT
+        d_keys[:, -shape.stride :] += by_window(d_own).mT
+        d_bias = np.ones(len(windows), keys.dtype) @ d_scores.reshape(shape.window, -1, shape.stride)
+        return {
+            "embedding": _add_up_rows(d_keys.reshape(-1, shape.width), windows.ravel(), shape.n_tokens),
+            "query": d_queries @ own.T,
+            "distance": np.bincount(shape.distances[visible], d_bias[visible], shape.window),
+            "hidden": d_hidden @ features.T,
+            "hidden_bias": d_hidden.sum(axis=1, keepdims=True),
+            "output": d_logits @ hidden.T,
         }
-        return {name: total.astype(keys.dtype, copy=False) / len(classes) for name, total in sums.items()}
 
     return probabilities, backward
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """For short rows, a product is several times faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def class_cells(classes: np.ndarray) -> np.ndarray:
+    """Where each position's class lies in the flattened probabilities."""
+    return classes * len(classes) + np.arange(len(classes))
+
+
+def _normalised(columns: np.ndarray) -> np.ndarray:
+    columns *= 1 / (columns.sum(axis=0) + TINY)
+    return columns
 
 
-def _normalise_rows(matrix: np.ndarray) -> None:
-    matrix *= (1 / _row_sums(matrix))[:, None]
+def _add_up_rows(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    """Sum rows by target. Two columns go at once as a complex number, which halves the scattering."""
+    pairs, targets = rows.view(np.result_type(rows, np.complex64)), targets.astype(np.intp)
+    totals = np.zeros((pairs.shape[1], n_targets), pairs.dtype)
+    for total, column in zip(totals, pairs.T, strict=True):
+        np.add.at(total, targets, column)
+    return np.ascontiguousarray(totals.T).view(rows.dtype)

@@ -1,10 +1,10 @@
-"""Texts as the ids of a public byte-pair vocabulary, encoded once for all later passes."""
+"""Words as the ids of a public byte-pair vocabulary, and texts as packed runs of such ids."""
 
 from __future__ import annotations
 
 import base64
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
@@ -12,67 +12,48 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
 
 from linkwalk.llm import batches
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pieces within which the rank files merge bytes; a word keeps the space before it.
 _PIECES = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
-_CHUNK_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
 class Subwords:
     """A byte-level vocabulary with one further id, ``end``, that closes every text."""
 
-    ranks: dict[bytes, int]
+    rank_file: bytes = field(repr=False)
 
     @classmethod
     def load(cls, path: str | None = None) -> Subwords:
         """Read a ``.tiktoken`` rank file; by default the multilingual one in ``TOKENIZER_DIR``."""
-        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes())
 
     @cached_property
-    def end(self) -> int:
-        return max(self.ranks.values()) + 1
+    def encoding(self) -> tiktoken.Encoding:
+        lines = map(bytes.split, self.rank_file.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return tiktoken.Encoding("subwords", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("subwords", pat_str=_PIECES, mergeable_ranks=self.ranks, special_tokens={})
+    @property
+    def end(self) -> int:
+        return self.encoding.n_vocab
 
     @cached_property
     def _starts_word(self) -> np.ndarray:
-        flags = np.zeros(self.end, bool)
-        flags[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
-        return flags
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text's lower-cased words. A word that repeats is encoded once."""
-        parts = [batches.split_words(chunk) for chunk in batches.chunks(texts)]
-        numbered = pa.chunked_array([words.values for words in parts]).dictionary_encode().combine_chunks()
-        different = pa.ListArray.from_arrays([0, len(numbered.dictionary)], numbered.dictionary)
-        line = " " + pc.binary_join(different, " ")[0].as_py()
-        ids = self._encoding.encode_to_numpy(line, disallowed_special=()).astype(id_type(self.end))
-        bounds = np.append(np.flatnonzero(self._starts_word[ids]), len(ids))
-        sizes, numbers = np.diff(bounds), numbered.indices.to_numpy()
-
-        packed = []
-        for words in parts:
-            own, numbers = np.split(numbers, [len(words.values)])
-            offsets = (batches.offsets_of(sizes[own])[words.offsets] * ids.itemsize).astype(np.int32)
-            data = ids[batches.ranges(bounds[own], sizes[own])]
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-            packed.append(pa.Array.from_buffers(pa.binary(), len(words.counts), buffers))
-        return pa.concat_arrays(packed)
-
-
-def with_subwords(docs: DataFrame, vocabulary: Subwords) -> DataFrame:
-    """Add ``subwords``, the packed ids of each whole text; a null or empty text has none."""
-    shared = batches.share(docs.sparkSession, Subwords(vocabulary.ranks))
-    packed = batches.map_texts(lambda texts: shared.value.encode(texts), "binary", chunk_bytes=_CHUNK_BYTES)
-    return docs.withColumn("subwords", packed)
+        spaced = [token for token in self.encoding.token_byte_values() if token.startswith(b" ")]
+        return np.isin(np.arange(self.end), list(map(self.encoding.encode_single_token, spaced)))
+
+    def cut(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, which hold no ASCII space, and their number per word."""
+        runs = [np.empty(0, id_type(self.end))]
+        for some in batches.chunks(words):
+            line = " " + pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), " ")[0].as_py()
+            runs.append(self.encoding.encode_to_numpy(line, disallowed_special=()).astype(runs[0].dtype))
+        ids = np.concatenate(runs)
+        return ids, np.diff(np.flatnonzero(self._starts_word[ids]), append=len(ids)).astype(np.int32)
 
 
 def id_type(end: int) -> np.dtype:
@@ -80,6 +61,12 @@ def id_type(end: int) -> np.dtype:
     return np.dtype("<u2" if end < 1 << 16 else "<u4")
 
 
+def pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for each run of ids."""
+    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def unpack(packed: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end``, and their number per text."""
     data, offsets = batches.raw_bytes(packed)

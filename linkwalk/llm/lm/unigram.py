@@ -19,7 +19,6 @@ from linkwalk.llm import batches
 from linkwalk.llm.columns import free_name, text_or_empty
 from linkwalk.runtime.lineage import keep_and_measure, materialize
 
-_CHUNK_BYTES = 8 << 20
 _COMMON_WORD_BYTES = 64
 
 
@@ -36,6 +35,16 @@ class WordCounts:
     def n_tokens(self) -> int:
         return self.n_words + self.n_texts
 
+    def most_common(self, limit: int) -> pa.Table:
+        """At most ``limit`` rows: the short words from some count upwards.
+
+        That count comes from a histogram; N words have fewer than sqrt(2N) different counts.
+        """
+        short = self.table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+        histogram = short.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        too_low = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > limit]
+        return short.where(F.col("n") > int(too_low.max(initial=0))).toArrow()
+
 
 def count_words(docs: DataFrame) -> WordCounts:
     """Count all words of all texts. Each batch adds up its own first, so frequent words cause no skew."""
@@ -56,55 +65,25 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(table, docs.count(), seen["n_words"] or 0, seen["n_different"])
 
 
-def score_words(docs: DataFrame, counts: WordCounts, n_common: int = 1 << 19) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known`` (seen in the counts) and the log10 ``base_score``.
+def score_words(encoded: DataFrame, counts: WordCounts) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` (seen in the counts) and the log10 probability ``base_score``.
 
     A null or empty text has just its end token. Under empty counts every score is 0.
 
     Args:
-        n_common: How many of the most frequent words are broadcast. All others are joined to the
-            table of counts, which may be of any size, so the result does not depend on it.
+        encoded: Rows of ``encode_corpus`` under the same counts. Only their rare words are shuffled.
     """
-    short = counts.table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = short.where(F.col("n") >= _least_common_count(short, n_common)).toArrow()
-    logs = np.append(np.log10(common["n"].to_numpy() + 1), 0)
-    shared = batches.share(docs.sparkSession, (common["word"].combine_chunks(), logs))
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        vocabulary, log_counts = shared.value
-        words = batches.split_words(texts)
-        found = batches.positions_in(words.values, vocabulary)
-        return batches.record(
-            n_words=words.counts.astype(np.int64),
-            log_counts=np.bincount(words.owners, log_counts[found], len(texts)).astype(np.float64),
-            rare=batches.lists_by_owner(words.owners[found < 0], words.values.filter(found < 0), len(texts)),
-        )
-
-    row, head, tail = (free_name(docs, name) for name in ("row", "head", "tail"))
-    returns = "n_words bigint, log_counts double, rare array<string>"
-    looked_up = docs.withColumn(head, batches.map_texts(look_up, returns, chunk_bytes=_CHUNK_BYTES))
-    rows = materialize(looked_up.drop("text").withColumn(row, F.monotonically_increasing_id()))
-    rare = rows.select(row, F.explode(F.col(head)["rare"]).alias("word")).join(counts.table, "word")
+    tail = free_name(encoded, "tail")
+    rare = encoded.select("row_key", F.explode("rare_words").alias("word")).join(counts.table, "word")
     sums = F.struct(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))
 
-    has_end = int(counts.n_texts > 0)
-    n_words = F.col(head)["n_words"]
-    log_counts = F.col(head)["log_counts"] + F.zeroifnull(F.col(tail)["log_counts"])
+    has_end, n_words = int(counts.n_texts > 0), F.col("n_words")
+    log_counts = F.col("common_log_counts") + F.zeroifnull(F.col(tail)["log_counts"])
     log_total = math.log10(counts.n_tokens + counts.n_different + has_end + 1)
     scores = {
         "n_tokens": n_words + 1,
-        "n_known": n_words - F.size(F.col(head)["rare"]) + F.zeroifnull(F.col(tail)["n"]) + has_end,
+        "n_known": n_words - F.size("rare_words") + F.zeroifnull(F.col(tail)["n"]) + has_end,
         "base_score": log_counts + math.log10(counts.n_texts + 1) - (n_words + 1) * log_total,
     }
-    joined = rows.join(rare.groupBy(row).agg(sums.alias(tail)), row, "left")
-    return joined.withColumns(scores).drop(row, head, tail)
-
-
-def _least_common_count(table: DataFrame, n_common: int) -> int:
-    """The lowest count that at most ``n_common`` words reach. N words have under sqrt(2N) counts."""
-    n_words = 0
-    for count, how_many in sorted(table.groupBy("n").count().collect(), reverse=True):
-        n_words += how_many
-        if n_words > n_common:
-            return count + 1
-    return 0
+    joined = encoded.join(rare.groupBy("row_key").agg(sums.alias(tail)), "row_key", "left")
+    return joined.withColumns(scores).drop(tail)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import in_fold, row_identity, text_or_empty
+from linkwalk.llm.columns import in_fold, text_or_empty
 from linkwalk.llm.decontamination import find_contamination
 from linkwalk.llm.html.extraction import extract_main_text, train_extractor
 from linkwalk.llm.language import identify_languages, train_languages
 from linkwalk.llm.lm.attention import score_texts, train_attention_model
-from linkwalk.llm.lm.subwords import Subwords, with_subwords
+from linkwalk.llm.lm.encoding import encode_corpus
+from linkwalk.llm.lm.subwords import Subwords
 from linkwalk.llm.lm.unigram import count_words, score_words
 from linkwalk.llm.mixing import OTHER, Domain, mix_sources
 from linkwalk.llm.quality import score_quality, train_quality
@@ -84,18 +85,13 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's log10 probability under word counts and under attention; a seventh is held out."""
-    docs = _documents(spark, folder).select("doc_id", "text", _held_out(7, 2), row_identity().alias("row"))
-    vocabulary = Subwords.load()
-    encoded = materialize(with_subwords(docs, vocabulary).drop("text"))
-    model = train_attention_model(encoded.where(~F.col("held_out")), vocabulary)
-    scores = Lookup(score_texts(encoded, model).groupBy("row").agg(F.max("score").alias("score")), ["row"])
-    discard(encoded)
-
-    counts = count_words(docs.where(~F.col("held_out")))
-    baseline = materialize(score_words(docs, counts))
+    docs, training = _documents(spark, folder).select("doc_id", "text", _held_out(7, 2)), ~F.col("held_out")
+    vocabulary, counts = Subwords.load(), count_words(docs.where(training))
+    encoded = encode_corpus(docs, vocabulary, counts)
+    model = train_attention_model(encoded.where(training), vocabulary)
+    scored = score_words(score_texts(encoded, model), counts)
     train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
-    columns = ["doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"]
-    return scores.join(baseline).select(*columns)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
