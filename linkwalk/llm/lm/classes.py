@@ -81,7 +81,10 @@ def cluster_tokens(counts: np.ndarray, n_classes: int) -> np.ndarray:
     for _ in range(_CLUSTERING_PASSES):
         totals = _class_totals(counts, class_of) + 0.01
         likelihood = counts.T @ np.log(totals / totals.sum(axis=0))
-        class_of = np.unique(likelihood.argmax(axis=1), return_inverse=True)[1]
+        n_wanted, class_of = likelihood.shape[1], likelihood.argmax(axis=1)
+        # An emptied class takes its first token back, so that the network can still tell it apart.
+        while (empty := np.setdiff1d(np.arange(n_wanted), class_of)).size:
+            class_of[empty] = empty
     return class_of.astype(np.int32)
 
 

@@ -69,12 +69,13 @@ class _Encoder:
             n_texts, n_ids, is_rare = len(words.counts), sizes.take(numbers), numbers >= n_common
             own_ids = ids.take(batches.ranges(starts.take(numbers), n_ids))
             known = np.bincount(words.owners, log_counts.take(numbers, mode="clip"), n_texts)
+            rare = words.values.filter(is_rare)
             records.append(
                 batches.record(
                     subwords=pack(own_ids, batches.offsets_of(n_ids)[words.offsets]),
                     n_words=words.counts.astype(np.int64),
                     common_log_counts=known.astype(np.float64),
-                    rare_words=batches.lists_by_owner(words.owners[is_rare], words.values.filter(is_rare), n_texts),
+                    rare_words=batches.lists_by_owner(words.owners[is_rare], rare, n_texts),
                 )
             )
         return pa.concat_arrays(records)

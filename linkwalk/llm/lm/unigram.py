@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
 from linkwalk.llm.columns import free_name, text_or_empty
+from linkwalk.operators.skew import join_unique
 from linkwalk.runtime.lineage import keep_and_measure, materialize
 
 _COMMON_WORD_BYTES = 64
@@ -74,7 +75,8 @@ def score_words(encoded: DataFrame, counts: WordCounts) -> DataFrame:
         encoded: Rows of ``encode_corpus`` under the same counts. Only their rare words are shuffled.
     """
     tail = free_name(encoded, "tail")
-    rare = encoded.select("row_key", F.explode("rare_words").alias("word")).join(counts.table, "word")
+    uses = encoded.select("row_key", F.explode("rare_words").alias("word"))
+    rare = join_unique(uses, counts.table, ["word"])
     sums = F.struct(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))
 
     has_end, n_words = int(counts.n_texts > 0), F.col("n_words")
