@@ -14,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import text_or_empty
+from linkwalk.llm.columns import readable
 
 #: Text that a task works on at once. It bounds the task's memory; no result depends on it.
 CHUNK_BYTES = 1 << 20
@@ -72,7 +72,7 @@ def map_texts(
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for chunk in chunks(texts, chunk_bytes)])
 
-    return F.arrow_udf(by_chunks, returns)(text_or_empty() if column is None else column)
+    return F.arrow_udf(by_chunks, returns)(readable() if column is None else column)
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:

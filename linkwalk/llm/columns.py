@@ -16,6 +16,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable(column: str = "text") -> Column:
+    """``text_or_empty`` for Python, which refuses bytes that are not UTF-8: those become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def word_count() -> Column:
     """The number of words in ``text``."""
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")

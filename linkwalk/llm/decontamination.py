@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
-from linkwalk.llm.columns import free_name, text_or_empty
+from linkwalk.llm.columns import free_name, readable
 from linkwalk.llm.histogram import count_cells, locate, rank_among
 from linkwalk.runtime.lineage import discard, materialize
 
@@ -202,7 +202,7 @@ def _search(index: Broadcast) -> Column:
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The different items in at least one block; a block's size is measured before it is fetched."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), readable().alias("text")).distinct()
     weight = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
     ledger = materialize(items.withColumns({"key": F.xxhash64("item_id", "text"), "weight": weight}))
     boundaries = set()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
-from linkwalk.llm.columns import text_or_empty
+from linkwalk.llm.columns import readable
 from linkwalk.llm.html.blocks import N_RELATIONS, Block, block_features, leaf_blocks, relations
 from linkwalk.llm.html.crf import Chain, ChainModel, fit_chains
 from linkwalk.llm.html.layouts import layout_page
@@ -47,7 +47,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html, model) for html in htmls.to_pylist()], pa.string())
 
-    extracted = pages.withColumn("text", batches.map_texts(extract, "string", text_or_empty("html")))
+    extracted = pages.withColumn("text", batches.map_texts(extract, "string", readable("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

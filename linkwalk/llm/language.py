@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
-from linkwalk.llm.columns import text_or_empty, with_fields
+from linkwalk.llm.columns import readable, with_fields
 
 UNDETERMINED = "und"
 
@@ -127,7 +127,7 @@ def train_languages(
         passage_chars: The length of a passage; it is taken from the middle of its text.
         max_languages: More languages are an error, which bounds the size of the model.
     """
-    text = text_or_empty()
+    text = readable()
     margin = F.shiftright(F.length(text) - passage_chars, 1)
     middle = F.substring(text, F.greatest(margin, F.lit(1)), passage_chars)
     from_first_letter = F.substring(text, F.regexp_instr(text, F.lit(_LETTER)), passage_chars)

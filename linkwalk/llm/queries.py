@@ -17,9 +17,9 @@ from linkwalk.llm.mixing import OTHER, Domain, mix_sources
 from linkwalk.llm.quality import score_quality, train_quality
 from linkwalk.llm.sharding import shard_documents
 from linkwalk.llm.simhash import near_duplicate_groups
+from linkwalk.llm.syncmers import fingerprint_documents
 from linkwalk.llm.toxicity import score_toxicity, train_toxicity
-from linkwalk.operators.skew import Lookup, use_all_cores
-from linkwalk.runtime.lineage import discard, materialize
+from linkwalk.operators.skew import use_all_cores
 
 N_SHARDS = 40
 
@@ -32,37 +32,32 @@ RECIPE = {
 }
 
 CONTAMINATION_SQL = r"""
-WITH doc_words AS (
-    SELECT row_number() OVER () AS doc, doc_id, text,
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS owner, is_item, doc_id, item_id,
            regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM documents
-), item_words AS (
-    SELECT CAST(item_id AS VARCHAR) AS item_id,
-           regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM benchmark
+    FROM (SELECT false AS is_item, doc_id, text FROM documents
+          UNION ALL BY NAME SELECT true AS is_item, item_id::VARCHAR AS item_id, text FROM benchmark)
+), runs AS (
+    SELECT *,
+           list(word) OVER (PARTITION BY owner ORDER BY start
+                            ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM (SELECT owner, is_item, item_id, unnest(words) AS word, generate_subscripts(words, 1) AS start
+          FROM texts)
 ), windows AS (
-    SELECT item_id, n,
-           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM (SELECT *, least(len(words), 13) AS n FROM item_words WHERE len(words) > 0)
-), phrases AS (
-    SELECT doc, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM doc_words JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
+    SELECT item_id, word, run FROM runs WHERE is_item AND (len(run) = 13 OR start = 1)
 ), hits AS (
-    SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    SELECT owner, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM (SELECT doc, item_id, unnest(range(start, start + n)) AS word
-          FROM phrases JOIN windows USING (phrase))
-    GROUP BY doc
+    FROM (SELECT owner, w.item_id, unnest(range(start, start + len(w.run))) AS place
+          FROM runs d JOIN windows w USING (word) WHERE NOT is_item AND d.run[1:len(w.run)] = w.run)
+    GROUP BY owner
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
        sha256(coalesce(items, '')) AS items_sha256,
        coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
-FROM doc_words LEFT JOIN hits USING (doc)
+FROM texts LEFT JOIN hits USING (owner) WHERE NOT is_item
 """
 
 
@@ -108,6 +103,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out(5, 0), "score", "predicted")
 
 
+def document_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's closed syncmers of six words with their positions, and its fingerprint of them."""
+    return fingerprint_documents(_documents(spark, folder)).select("doc_id", "anchors", "fingerprint")
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of the benchmark, and of which items."""
     found = find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import text_or_empty
+from linkwalk.llm.columns import readable
 
 Parameters = dict[str, np.ndarray]
 
@@ -72,7 +72,7 @@ def text_sample(docs: DataFrame, limit: SampleLimit, seed: int, *summaries: Colu
     Copies count once, with ``summaries`` over their rows. Only hashes and sizes are ranked, so no
     text outside the sample is shuffled.
     """
-    texts = docs.withColumn("text", text_or_empty())
+    texts = docs.withColumn("text", readable())
     draw, size = F.xxhash64(F.lit(seed), "text"), F.octet_length("text")
     texts = texts.where(size <= limit.bytes)
     ranked = texts.select(draw.alias("draw"), size.alias("size")).distinct().orderBy("draw")
