@@ -104,18 +104,21 @@ def forward(
     def by_window(columns: np.ndarray) -> np.ndarray:
         return columns.reshape(len(columns), len(windows), shape.stride).swapaxes(0, 1)
 
-    def per_window(matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
-        np.matmul(matrices, by_window(columns), out=by_window(products))
-        return products
+    def per_window(matrices: np.ndarray, columns: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        out = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype) if out is None else out
+        np.matmul(matrices, by_window(columns), out=by_window(out))
+        return out
 
     keys = weights["embedding"].take(windows, axis=0)
-    own = np.ascontiguousarray(keys[:, -shape.stride :].reshape(-1, shape.width).T)
+    features = np.empty((2 * shape.width, len(windows) * shape.stride), keys.dtype)
+    own, gathered = features[: shape.width], features[shape.width :]
+    own[:] = keys[:, -shape.stride :].reshape(-1, shape.width).T
     queries = weights["query"] @ own
     visible = shape.distances >= 0
     bias = np.where(visible, weights["distance"][shape.distances], -np.inf)
-    attention = _normalised(exp(per_window(keys, queries), np.tile(bias, len(windows))))
-    features = np.concatenate([own, per_window(keys.mT, attention)])
+    scores = per_window(keys, queries).reshape(shape.window, -1, shape.stride)
+    attention = _normalised(exp(scores, bias[:, None]).reshape(shape.window, -1))
+    per_window(keys.mT, attention, out=gathered)
     hidden = weights["hidden"] @ features
     hidden += weights["hidden_bias"]
     np.clip(hidden, 0, np.inf, out=hidden)
@@ -127,15 +130,15 @@ def forward(
         d_logits.ravel()[class_cells(classes)] -= counted
         d_hidden = weights["output"].T @ d_logits
         d_hidden *= hidden > 0
-        d_own, d_gathered = np.split(weights["hidden"].T @ d_hidden, 2)
+        d_own, d_gathered = (weights["hidden"].T @ d_hidden).reshape(2, shape.width, -1)
         d_scores = per_window(keys, d_gathered)
-        d_scores -= (d_gathered * features[shape.width :]).sum(axis=0)
+        d_scores -= (d_gathered * gathered).sum(axis=0)
         d_scores *= attention
         d_queries = per_window(keys.mT, d_scores)
         d_own += weights["query"].T @ d_queries
         d_keys = by_window(attention) @ by_window(d_gathered).mT
         d_keys += by_window(d_scores) @ by_window(queries).mT
-        d_keys[:, -shape.stride :] += by_window(d_own).mT
+        d_keys[:, -shape.stride :] += d_own.T.copy().reshape(len(windows), shape.stride, -1)
         d_bias = np.ones(len(windows), keys.dtype) @ d_scores.reshape(shape.window, -1, shape.stride)
         return {
             "embedding": _add_up_rows(d_keys.reshape(-1, shape.width), windows.ravel(), shape.n_tokens),

@@ -84,8 +84,9 @@ def score_words(encoded: DataFrame, counts: WordCounts) -> DataFrame:
     log_total = math.log10(counts.n_tokens + counts.n_different + has_end + 1)
     scores = {
         "n_tokens": n_words + 1,
-        "n_known": n_words - F.size("rare_words") + F.zeroifnull(F.col(tail)["n"]) + has_end,
+        "n_known": F.col("n_known") + F.zeroifnull(F.col(tail)["n"]) + has_end,
         "base_score": log_counts + math.log10(counts.n_texts + 1) - (n_words + 1) * log_total,
     }
-    joined = encoded.join(rare.groupBy("row_key").agg(sums.alias(tail)), "row_key", "left")
+    counted = encoded.withColumn("n_known", n_words - F.size("rare_words"))
+    joined = counted.join(rare.groupBy("row_key").agg(sums.alias(tail)), "row_key", "left")
     return joined.withColumns(scores).drop(tail)
