@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into phrases: the longest match in a language's reference text, plus the
-byte that ends the match. The number of phrases times the logarithm of the reference's length
+A text is cut greedily into phrases: the longest match in a language's specimen text, plus the
+byte that ends the match. The number of phrases times the logarithm of the specimen's length
 estimates the text's cross-entropy under that language, and the lowest wins.
 """
 
@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
 from linkwalk.llm.columns import readable, with_fields
+from linkwalk.operators.ordering import leaders
 
 UNDETERMINED = "und"
 
@@ -33,19 +34,19 @@ _BITS_PER_DOUBLING = 8
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The edges of the automaton that accepts exactly the substrings of a reference; 0 is its root."""
+    """The edges of the automaton that accepts exactly the substrings of a specimen; 0 is its root."""
 
     sources: np.ndarray
     symbols: np.ndarray
     targets: np.ndarray
-    reference_bytes: int
+    specimen_bytes: int
 
     @classmethod
-    def build(cls, reference: bytes) -> SuffixAutomaton:
+    def build(cls, specimen: bytes) -> SuffixAutomaton:
         """The online construction of Blumer et al. (1985), in linear time."""
         edges: list[dict[int, int]] = [{}]
         suffix, depth, last = [-1], [0], 0
-        for byte in reference:
+        for byte in specimen:
             state, last = last, len(edges)
             edges.append({})
             depth.append(depth[state] + 1)
@@ -68,7 +69,7 @@ class SuffixAutomaton:
         sources = batches.owners_of(np.array([len(out) for out in edges])).astype(np.int32)
         symbols = np.array([byte for out in edges for byte in out], np.int16)
         targets = np.array([target for out in edges for target in out.values()], np.int32)
-        return cls(sources, symbols, targets, len(reference))
+        return cls(sources, symbols, targets, len(specimen))
 
     def count_phrases(self, segments: np.ndarray) -> np.ndarray:
         """The phrases in each column of a matrix of bytes, whose columns end in padding."""
@@ -123,7 +124,7 @@ def train_languages(
     Rows with a null language, or whose text has no letter, teach nothing; copies count once.
 
     Args:
-        passages: The bound on a reference, which has one passage from each of this many texts.
+        passages: The bound on a specimen, which has one passage from each of this many texts.
         passage_chars: The length of a passage; it is taken from the middle of its text.
         max_languages: More languages are an error, which bounds the size of the model.
     """
@@ -136,20 +137,18 @@ def train_languages(
         F.when(middle.rlike(_LETTER), middle).otherwise(from_first_letter).alias("passage"),
         F.xxhash64(F.lit(seed), "doc_id", text).alias("draw"),
     )
-    # Each task keeps only its first rows of a language before the shuffle, so a large one is safe.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = candidates.withColumn("turn", turn).where(F.col("turn") <= passages)
-    reference = F.array_join(F.sort_array(F.collect_set("passage")), " ").alias("text")
-    references = sample.groupBy("lang").agg(reference).limit(max_languages + 1).toArrow()
-    if len(references) > max_languages:
+    sample = leaders(candidates, passages, ["draw"], ["lang"])
+    specimen = F.array_join(F.sort_array(F.collect_set("passage")), " ").alias("text")
+    specimens = sample.groupBy("lang").agg(specimen).limit(max_languages + 1).toArrow()
+    if len(specimens) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
 
     def build(texts: pa.Array) -> pa.Array:
         automaton = SuffixAutomaton.build(normalise(texts)[0].tobytes())
         return batches.record(**{name: pa.array([value]) for name, value in vars(automaton).items()})
 
-    edges = "sources array<int>, symbols array<smallint>, targets array<int>, reference_bytes bigint"
-    spread = docs.sparkSession.createDataFrame(references).repartition(max(1, len(references)))
+    edges = "sources array<int>, symbols array<smallint>, targets array<int>, specimen_bytes bigint"
+    spread = docs.sparkSession.createDataFrame(specimens).repartition(max(1, len(specimens)))
     built = spread.select("lang", batches.map_texts(build, edges, chunk_bytes=0).alias("automaton"))
     rows = built.toArrow().sort_by("lang")
     return LanguageModel(
@@ -184,8 +183,8 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrase_bits(automaton: SuffixAutomaton) -> float:
-    """What a phrase costs: naming its place in the reference, and the byte that ends it."""
-    return math.log2(automaton.reference_bytes + 1) + 8
+    """What a phrase costs: naming its place in the specimen, and the byte that ends it."""
+    return math.log2(automaton.specimen_bytes + 1) + 8
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,7 +90,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _find_splitters(ledger: DataFrame, n_parts: int, close_enough) -> list[tuple[int, int]]:
+def _find_splitters(
+    ledger: DataFrame, n_parts: int, close_enough: Callable[[Cell], bool]
+) -> list[tuple[int, int]]:
     """The first key of each part but the first, with the number of rows below it."""
     splitters = []
     for whole in count_cells(ledger):

@@ -85,7 +85,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     ``v`` orthogonal to them all. Masks are signed 64-bit numbers, and each includes ``fixed``.
     """
     n_vectors = 2 ** (radius + 1) - 1
-    free = [1 << bit if bit < 63 else -(1 << 63) for bit in range(64) if not fixed >> bit & 1]
+    free = _free_bits(fixed)
     masks = {
         fixed | sum(bit for i, bit in enumerate(free) if (v & (i % n_vectors + 1)).bit_count() % 2)
         for v in range(1, n_vectors + 1)
@@ -133,10 +133,15 @@ def _finer_masks(radius: int, mask: int) -> list[int]:
     if mask not in family:
         return family
     # Of radius + 1 disjoint sets of the free bits, one holds no difference.
-    free = [1 << bit if bit < 63 else -(1 << 63) for bit in range(64) if not mask >> bit & 1]
+    free = _free_bits(mask)
     return [mask | sum(free[i :: radius + 1]) for i in range(radius + 1)] if len(free) > radius else [mask]
 
 
+def _free_bits(mask: int) -> list[int]:
+    """The value, in a signed 64-bit number, of each bit that the mask leaves out."""
+    return [1 << bit if bit < 63 else -(1 << 63) for bit in range(64) if not mask >> bit & 1]
+
+
 def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
     entries = rows.select("fingerprint", F.explode(masks).alias("mask"))
     return entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -144,7 +149,7 @@ def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
 
 def _with_group(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Add ``group``: the smallest fingerprint that a row's own is connected to."""
-    links = materialize(fingerprint_links(prints, radius, max_bucket).withColumn("weight", F.lit(1.0)))
+    links = materialize(fingerprint_links(prints, radius, max_bucket))
     components = weak_components(Graph(links)).select("id", "component")
     joined = Lookup(components, ["id"]).join(prints, ["fingerprint"], "left")
     return joined.withColumn("group", F.coalesce("component", "fingerprint")).drop("component")

@@ -15,13 +15,13 @@ from tests.llm.corpus import in_fold, table
 
 @settings(derandomize=True, database=None, deadline=None, max_examples=300)
 @given(st.text("ab ", max_size=40), st.text("abc ", max_size=40))
-def test_phrases_are_longest_matches_plus_one_byte(reference, text):
+def test_phrases_are_longest_matches_plus_one_byte(specimen, text):
     n_phrases = start = 0
     while start < len(text):
-        start += 1 + max(n for n in range(len(text) - start + 1) if text[start : start + n] in reference)
+        start += 1 + max(n for n in range(len(text) - start + 1) if text[start : start + n] in specimen)
         n_phrases += 1
     column = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    assert SuffixAutomaton.build(reference.encode()).count_phrases(column).tolist() == [n_phrases]
+    assert SuffixAutomaton.build(specimen.encode()).count_phrases(column).tolist() == [n_phrases]
 
 
 def test_whole_texts_decide_and_neighbours_do_not():
