@@ -71,7 +71,7 @@ def _without_survivors(paths: DataFrame, seed: int) -> DataFrame:
 def _ends_in_cycle(walks: DataFrame) -> DataFrame:
     """The ``id`` of each walk, one step long so far, that is ``safe`` or leads to one that is or to a cycle.
 
-    Walks double in length. One whose two halves pass the same lowest vertex has gone round a cycle.
+    Walks double in length. One whose two halves pass the same lowest vertex has entered a cycle.
     """
     walks = walks.withColumns({"lowest": F.col("at"), "at": F.when(~F.col("safe"), F.col("at"))})
     while True:
