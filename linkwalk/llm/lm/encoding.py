@@ -15,9 +15,10 @@ from linkwalk.llm.columns import with_fields
 from linkwalk.llm.lm.subwords import Subwords, pack
 from linkwalk.llm.lm.unigram import WordCounts
 from linkwalk.runtime.lineage import materialize
+from linkwalk.runtime.session import in_session, side_session
 
 _ENCODED = "subwords binary, n_words bigint, common_log_counts double, rare_words array<string>"
-_CHUNK_BYTES = 12 << 20
+_BATCH_BYTES = 12 << 20
 
 
 def encode_corpus(
@@ -36,11 +37,13 @@ def encode_corpus(
     log_counts = np.log10(common["n"].to_numpy() + 1)
     encoder = _Encoder(Subwords(vocabulary.rank_file), common["word"].combine_chunks(), log_counts)
     shared = batches.share(docs.sparkSession, encoder)
-    fields = batches.map_texts(lambda texts: shared.value.encode(texts), _ENCODED, chunk_bytes=_CHUNK_BYTES)
-    encoded = with_fields(docs, fields).drop("text")
-    kept = materialize(encoded.withColumn("row_key", F.monotonically_increasing_id()))
+    # Encoding needs many times the memory of its input, so batches are smaller than Spark's default.
+    session = side_session(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+    fields = batches.map_texts(lambda some: shared.value.encode(some), _ENCODED, chunk_bytes=2 * _BATCH_BYTES)
+    encoded = with_fields(docs, fields).drop("text").withColumn("row_key", F.monotonically_increasing_id())
+    kept = materialize(in_session(encoded, session))
     shared.destroy()
-    return kept
+    return in_session(kept, docs.sparkSession)
 
 
 @dataclass(frozen=True)
