@@ -28,8 +28,6 @@ _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in
 # Texts are parsed in segments of this many bytes, side by side; a segment's end also ends a phrase.
 _SEGMENT = 256
 _PADDING = 0
-# The estimate overstates differences in entropy, so a lead of this many bits doubles the odds.
-_BITS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -110,7 +108,9 @@ class LanguageModel:
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         if self.automata:
             bits = self.bits(texts)
-            odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_DOUBLING)
+            least = bits.min(axis=1, keepdims=True)
+            # The noise in a count of phrases grows with its root, and a lead is measured against that.
+            odds = np.exp2((least - bits) / np.sqrt(1 + least))
             has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             best, score = np.where(has_letter, bits.argmin(axis=1), -1), has_letter / odds.sum(axis=1)
         return batches.record(lang_pred=pa.array(names[best], pa.string()), score=score)
@@ -167,8 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = batches.share(docs.sparkSession, model)
     returns = "lang_pred string, score double"
-    verdict = batches.map_texts(lambda texts: shared.value.identify(texts), returns, chunk_bytes=8 << 20)
-    return with_fields(docs, verdict)
+    fields = batches.map_texts(lambda texts: shared.value.identify(texts), returns, chunk_bytes=8 << 20)
+    return with_fields(docs, fields)
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
