@@ -69,6 +69,7 @@ def train_toxicity(
     examples = materialize(positives.unionByName(unlabelled))
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
+        discard(examples)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     if prior is None:
         prior = _estimate_prior(docs, known, sizes[0])

@@ -69,14 +69,20 @@ def labelled_sample(docs: DataFrame, known: DataFrame, limit: SampleLimit, seed:
 def text_sample(docs: DataFrame, limit: SampleLimit, seed: int, *summaries: Column) -> DataFrame:
     """As many different whole texts as the limit allows, in the order of a seeded hash.
 
-    Copies count once, with ``summaries`` over their rows. Only hashes and sizes are ranked, so no
-    text outside the sample is shuffled.
+    Copies count once, with ``summaries`` over their rows. Only the lowest hashes are ranked, from
+    a range that widens until it holds enough, so what is shuffled does not grow with the table.
     """
     texts = docs.withColumn("text", readable())
     draw, size = F.xxhash64(F.lit(seed), "text"), F.octet_length("text")
     texts = texts.where(size <= limit.bytes)
-    ranked = texts.select(draw.alias("draw"), size.alias("size")).distinct().orderBy("draw")
-    first = ranked.limit(limit.rows).toArrow()
+    share = (2 * limit.rows + 1) / max(docs.count(), 1)
+    while True:
+        lowest = texts.where(draw <= int(min(share, 1) * 2**64) - 2**63 - 1)
+        ranked = lowest.select(draw.alias("draw"), size.alias("size")).distinct().orderBy("draw")
+        first = ranked.limit(limit.rows).toArrow()
+        if len(first) == limit.rows or share >= 1:
+            break
+        share *= 8
     fitting = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= limit.bytes]
     chosen = texts.where(draw <= int(fitting[-1]) if len(fitting) else F.lit(False))
     return chosen.groupBy("text").agg(*summaries) if summaries else chosen.select("text").distinct()
