@@ -14,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import readable
+from linkwalk.llm.columns import text_or_empty
 
 #: Text that a task works on at once. It bounds the task's memory; no result depends on it.
 CHUNK_BYTES = 1 << 20
@@ -70,9 +70,18 @@ def map_texts(
     """
 
     def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(chunk) for chunk in chunks(texts, chunk_bytes)])
+        return pa.concat_arrays([kernel(chunk) for chunk in chunks(valid_utf8(texts), chunk_bytes)])
 
-    return F.arrow_udf(by_chunks, returns)(readable() if column is None else column)
+    return F.arrow_udf(by_chunks, returns)(text_or_empty() if column is None else column)
+
+
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for any bytes that are not UTF-8, which Spark lets through."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -105,11 +114,11 @@ def split_words(texts: pa.Array, translation: bytes | None = LOWER_CASE) -> Word
     data, offsets = raw_bytes(texts)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(translation))]
     translated = pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
-    pieces = pc.ascii_split_whitespace(translated)
-    # White space at either end of a text leaves an empty piece.
-    is_word = np.diff(raw_bytes(pieces.values)[1]) > 0
-    bounds = pieces.offsets.to_numpy()
-    return Words(pieces.values.filter(is_word), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds))
+    # Trimming, and leaving blank texts out, keeps the split from yielding empty pieces.
+    trimmed = pc.ascii_trim_whitespace(translated)
+    has_words = np.diff(raw_bytes(trimmed)[1]) > 0
+    pieces = pc.ascii_split_whitespace(trimmed.filter(has_words))
+    return Words(pieces.values, pieces.offsets.to_numpy().astype(np.int64)[offsets_of(has_words)])
 
 
 def positions_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:

@@ -17,7 +17,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def readable(column: str = "text") -> Column:
-    """``text_or_empty`` for Python, which refuses bytes that are not UTF-8: those become U+FFFD."""
+    """``text_or_empty`` for texts that are collected: bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(text_or_empty(column))
 
 

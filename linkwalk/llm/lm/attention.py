@@ -20,6 +20,8 @@ from linkwalk.llm.lm.subwords import Subwords, unpack
 from linkwalk.llm.training import Adam, Parameters
 
 _WINDOWS_PER_BATCH = 384
+# An odd number keeps the rows of an activation from competing for the same cache lines.
+_WINDOWS_SCORED_AT_ONCE = 385
 # With little text, smaller batches make sure that a task still takes this many steps.
 _MIN_STEPS = 48
 _RATE = 0.03
@@ -41,8 +43,8 @@ class AttentionModel:
         previous = np.roll(following, 1)
         windows, true_classes, places = _examples(self, following, sizes)
         of_class = np.empty(true_classes.shape, np.float32)
-        for start in range(0, len(windows), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
+        for start in range(0, len(windows), _WINDOWS_SCORED_AT_ONCE):
+            batch = slice(start, start + _WINDOWS_SCORED_AT_ONCE)
             probabilities, _ = forward(self.shape, self.parameters, windows[batch])
             of_class[batch].ravel()[:] = probabilities.take(class_cells(true_classes[batch].ravel())) + TINY
         in_class = self.classes.log_share.take(previous * self.shape.n_tokens + following)

@@ -95,12 +95,14 @@ def _class_totals(counts: np.ndarray, class_of: np.ndarray) -> np.ndarray:
 def _count_pairs(encoded: DataFrame, end_id: int) -> DataFrame:
     def count(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrivals:
+            counted = []
             for packed in batches.chunks(batch["subwords"], _CHUNK_BYTES):
                 ids, _ = unpack(packed, end_id)
                 both = np.column_stack([np.roll(ids, 1), ids]).view(f"u{2 * ids.itemsize}")
-                pairs, n = np.unique(both, return_counts=True)
-                previous, following = pairs.view(ids.dtype).reshape(-1, 2).T.astype(np.int32, order="C")
-                yield pa.record_batch({"previous": previous, "next": following, "n": n})
+                counted.append(pa.table(list(np.unique(both, return_counts=True)), ["pair", "n"]))
+            totals = pa.concat_tables(counted).group_by("pair", use_threads=False).aggregate([("n", "sum")])
+            pairs = totals["pair"].to_numpy().view(ids.dtype).reshape(-1, 2).T.astype(np.int32, order="C")
+            yield pa.record_batch([*pairs, totals["n_sum"].to_numpy()], ["previous", "next", "n"])
 
     partial = encoded.select("subwords").mapInArrow(count, "previous int, next int, n bigint")
     return partial.groupBy("previous", "next").agg(F.sum("n").alias("n"))

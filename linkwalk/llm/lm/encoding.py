@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,8 @@ def encode_corpus(
     """
     common = counts.most_common(n_common)
     log_counts = np.log10(common["n"].to_numpy() + 1)
-    encoder = _Encoder(Subwords(vocabulary.rank_file), common["word"].combine_chunks(), log_counts)
+    words = common["word"].combine_chunks()
+    encoder = _Encoder(Subwords(vocabulary.rank_file), words, vocabulary.cut(words), log_counts)
     shared = batches.share(docs.sparkSession, encoder)
     # Encoding needs many times the memory of its input, so batches are smaller than Spark's default.
     session = side_session(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
@@ -48,22 +48,19 @@ def encode_corpus(
 
 @dataclass(frozen=True)
 class _Encoder:
-    """Cuts a common word into subwords once per worker, and any other word once per chunk."""
+    """Knows the subwords of the common words, and cuts any other word once per chunk."""
 
     vocabulary: Subwords
     common: pa.Array
+    common_pieces: tuple[np.ndarray, np.ndarray]
     log_counts: np.ndarray
 
-    @cached_property
-    def _common_pieces(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.vocabulary.cut(self.common)
-
     def encode(self, texts: pa.Array) -> pa.Array:
         parts = [batches.split_words(chunk) for chunk in batches.chunks(texts)]
         everything = pa.chunked_array([self.common, *(words.values for words in parts)])
         numbered, n_common = everything.dictionary_encode().combine_chunks(), len(self.common)
         rare_pieces = self.vocabulary.cut(numbered.dictionary[n_common:])
-        ids, sizes = (np.concatenate(both) for both in zip(self._common_pieces, rare_pieces, strict=True))
+        ids, sizes = (np.concatenate(both) for both in zip(self.common_pieces, rare_pieces, strict=True))
         starts, log_counts = batches.offsets_of(sizes), np.append(self.log_counts, 0)
 
         records, pending = [], numbered.indices.to_numpy()[n_common:]

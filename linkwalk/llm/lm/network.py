@@ -19,7 +19,8 @@ from linkwalk.llm.training import Parameters, random_matrix
 
 #: Added where a sum or a probability could underflow to 0.
 TINY = 1e-35
-_BITS_PER_NAT = 2**23 / math.log(2)
+#: How many floats lie between x and e times x. Logits come in these units, by scaling the weights.
+STEPS_PER_NAT = 2**23 / math.log(2)
 _BITS_OF_ONE = 127.0 * 2**23
 
 
@@ -77,15 +78,16 @@ class Architecture:
         return sliding_window_view(laid_out, self.window)[:: self.stride], places
 
 
-def fast_exp(values: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
-    """``exp(values + bias)`` within 6%, by writing a float's bits (Schraudolph, 1999).
+def fast_exp(steps: np.ndarray, bias: np.ndarray | float) -> np.ndarray:
+    """``exp(steps / STEPS_PER_NAT + bias)`` within 6%, by writing a float's bits (Schraudolph, 1999).
 
     A softmax divides by the sum of these same values, so its result still totals 1. A bias of minus
-    infinity gives exactly 0. ``values`` is overwritten.
+    infinity gives exactly 0. ``steps`` is overwritten.
     """
-    values *= _BITS_PER_NAT
-    values += bias * _BITS_PER_NAT + _BITS_OF_ONE
-    return np.clip(values, 0, 1.75 * _BITS_OF_ONE, out=values).astype(np.int32).view(np.float32)
+    steps += bias * STEPS_PER_NAT + _BITS_OF_ONE
+    flat = steps.clip(0, 1.75 * _BITS_OF_ONE, out=steps).reshape(-1)
+    np.copyto(flat.view(np.int32), flat, casting="unsafe")
+    return steps
 
 
 def forward(
@@ -113,16 +115,19 @@ def forward(
     features = np.empty((2 * shape.width, len(windows) * shape.stride), keys.dtype)
     own, gathered = features[: shape.width], features[shape.width :]
     own[:] = keys[:, -shape.stride :].reshape(-1, shape.width).T
-    queries = weights["query"] @ own
+    queries = (weights["query"] * STEPS_PER_NAT) @ own
     visible = shape.distances >= 0
     bias = np.where(visible, weights["distance"][shape.distances], -np.inf)
     scores = per_window(keys, queries).reshape(shape.window, -1, shape.stride)
-    attention = _normalised(exp(scores, bias[:, None]).reshape(shape.window, -1))
-    per_window(keys.mT, attention, out=gathered)
+    attention = exp(scores, bias[:, None]).reshape(shape.window, -1)
+    # The softmax's divisor is applied to what is gathered, which has fewer rows than the attention.
+    scale = _inverse_totals(attention)
+    np.multiply(per_window(keys.mT, attention, out=gathered), scale, out=gathered)
     hidden = weights["hidden"] @ features
     hidden += weights["hidden_bias"]
     np.clip(hidden, 0, np.inf, out=hidden)
-    probabilities = _normalised(exp(weights["output"] @ hidden, 0.0))
+    probabilities = exp((weights["output"] * STEPS_PER_NAT) @ hidden, 0.0)
+    probabilities *= _inverse_totals(probabilities)
 
     def backward(classes: np.ndarray) -> Parameters:
         counted = ((classes >= 0) / len(classes)).astype(keys.dtype)
@@ -131,13 +136,14 @@ def forward(
         d_hidden = weights["output"].T @ d_logits
         d_hidden *= hidden > 0
         d_own, d_gathered = (weights["hidden"].T @ d_hidden).reshape(2, shape.width, -1)
+        d_gathered *= scale
         d_scores = per_window(keys, d_gathered)
         d_scores -= (d_gathered * gathered).sum(axis=0)
         d_scores *= attention
         d_queries = per_window(keys.mT, d_scores)
         d_own += weights["query"].T @ d_queries
         d_keys = by_window(attention) @ by_window(d_gathered).mT
-        d_keys += by_window(d_scores) @ by_window(queries).mT
+        d_keys += by_window(d_scores) @ by_window(queries * (1 / STEPS_PER_NAT)).mT
         d_keys[:, -shape.stride :] += d_own.T.copy().reshape(len(windows), shape.stride, -1)
         d_bias = np.ones(len(windows), keys.dtype) @ d_scores.reshape(shape.window, -1, shape.stride)
         return {
@@ -157,9 +163,8 @@ def class_cells(classes: np.ndarray) -> np.ndarray:
     return classes * len(classes) + np.arange(len(classes))
 
 
-def _normalised(columns: np.ndarray) -> np.ndarray:
-    columns *= 1 / (columns.sum(axis=0) + TINY)
-    return columns
+def _inverse_totals(columns: np.ndarray) -> np.ndarray:
+    return 1 / (columns.sum(axis=0) + TINY)
 
 
 def _add_up_rows(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:

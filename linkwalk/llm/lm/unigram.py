@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
-from linkwalk.llm.columns import free_name, readable
+from linkwalk.llm.columns import free_name, text_or_empty
 from linkwalk.operators.skew import join_unique
 from linkwalk.runtime.lineage import keep_and_measure, materialize
 
@@ -52,11 +52,12 @@ def count_words(docs: DataFrame) -> WordCounts:
 
     def count(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrivals:
-            words = [batches.split_words(chunk).values for chunk in batches.chunks(batch["text"])]
+            texts = batches.valid_utf8(batch["text"])
+            words = [batches.split_words(chunk).values for chunk in batches.chunks(texts)]
             counts = pc.value_counts(pa.chunked_array(words, pa.string()))
             yield pa.record_batch({"word": counts.field("values"), "n": counts.field("counts")})
 
-    partial = docs.select(readable().alias("text")).mapInArrow(count, "word string, n bigint")
+    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, n bigint")
     table, seen = keep_and_measure(
         partial.groupBy("word").agg(F.sum("n").alias("n")),
         F.sum("n").alias("n_words"),

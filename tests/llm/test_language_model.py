@@ -10,7 +10,7 @@ import pytest
 from linkwalk.llm import queries
 from linkwalk.llm.lm.attention import score_texts, train_attention_model
 from linkwalk.llm.lm.encoding import encode_corpus
-from linkwalk.llm.lm.network import Architecture, class_cells, fast_exp, forward
+from linkwalk.llm.lm.network import STEPS_PER_NAT, Architecture, class_cells, fast_exp, forward
 from linkwalk.llm.lm.subwords import Subwords, pack
 from linkwalk.llm.lm.unigram import count_words, score_words
 from tests.compare import assert_rows, rows_of
@@ -107,7 +107,7 @@ def test_the_network_has_the_right_gradients():
     windows, classes = draw.integers(0, 9, (5, 7)), draw.integers(-1, 4, 20)
 
     def run():
-        return forward(SMALL, weights, windows, lambda values, bias: np.exp(values + bias))
+        return forward(SMALL, weights, windows, lambda steps, bias: np.exp(steps / STEPS_PER_NAT + bias))
 
     def loss():
         return -(np.log(run()[0].take(class_cells(classes))) * (classes >= 0)).mean()
@@ -117,5 +117,5 @@ def test_the_network_has_the_right_gradients():
 
 def test_the_quick_exponential_is_close_and_masks_exactly():
     values = np.linspace(-40, 40, 1001, dtype=np.float32)
-    assert fast_exp(values.copy(), 1.0) == pytest.approx(np.exp(values + 1), rel=0.062, abs=0)
-    assert not fast_exp(values, -np.inf).any()
+    assert fast_exp(values * STEPS_PER_NAT, 1.0) == pytest.approx(np.exp(values + 1), rel=0.062, abs=0)
+    assert not fast_exp(values * STEPS_PER_NAT, -np.inf).any()
