@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
-# Texts are parsed in segments of this many bytes, side by side; a segment's end also ends a phrase.
+# Texts are parsed in segments of this many bytes, side by side; no count depends on it.
 _SEGMENT = 256
 _PADDING = 0
 
@@ -69,21 +69,51 @@ class SuffixAutomaton:
         targets = np.array([target for out in edges for target in out.values()], np.int32)
         return cls(sources, symbols, targets, len(specimen))
 
-    def count_phrases(self, segments: np.ndarray) -> np.ndarray:
-        """The phrases in each column of a matrix of bytes, whose columns end in padding."""
+    def count_phrases(self, segments: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """How many phrases of the unbroken parse of each text begin in each of its segments.
+
+        Parses that start at different bytes soon fall into step, so the state in which a segment
+        starts is guessed from the second half of the one before. Wrong guesses are then mended in order.
+        """
+        table, column = self._transitions()
+
+        def parse(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros(len(states), np.int32)
+            for row in rows:
+                phrases += (states == 0) & (row != _PADDING)
+                states = table.take(states + column.take(row))
+            return phrases, states
+
+        def parse_one(segment: np.ndarray, state: int) -> tuple[int, int]:
+            phrases, following = 0, memoryview(table)
+            for symbol in column[segment[segment != _PADDING]].tolist():
+                phrases += not state
+                state = following[state + symbol]
+            return phrases, state
+
+        continues = np.diff(owners, prepend=-1) == 0
+        _, guesses = parse(segments[len(segments) // 2 :], np.zeros(len(owners), np.int32))
+        starts = np.roll(guesses, 1) * continues
+        phrases, ends = parse(segments, starts)
+        for at in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+            while at < len(owners) and continues[at] and starts[at] != ends[at - 1]:
+                starts[at] = ends[at - 1]
+                phrases[at], ends[at] = parse_one(segments[:, at], int(starts[at]))
+                at += 1
+        return phrases
+
+    def _transitions(self) -> tuple[np.ndarray, np.ndarray]:
+        """A flat table with a row per state, and each byte's column in it.
+
+        A state is held as the offset of its row. A missing edge leads back to the root.
+        """
         alphabet = np.flatnonzero(np.bincount(self.symbols))
         column = np.zeros(256, np.int32)
         column[alphabet] = 1 + np.arange(len(alphabet))
         width = len(alphabet) + 1
-        # A state is held as the offset of its row. A missing edge leads back to the root.
         table = np.zeros((self.targets.max(initial=0) + 1) * width, np.int32)
         table[self.sources * width + column[self.symbols]] = self.targets * width
-
-        states, phrases = np.zeros((2, segments.shape[1]), np.int32)
-        for row in segments:
-            phrases += (states == 0) & (row != _PADDING)
-            states = table.take(states + column.take(row))
-        return phrases
+        return table, column
 
 
 @dataclass(frozen=True)
@@ -92,22 +122,18 @@ class LanguageModel:
 
     automata: dict[str, SuffixAutomaton]
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The normalised number of phrases, with a row per text and a column per language."""
-        segments, owners = _segments(*normalise(texts))
-        return np.column_stack(
-            [
-                np.bincount(owners, each.count_phrases(segments), len(texts)) * _phrase_bits(each)
-                for each in self.automata.values()
-            ]
-        )
+    def phrases(self, texts: pa.Array, segment_bytes: int = _SEGMENT) -> np.ndarray:
+        """The number of phrases, with a row per text and a column per language."""
+        segments, owners = _segments(*normalise(texts), segment_bytes)
+        counts = (each.count_phrases(segments, owners) for each in self.automata.values())
+        return np.column_stack([np.bincount(owners, own, len(texts)) for own in counts])
 
     def identify(self, texts: pa.Array) -> pa.Array:
         """Per text, ``lang_pred`` and its ``score``."""
         names = np.array([*self.automata, UNDETERMINED], object)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         if self.automata:
-            bits = self.bits(texts)
+            bits = self.phrases(texts) * [_phrase_bits(each) for each in self.automata.values()]
             least = bits.min(axis=1, keepdims=True)
             # The noise in a count of phrases grows with its root, and a lead is measured against that.
             odds = np.exp2((least - bits) / np.sqrt(1 + least))
@@ -187,11 +213,11 @@ def _phrase_bits(automaton: SuffixAutomaton) -> float:
     return math.log2(automaton.specimen_bytes + 1) + 8
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts in padded segments, one to a column, and the text that each column belongs to."""
     lengths = np.diff(offsets)
-    counts = -(-lengths // _SEGMENT)
-    runs = np.column_stack([lengths, counts * _SEGMENT - lengths]).ravel()
-    padded = np.full(counts.sum() * _SEGMENT, _PADDING, np.uint8)
+    counts = -(-lengths // size)
+    runs = np.column_stack([lengths, counts * size - lengths]).ravel()
+    padded = np.full(counts.sum() * size, _PADDING, np.uint8)
     padded[np.repeat(np.tile([True, False], len(lengths)), runs)] = data
-    return np.ascontiguousarray(padded.reshape(-1, _SEGMENT).T), batches.owners_of(counts)
+    return np.ascontiguousarray(padded.reshape(-1, size).T), batches.owners_of(counts)

@@ -1,5 +1,7 @@
 """Phrase counts against substring search, and accuracy on held-out texts."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,15 +15,29 @@ from tests.compare import rows_of
 from tests.llm.corpus import in_fold, table
 
 
-@settings(derandomize=True, database=None, deadline=None, max_examples=300)
-@given(st.text("ab ", max_size=40), st.text("abc ", max_size=40))
-def test_phrases_are_longest_matches_plus_one_byte(specimen, text):
-    n_phrases = start = 0
+def greedy_phrases(specimen, text):
+    text, n_phrases, start = re.sub(" +", " ", text), 0, 0
     while start < len(text):
-        start += 1 + max(n for n in range(len(text) - start + 1) if text[start : start + n] in specimen)
-        n_phrases += 1
-    column = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    assert SuffixAutomaton.build(specimen.encode()).count_phrases(column).tolist() == [n_phrases]
+        end = start + 1
+        while end < len(text) and text[start:end] in specimen:
+            end += 1
+        n_phrases, start = n_phrases + 1, end
+    return n_phrases
+
+
+@settings(derandomize=True, database=None, deadline=None, max_examples=500)
+@given(st.text("ab ", max_size=40), st.lists(st.text("abc ", max_size=60), min_size=1), st.integers(1, 9))
+def test_phrases_are_longest_matches_plus_one_byte_in_segments_of_any_size(specimen, texts, size):
+    model = LanguageModel({"x": SuffixAutomaton.build(specimen.encode())})
+    expected = [greedy_phrases(specimen, text) for text in texts]
+    assert model.phrases(pa.array(texts), size).ravel().tolist() == expected
+
+
+def test_phrases_span_segments_even_where_parses_never_fall_into_step():
+    specimen, texts = "ab" * 500, ["ab" * 450, "ab" * 50_000, "", "b" * 1001]
+    model = LanguageModel({"x": SuffixAutomaton.build(specimen.encode())})
+    expected = [greedy_phrases(specimen, text) for text in texts]
+    assert model.phrases(pa.array(texts)).ravel().tolist() == expected == [1, 100, 0, 501]
 
 
 def test_whole_texts_decide_and_neighbours_do_not():
