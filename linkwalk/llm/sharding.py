@@ -3,18 +3,44 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import free_name, long_array, text_or_empty
+from linkwalk.llm.columns import free_name, let, long_array, row_draw, text_or_empty
 from linkwalk.llm.histogram import MAX_KEY, Cell, count_cells, locate, rank_among
 from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
 
 #: What a record takes besides its text.
 RECORD_BYTES = 16
 _ID_BITS = 24
+_TIE_BITS = 40
+
+
+@dataclass(frozen=True)
+class _Splitters:
+    """Where parts begin, each with the number of rows below it.
+
+    Attributes:
+        between_keys: Boundaries that are keys.
+        within_keys: Boundaries that are values of ``_fine_key`` under ``heavy_keys``.
+    """
+
+    between_keys: Sequence[tuple[int, int]] = ()
+    within_keys: Sequence[tuple[int, int]] = ()
+    heavy_keys: Sequence[int] = ()
+
+    @property
+    def rows_before(self) -> list[int]:
+        return sorted([0, *(rows for _, rows in (*self.between_keys, *self.within_keys))])
+
+    def part_of(self, key: Column, tie: Column) -> Column:
+        part = rank_among(key, [boundary for boundary, _ in self.between_keys])
+        if inner := [boundary for boundary, _ in self.within_keys]:
+            part += let(_fine_key(key, tie, self.heavy_keys), lambda fine: rank_among(fine, inner))
+        return part
 
 
 def content_key() -> Column:
@@ -36,27 +62,29 @@ def shard_documents(
     copy of keys and sizes, so the documents themselves are exchanged only once. A large shard is
     cut into parts in the same way, and no task sorts much more than ``part_bytes``.
 
-    A null text has size 16. Rows with the same key, such as repeated rows, share a shard and take
-    consecutive slots by ``doc_id`` and size. With fewer keys than shards, some shards stay empty.
+    A null text has size 16. Rows with the same key go by a hash of ``doc_id`` and text, and a key
+    that outweighs the tolerance is cut between them. Rows that agree in key, id and text share a
+    shard and take consecutive slots. With fewer different rows than shards, some shards stay empty.
 
     Args:
         key: A whole number to order by; null counts as 0. Under the default, ``content_key``,
             equal texts share a shard unless together they outweigh both the tolerance and the
             largest document; such a group is cut by id.
         tolerance: A shard differs from the mean size by at most this share of it, or by the
-            bytes of the heaviest key if that is more.
+            bytes of the largest document, with its repeats, if that is more.
     """
     if n_shards < 1 or part_bytes < 1 or tolerance < 0:
         raise ValueError("n_shards and part_bytes must be positive, and tolerance not negative")
-    order, part = free_name(docs, "order"), free_name(docs, "part")
+    order, tie, part = (free_name(docs, name) for name in ("order", "tie", "part"))
     keyed = docs.withColumns(
         {
             order: content_key() if key is None else F.coalesce(key.cast("long"), F.lit(0)),
+            tie: F.shiftrightunsigned(row_draw(), 64 - _TIE_BITS),
             "size": F.octet_length(text_or_empty()).cast("long") + RECORD_BYTES,
         }
     )
     ledger, seen = keep_and_measure(
-        keyed.select(F.col(order).alias("key"), F.col("size").alias("weight")),
+        keyed.select(F.col(order).alias("key"), F.col(tie).alias("tie"), F.col("size").alias("weight")),
         F.sum("weight").alias("total"),
         F.max("weight").alias("largest"),
         keep=materialize,
@@ -70,18 +98,18 @@ def shard_documents(
         one_text = key is None and cell.low >> _ID_BITS == cell.high >> _ID_BITS
         return cell.weight <= slack or (one_text and cell.weight <= seen["largest"])
 
-    splitters = _find_splitters(ledger, n_parts, close_enough)
+    splitters = _find_splitters(ledger, n_parts, slack, close_enough)
     discard(ledger)
 
-    rows_before = [0, *(rows for _, rows in splitters)]
+    rows_before = splitters.rows_before
     first_slots = [rows - rows_before[i - i % parts_per_shard] for i, rows in enumerate(rows_before)]
-    place = F.row_number().over(Window.partitionBy(part).orderBy(order, "doc_id", "size")) - 1
+    place = F.row_number().over(Window.partitionBy(part).orderBy(order, tie, "doc_id", "size")) - 1
     return (
-        keyed.withColumn(part, rank_among(F.col(order), [boundary for boundary, _ in splitters]))
+        keyed.withColumn(part, splitters.part_of(F.col(order), F.col(tie)))
         .repartitionById(n_parts, part)
         .withColumn("shard", F.floor(F.col(part) / parts_per_shard).cast("int"))
         .withColumn("slot", long_array(first_slots)[F.col(part)] + place)
-        .drop(order, part)
+        .drop(order, tie, part)
     )
 
 
@@ -91,15 +119,36 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _find_splitters(
-    ledger: DataFrame, n_parts: int, close_enough: Callable[[Cell], bool]
-) -> list[tuple[int, int]]:
-    """The first key of each part but the first, with the number of rows below it."""
-    splitters = []
-    for whole in count_cells(ledger):
-        targets = [whole.weight * part // n_parts for part in range(1, n_parts)]
-        for target, cell in zip(targets, locate(ledger, whole, targets, close_enough), strict=True):
-            if 2 * (target - cell.weight_below) < cell.weight or cell.high == MAX_KEY:
-                splitters.append((cell.low, cell.rows_below))
-            else:
-                splitters.append((cell.high + 1, cell.rows_below + cell.rows))
-    return splitters
+    ledger: DataFrame, n_parts: int, slack: float, close_enough: Callable[[Cell], bool]
+) -> _Splitters:
+    """Probe the keys first, and then the ties within those keys that are too heavy to stay whole."""
+    totals = count_cells(ledger)
+    if not totals:
+        return _Splitters()
+    targets = [totals[0].weight * part // n_parts for part in range(1, n_parts)]
+    between, unmet, heavy = [], [], set()
+    for target, cell in zip(targets, locate(ledger, *totals, targets, close_enough), strict=True):
+        if close_enough(cell) or cell.rows == 1:
+            between.append(_nearer_edge(cell, target))
+        else:
+            unmet.append(target)
+            heavy.add(cell.low)
+    if not heavy:
+        return _Splitters(between)
+    fine = ledger.withColumn("key", _fine_key(F.col("key"), F.col("tie"), sorted(heavy)))
+    cells = locate(fine, *count_cells(fine), unmet, lambda cell: cell.weight <= slack)
+    return _Splitters(between, list(map(_nearer_edge, cells, unmet)), sorted(heavy))
+
+
+def _nearer_edge(cell: Cell, target: int) -> tuple[int, int]:
+    """The end of a cell that is closer to the target: the first key above it, and the rows below."""
+    if 2 * (target - cell.weight_below) < cell.weight or cell.high == MAX_KEY:
+        return cell.low, cell.rows_below
+    return cell.high + 1, cell.rows_below + cell.rows
+
+
+def _fine_key(key: Column, tie: Column, heavy_keys: Sequence[int]) -> Column:
+    """A key in the same order that tells a heavy key's rows apart, and joins all keys between two such."""
+    edges = [edge for heavy in heavy_keys for edge in (heavy, heavy + 1) if edge <= MAX_KEY]
+    band = rank_among(key, edges).cast("long")
+    return let(band, lambda number: F.shiftleft(number, _TIE_BITS) + number % 2 * tie)

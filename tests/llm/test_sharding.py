@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from linkwalk.llm import queries
@@ -58,6 +59,29 @@ def test_a_third_of_copies_is_split_and_small_groups_are_not(spark):
     assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "IF(doc_id % 3 = 0, 700, doc_id)",
+        "CASE doc_id % 4 WHEN 0 THEN 9223372036854775807 WHEN 1 THEN NULL WHEN 2 THEN 1 ELSE doc_id END",
+        "5",
+    ],
+    ids=["a third", "neighbours and extremes", "all"],
+)
+def test_heavy_keys_are_cut_over_shards_and_tasks_in_key_order(spark, key):
+    draw = random.Random(2)
+    docs = texts_table(spark, ["x" * draw.choice([0, 30, 84]) for _ in range(1500)])
+    sharded = shard_documents(docs.withColumn("_tie", F.expr(key)), 6, F.col("_tie"), part_bytes=5_000)
+    rows = sorted(rows_of(sharded.select("shard", "slot", "_tie", "size", F.spark_partition_id())))
+    keys, sizes = [row[2] or 0 for row in rows], Counter()
+    for shard, _, _, size, _ in rows:
+        sizes[shard] += size
+    assert len(rows) == 1500 and keys == sorted(keys)
+    assert max(abs(sizes[shard] - sizes.total() / 6) for shard in range(6)) <= 100
+    assert max(Counter(row[4] for row in rows).values()) < 120
+    assert_gapless(sharded)
+
+
 def test_large_shards_are_sorted_in_parts_and_written_in_order(spark, tmp_path):
     docs = texts_table(spark, ["x" * 84] * 900)
     sharded = shard_documents(docs, 3, key=-F.col("doc_id"), part_bytes=10_000)
