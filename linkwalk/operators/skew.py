@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from linkwalk.runtime.session import HOT_KEY_ROWS, broadcast_limit
 _MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_HOT_KEY = 100
 
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 class Lookup:
     """A table with one row per key, to be joined onto rows that may crowd on a few keys.
@@ -97,8 +100,16 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
-    """Hashes of the most frequent keys. The sample only steers the salting, never the result."""
+    """Hashes of the most frequent keys, looked for once however often a loop joins the same rows."""
     limit = HOT_KEY_ROWS.get(rows.sparkSession)
+    known, question = _known_hot_keys.setdefault(rows, {}), (limit, *on)
+    if question not in known:
+        known[question] = _sample_hot_keys(rows, on, limit)
+    return known[question]
+
+
+def _sample_hot_keys(rows: DataFrame, on: list[str], limit: int) -> list[int]:
+    """The sample only steers the salting, never the result."""
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
     counts = rows.select(F.xxhash64(*on).alias("key")).sample(fraction, 0).groupBy("key").count()
     hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))

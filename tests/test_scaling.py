@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import linkwalk
+from linkwalk.operators import skew
 from linkwalk.operators.ordering import leaders, with_positions
 from linkwalk.operators.skew import Lookup
 from linkwalk.queries import graphs, jobs, reports, sheets
@@ -64,6 +65,17 @@ def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, as_if_large):
         assert largest_task_share(table.join(rows, how="left")) < 0.25
 
 
+def test_hot_keys_are_sampled_once_per_table_and_key(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "_sample_hot_keys", sample := Mock(wraps=skew._sample_hot_keys))
+    edges = spark.range(900).selectExpr("IF(id % 2 = 0, 7, id) AS src", "IF(id % 2 = 0, id, 8) AS dst")
+    for n_known in (100, 900):
+        known = Lookup(spark.range(n_known), ["id"])
+        for end in ("src", "dst"):
+            with scoped_settings(spark, SEPARATE_TASKS):
+                assert largest_task_share(known.join(edges, [end], "left")) < 0.25
+    assert [call.args[1] for call in sample.call_args_list] == [["src"], ["dst"]]
+
+
 def test_only_a_table_of_measured_size_is_broadcast(spark):
     def table(width):
         return Lookup(spark.range(10).selectExpr("id", f"repeat('x', {width}) AS text"), ["id"])
