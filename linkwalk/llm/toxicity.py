@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
+from linkwalk.llm.columns import readable
 from linkwalk.llm.training import Adam, SampleLimit, known_labels, labelled_sample, sigmoid, text_sample
+from linkwalk.operators.skew import join_unique
 from linkwalk.runtime.lineage import discard, materialize
 
 _STEM_BYTES = np.arange(3, 9)
@@ -55,24 +57,28 @@ def train_toxicity(
 
     No text is ever used as a negative example. Labels with a null id or value are ignored, and an
     id with conflicting labels is toxic. Without a confirmed document the model finds nothing toxic.
+    Copies count once, in both samples and in the prior, and a text is toxic if any copy is confirmed.
 
     Args:
-        prior: The share of all documents that are toxic; by default estimated from the labels.
+        prior: The share of all different texts that are toxic; by default estimated from the labels.
         limit: The bound on each of the two samples.
         max_features: How many of the words and stems that are enriched in positives get a weight.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    known = known_labels(labels, "toxic")
-    positives = labelled_sample(docs, known.where(F.col("label") == 1), limit, seed)
+    hashes = docs.select("doc_id", F.xxhash64(readable()).alias("text_hash"))
+    rated = materialize(_rated_texts(hashes, known_labels(labels, "toxic")))
+    positives = labelled_sample(docs, rated.where(F.col("label") == 1).distinct(), limit, seed)
     unlabelled = text_sample(docs, limit, seed).withColumn("label", F.lit(0))
     examples = materialize(positives.unionByName(unlabelled))
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
+        discard(rated)
         discard(examples)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     if prior is None:
-        prior = _estimate_prior(docs, known, sizes[0])
+        prior = _estimate_prior(hashes, rated, sizes[0])
+    discard(rated)
 
     features = _enriched_features(examples, sizes[1], sizes[0], prior, max_features)
 
@@ -136,14 +142,21 @@ def minimise_risk(
     return weights, float(bias[0])
 
 
-def _estimate_prior(docs: DataFrame, known: DataFrame, n_unlabelled: int) -> float:
-    """The toxic share of the labels, raised by its sampling error: too low a prior lets the fit overfit.
+def _rated_texts(hashes: DataFrame, known: DataFrame) -> DataFrame:
+    """A ``label`` for each different labelled text, and the ``doc_id`` of its first confirmed copy."""
+    confirmed = F.min(F.when(F.col("label") == 1, F.col("doc_id"))).alias("doc_id")
+    copies = join_unique(hashes, known, ["doc_id"]).groupBy("text_hash")
+    return copies.agg(confirmed, F.max("label").alias("label")).drop("text_hash")
 
-    Labels that only ever confirm say nothing about that share, but do set a floor among all documents.
+
+def _estimate_prior(hashes: DataFrame, rated: DataFrame, n_unlabelled: int) -> float:
+    """The toxic share of rated texts, raised by its sampling error: too low a prior lets the fit overfit.
+
+    Labels that only ever confirm say nothing about that share, but do set a floor among all texts.
     """
-    n_toxic, n_rated = known.agg(F.sum("label"), F.count("*")).first()
+    n_toxic, n_rated = rated.agg(F.sum("label"), F.count("*")).first()
     if n_toxic == n_rated:
-        n_rated = max(docs.count(), n_toxic + 1)
+        n_rated = max(hashes.select("text_hash").distinct().count(), n_toxic + 1)
     share = n_toxic / n_rated
     margin = 2 * math.sqrt(share * (1 - share) * (1 / n_rated + 1 / n_unlabelled))
     return max(share, min(share + margin, 1.25 * share, 0.45))

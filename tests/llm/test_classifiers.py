@@ -52,6 +52,25 @@ def test_confirmed_examples_alone_uncover_the_unlabelled_ones(spark, corpus):
     assert found <= toxic and len(found) >= 0.95 * len(toxic)
 
 
+@pytest.mark.parametrize(
+    ("original", "only_confirmed", "limit"),
+    [(1, False, SampleLimit()), (6, False, SampleLimit()), (6, True, SampleLimit(rows=100))],
+    ids=["clean", "toxic", "toxic beyond the sample's bound"],
+)
+def test_copies_in_a_third_of_the_rows_leave_the_toxicity_model_unchanged(
+    spark, corpus, original, only_confirmed, limit
+):
+    def train(numbers):
+        docs = texts_table(spark, [corpus["documents"][number][1] for number in numbers])
+        labels = [(doc_id, None, int(number % 6 == 0)) for doc_id, number in enumerate(numbers)]
+        given = [row for row in labels if row[2] or not only_confirmed]
+        return train_toxicity(docs, table(spark, "labels", given), limit=limit)
+
+    alone, crowded = train(range(360)), train([*range(360), *[original] * 180])
+    assert len(alone.features) and np.array_equal(crowded.features, alone.features)
+    assert crowded.weights == pytest.approx(alone.weights) and crowded.bias == pytest.approx(alone.bias)
+
+
 def test_without_labels_nothing_is_toxic_and_quality_is_undecided(spark):
     docs, labels = texts_table(spark, ["some words", None]), table(spark, "labels", [])
     assert rows_of(score_toxicity(docs, train_toxicity(docs, labels)).select("score")) == [(0,), (0,)]
