@@ -18,6 +18,8 @@ from linkwalk.llm.lm.classes import END, TokenClasses, fit_classes
 from linkwalk.llm.lm.network import TINY, Architecture, class_cells, forward
 from linkwalk.llm.lm.subwords import Subwords, unpack
 from linkwalk.llm.training import Adam, Parameters
+from linkwalk.operators.skew import join_unique
+from linkwalk.runtime.lineage import materialize
 
 _WINDOWS_PER_BATCH = 384
 # An odd number keeps the rows of an activation from competing for the same cache lines.
@@ -30,30 +32,40 @@ _STEPS_TO_HALVE_RATE = 300
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """P(token | context) = P(its class | the window before it) x P(token | class, previous token)."""
+    """P(token | context) = P(its class | the window before it) x P(token | class, previous token).
+
+    Attributes:
+        gains: The table of ``fit_classes`` for pairs with a rare token. Tasks get the model without it.
+    """
 
     shape: Architecture
     classes: TokenClasses
     parameters: Parameters
+    gains: DataFrame | None = None
 
     def token_log_probabilities(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The natural log-probability of each token and each end, and their number per text."""
+        """The natural log-probability of each token and each end, and their number per text.
+
+        Pairs with a rare token count as unseen here; ``score_texts`` adds their ``gains``.
+        """
         ids, sizes = unpack(packed, self.classes.end_id)
+        return self._log_probabilities(ids, sizes), sizes
+
+    def _log_probabilities(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         following = self.classes.number_of_id.take(ids)
-        previous = np.roll(following, 1)
         windows, true_classes, places = _examples(self, following, sizes)
         of_class = np.empty(true_classes.shape, np.float32)
         for start in range(0, len(windows), _WINDOWS_SCORED_AT_ONCE):
             batch = slice(start, start + _WINDOWS_SCORED_AT_ONCE)
             probabilities, _ = forward(self.shape, self.parameters, windows[batch])
             of_class[batch].ravel()[:] = probabilities.take(class_cells(true_classes[batch].ravel())) + TINY
-        in_class = self.classes.log_share.take(previous * self.shape.n_tokens + following)
-        return np.log(of_class.take(places)) + in_class + self.classes.log_share_of_id.take(ids), sizes
+        return np.log(of_class.take(places)) + self.classes.log_shares(ids, following)
 
     def score(self, packed: pa.Array) -> pa.Array:
-        logs, sizes = self.token_log_probabilities(packed)
+        ids, sizes = unpack(packed, self.classes.end_id)
+        logs, rare_pairs = self._log_probabilities(ids, sizes), self.classes.rare_pairs(ids, sizes)
         totals = np.add.reduceat(logs, batches.offsets_of(sizes)[:-1], dtype=np.float64)
-        return batches.record(n_subwords=sizes, score=totals / np.log(10))
+        return batches.record(n_subwords=sizes, score=totals / np.log(10), rare_pairs=rare_pairs)
 
 
 def train_attention_model(
@@ -73,30 +85,38 @@ def train_attention_model(
     Args:
         phases: The relative shares of the texts that the phases learn from.
     """
-    classes = fit_classes(encoded, vocabulary.end, shape.n_tokens, shape.n_classes)
+    classes, gains = fit_classes(encoded, vocabulary.end, shape.n_tokens, shape.n_classes)
     shape = replace(shape, n_tokens=len(classes.class_of), n_classes=classes.n_classes)
     model = AttentionModel(shape, classes, shape.initial_parameters(np.random.default_rng(seed)))
     # Descent needs the classes of tokens but not their far larger table of shares.
-    light = replace(classes, log_share=classes.log_share[:0])
+    light = replace(classes, log_share=classes.log_share[:0], log_total=classes.log_total[:0])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20) * sum(phases)
     for low, high in pairwise([0, *accumulate(phases)]):
         texts = encoded.where((draw >= low) & (draw < high))
         start = batches.share(encoded.sparkSession, replace(model, classes=light))
         model = replace(model, parameters=_average_descent(texts, start, seed) or model.parameters)
         start.destroy()
-    return model
+    return replace(model, gains=gains)
 
 
 def score_texts(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     """Add ``score``, the log10 probability of each whole text, and its ``n_subwords``, end included.
 
     Windows overlap, and each token is scored once, in the window that shows it the most context.
-    A null or empty text is scored as its end alone. Nothing is shuffled.
+    A null or empty text is scored as its end alone. Pairs with a rare token are joined to the
+    model's table of them, which may be of any size.
     """
-    shared = batches.share(encoded.sparkSession, model)
-    returns = "n_subwords bigint, score double"
+    shared = batches.share(encoded.sparkSession, replace(model, gains=None))
+    returns = "n_subwords bigint, score double, rare_pairs array<bigint>"
     scores = batches.map_texts(lambda packed: shared.value.score(packed), returns, F.col("subwords"))
-    return with_fields(encoded, scores)
+    scored = materialize(with_fields(encoded.select("row_key", "subwords"), scores).drop("subwords"))
+    shared.destroy()
+
+    uses = scored.select("row_key", F.explode("rare_pairs").alias("pair"))
+    gains = join_unique(uses, model.gains, ["pair"]).select("row_key", F.col("gain").alias("score"))
+    parts = scored.drop("rare_pairs").unionByName(gains, allowMissingColumns=True)
+    totals = parts.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in ("n_subwords", "score")))
+    return encoded.drop("n_subwords", "score").join(totals, "row_key", "left")
 
 
 def _examples(model: AttentionModel, following: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:

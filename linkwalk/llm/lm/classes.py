@@ -1,7 +1,8 @@
 """The second factor of a class-based softmax (Goodman, 2001): which token of a class comes next.
 
 A softmax over a whole vocabulary would cost a hundred times the rest of the network. So the network
-predicts a class, and exact corpus counts of token pairs share the class among its tokens.
+predicts a class, and exact corpus counts of token pairs share the class among its tokens. Pairs of
+two frequent tokens are looked up in an array. Pairs with a rare token stay in a distributed table.
 """
 
 from __future__ import annotations
@@ -28,19 +29,22 @@ _CLUSTERING_PASSES = 20
 
 @dataclass(frozen=True)
 class TokenClasses:
-    """The frequent tokens of a corpus in classes, and their probabilities within these.
+    """The tokens of a corpus in classes, and their probabilities within these.
 
     Attributes:
         number_of_id: Each subword id's number by falling frequency; rare ids share the last.
-        log_share_of_id: The id's probability among those of its number, as a natural logarithm.
         class_of: Each number's class.
-        log_share: By previous and next number, the latter's probability within its class.
+        log_share: By previous and next number, the latter's probability within its class, as a
+            natural logarithm. It applies where both tokens are frequent.
+        log_prior: The logarithm of the count that each id is granted after any token, seen or not.
+        log_total: By previous id and class, the logarithm of all counts, granted ones included.
     """
 
     number_of_id: np.ndarray
-    log_share_of_id: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
+    log_prior: np.ndarray
+    log_total: np.ndarray
 
     @property
     def end_id(self) -> int:
@@ -50,9 +54,31 @@ class TokenClasses:
     def n_classes(self) -> int:
         return int(self.class_of.max()) + 1
 
+    def log_shares(self, ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Each token's log-probability within its class, before the gain of a pair with a rare token."""
+        logs = self.log_share.take(np.roll(numbers, 1) * len(self.class_of) + numbers)
+        at = _pairs_touching(numbers == len(self.class_of) - 1)
+        logs[at] = self.log_prior.take(ids[at]) - self.log_total[ids[at - 1], self.class_of.take(numbers[at])]
+        return logs
 
-def fit_classes(encoded: DataFrame, end_id: int, n_tokens: int, n_classes: int) -> TokenClasses:
-    """Count every pair of neighbouring ``subwords``; at most ``n_tokens`` squared counts are collected."""
+    def rare_pairs(self, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """For each text, the keys of its pairs that have a rare token."""
+        at = _pairs_touching((self.number_of_id == len(self.class_of) - 1).take(ids))
+        keys = ids[at - 1].astype(np.int64) * len(self.number_of_id) + ids[at]
+        return pa.ListArray.from_arrays(np.searchsorted(at, batches.offsets_of(sizes)).astype(np.int32), keys)
+
+
+def fit_classes(
+    encoded: DataFrame, end_id: int, n_tokens: int, n_classes: int
+) -> tuple[TokenClasses, DataFrame]:
+    """Count every pair of neighbouring ``subwords``.
+
+    At most ``n_tokens`` squared counts are collected, and a total for each id and class.
+
+    Returns:
+        The classes, and a kept table of every seen ``pair`` that has a rare token, with the ``gain``
+        in log10 probability that its count gives it.
+    """
     pairs = materialize(_count_pairs(encoded, end_id))
     totals = pairs.groupBy("next").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.bincount(totals["next"].to_numpy(), totals["n"].to_numpy(), end_id + 1) + 0.01
@@ -63,7 +89,6 @@ def fit_classes(encoded: DataFrame, end_id: int, n_tokens: int, n_classes: int)
     numbers = long_array(number_of_id)
     cell = (numbers[F.col("previous")] * n_tokens + numbers[F.col("next")]).alias("cell")
     cells = pairs.groupBy(cell).agg(F.sum("n").alias("n")).toArrow()
-    discard(pairs)
     counts = np.zeros((n_tokens, n_tokens), np.float32)
     counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
 
@@ -71,8 +96,14 @@ def fit_classes(encoded: DataFrame, end_id: int, n_tokens: int, n_classes: int)
     of_number = np.bincount(number_of_id, frequency)
     counts += (_PRIOR_PAIRS * of_number / np.bincount(class_of, of_number)[class_of]).astype(np.float32)
     counts /= _class_totals(counts, class_of)[:, class_of]
-    log_share_of_id = np.log(frequency / of_number[number_of_id]).astype(np.float32)
-    return TokenClasses(number_of_id, log_share_of_id, class_of, np.log(counts, out=counts))
+
+    class_of_id = class_of[number_of_id]
+    prior = _PRIOR_PAIRS * frequency / np.bincount(class_of_id, frequency)[class_of_id]
+    log_total = np.log(_totals_after_ids(pairs, class_of_id) + _PRIOR_PAIRS).astype(np.float32)
+    gains = materialize(_rare_pair_gains(pairs, number_of_id == n_tokens - 1, prior))
+    discard(pairs)
+    log_share, log_prior = np.log(counts, out=counts), np.log(prior).astype(np.float32)
+    return TokenClasses(number_of_id, class_of, log_share, log_prior, log_total), gains
 
 
 def cluster_tokens(counts: np.ndarray, n_classes: int) -> np.ndarray:
@@ -92,6 +123,31 @@ def _class_totals(counts: np.ndarray, class_of: np.ndarray) -> np.ndarray:
     return counts @ np.eye(class_of.max() + 1, dtype=counts.dtype)[class_of]
 
 
+def _pairs_touching(is_marked: np.ndarray) -> np.ndarray:
+    """The places of the tokens that are marked or follow a marked one."""
+    return np.flatnonzero(is_marked | np.roll(is_marked, 1))
+
+
+def _totals_after_ids(pairs: DataFrame, class_of_id: np.ndarray) -> np.ndarray:
+    """How often each id is followed by each class."""
+    following = long_array(class_of_id)[F.col("next")].alias("class")
+    cells = pairs.groupBy("previous", following).agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros((len(class_of_id), class_of_id.max() + 1))
+    totals[cells["previous"].to_numpy(), cells["class"].to_numpy()] = cells["n"].to_numpy()
+    return totals
+
+
+def _rare_pair_gains(pairs: DataFrame, is_rare: np.ndarray, prior: np.ndarray) -> DataFrame:
+    def weigh(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrivals:
+            rare = batch.filter(is_rare[batch["previous"].to_numpy()] | is_rare[batch["next"].to_numpy()])
+            previous, following, n = (rare[name].to_numpy() for name in ("previous", "next", "n"))
+            keys = previous.astype(np.int64) * len(prior) + following
+            yield pa.record_batch({"pair": keys, "gain": np.log10(1 + n / prior[following])})
+
+    return pairs.mapInArrow(weigh, "pair bigint, gain double")
+
+
 def _count_pairs(encoded: DataFrame, end_id: int) -> DataFrame:
     def count(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrivals:

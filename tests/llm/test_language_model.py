@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -79,6 +80,32 @@ def test_the_probabilities_of_all_next_tokens_total_one(echo_model):
     assert np.exp(logs[2::4].astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_subwords_that_share_an_embedding_are_scored_by_their_own_pairs(spark, as_if_large):
+    vocabulary, filler = Subwords.load(), "a b c d e f g " * 3
+    endings = ["red green a blue b black", "green red a blue b black", "black green a blue b red"]
+    texts = [filler + ending for ending in endings]
+    docs = texts_table(spark, texts + texts[:1] * 30)
+    encoded = encode_corpus(docs, vocabulary, count_words(docs))
+    model = train_attention_model(encoded.where("doc_id >= 3"), vocabulary, SMALL)
+    scores = dict(rows_of(score_texts(encoded.where("doc_id < 3"), model).select("doc_id", "score")))
+
+    ids = [[vocabulary.end, *vocabulary.encoding.encode(f" {text}"), vocabulary.end] for text in texts]
+    # The network sees the same numbers in all three texts, so only the pairs can tell them apart.
+    assert len({tuple(model.classes.number_of_id[own]) for own in ids}) == 1
+    pairs, class_of = Counter(list(pairwise(ids[0])) * 30), model.classes.class_of[model.classes.number_of_id]
+    frequency = 30 * np.bincount(ids[0][1:]) + 0.01
+
+    def share(previous, token):
+        prior = 20 * frequency[token] / frequency[class_of == class_of[token]].sum()
+        total = sum(n for (a, b), n in pairs.items() if a == previous and class_of[b] == class_of[token])
+        return (pairs[previous, token] + prior) / (total + 20)
+
+    expected = [sum(math.log10(share(*pair)) for pair in pairwise(own)) for own in ids]
+    for swapped in (1, 2):
+        assert scores[0] - scores[swapped] > 1
+        assert scores[0] - scores[swapped] == pytest.approx(expected[0] - expected[swapped], abs=1e-4)
+
+
 def test_each_token_is_scored_once_after_its_own_context():
     sizes = np.array([1, 4, 5, 13, 2])
     inputs = np.arange(1, sizes.sum() + 1)
