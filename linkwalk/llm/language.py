@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linkwalk.llm import batches
 from linkwalk.llm.columns import readable, with_fields
 from linkwalk.operators.ordering import leaders
+from linkwalk.operators.skew import Lookup
 
 UNDETERMINED = "und"
 
@@ -147,7 +148,8 @@ def train_languages(
 ) -> LanguageModel:
     """Build an automaton for each value of ``lang``, each in a task of its own.
 
-    Rows with a null language, or whose text has no letter, teach nothing; copies count once.
+    Rows with a null language, or whose text has no letter, teach nothing. Copies count once, as do
+    texts that yield the same passage: they are merged before a language's passages are drawn.
 
     Args:
         passages: The bound on a specimen, which has one passage from each of this many texts.
@@ -161,9 +163,11 @@ def train_languages(
     candidates = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
         F.col("lang").cast("string"),
         F.when(middle.rlike(_LETTER), middle).otherwise(from_first_letter).alias("passage"),
-        F.xxhash64(F.lit(seed), "doc_id", text).alias("draw"),
     )
-    sample = leaders(candidates, passages, ["draw"], ["lang"])
+    candidates = candidates.withColumn("draw", F.xxhash64(F.lit(seed), "passage"))
+    # Only hashes are merged and ranked, so the passages that are not drawn need not be shuffled.
+    drawn = leaders(candidates.select("lang", "draw").distinct(), passages, ["draw"], ["lang"])
+    sample = Lookup(drawn.drop("position"), ["lang", "draw"]).join(candidates, how="left_semi")
     specimen = F.array_join(F.sort_array(F.collect_set("passage")), " ").alias("text")
     specimens = sample.groupBy("lang").agg(specimen).limit(max_languages + 1).toArrow()
     if len(specimens) > max_languages:

@@ -1,5 +1,6 @@
 """Phrase counts against substring search, and accuracy on held-out texts."""
 
+import random
 import re
 
 import numpy as np
@@ -12,7 +13,7 @@ from linkwalk.llm import queries
 from linkwalk.llm.language import LanguageModel, SuffixAutomaton, train_languages
 from tests import brute_force as plain
 from tests.compare import rows_of
-from tests.llm.corpus import in_fold, table
+from tests.llm.corpus import in_fold, prose, table, texts_table
 
 
 def greedy_phrases(specimen, text):
@@ -64,6 +65,16 @@ def test_held_out_languages_are_recognised(spark, request, tables):
     assert sum(row[2] == "und" for row in rows) == len(letterless)
 
 
+def test_copies_take_one_place_among_the_passages_of_a_language(spark):
+    draw = random.Random(0)
+    texts = [prose(draw, 20).replace(" ", "")[:30] for _ in range(200)]
+    alone, crowded = (
+        train_languages(texts_table(spark, rows)).automata["en"] for rows in (texts, texts[:1] * 1000 + texts)
+    )
+    assert crowded.specimen_bytes == alone.specimen_bytes == 128 * 31 - 1
+    assert np.array_equal(crowded.symbols, alone.symbols) and np.array_equal(crowded.targets, alone.targets)
+
+
 def test_too_many_languages_are_refused_rather_than_dropped(spark, corpus):
     with pytest.raises(ValueError, match="more than 2 languages"):
         train_languages(table(spark, "documents", corpus["documents"]), max_languages=2)
