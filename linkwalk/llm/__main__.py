@@ -24,6 +24,9 @@ QUERIES = {
         queries.languages,
         queries.shard_assignment,
         queries.page_texts,
+        queries.membership_proofs,
+        queries.repeated_passages,
+        queries.embedding_clusters,
     )
 }
 

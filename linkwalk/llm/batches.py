@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwalk.llm.columns import text_or_empty
@@ -90,6 +90,23 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def row_chunks(rows: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows in the slices that ``chunks`` cuts one of their columns into."""
+    for start, stop in runs_within(raw_bytes(rows[column])[1], CHUNK_BYTES):
+        yield rows[start:stop]
+
+
+def map_chunks(
+    rows: DataFrame, column: str, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``kernel``, which gives any number of rows, to the ``row_chunks`` of a table."""
+
+    def by_chunks(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (kernel(chunk) for batch in arrivals for chunk in row_chunks(batch, column))
+
+    return rows.mapInArrow(by_chunks, schema)
+
+
 def runs_within(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items with these offsets into runs no larger than ``limit``, or of a single item."""
     start = 0

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkwalk.llm.clustering import cluster_embeddings
 from linkwalk.llm.columns import in_fold, text_or_empty
 from linkwalk.llm.decontamination import find_contamination
 from linkwalk.llm.html.extraction import extract_main_text, train_extractor
@@ -13,13 +16,16 @@ from linkwalk.llm.lm.attention import score_texts, train_attention_model
 from linkwalk.llm.lm.encoding import encode_corpus
 from linkwalk.llm.lm.subwords import Subwords
 from linkwalk.llm.lm.unigram import count_words, score_words
+from linkwalk.llm.manifest import build_manifest, prove, verify
 from linkwalk.llm.mixing import OTHER, Domain, mix_sources
 from linkwalk.llm.quality import score_quality, train_quality
+from linkwalk.llm.repeats.removal import remove_repeats
 from linkwalk.llm.sharding import shard_documents
 from linkwalk.llm.simhash import near_duplicate_groups
 from linkwalk.llm.syncmers import fingerprint_documents
 from linkwalk.llm.toxicity import score_toxicity, train_toxicity
 from linkwalk.operators.skew import use_all_cores
+from linkwalk.runtime.session import local_table
 
 N_SHARDS = 40
 
@@ -60,9 +66,29 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM texts LEFT JOIN hits USING (owner) WHERE NOT is_item
 """
 
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+    FROM words
+), judged AS (
+    SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -142,6 +168,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
+def membership_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in a Merkle manifest with a tree per language, and its path to the root."""
+    return verify(prove(build_manifest(read_table(spark, folder, "documents"))))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 20-word windows seen before, and a digest of the rest."""
+    cleaned = remove_repeats(_documents(spark, folder).select("doc_id", "text"), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 8 after 10 rounds, with the inertia and a digest of the centroid."""
+    found = cluster_embeddings(read_table(spark, folder, "embeddings"), 8, 64, rounds=10, scale=1024, seed=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    rows = [(n, found.inertia[n], sum(found.inertia), digest) for n, digest in enumerate(digests)]
+    schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    described = found.assignments.join(F.broadcast(local_table(spark, rows, schema)), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def _held_out(n_folds: int, fold: int) -> Column:
     return in_fold(n_folds, fold).alias("held_out")
 

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from linkwalk.runtime.session import local_table
@@ -14,6 +15,7 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 SYLLABLES = {"en": "th er on an ing ly ed st".split(), "de": "sch ung keit ver ein ü ach zu".split()}
 # Nonsense words that stand in for insults.
@@ -48,12 +50,16 @@ def texts_table(spark, texts):
 
 
 def write_corpus(folder, **tables):
-    """Write every table, empty unless given."""
+    """Write every table, empty unless given. Documents get their ``n_chars``."""
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+    kinds["array<float>"] = pa.list_(pa.float32())
     for name, columns in SCHEMAS.items():
         schema = pa.schema({field: kinds[kind] for field, kind in map(str.split, columns.split(","))})
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        written = pa.Table.from_pylist(rows, schema)
+        if name == "documents":
+            written = written.append_column("n_chars", pc.utf8_length(written["text"]).cast(pa.int64()))
+        pq.write_table(written, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -80,6 +86,7 @@ def made_up_corpus():
         "labels": labels + [(None, 1, 1), (1, None, None), (2, 1, 0), (99_999, 0, 1)],
         "benchmark": items + ODD_ITEMS,
         "pages": [(1, None, None), (None, "u", ""), (2, "u", "<p"), (2, "u", "<p")],
+        "embeddings": [(number, [draw.gauss(number % 5, 1) / 9 for _ in range(64)]) for number in range(300)],
     }
 
 
