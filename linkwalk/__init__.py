@@ -4,13 +4,21 @@ import sys
 
 from pyspark import cloudpickle
 
+from linkwalk.analysis.communities import find_communities, modularity
+from linkwalk.analysis.distances import click_depth, reach_profile
+from linkwalk.analysis.triangles import count_triangles
 from linkwalk.graph import Graph
 from linkwalk.operators.build import graph_from_edges, reverse_edges, to_directed
+from linkwalk.operators.concordance import kendall_tau
 from linkwalk.operators.inequality import gini
+from linkwalk.operators.neighbours import neighbour_graph
 from linkwalk.operators.prepare import drop_sinks, prepare_graph, restore_labels
 from linkwalk.operators.report import ranked_report, scored_graph
 from linkwalk.operators.spatial import radius_graph
+from linkwalk.plans.dictionary import VertexDictionary
+from linkwalk.plans.graph_store import StoredGraph, prepare_store, rank_store
 from linkwalk.plans.inputs import archive_input, edge_input, gml_input, matrix_input, point_input
+from linkwalk.plans.live import LiveRanking
 from linkwalk.plans.sweeps import damping_sweep, jump_sweep, mapreduce_report
 from linkwalk.ranking.models import (
     degree_teleport_rank,
@@ -33,15 +41,21 @@ from linkwalk.sources.matrices import graph_from_adjacency
 __all__ = [
     "Accuracy",
     "Graph",
+    "LiveRanking",
     "Ranking",
+    "StoredGraph",
     "Tolerance",
+    "VertexDictionary",
     "Walk",
     "archive_files",
     "archive_input",
+    "click_depth",
+    "count_triangles",
     "damping_sweep",
     "degree_teleport_rank",
     "drop_sinks",
     "edge_input",
+    "find_communities",
     "gini",
     "gml_files",
     "gml_input",
@@ -49,21 +63,27 @@ __all__ = [
     "graph_from_edges",
     "in_degree_rank",
     "jump_sweep",
+    "kendall_tau",
     "link_rank",
     "link_rank_no_inlinks",
     "link_rank_step",
     "mapreduce_rank",
     "mapreduce_report",
     "matrix_input",
+    "modularity",
+    "neighbour_graph",
     "out_degree_rank",
     "personalized_rank",
     "point_input",
     "prepare_graph",
+    "prepare_store",
     "radius_graph",
     "rank_graph",
     "rank_many",
+    "rank_store",
     "rank_to_accuracy",
     "ranked_report",
+    "reach_profile",
     "read_gml",
     "read_zip_members",
     "restore_labels",

@@ -9,8 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkwalk.plans import inputs, sweeps
+from linkwalk.analysis.communities import find_communities
+from linkwalk.analysis.distances import click_depth, reach_profile
+from linkwalk.analysis.triangles import count_triangles
+from linkwalk.plans import graph_store, inputs, sweeps
+from linkwalk.plans.dictionary import VertexDictionary
 from linkwalk.plans.ingest import ArchiveCatalog, account_for_lines, ingest_edge_files, store_prepared_graph
+from linkwalk.plans.live import LiveRanking
 from linkwalk.plans.pictures import export_scored_graph
 from linkwalk.plans.refresh import EdgeTable
 from linkwalk.plans.requests import serve_requests
@@ -66,6 +71,8 @@ def _source(spark: SparkSession, options: Namespace) -> inputs.GraphInput:
             return inputs.gml_input(rows, options.skip_lines)
         case "matrices":
             return inputs.matrix_input(rows, options.column_is_source)
+        case "points" if options.neighbours:
+            return inputs.neighbour_input(rows, options.neighbours)
         case "points":
             return inputs.point_input(rows, options.radius)
     vertices = options.vertices and spark.read.parquet(options.vertices)
@@ -76,6 +83,11 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _written(rows: DataFrame, output: str) -> DataFrame:
+    rows.write.parquet(output)
+    return rows.sparkSession.read.parquet(output)
+
+
 def _damping_sweep(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank at several damping factors and store scores, convergence and inequality."""
     settings = (options.dampings, options.max_iterations, options.correction, options.stop)
@@ -132,6 +144,60 @@ def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     return store_prepared_graph(_source(spark, options), options.output).table("labels")
 
 
+def _store(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Prepare a graph once into a store that later rankings read without shuffling its links."""
+    return graph_store.prepare_store(_source(spark, options), options.output, not options.keep_sinks).size()
+
+
+def _rank_store(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank a stored graph and write its scores per model."""
+    return graph_store.rank_store(spark, options.input, options.output, options.models, options.damping)
+
+
+def _start_live(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank a graph into a store that can follow link changes."""
+    ranking = LiveRanking(spark, options.output)
+    ranking.create(_source(spark, options).graph, options.accuracy, options.damping)
+    return ranking.scores().orderBy("score", ascending=False)
+
+
+def _push_changes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring a live ranking up to date with a batch of upserts and deletes."""
+    ranking = LiveRanking(spark, options.output)
+    ranking.apply(spark.read.parquet(options.input), options.batch)
+    ranking.check()
+    return ranking.scores().orderBy("score", ascending=False)
+
+
+def _add_keys(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give the new keys in a table lasting ids in a stored dictionary."""
+    keys = spark.read.parquet(options.input).unpivot([], options.columns, "column", "key").select("key")
+    dictionary = VertexDictionary(spark, options.output)
+    dictionary.add(keys, options.load)
+    return dictionary.loads()
+
+
+def _communities(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Group the vertices into connected communities of high modularity."""
+    return _written(find_communities(_source(spark, options).graph, options.resolution), options.output)
+
+
+def _triangles(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the triangles at every vertex and how tightly its neighbours are linked."""
+    return _written(count_triangles(_source(spark, options).graph), options.output)
+
+
+def _reach(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Estimate the pairs of vertices within each number of links, and the effective diameter."""
+    return _written(reach_profile(_source(spark, options).graph, options.precision), options.output)
+
+
+def _depth(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find how many links separate every vertex from each topic's seeds."""
+    seeds = spark.read.parquet(options.seeds)
+    return _written(click_depth(_source(spark, options).graph, seeds), options.output)
+
+
 def _ingest_archives(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load zipped GML graphs into a catalog of vertex and edge tables."""
     catalog = ArchiveCatalog(spark, options.output)
@@ -166,8 +232,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables and write its rows to a new folder."""
-    QUERIES[options.name](spark, options.input).write.parquet(options.output)
-    return spark.read.parquet(options.output)
+    return _written(QUERIES[options.name](spark, options.input), options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -192,6 +257,7 @@ def _parser() -> ArgumentParser:
     graph.add_argument("--skip-lines", type=int, default=0, help="gml: leading lines to drop")
     graph.add_argument("--column-is-source", action="store_true", help="matrices: transpose")
     graph.add_argument("--radius", type=float, default=RADIUS, help="points: linking distance")
+    graph.add_argument("--neighbours", type=int, help="points: link each to this many nearest instead")
     damping = option("--damping", type=float, default=walk.DAMPING)
     limit = option("--max-iterations", type=int, default=walk.MAX_ITERATIONS)
     correction = option("--correction", choices=walk.CORRECTIONS, default="dangling")
@@ -224,6 +290,24 @@ def _parser() -> ArgumentParser:
     add = command("rank", _rank, graph, damping, limit, correction)
     add("--save-every", type=int, default=10, help="steps between saves")
     command("prepare", _prepare, graph)
+    add = command("store", _store, graph)
+    add("--keep-sinks", action="store_true", help="do not drop the vertices without out-edges")
+    add = command("rank-store", _rank_store, damping)
+    add("--models", nargs="+", choices=graph_store.MODELS, default=["traditional"])
+    add = command("start-live", _start_live, graph, damping)
+    add("--accuracy", type=float, default=1e-3, metavar="ERROR", help="the relative error of every score")
+    add = command("push-changes", _push_changes)
+    add("--batch", type=int, help="the delivery's number from 1; one that came before is ignored")
+    add = command("add-keys", _add_keys)
+    add("--load", required=True, help="the name of this load")
+    add("--columns", nargs="+", default=["src", "dst"], help="the columns that hold keys")
+    add = command("communities", _communities, graph)
+    add("--resolution", type=float, default=1.0, help="higher gives smaller communities")
+    command("triangles", _triangles, graph)
+    add = command("reach", _reach, graph)
+    add("--precision", type=int, default=11, help="a sketch takes up to 2 to this power bytes")
+    add = command("depth", _depth, graph)
+    add("--seeds", required=True, help="a Parquet table of topic and id")
     add = command("ingest-archives", _ingest_archives)
     add("--table", action="store_true", help="the input is a Parquet table of path and content")
     command("ingest-edges", _ingest_edges)

@@ -17,9 +17,14 @@ _CELL_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 _CELL = ["cell_x", "cell_y"]
 
 
+def has_position() -> Column:
+    """Whether a point has finite coordinates."""
+    return is_finite(F.col("x")) & is_finite(F.col("y"))
+
+
 def rejected_points(points: DataFrame) -> DataFrame:
     """The points without finite coordinates, each with its ``reason``."""
-    return points.where(~_has_position()).withColumn("reason", F.lit("bad_coordinates"))
+    return points.where(~has_position()).withColumn("reason", F.lit("bad_coordinates"))
 
 
 def radius_graph(points: DataFrame, radius: float) -> Graph:
@@ -33,7 +38,7 @@ def radius_graph(points: DataFrame, radius: float) -> Graph:
         raise ValueError(f"radius must be positive and finite, not {radius}")
     # Dividing by a power of two is exact, so no point lands in the wrong cell however far out.
     side = 2.0 ** math.ceil(math.log2(radius))
-    located = points.where(_has_position())
+    located = points.where(has_position())
     residents = located.select("id", "x", "y", *(_cell(axis, side) for axis in "xy"))
     visitors = _visit_neighbours(residents)
 
@@ -62,10 +67,6 @@ def radius_graph(points: DataFrame, radius: float) -> Graph:
     return Graph(edges, located, directed=False, all_listed=True)
 
 
-def _has_position() -> Column:
-    return is_finite(F.col("x")) & is_finite(F.col("y"))
-
-
 def _cell(axis: str, side: float) -> Column:
     """The cell number as a double, since it may lie beyond the range of a long."""
     scaled = F.col(axis) / side

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 
 from linkwalk.graph import Graph
 from linkwalk.operators.build import graph_from_edges, rejected_edges, reverse_edges
+from linkwalk.operators.neighbours import neighbour_graph
 from linkwalk.operators.spatial import radius_graph, rejected_points
 from linkwalk.runtime.lineage import materialize
 from linkwalk.sources.archives import read_archived_graphs
@@ -55,6 +56,12 @@ def point_input(points: DataFrame, radius: float) -> GraphInput:
     return GraphInput(graph, rejected_points(points), [radius, fingerprint(points)])
 
 
+def neighbour_input(points: DataFrame, k: int) -> GraphInput:
+    """One graph that leads from each point to its ``k`` nearest."""
+    graph = neighbour_graph(points, k).materialized()
+    return GraphInput(graph, rejected_points(points), ["nearest", k, fingerprint(points)])
+
+
 def archive_input(archives: DataFrame) -> GraphInput:
     """One graph per sound ZIP archive."""
     documents = read_archived_graphs(archives).materialized()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import or_zero
 from linkwalk.operators import build, degrees, messages, prepare, spatial
+from linkwalk.operators.neighbours import neighbour_graph
 from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import Lookup
 from linkwalk.queries.definitions import LEAGUE_GRAPH, LINK_GRAPH, PRUNED, TEAM_NUMBERS, degrees_of
@@ -254,3 +255,18 @@ WITH located AS (SELECT * FROM points WHERE isfinite(x) AND isfinite(y))
 SELECT a.id AS src, b.id AS dst, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS distance
 FROM located a JOIN located b ON b.x BETWEEN a.x - 2 * {RADIUS} AND a.x + 2 * {RADIUS}
 WHERE a.id < b.id AND distance <= {RADIUS}"""
+
+
+def nearest_neighbour_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's ten nearest others in order, however near or far they are."""
+    edges = neighbour_graph(read_table(spark, folder, "points"), 10).edges
+    return edges.select("src", "position", "dst", "distance")
+
+
+NEAREST_NEIGHBOUR_GRAPH_SQL = """
+WITH located AS (SELECT * FROM points WHERE isfinite(x) AND isfinite(y))
+SELECT src, row_number() OVER (PARTITION BY src ORDER BY square, dst)::INT AS position, dst,
+       sqrt(square) AS distance
+FROM (SELECT a.id AS src, b.id AS dst, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS square
+      FROM located a JOIN located b ON a.id <> b.id)
+QUALIFY position <= 10"""

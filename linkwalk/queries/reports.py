@@ -19,13 +19,14 @@ from linkwalk.queries.definitions import (
 )
 from linkwalk.ranking import comparisons
 from linkwalk.ranking.baskets import top_basket_items
-from linkwalk.ranking.models import link_rank
-from linkwalk.ranking.walk import DAMPING, SWEEP_DAMPINGS, SWEEP_JUMPS
+from linkwalk.ranking.models import link_rank, rank_many
+from linkwalk.ranking.walk import DAMPING, SWEEP_DAMPINGS, SWEEP_JUMPS, Walk
 from linkwalk.sources.tables import (
     games_as_edges,
     league_graph,
     league_teams,
     link_graph,
+    page_visits,
     read_table,
 )
 
@@ -147,6 +148,15 @@ def jump_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.jump_model_agreement(drop_sinks(link_graph(spark, folder, listed=False)), jumps)
 
 
+def rank_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far three jump models and the measured visits agree on the order of pages, if any link is left."""
+    pruned = drop_sinks(link_graph(spark, folder, listed=False))
+    rankings = rank_many(pruned, {jump: Walk.named(jump) for jump in SWEEP_JUMPS})
+    scores = {jump: ranking.normalized().scores for jump, ranking in rankings.items()}
+    taus = comparisons.rank_concordance(scores | {"visits": page_visits(spark, folder)})
+    return taus.where(F.lit(rankings["traditional"].n_edges > 0))
+
+
 def pruning_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What dropping the pages that link nowhere does to every page's score."""
     return comparisons.pruning_effect(link_graph(spark, folder))

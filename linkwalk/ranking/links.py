@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from linkwalk.runtime.lineage import checkpoint, discard
 from linkwalk.runtime.session import HOT_KEY_ROWS, TASK_ROWS, side_session
+from linkwalk.sources.buckets import Buckets
+from linkwalk.sources.snapshots import Snapshot
 
 _LINKS_PER_ROW = 4_096
 # Below this many rows, starting a further task costs more than it saves.
@@ -19,17 +21,22 @@ _MIN_TASK_ROWS = 50_000
 
 
 def loop_session(spark: SparkSession, n_rows: int) -> SparkSession:
-    """A session for a loop, whose shuffles all have one partition count, chosen for ``n_rows`` per step.
+    """A ``bucket_session`` with as many partitions as suit a loop over ``n_rows`` per step."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
+    return bucket_session(spark, max(2, busy_cores, math.ceil(n_rows / TASK_ROWS.get(spark))))
+
+
+def bucket_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session for a loop, whose shuffles all have this many partitions.
 
     Adaptive execution is off there because a checkpoint taken under it forgets its partitioning,
     which would make every step shuffle the links again.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
-    partitions = max(2, busy_cores, math.ceil(n_rows / TASK_ROWS.get(spark)))
     settings = {
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.sources.bucketing.autoBucketedScan.enabled": False,
         # A step's shuffle files are not needed once it is checkpointed, and would pile up on disk.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
         # These three cost planning time at every step, and a step over all vertices gains nothing.
@@ -42,7 +49,7 @@ def loop_session(spark: SparkSession, n_rows: int) -> SparkSession:
 
 @dataclass(frozen=True)
 class Links:
-    """Cached adjacency lists of bounded length, partitioned by source. See ``packed_links``."""
+    """Adjacency lists of bounded length, partitioned by source. See ``packed_links``."""
 
     lists: DataFrame
     values: tuple[str, ...]
@@ -53,6 +60,31 @@ class Links:
         """The session in which a loop over these links should hold its state."""
         return self.lists.sparkSession
 
+    @property
+    def buckets(self) -> Buckets:
+        """How the lists are partitioned."""
+        partitions = int(self.session.conf.get("spark.sql.shuffle.partitions"))
+        return Buckets(partitions, ["id"] if self.hubs is None else ["id", "_shard"])
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """What a snapshot must hold for ``open_links``, the first of them in ``buckets``."""
+        return {"links": self.lists} | ({} if self.hubs is None else {"hubs": self.hubs})
+
+    @contextmanager
+    def cached(self) -> Iterator[Links]:
+        """Keep the lists on the executors for the length of a ``with`` block."""
+        self.lists.persist()
+        try:
+            yield self
+        finally:
+            self.lists.unpersist()
+
+    def edges(self) -> DataFrame:
+        """One row per link: ``src``, ``dst`` and its values."""
+        unpacked = self.lists.selectExpr("*", "posexplode(_dst) AS (_at, dst)")
+        return unpacked.selectExpr("id AS src", "dst", *(f"_{v}[_at] AS {v}" for v in self.values))
+
     def follow(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every out-link of its ``id``, adding ``dst`` and the link's values."""
         return self._unpack(rows).selectExpr("*", *(f"_{v}[_at] AS {v}" for v in self.values))
@@ -72,6 +104,13 @@ class Links:
         return joined.selectExpr("*", "posexplode_outer(_dst) AS (_at, dst)")
 
 
+def open_links(snapshot: Snapshot, session: SparkSession, values: Sequence[str]) -> Links:
+    """Stored links with some of their values. In a ``bucket_session`` that matches, they never move."""
+    columns = ["id", "_shard", *(f"_{name}" for name in ("dst", *values))]
+    hubs = snapshot.table("hubs", session) if "hubs" in snapshot.schemas else None
+    return Links(snapshot.table("links", session).select(*columns), tuple(values), hubs)
+
+
 @contextmanager
 def packed_links(
     edges: DataFrame, values: Sequence[str], n_edges: int, max_degree: int

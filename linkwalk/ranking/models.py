@@ -19,7 +19,7 @@ from linkwalk.operators.scores import stack
 from linkwalk.operators.skew import with_totals
 from linkwalk.ranking.power import RUNS_AT_ONCE, iterate
 from linkwalk.ranking.retention import rank_by_retention
-from linkwalk.ranking.terrain import Packed, Terrain
+from linkwalk.ranking.terrain import Packed, Prepared, Terrain
 from linkwalk.ranking.walk import (
     DAMPING,
     MAX_ITERATIONS,
@@ -40,9 +40,9 @@ K = TypeVar("K", bound=Hashable)
 _STEPS_PER_CHECK = 4
 
 
-def rank_many(graph: Graph | Terrain, walks: Mapping[K, Walk]) -> dict[K, Ranking]:
+def rank_many(graph: Graph | Prepared, walks: Mapping[K, Walk]) -> dict[K, Ranking]:
     """Carry out several runs on one graph, sharing its layout and their steps. Equal runs run once."""
-    terrain = graph if isinstance(graph, Terrain) else Terrain.for_walks(graph, walks.values())
+    terrain = Terrain.for_walks(graph, walks.values()) if isinstance(graph, Graph) else graph
     distinct = list(dict.fromkeys(walks.values()))
     done = {walk: rank_by_retention(terrain, walk) for walk in distinct if walk.retain}
     if following := [walk for walk in distinct if not walk.retain]:
@@ -171,10 +171,10 @@ def rank_to_accuracy(
 def settle_leaders(graph: Graph, k: int, error: float, damping: float = DAMPING) -> Ranking:
     """Rank only until the scores near or above the ``k``-th highest are within a relative ``error``.
 
-    Changes fade by the damping at each step, so the move over the last few steps tells how far a
-    score has still to go. The run ends once that is within the error in total, and at every vertex
-    relative to the larger of its own score and the ``k``-th. This is an estimate of the error;
-    ``rank_to_accuracy`` proves it, for every vertex.
+    The total change shrinks at least by the damping at each step, so the move over the last few steps
+    bounds all that is still to come. As much score arrives as leaves, so no vertex can gain or lose
+    more than half of that. The run ends once this is within the error of the ``k``-th score, or once
+    the test of ``rank_to_accuracy`` passes. Both bounds hold on any graph.
     """
     if k < 1 or error <= 0:
         raise ValueError("k and error must be positive")
@@ -188,11 +188,11 @@ def settle_leaders(graph: Graph, k: int, error: float, damping: float = DAMPING)
         if len(earlier) == 1:
             return False
         bar = leaders(ranking.scores, k, [F.desc("score"), "id"]).agg(F.min("score")).scalar()
-        to_go = F.abs(F.col("score") - F.col("before")) * fade / (1 - fade)
-        moves = ranking.scores.join(earlier[0], "id").withColumn("scale", F.greatest("score", bar))
-        (worst,) = moves.agg(F.greatest(F.sum(to_go), F.max(to_go / F.col("scale")))).first()
+        to_go = F.sum(F.abs(F.col("score") - F.col("before"))) * fade / (1 - fade) / 2
+        bound = ranking.scores.join(earlier[0], "id").agg(to_go.alias("most"))
+        (settled,) = bound.select(F.col("most") <= error * (bar - F.col("most"))).first()
         discard(earlier.pop(0))
-        return worst <= error
+        return settled
 
     (ranking,) = iterate(Terrain(graph), [walk], leaders_are_settled)
     last = [step._replace(converged=True) for step in ranking.steps[-1:]]

@@ -9,12 +9,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkwalk.ranking.terrain import Terrain
+from linkwalk.ranking.terrain import Prepared
 from linkwalk.ranking.walk import Accuracy, Ranking, Step, Walk
 from linkwalk.runtime.session import local_table
 
 
-def rank_by_retention(terrain: Terrain, walk: Walk) -> Ranking:
+def rank_by_retention(terrain: Prepared, walk: Walk) -> Ranking:
     """The raw scores, whose total shrinks with every step. A graph without edges has none.
 
     Under ``Accuracy`` they are instead the limit that their shares of the total tend to.

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import or_zero
@@ -37,6 +37,12 @@ class Walkable(Protocol):
     def links(self) -> AbstractContextManager[Sender]: ...
 
 
+class Prepared(Walkable, Protocol):
+    """A ``Walkable`` whose vertices have their degrees, and whose edges are counted: fit for every model."""
+
+    n_edges: int
+
+
 @dataclass(frozen=True)
 class Packed:
     """A ``Walkable`` over links that are packed already, for further runs with other vertex columns."""
@@ -84,20 +90,28 @@ class Terrain:
         attributes = [name for w in walks for name in (w.jump, w.start, w.within) if name]
         return cls(graph, [walk.weight for walk in walks], attributes)
 
-    def links(self, backwards: bool = False) -> AbstractContextManager[Links]:
+    def links(
+        self,
+        backwards: bool = False,
+        also: Mapping[str, Column] | None = None,
+        session: SparkSession | None = None,
+    ) -> AbstractContextManager[Links]:
         """The packed links. Under each weight's name they hold the chance of following them.
 
         Args:
             backwards: Lead from target to source, with the same chances: the transposed matrix.
+            also: Further values for the links to hold, from the columns of their edges.
+            session: The ``bucket_session`` to pack them for; by default one that suits their number.
         """
-        chances = {n: or_zero(F.try_divide(w, f"src_out_{n}")) for n, w in self._weights.items()}
+        values = {n: or_zero(F.try_divide(w, f"src_out_{n}")) for n, w in self._weights.items()}
+        values |= also or {}
         if backwards:
             edges = self._totals.join_both_ends(self._graph.edges)
             turned = {"src": F.col("dst"), "dst": F.col("src"), "out_degree": F.col("dst_in_degree")}
         else:
             edges = self._totals.join(self._graph.edges, ["src"], prefix="src_")
             turned = {"out_degree": F.col("src_out_degree")}
-        edges = edges.withColumns(chances | turned)
+        edges = edges.withColumns(values | turned)
         max_degree = self._totals.measures["max_in_degree" if backwards else "max_out_degree"]
-        edges = in_session(edges, loop_session(edges.sparkSession, self.n_vertices + self.n_edges))
-        return packed_links(edges, list(chances), self.n_edges, max_degree)
+        session = session or loop_session(edges.sparkSession, self.n_vertices + self.n_edges)
+        return packed_links(in_session(edges, session), list(values), self.n_edges, max_degree)

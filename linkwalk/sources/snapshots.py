@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Set
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from itertools import islice
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkwalk.runtime import files
+from linkwalk.sources.buckets import Buckets, read_bucketed, write_bucketed
 
 _MARKER = "_complete.json"
 _VERSION = re.compile(r"v([0-9]+)")
@@ -28,10 +29,15 @@ class Snapshot:
     number: int
     note: dict[str, Any]
     schemas: dict[str, Any]
+    buckets: Mapping[str, Sequence] = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, session: SparkSession | None = None) -> DataFrame:
+        """One of the tables, with its buckets if it has any; optionally in another session."""
+        spark, folder = session or self.spark, f"{self.path}/{name}"
         schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)
+        if name in self.buckets:
+            return read_bucketed(spark, folder, schema, Buckets(*self.buckets[name]))
+        return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
     def partitions(self, name: str, wanted: Set[str]) -> DataFrame:
         """The rows in those subfolders, such as ``day=2025-01-31``. No other is listed or opened."""
@@ -52,13 +58,28 @@ class Snapshots:
         self.path = path
         self._own: set[str] = set()
 
-    def save(self, tables: Mapping[str, DataFrame], by: Sequence[str] = (), **note: Any) -> Snapshot:
-        """Add a version, partitioned ``by`` these columns. Tables and note appear together or not at all."""
-        number = max(self._numbers(), default=0) + 1
+    def save(
+        self,
+        tables: Mapping[str, DataFrame],
+        by: Sequence[str] = (),
+        buckets: Mapping[str, Buckets] | None = None,
+        **note: Any,
+    ) -> Snapshot:
+        """Add a version. Tables and note appear together or not at all.
+
+        Args:
+            by: The columns by which tables are partitioned into folders.
+            buckets: The tables that are bucketed instead, by name.
+        """
+        number, buckets = max(self._numbers(), default=0) + 1, dict(buckets or {})
         folder = self._folder(number)
         for name, rows in tables.items():
-            rows.write.partitionBy(*by).parquet(f"{folder}/{name}")
-        marker = {"note": note, "schemas": {n: t.schema.jsonValue() for n, t in tables.items()}}
+            if name in buckets:
+                write_bucketed(rows, f"{folder}/{name}", buckets[name])
+            else:
+                rows.write.partitionBy(*by).parquet(f"{folder}/{name}")
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        marker = {"note": note, "schemas": schemas, "buckets": buckets}
         files.create_json(self.spark, f"{folder}/{_MARKER}", marker)
         self._own.add(folder)
         return Snapshot(self.spark, folder, number, **marker)

@@ -15,7 +15,7 @@ from linkwalk.ranking.similar import similar_vertices
 from linkwalk.sources.tables import link_graph
 from tests import brute_force as plain
 from tests.compare import as_dict, rows_of
-from tests.samples import small_graph
+from tests.samples import small_graph, write_tables
 
 
 def test_graph_size(spark, folder):
@@ -83,12 +83,22 @@ def test_top_ranked(spark, folder):
     check_leaders(rows_of(estimates.approx_top_ranked(spark, folder)), folder)
 
 
-def test_the_leaders_settle_long_before_all_scores_do(spark):
+@pytest.mark.parametrize("length", [9, 30])
+def test_score_that_is_still_on_its_way_along_chains_is_waited_for(spark, tmp_path, length):
+    centres = range(1000, 21_000, 100)
+    edges = [(centre + leaf, centre) for centre in centres for leaf in range(31)] + [(0, c) for c in centres]
+    for first in range(50_000, 56_000, 100):
+        edges += pairwise([*range(first, first + length), 0])
+    folder = write_tables(tmp_path, edges=[(*edge, None, None) for edge in edges])
+    check_leaders(rows_of(estimates.approx_top_ranked(spark, folder)), folder)
+
+
+def test_the_leaders_settle_before_all_scores_do(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     ranking = settle_leaders(link_graph(spark, folder), 100, 0.04)
     top = sorted(rows_of(ranking.scores), key=lambda row: -row[1])[:100]
     check_leaders([(position, *row) for position, row in enumerate(top, 1)], folder)
-    assert ranking.converged and ranking.iterations < 0.45 * len(plain.walk(plain.links(folder)).steps)
+    assert ranking.converged and ranking.iterations < 0.8 * len(plain.walk(plain.links(folder)).steps)
 
 
 def check_leaders(rows, folder):

@@ -219,6 +219,11 @@ def test_command_line_from_a_folder_of_archives(spark, tmp_path, capsys):
         ("prepare", "gml_docs", "--format gml", "label"),
         ("ingest-archives", "archives", "--table", "total_weight"),
         ("merge-changes", "edge_changes", "--initial-edges {}/edges.parquet", "change_id"),
+        ("listing", "points", "--format points --neighbours 2 --max-iterations 1", "Node "),
+        ("triangles", "edges", "", "n_triangles"),
+        ("reach", "edges", "--undirected --precision 8", "effective_diameter"),
+        ("depth", "edges", "--seeds {}/jump_targets.parquet", "nearest_seed"),
+        ("communities", "edges", "--resolution 1e9", "community_size"),
         ("stream", "edges", "--job degrees", "in_degree"),
     ],
 )
