@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from linkwalk.llm.columns import text_or_empty
 
@@ -143,6 +144,11 @@ def positions_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """The 64-bit XXH3 hash of each non-null string."""
+    return np.fromiter(map(xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each whole number."""
     mixed = (values.astype(np.uint64) + np.uint64(1)) * _GOLDEN_RATIO

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.llm import batches
+from linkwalk.llm import batches, training
 from linkwalk.llm.columns import readable, with_fields
-from linkwalk.operators.ordering import leaders
-from linkwalk.operators.skew import Lookup
+from linkwalk.llm.training import SampleLimit
+from linkwalk.runtime.lineage import discard
+from linkwalk.runtime.session import local_table
 
 UNDETERMINED = "und"
 
@@ -29,6 +31,8 @@ _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in
 # Texts are parsed in segments of this many bytes, side by side; no count depends on it.
 _SEGMENT = 256
 _PADDING = 0
+# A task keeps this much of the dense transition tables, and rebuilds any others for each chunk.
+_TABLE_MEMORY = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -70,13 +74,15 @@ class SuffixAutomaton:
         targets = np.array([target for out in edges for target in out.values()], np.int32)
         return cls(sources, symbols, targets, len(specimen))
 
-    def count_phrases(self, segments: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def count_phrases(
+        self, segments: np.ndarray, owners: np.ndarray, transitions: tuple[np.ndarray, np.ndarray] | None
+    ) -> np.ndarray:
         """How many phrases of the unbroken parse of each text begin in each of its segments.
 
         Parses that start at different bytes soon fall into step, so the state in which a segment
         starts is guessed from the second half of the one before. Wrong guesses are then mended in order.
         """
-        table, column = self._transitions()
+        table, column = transitions or self.transitions()
 
         def parse(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             phrases = np.zeros(len(states), np.int32)
@@ -103,7 +109,7 @@ class SuffixAutomaton:
                 at += 1
         return phrases
 
-    def _transitions(self) -> tuple[np.ndarray, np.ndarray]:
+    def transitions(self) -> tuple[np.ndarray, np.ndarray]:
         """A flat table with a row per state, and each byte's column in it.
 
         A state is held as the offset of its row. A missing edge leads back to the root.
@@ -123,10 +129,20 @@ class LanguageModel:
 
     automata: dict[str, SuffixAutomaton]
 
+    @cached_property
+    def _tables(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        tables = {}
+        for lang, automaton in self.automata.items():
+            if sum(table.nbytes for table, _ in tables.values()) < _TABLE_MEMORY:
+                tables[lang] = automaton.transitions()
+        return tables
+
     def phrases(self, texts: pa.Array, segment_bytes: int = _SEGMENT) -> np.ndarray:
         """The number of phrases, with a row per text and a column per language."""
         segments, owners = _segments(*normalise(texts), segment_bytes)
-        counts = (each.count_phrases(segments, owners) for each in self.automata.values())
+        counts = (
+            each.count_phrases(segments, owners, self._tables.get(lang)) for lang, each in self.automata.items()
+        )
         return np.column_stack([np.bincount(owners, own, len(texts)) for own in counts])
 
     def identify(self, texts: pa.Array) -> pa.Array:
@@ -144,41 +160,38 @@ class LanguageModel:
 
 
 def train_languages(
-    docs: DataFrame, passages: int = 128, passage_chars: int = 1024, max_languages: int = 400, seed: int = 0
+    docs: DataFrame, limit: SampleLimit = SampleLimit(128, 192 << 10), max_languages: int = 400, seed: int = 0
 ) -> LanguageModel:
     """Build an automaton for each value of ``lang``, each in a task of its own.
 
-    Rows with a null language, or whose text has no letter, teach nothing. Copies count once, as do
-    texts that yield the same passage: they are merged before a language's passages are drawn.
+    A language's specimen is a sample of its whole texts. Rows with a null language, or whose text has
+    no letter, teach nothing, and copies count once. Texts are counted per language and then drawn
+    by a threshold on their hashes, so no language is sorted.
 
     Args:
-        passages: The bound on a specimen, which has one passage from each of this many texts.
-        passage_chars: The length of a passage; it is taken from the middle of its text.
+        limit: The bound on each specimen. Where the drawn texts exceed its bytes, the longest are
+            left out, but never all.
         max_languages: More languages are an error, which bounds the size of the model.
     """
-    text = readable()
-    margin = F.shiftright(F.length(text) - passage_chars, 1)
-    middle = F.substring(text, F.greatest(margin, F.lit(1)), passage_chars)
-    from_first_letter = F.substring(text, F.regexp_instr(text, F.lit(_LETTER)), passage_chars)
-    candidates = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
-        F.col("lang").cast("string"),
-        F.when(middle.rlike(_LETTER), middle).otherwise(from_first_letter).alias("passage"),
-    )
-    candidates = candidates.withColumn("draw", F.xxhash64(F.lit(seed), "passage"))
-    # Only hashes are merged and ranked, so the passages that are not drawn need not be shuffled.
-    drawn = leaders(candidates.select("lang", "draw").distinct(), passages, ["draw"], ["lang"])
-    sample = Lookup(drawn.drop("position"), ["lang", "draw"]).join(candidates, how="left_semi")
-    specimen = F.array_join(F.sort_array(F.collect_set("passage")), " ").alias("text")
-    specimens = sample.groupBy("lang").agg(specimen).limit(max_languages + 1).toArrow()
-    if len(specimens) > max_languages:
+    labelled = docs.where(F.col("lang").isNotNull())
+    ledger = training.text_ledger(labelled.where(readable().rlike(_LETTER)), seed, F.col("lang").cast("string"))
+    texts = training.different_texts(ledger, by=["lang"])
+    counts = texts.groupBy("lang").count().take(max_languages + 1)
+    if len(counts) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
+    thresholds = [(lang, training.draw_bound(limit.rows, n_texts)) for lang, n_texts in counts]
+    bounds = F.broadcast(local_table(docs.sparkSession, thresholds, "lang string, bound long"))
+    lowest = texts.join(bounds, "lang").where(F.col("draw") <= F.col("bound")).toArrow()
+    discard(ledger)
+    specimen = F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text")
+    specimens = training.fetch_texts(labelled, _within(lowest, limit)).groupBy("lang").agg(specimen)
 
     def build(texts: pa.Array) -> pa.Array:
         automaton = SuffixAutomaton.build(normalise(texts)[0].tobytes())
         return batches.record(**{name: pa.array([value]) for name, value in vars(automaton).items()})
 
     edges = "sources array<int>, symbols array<smallint>, targets array<int>, specimen_bytes bigint"
-    spread = docs.sparkSession.createDataFrame(specimens).repartition(max(1, len(specimens)))
+    spread = specimens.repartition(max(1, len(counts)))
     built = spread.select("lang", batches.map_texts(build, edges, chunk_bytes=0).alias("automaton"))
     rows = built.toArrow().sort_by("lang")
     return LanguageModel(
@@ -193,7 +206,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` for each whole text, and a ``score`` up to 1 that grows with its lead.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. A tie goes to the alphabetically first language. Nothing is shuffled.
+    knows no language. A tie goes to the alphabetically first language. Nothing is shuffled, and a text
+    is held whole in one task, at about 10 bytes of memory per byte.
     """
     shared = batches.share(docs.sparkSession, model)
     returns = "lang_pred string, score double"
@@ -212,6 +226,14 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
 
 
+def _within(candidates: pa.Table, limit: SampleLimit) -> pa.Table:
+    """Per language, the shortest of the texts with the lowest draws that fit the limit; one at least."""
+    drawn = candidates.to_pandas().sort_values("draw").groupby("lang").head(limit.rows)
+    drawn = drawn.astype({"size": "int64"}).sort_values(["size", "draw"])
+    sizes = drawn.groupby("lang")["size"]
+    return candidates.take(drawn.index[(sizes.cumsum() <= limit.bytes) | (sizes.cumcount() == 0)].to_numpy())
+
+
 def _phrase_bits(automaton: SuffixAutomaton) -> float:
     """What a phrase costs: naming its place in the specimen, and the byte that ends it."""
     return math.log2(automaton.specimen_bytes + 1) + 8

@@ -1,7 +1,8 @@
 """Document quality by attention-based multiple-instance learning (Ilse et al., 2018).
 
 Labels are given to documents, but what spoils a document may be a few of its passages. The model
-encodes every passage, learns which ones to attend to, and classifies their weighted mean.
+encodes every passage, learns which ones to attend to, and classifies their weighted mean. A
+passage is encoded from the learned embeddings of its hashed words and from figures of its form.
 """
 
 from __future__ import annotations
@@ -9,23 +10,18 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.llm import batches
+from linkwalk.llm import batches, training
 from linkwalk.llm.columns import with_fields
-from linkwalk.llm.training import (
-    Adam,
-    Parameters,
-    SampleLimit,
-    known_labels,
-    labelled_sample,
-    random_matrix,
-    sigmoid,
-)
+from linkwalk.llm.training import Adam, Parameters, SampleLimit, random_matrix, sigmoid
+from linkwalk.operators.skew import use_all_cores
+from linkwalk.runtime.lineage import discard
 
 _CHARACTER_KINDS = [
     string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation
@@ -39,9 +35,25 @@ _LONG_WORD = 12
 _REPEAT_WORDS = 4
 _N_FEATURES = _N_KINDS + _LONG_WORD + _REPEAT_WORDS + 2
 
-_HIDDEN, _ATTENTION = 32, 16
-_STEPS, _BAGS_PER_STEP = 1500, 64
-_RATE, _WEIGHT_DECAY = 0.01, 1e-3
+_WORD_BITS, _EMBEDDING, _HIDDEN, _ATTENTION = 13, 4, 32, 16
+_STEPS, _BAGS_PER_STEP = 1000, 64
+_RATE, _WEIGHT_DECAY, _EMBEDDING_DECAY = 0.01, 1e-3, 1e-4
+
+
+class Bags(NamedTuple):
+    """The passages of several texts.
+
+    Attributes:
+        features: A row of figures per passage.
+        sizes: The number of passages of each text.
+        words: The hash of every word, passage after passage.
+        n_words: The number of words of each passage.
+    """
+
+    features: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    n_words: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -55,10 +67,11 @@ class QualityModel:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """Per text, its ``score`` and the ``attention`` that each passage received."""
-        features, sizes = describe_passages(texts, self.passage_words)
-        scores, attention, _ = forward(self.parameters, (features - self.centre) / self.spread, sizes)
-        weights = batches.lists_by_owner(batches.owners_of(sizes), attention.astype(np.float32), len(sizes))
-        return batches.record(score=scores, attention=weights)
+        bags = describe_passages(texts, self.passage_words)
+        scaled = bags._replace(features=(bags.features - self.centre) / self.spread)
+        scores, attention, _ = forward(self.parameters, scaled)
+        lists = batches.lists_by_owner(batches.owners_of(bags.sizes), attention.astype(np.float32), len(texts))
+        return batches.record(score=scores, attention=lists)
 
 
 def train_quality(
@@ -67,48 +80,74 @@ def train_quality(
     passage_words: int = 40,
     limit: SampleLimit = SampleLimit(),
     seed: int = 0,
+    decoy_share: float = 0.1,
 ) -> QualityModel:
     """Learn from a sample, bounded by ``limit``, of the whole documents that ``labels.quality`` rates.
 
     Labels with a null id or value are ignored, and conflicting labels count as good. Without any
     labelled document, the model scores every text 0.5.
+
+    Args:
+        decoy_share: The share of examples that are shown as bad with random words in place of theirs.
+            It teaches the model that gibberish in the shape of prose is no prose.
     """
     if passage_words < 1:
         raise ValueError("passage_words must be positive")
+    ledger = training.text_ledger(docs, seed, "doc_id")
+    rated = training.labelled_texts(ledger, training.known_labels(labels, "quality"))
+    sample = use_all_cores(training.fetch_texts(docs, training.draw_sample(rated, limit)))
+    discard(ledger, rated)
 
     def encode(texts: pa.Array) -> pa.Array:
-        features, sizes = describe_passages(texts, passage_words)
-        offsets = pa.array(batches.offsets_of(sizes) * _N_FEATURES, pa.int32())
-        return pa.ListArray.from_arrays(offsets, features.ravel())
-
-    sample = labelled_sample(docs, known_labels(labels, "quality"), limit, seed)
-    encoded = batches.map_texts(encode, "array<float>").alias("bag")
-    rows = sample.select(F.xxhash64("text").alias("draw"), "label", encoded).toArrow().sort_by("draw")
+        bags = describe_passages(texts, passage_words)
+        firsts = batches.offsets_of(bags.sizes)
+        return batches.record(
+            features=pa.ListArray.from_arrays(firsts * _N_FEATURES, bags.features.ravel()),
+            words=pa.ListArray.from_arrays(batches.offsets_of(bags.n_words)[firsts], bags.words),
+            n_words=pa.ListArray.from_arrays(firsts, bags.n_words),
+        )
+
+    encoded = batches.map_texts(encode, "features array<float>, words array<smallint>, n_words array<long>")
+    rows = sample.select("draw", "label", encoded.alias("bag")).toArrow().sort_by("draw")
     generator = np.random.default_rng(seed)
-    parameters = initial_parameters(generator, _N_FEATURES)
     if not len(rows):
-        return QualityModel(passage_words, np.zeros(_N_FEATURES), np.ones(_N_FEATURES), parameters)
-
-    bags, targets = rows["bag"].combine_chunks(), rows["label"].to_numpy()
-    features = bags.flatten().to_numpy().reshape(-1, _N_FEATURES)
-    sizes = bags.value_lengths().to_numpy() // _N_FEATURES
-    starts = batches.offsets_of(sizes)
-    centre, spread = features.mean(axis=0, dtype=np.float64), features.std(axis=0) + 0.05
+        untrained = initial_parameters(generator, _N_FEATURES)
+        return QualityModel(passage_words, np.zeros(_N_FEATURES), np.ones(_N_FEATURES), untrained)
+    lists = rows["bag"].combine_chunks().flatten()
+    features, words, n_words = (field.flatten().to_numpy() for field in lists)
+    bags = Bags(features.reshape(-1, _N_FEATURES), lists[-1].value_lengths().to_numpy(), words, n_words)
+    return QualityModel(passage_words, *_fit(bags, rows["label"].to_numpy(), decoy_share, generator))
+
+
+def _fit(
+    bags: Bags, targets: np.ndarray, decoy_share: float, generator: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, Parameters]:
+    """The centre and the spread of the features, and the weights."""
+    parameters = initial_parameters(generator, _N_FEATURES)
+    first_passages, first_words = batches.offsets_of(bags.sizes), batches.offsets_of(bags.n_words)
+    centre, spread = bags.features.mean(axis=0, dtype=np.float64), bags.features.std(axis=0) + 0.05
+    decays = dict.fromkeys(parameters, _WEIGHT_DECAY) | {"embedding": _EMBEDDING_DECAY}
     optimiser = Adam(parameters)
     for step in range(_STEPS):
-        drawn = generator.integers(len(sizes), size=_BAGS_PER_STEP)
-        passages = (features[batches.ranges(starts[drawn], sizes[drawn])] - centre) / spread
-        *_, backward = forward(parameters, passages, sizes[drawn])
-        gradients = backward(targets[drawn])
-        decayed = {name: gradient + _WEIGHT_DECAY * parameters[name] for name, gradient in gradients.items()}
+        drawn = generator.integers(len(targets), size=_BAGS_PER_STEP)
+        sizes, is_decoy = bags.sizes[drawn], generator.random(len(drawn)) < decoy_share
+        passages = batches.ranges(first_passages[drawn], sizes)
+        n_words = bags.n_words[passages]
+        words = bags.words[batches.ranges(first_words[passages], n_words)]
+        replaced = is_decoy.repeat(sizes).repeat(n_words)
+        words[replaced] = generator.integers(1 << _WORD_BITS, size=replaced.sum())
+        shown = Bags((bags.features[passages] - centre) / spread, sizes, words, n_words)
+        gradients = forward(parameters, shown)[2](targets[drawn] * ~is_decoy)
+        decayed = {name: gradient + decays[name] * parameters[name] for name, gradient in gradients.items()}
         optimiser.step(decayed, _RATE * (1 - step / _STEPS))
-    return QualityModel(passage_words, centre, spread, parameters)
+    return centre, spread, parameters
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score`` from 0 to 1, the ``attention`` per passage, and ``predicted``: 1 from ``threshold``.
 
-    Every passage of a text counts. A null or empty text is one empty passage. Nothing is shuffled.
+    Every passage of a text counts. A null or empty text is one empty passage. Nothing is shuffled,
+    and a text is held whole in one task, at about 50 bytes of memory per byte.
     """
     scored = with_fields(docs, batches.map_texts(model.judge, "score double, attention array<float>"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -117,7 +156,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 def initial_parameters(generator: np.random.Generator, n_features: int) -> Parameters:
     """Random weights under which every document scores 0.5."""
     return {
-        "encoder": random_matrix(generator, n_features, _HIDDEN),
+        "embedding": np.zeros((_EMBEDDING, 1 << _WORD_BITS), np.float32),
+        "encoder": random_matrix(generator, n_features + _EMBEDDING, _HIDDEN),
         "encoder_bias": np.zeros(_HIDDEN),
         "content": random_matrix(generator, _HIDDEN, _ATTENTION),
         "gate": random_matrix(generator, _HIDDEN, _ATTENTION),
@@ -128,7 +168,7 @@ def initial_parameters(generator: np.random.Generator, n_features: int) -> Param
 
 
 def forward(
-    weights: Parameters, passages: np.ndarray, sizes: np.ndarray
+    weights: Parameters, bags: Bags
 ) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], Parameters]]:
     """Score bags of consecutive passages.
 
@@ -136,7 +176,12 @@ def forward(
         The bags' scores, the passages' attention, and a function from the bags' labels to the
         gradients of their mean cross-entropy.
     """
-    starts, bag = batches.offsets_of(sizes)[:-1], batches.owners_of(sizes)
+    starts, bag = batches.offsets_of(bags.sizes)[:-1], batches.owners_of(bags.sizes)
+    words, filled = bags.words.astype(np.intp), bags.n_words > 0
+    scale, wording = 1 / np.sqrt(np.maximum(bags.n_words, 1)), np.zeros((_EMBEDDING, len(filled)))
+    firsts = batches.offsets_of(bags.n_words)[:-1][filled]
+    wording[:, filled] = np.add.reduceat(weights["embedding"].take(words, axis=1), firsts, axis=1)
+    passages = np.column_stack([bags.features, (wording * scale).T])
     encoded = np.tanh(passages @ weights["encoder"] + weights["encoder_bias"])
     content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])
     salience = (content * gate) @ weights["attention"]
@@ -146,14 +191,17 @@ def forward(
     scores = sigmoid(pooled @ weights["classifier"] + weights["classifier_bias"])
 
     def backward(labels: np.ndarray) -> Parameters:
-        d_margin = (scores - labels) / len(sizes)
+        d_margin = (scores - labels) / len(scores)
         pull = attention * d_margin[bag]
         d_salience = pull * ((encoded - pooled[bag]) @ weights["classifier"])
         d_gated = d_salience[:, None] * weights["attention"]
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
         d_encoded = d_content @ weights["content"].T + d_gate @ weights["gate"].T
         d_input = (d_encoded + pull[:, None] * weights["classifier"]) * (1 - encoded**2)
+        d_wording = (weights["encoder"][-_EMBEDDING:] @ d_input.T) * scale
+        d_embedding = [np.bincount(words, row.repeat(bags.n_words), 1 << _WORD_BITS) for row in d_wording]
         return {
+            "embedding": np.array(d_embedding, weights["embedding"].dtype),
             "encoder": passages.T @ d_input,
             "encoder_bias": d_input.sum(axis=0),
             "content": encoded.T @ d_content,
@@ -166,8 +214,8 @@ def forward(
     return scores, attention, backward
 
 
-def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features for each passage, and the number of passages of each text.
+def describe_passages(texts: pa.Array, passage_words: int) -> Bags:
+    """Cut texts into passages of about ``passage_words`` words.
 
     The features are the shares of each kind of character, of each word length and of word n-grams
     that the text has used before, then the passage's length and its place in the text.
@@ -191,12 +239,14 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
 
     word_bytes = np.minimum(np.diff(batches.raw_bytes(words.values)[1]), _LONG_WORD)
     lengths = _shares(passage, word_bytes - 1, n_passages, _LONG_WORD)
-    repeats = [
-        np.bincount(passage, seen, n_passages) / np.maximum(n_words, 1) for seen in _repeats(words, place)
-    ]
+    encoded = words.values.dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    repeated = _repeats(numbers, words.owners, place)
+    repeats = [np.bincount(passage, seen, n_passages) / np.maximum(n_words, 1) for seen in repeated]
     depth = np.log1p(np.arange(n_passages) - np.repeat(firsts[:-1], sizes)) / 4
     features = np.column_stack([kinds, lengths, *repeats, n_words / passage_words, depth])
-    return np.sqrt(features, dtype=np.float32), sizes
+    hashes = (batches.hash_strings(encoded.dictionary) >> np.uint64(64 - _WORD_BITS)).astype(np.int16)
+    return Bags(np.sqrt(features, dtype=np.float32), sizes, hashes[numbers], n_words)
 
 
 def _shares(owners: np.ndarray, kinds: np.ndarray, n_owners: int, n_kinds: int) -> np.ndarray:
@@ -204,10 +254,9 @@ def _shares(owners: np.ndarray, kinds: np.ndarray, n_owners: int, n_kinds: int)
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def _repeats(words: batches.Words, place: np.ndarray) -> list[np.ndarray]:
+def _repeats(numbers: np.ndarray, owners: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
     """For each n from 1, whether the n-gram that ends at a word came earlier in the same text."""
-    numbers = words.values.dictionary_encode().indices.to_numpy()
-    grams, repeats = words.owners, []
+    grams, repeats = owners, []
     for back in range(_REPEAT_WORDS):
         earlier = np.where(place >= back, np.roll(numbers, back) + 1, 0)
         grams = pa.array(grams.astype(np.int64) << 32 | earlier).dictionary_encode().indices.to_numpy()

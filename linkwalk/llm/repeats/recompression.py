@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from linkwalk.llm import batches
 
@@ -48,8 +47,7 @@ class Symbols(NamedTuple):
 def name_words(words: pa.Array) -> np.ndarray:
     """A 64-bit name for each word."""
     encoded = words.dictionary_encode()
-    different = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, different), np.uint64)[encoded.indices.to_numpy()]
+    return batches.hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
 
 
 def recompress(words: np.ndarray, offsets: np.ndarray) -> Iterator[Symbols]:

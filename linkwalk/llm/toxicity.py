@@ -7,7 +7,7 @@ therefore trained on those positives and on unlabelled text, which holds toxic d
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,19 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.llm import batches
-from linkwalk.llm.columns import readable
-from linkwalk.llm.training import Adam, SampleLimit, known_labels, labelled_sample, sigmoid, text_sample
-from linkwalk.operators.skew import join_unique
-from linkwalk.runtime.lineage import discard, materialize
+from linkwalk.llm import batches, training
+from linkwalk.llm.training import Adam, SampleLimit, sigmoid
+from linkwalk.operators.skew import use_all_cores
+from linkwalk.runtime.lineage import discard
 
 _STEM_BYTES = np.arange(3, 9)
 _NO_STEM = 0
 # Occurrences are counted per this many words, and a short text is taken as half as many words longer.
 _RATE_WORDS = 200
-# What a feature needs to be kept: its G statistic, and the chance that a text which has it is toxic.
-_MIN_EVIDENCE, _MIN_POSTERIOR = 5.0, 0.5
-_STEPS, _RATE, _SPARSITY = 400, 0.1, 1e-5
+# The slope of the penalty at 0, in standard errors of the first gradient, and the weight that halves it.
+_PENALTY, _SMALL_WEIGHT = 1.5, 0.003
+_STEPS, _STEPS_PER_REVIEW, _RATE = 400, 80, 0.1
 
 
 @dataclass(frozen=True)
@@ -45,12 +44,53 @@ class ToxicityModel:
         return pa.array(sigmoid(margins))
 
 
+class Examples:
+    """A sparse matrix of sampled texts by all their ``features``, in the parts that tasks encoded."""
+
+    SCHEMA = "numbers binary, sizes binary, features binary, columns binary, rates binary"
+    _TYPES = (np.int64, np.int64, np.int64, np.int32, np.float16)
+
+    @classmethod
+    def encode(cls, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """One part, from texts with their ``number`` among the examples."""
+        owners, columns, rates, features = _feature_rates(rows["text"])
+        arrays = (rows["number"], np.bincount(owners, minlength=len(rows)), features, columns, rates)
+        packed = [[np.asarray(array, kind).tobytes()] for array, kind in zip(arrays, cls._TYPES, strict=True)]
+        return pa.record_batch(packed, [field.split()[0] for field in cls.SCHEMA.split(",")])
+
+    def __init__(self, parts: pa.Table):
+        self._parts = [
+            [np.frombuffer(value.as_buffer(), kind) for value, kind in zip(row, self._TYPES, strict=True)]
+            for row in zip(*parts.columns, strict=True)
+        ]
+        own = [part[2] for part in self._parts]
+        self.features, places = np.unique(np.concatenate(own), return_inverse=True)
+        self._places = np.split(places, np.cumsum([len(features) for features in own[:-1]]))
+
+    def totals(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
+        """Per feature, the sum over the examples of their factor times a power of its rate."""
+        sums = np.zeros(len(self.features))
+        for (numbers, sizes, _, columns, rates), places in zip(self._parts, self._places, strict=True):
+            terms = factors[numbers].repeat(sizes) * rates.astype(np.float32) ** power
+            sums[places] += np.bincount(columns, terms, len(places))
+        return sums
+
+    def entries(self, chosen: np.ndarray) -> Sequence[np.ndarray]:
+        """Examples, places among the chosen features and rates, in an order that the parts do not decide."""
+        found, place_among_chosen = [], np.cumsum(chosen) - 1
+        for (numbers, sizes, _, columns, rates), places in zip(self._parts, self._places, strict=True):
+            at = np.flatnonzero(chosen[places].take(columns))
+            found.append((numbers.repeat(sizes)[at], place_among_chosen[places[columns[at]]], rates[at]))
+        owners, columns, rates = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((columns, owners))
+        return owners[order], columns[order], rates[order].astype(float)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     prior: float | None = None,
     limit: SampleLimit = SampleLimit(),
-    max_features: int = 4096,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels.toxic`` confirms, and from all documents as unlabelled.
@@ -58,47 +98,36 @@ def train_toxicity(
     No text is ever used as a negative example. Labels with a null id or value are ignored, and an
     id with conflicting labels is toxic. Without a confirmed document the model finds nothing toxic.
     Copies count once, in both samples and in the prior, and a text is toxic if any copy is confirmed.
+    Every word and stem in the samples has a weight, and a penalty keeps those at 0 that tell nothing.
 
     Args:
         prior: The share of all different texts that are toxic; by default estimated from the labels.
         limit: The bound on each of the two samples.
-        max_features: How many of the words and stems that are enriched in positives get a weight.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    hashes = docs.select("doc_id", F.xxhash64(readable()).alias("text_hash"))
-    rated = materialize(_rated_texts(hashes, known_labels(labels, "toxic")))
-    positives = labelled_sample(docs, rated.where(F.col("label") == 1).distinct(), limit, seed)
-    unlabelled = text_sample(docs, limit, seed).withColumn("label", F.lit(0))
-    examples = materialize(positives.unionByName(unlabelled))
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        discard(rated)
-        discard(examples)
+    ledger = training.text_ledger(docs, seed, "doc_id")
+    texts = training.labelled_texts(ledger, training.known_labels(labels, "toxic"), "left")
+    is_confirmed = F.col("label").eqNullSafe(1)
+    n_toxic, n_rated, n_texts = texts.agg(F.count_if(is_confirmed), F.count("label"), F.count("*")).first()
+    positives, others = (training.draw_sample(texts.where(own), limit) for own in (is_confirmed, ~is_confirmed))
+    discard(ledger, texts)
+    if not len(positives):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    if prior is None:
-        prior = _estimate_prior(hashes, rated, sizes[0])
-    discard(rated)
-
-    features = _enriched_features(examples, sizes[1], sizes[0], prior, max_features)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        owners, columns, rates, _ = _feature_rates(texts, features)
-        return batches.lists_by_owner(owners, batches.record(column=columns, rate=rates), len(texts))
-
-    vector = batches.map_texts(encode, "array<struct<column: bigint, rate: double>>").alias("vector")
-    rows = examples.select("label", F.xxhash64("text").alias("draw"), vector).toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("draw", "ascending")])
-    discard(examples)
-    vectors, is_positive = rows["vector"].combine_chunks(), rows["label"].to_numpy() == 1
-    weights, bias = minimise_risk(vectors, is_positive, prior, len(features))
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    prior = prior or _estimate_prior(n_toxic, n_rated, n_texts, len(positives) + len(others))
+    rows = np.concatenate([positives["row"], others["row"]])
+    sample = training.fetch_texts(docs, pa.table({"row": rows, "number": np.arange(len(rows))}))
+    encoded = batches.map_chunks(use_all_cores(sample), "text", Examples.encode, Examples.SCHEMA)
+    is_positive = np.arange(len(rows)) < len(positives)
+    return minimise_risk(Examples(encoded.toArrow()), is_positive, prior, n_toxic / n_texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` upwards.
 
-    A null or empty text scores like one without any telling word. Nothing is shuffled.
+    A null or empty text scores like one without any telling word. Nothing is shuffled, and a text
+    is held whole in one task, at about 30 bytes of memory per byte.
     """
     scored = docs.withColumn("score", batches.map_texts(model.probabilities, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -124,69 +153,47 @@ def risk_slopes(
     return (negative - prior * positive) * slopes
 
 
-def minimise_risk(
-    vectors: pa.ListArray, is_positive: np.ndarray, prior: float, n_features: int
-) -> tuple[np.ndarray, float]:
-    """Sparse, non-negative weights and a bias, for examples given as lists of ``column`` and ``rate``."""
-    columns, rates = (field.to_numpy() for field in vectors.flatten().flatten())
-    owners = batches.owners_of(vectors.value_lengths().to_numpy())
-    shares = [members / members.sum() for members in (is_positive, ~is_positive)]
-    weights, bias = np.zeros(n_features), np.array([math.log(prior / (1 - prior))])
-    optimiser = Adam({"weights": weights, "bias": bias})
-    for step in range(_STEPS):
-        margins = bias + np.bincount(owners, weights[columns] * rates, len(vectors))
-        slopes = risk_slopes(margins, *shares, prior)
-        pull = np.bincount(columns, slopes[owners] * rates, n_features) + _SPARSITY
-        optimiser.step({"weights": pull, "bias": slopes.sum(keepdims=True)}, _RATE * (1 - step / _STEPS))
-        np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
-
-
-def _rated_texts(hashes: DataFrame, known: DataFrame) -> DataFrame:
-    """A ``label`` for each different labelled text, and the ``doc_id`` of its first confirmed copy."""
-    confirmed = F.min(F.when(F.col("label") == 1, F.col("doc_id"))).alias("doc_id")
-    copies = join_unique(hashes, known, ["doc_id"]).groupBy("text_hash")
-    return copies.agg(confirmed, F.max("label").alias("label")).drop("text_hash")
-
-
-def _estimate_prior(hashes: DataFrame, rated: DataFrame, n_unlabelled: int) -> float:
+def minimise_risk(examples: Examples, is_positive: np.ndarray, prior: float, confirmed: float) -> ToxicityModel:
+    """Non-negative weights under a logarithmic penalty, which barely shrinks those that pay, and a bias.
+
+    A weight at 0 stays there unless its gradient outweighs its penalty. So the steps pass over only
+    the other features, and all are reviewed at intervals for any that should join them.
+
+    Args:
+        confirmed: The share of all texts that is confirmed. The positives stand for that part of the
+            unlabelled text too, and the other examples for the rest, so neither adds sampling noise.
+    """
+    positive, rest = (members / max(members.sum(), 1) for members in (is_positive, ~is_positive))
+    unlabelled = confirmed * positive + (1 - confirmed) * rest
+    weights, bias = np.zeros(len(examples.features)), np.array([math.log(prior / (1 - prior))])
+    margins, costs = bias.repeat(len(is_positive)), unlabelled - 2 * prior * positive
+    penalties = _PENALTY * prior * (1 - prior) * np.sqrt(examples.totals(costs**2, power=2))
+    for first in range(0, _STEPS, _STEPS_PER_REVIEW):
+        free = (weights > 0) | (examples.totals(costs * sigmoid(margins) * sigmoid(-margins)) < -penalties)
+        (owners, columns, rates), own, penalty = examples.entries(free), weights[free], penalties[free]
+        optimiser = Adam({"weights": own, "bias": bias})
+        for step in range(first, first + _STEPS_PER_REVIEW):
+            margins = bias + np.bincount(owners, own[columns] * rates, len(is_positive))
+            slopes = risk_slopes(margins, positive, unlabelled, prior)
+            pull = np.bincount(columns, slopes[owners] * rates, len(own)) + penalty / (1 + own / _SMALL_WEIGHT)
+            optimiser.step({"weights": pull, "bias": slopes.sum(keepdims=True)}, _RATE * (1 - step / _STEPS))
+            np.maximum(own, 0, out=own)
+        weights[free] = own
+    return ToxicityModel(examples.features[weights > 0], weights[weights > 0], float(bias[0]))
+
+
+def _estimate_prior(n_toxic: int, n_rated: int, n_texts: int, n_unlabelled: int) -> float:
     """The toxic share of rated texts, raised by its sampling error: too low a prior lets the fit overfit.
 
     Labels that only ever confirm say nothing about that share, but do set a floor among all texts.
     """
-    n_toxic, n_rated = rated.agg(F.sum("label"), F.count("*")).first()
     if n_toxic == n_rated:
-        n_rated = max(hashes.select("text_hash").distinct().count(), n_toxic + 1)
+        n_rated = max(n_texts, n_toxic + 1)
     share = n_toxic / n_rated
     margin = 2 * math.sqrt(share * (1 - share) * (1 / n_rated + 1 / n_unlabelled))
     return max(share, min(share + margin, 1.25 * share, 0.45))
 
 
-def _enriched_features(
-    examples: DataFrame, n_positive: int, n_unlabelled: int, prior: float, most: int
-) -> np.ndarray:
-    """The features that several positives use, and most clearly more than unlabelled texts do."""
-
-    def add_up(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrivals:
-            for label in (0, 1):
-                for texts in batches.chunks(batch["text"].filter(pc.equal(batch["label"], label))):
-                    _, columns, rates, features = _feature_rates(texts)
-                    total = np.bincount(columns, rates, len(features)).astype(np.float64)
-                    users = np.bincount(columns, minlength=len(features)) * label
-                    sums = {"p": total * label, "u": total * (1 - label), "users": users}
-                    yield pa.record_batch({"feature": features, **sums})
-
-    partial = examples.mapInArrow(add_up, "feature bigint, p double, u double, users bigint")
-    totals = partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("p", "u", "users")))
-    p, u = F.col("p"), F.col("u") + 1e-9
-    pooled = (p + u) / (n_positive + n_unlabelled)
-    evidence = F.round(2 * (p * F.log(p / n_positive / pooled) + u * F.log(u / n_unlabelled / pooled)), 6)
-    telling = (F.col("users") > 1) & (prior * p / n_positive >= _MIN_POSTERIOR * u / n_unlabelled)
-    best = totals.where(telling & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature")
-    return np.sort(best.limit(most).select("feature").toArrow()["feature"].to_numpy())
-
-
 def _feature_rates(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """A sparse matrix as texts, columns and damped rates, and the columns' features; by default all."""
     words = batches.split_words(pc.utf8_lower(texts), batches.ALPHANUMERIC)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import readable
+from linkwalk.llm.columns import readable, row_draw, text_or_empty
+from linkwalk.operators.skew import join_unique
+from linkwalk.runtime.lineage import discard, materialize
 
 Parameters = dict[str, np.ndarray]
 
@@ -59,30 +63,60 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
-def labelled_sample(docs: DataFrame, known: DataFrame, limit: SampleLimit, seed: int) -> DataFrame:
-    """``text`` and ``label`` of a sample of the documents that ``known_labels`` covers."""
-    drawn = known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(limit.rows)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return text_sample(labelled, limit, seed, F.max("label").alias("label"))
+def text_ledger(docs: DataFrame, seed: int, *columns: Column | str) -> DataFrame:
+    """A narrow, kept row per document to draw samples from, so that texts are read only twice.
+
+    It has the given columns, the text's ``size`` and seeded hash ``draw``, and a hash of the ``row``.
+    """
+    draw, size = F.xxhash64(F.lit(seed), text_or_empty()), F.octet_length(text_or_empty())
+    return materialize(docs.select(*columns, draw.alias("draw"), size.alias("size"), row_draw().alias("row")))
+
+
+def different_texts(ledger: DataFrame, *summaries: Column, by: Sequence[str] = ()) -> DataFrame:
+    """One row of a ledger for each text, with ``summaries`` over its copies."""
+    return ledger.groupBy(*by, "draw", "size").agg(F.min("row").alias("row"), *summaries)
+
+
+def labelled_texts(ledger: DataFrame, known: DataFrame, how: str = "inner") -> DataFrame:
+    """The ``different_texts`` with their ``label``, 1 if any copy has it; with ``left``, also those without.
+
+    Labels of absent documents play no part.
+    """
+    labelled = join_unique(ledger, known, ["doc_id"], how)
+    return materialize(different_texts(labelled, F.max("label").alias("label")))
 
 
-def text_sample(docs: DataFrame, limit: SampleLimit, seed: int, *summaries: Column) -> DataFrame:
-    """As many different whole texts as the limit allows, in the order of a seeded hash.
+def draw_sample(texts: DataFrame, limit: SampleLimit) -> pa.Table:
+    """As many of the ``different_texts`` as the limit allows, in the order of their draws.
 
-    Copies count once, with ``summaries`` over their rows. Only the lowest hashes are ranked, from
-    a range that widens until it holds enough, so what is shuffled does not grow with the table.
+    A text that no longer fits is passed over, and later ones go on filling the bound. Only the lowest
+    draws are fetched, enough for twice the rows, so what is collected does not grow with the table.
     """
-    texts = docs.withColumn("text", readable())
-    draw, size = F.xxhash64(F.lit(seed), "text"), F.octet_length("text")
-    texts = texts.where(size <= limit.bytes)
-    share = (2 * limit.rows + 1) / max(docs.count(), 1)
-    while True:
-        lowest = texts.where(draw <= int(min(share, 1) * 2**64) - 2**63 - 1)
-        ranked = lowest.select(draw.alias("draw"), size.alias("size")).distinct().orderBy("draw")
-        first = ranked.limit(limit.rows).toArrow()
-        if len(first) == limit.rows or share >= 1:
-            break
-        share *= 8
-    fitting = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= limit.bytes]
-    chosen = texts.where(draw <= int(fitting[-1]) if len(fitting) else F.lit(False))
-    return chosen.groupBy("text").agg(*summaries) if summaries else chosen.select("text").distinct()
+    lowest = texts.where(F.col("draw") <= draw_bound(2 * limit.rows, texts.count())).toArrow().sort_by("draw")
+    chosen, room = [], limit.bytes
+    for at, size in enumerate(lowest["size"].to_pylist()):
+        if size <= room and len(chosen) < limit.rows:
+            chosen.append(at)
+            room -= size
+    return lowest.take(pa.array(chosen, pa.int64()))
+
+
+def draw_bound(n_wanted: int, n_texts: int) -> int:
+    """A draw at or below which, all but surely, ``n_wanted`` of ``n_texts`` lie, and not many more."""
+    share = min(1, (n_wanted + 7 * n_wanted**0.5 + 30) / max(n_texts, 1))
+    return int(share * 2**64) - 2**63 - 1
+
+
+def fetch_texts(docs: DataFrame, drawn: pa.Table) -> DataFrame:
+    """The drawn rows of a ledger, each with its whole ``text``."""
+    texts = docs.select(row_draw().alias("row"), "text")
+    found = texts.join(F.broadcast(docs.sparkSession.createDataFrame(drawn).limit(len(drawn))), "row")
+    return found.withColumn("text", readable()).distinct()
+
+
+def text_sample(docs: DataFrame, limit: SampleLimit, seed: int) -> DataFrame:
+    """As many different whole texts as the limit allows, drawn by a seeded hash."""
+    ledger = text_ledger(docs, seed)
+    drawn = draw_sample(different_texts(ledger), limit)
+    discard(ledger)
+    return fetch_texts(docs, drawn).select("text")

@@ -1,12 +1,17 @@
 """Toxicity and quality: gradients, held-out accuracy, and that held-out labels affect nothing."""
 
+import math
 import random
+import re
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from linkwalk.llm import quality, queries
+from linkwalk.llm import quality, queries, toxicity, training
 from linkwalk.llm.toxicity import risk_slopes, score_toxicity, train_toxicity
 from linkwalk.llm.training import SampleLimit, sigmoid, text_sample
 from tests import brute_force as plain
@@ -93,13 +98,15 @@ def test_the_risk_is_descended_unless_its_negative_part_is_below_zero():
 def test_gated_attention_has_the_right_gradients():
     draw = np.random.default_rng(0)
     weights = {name: draw.normal(0, 0.4, w.shape) for name, w in quality.initial_parameters(draw, 5).items()}
-    passages, sizes, labels = draw.normal(size=(8, 5)), np.array([1, 4, 3]), np.array([1, 0, 1])
+    n_words, labels = np.array([0, *[4000] * 7]), np.array([1, 0, 1])
+    words = draw.integers(weights["embedding"].shape[1], size=n_words.sum())
+    bags = quality.Bags(draw.normal(size=(8, 5)), np.array([1, 4, 3]), words, n_words)
 
     def loss():
-        scores, *_ = quality.forward(weights, passages, sizes)
+        scores, *_ = quality.forward(weights, bags)
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    assert_gradients(loss, weights, quality.forward(weights, passages, sizes)[2](labels))
+    assert_gradients(loss, weights, quality.forward(weights, bags)[2](labels))
 
 
 def test_attention_finds_the_one_spoiled_passage(spark):
@@ -119,11 +126,103 @@ def test_attention_finds_the_one_spoiled_passage(spark):
 
 def test_a_text_has_the_same_passages_in_any_batch(corpus):
     texts = [row[1] or "" for row in corpus["documents"][-20:]]
-    alone = [quality.describe_passages(pa.array([text]), 40)[0] for text in texts]
-    assert np.array_equal(quality.describe_passages(pa.array(texts), 40)[0], np.concatenate(alone))
+    alone = [quality.describe_passages(pa.array([text]), 40) for text in texts]
+    for together, *apart in zip(quality.describe_passages(pa.array(texts), 40), *alone, strict=True):
+        assert np.array_equal(together, np.concatenate(apart))
 
 
 def test_a_sample_keeps_within_both_bounds_and_counts_copies_once(spark):
     docs = texts_table(spark, [f"{number % 50:010}" for number in range(300)] + ["x" * 1000])
     sizes = [text_sample(docs, SampleLimit(*limit), 0).count() for limit in ((7, 999), (99, 125), (99, 999))]
     assert sizes == [7, 12, 50]
+
+
+def test_texts_that_no_longer_fit_do_not_end_a_sample(spark):
+    docs = texts_table(spark, [f"{number:0{600 if number < 20 else 4}}" for number in range(100)])
+    assert text_sample(docs, SampleLimit(99, 1000), 0).count() == 81
+
+
+def test_labels_of_absent_documents_take_no_place_in_a_sample(spark):
+    ledger = training.text_ledger(texts_table(spark, map(str, range(1000))), 0, "doc_id")
+    known = training.known_labels(spark.range(1_000_000).selectExpr("id AS doc_id", "1 AS good"), "good")
+    assert len(training.draw_sample(training.labelled_texts(ledger, known), SampleLimit())) == 1000
+
+
+def test_fifteen_hundred_different_insults_are_all_learned(spark):
+    draw = random.Random(0)
+    # Random letters stand in for insults.
+    insults = ["".join(draw.choices("bcdfgjkmpqvwxz", k=8)) for _ in range(1500)]
+
+    def texts(words):
+        return [f"{prose(draw, 20)} {word} {prose(draw, 20)}" for word in words]
+
+    docs = texts_table(spark, texts(insults * 4 + [""] * 24_000))
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 6000) AS toxic"))
+    toxic, clean = (model.probabilities(pa.array(texts(own))).to_numpy() for own in (insults, [""] * 1500))
+    assert (toxic >= 0.5).mean() > 0.98 and clean.max() < 0.5
+
+
+def test_toxicity_scores_follow_from_plain_counts_of_words_and_stems(spark, corpus):
+    docs = table(spark, "documents", corpus["documents"])
+    model = train_toxicity(docs, table(spark, "labels", corpus["labels"]))
+    weights, expected = dict(zip(model.features.tolist(), model.weights, strict=True)), []
+    texts = [re.findall(rb"[a-z0-9\x80-\xff]+", (row[1] or "").lower().encode()) for row in corpus["documents"]]
+    vocabulary, weight_of = sorted(set().union(*texts)), {}
+    for word, hashes in zip(vocabulary, toxicity._hash_stems(pa.array(vocabulary)).tolist(), strict=True):
+        names = [*(word[:n] + b"-" if n < len(word) else None for n in range(3, 9)), word]
+        weight_of |= {name: weights.get(own, 0) for name, own in zip(names, hashes, strict=True)}
+    for (doc_id, *_), words in zip(corpus["documents"], texts, strict=True):
+        counts = Counter([*words, *(word[:n] + b"-" for word in words for n in range(3, min(9, len(word))))])
+        margin = sum(weight_of[name] * math.log1p(200 * n / (len(words) + 100)) for name, n in counts.items())
+        expected.append((doc_id, 1 / (1 + math.exp(-model.bias - margin))))
+    assert_rows(score_toxicity(docs, model).select("doc_id", "score"), expected)
+
+
+@pytest.fixture(scope="module")
+def rater(spark, supplied):
+    docs, labels = (queries.read_table(spark, supplied, name) for name in ("documents", "labels"))
+    return quality.train_quality(docs.where("doc_id % 4 > 0"), labels)
+
+
+def test_random_letters_in_the_shape_of_good_prose_are_rated_low(rater, supplied):
+    good = {n for n, is_good, _ in plain.table(supplied, "labels") if is_good and n % 4 == 0}
+    texts, draw = [row[1] for row in plain.table(supplied, "documents") if row[0] in good], random.Random(0)
+    scrambled = [re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), text) for text in texts]
+    passed = [(rater.judge(pa.array(own)).field("score").to_numpy() >= 0.3).mean() for own in (texts, scrambled)]
+    assert passed[0] > 0.9 and passed[1] < 0.1
+
+
+def plain_passages(text, size):
+    """The figures and the words of each passage."""
+    matches = list(re.finditer(rb"\S+", text))
+    words, n_passages = [match[0].lower() for match in matches], max(1, (len(matches) + size // 2) // size)
+    cuts = [0, *(match.start() for match in matches[size : n_passages * size : size]), len(text)]
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation]
+    seen = set()
+    for number in range(n_passages):
+        places = range(number * size, len(words) if number == n_passages - 1 else (number + 1) * size)
+        span, repeats = text[cuts[number] : cuts[number + 1]], Counter()
+        known = [sum(chr(byte) in kind for byte in span) for kind in kinds]
+        for gram in ((n, *words[max(0, at - n) : at + 1]) for at in places for n in range(4)):
+            repeats[gram[0]] += gram in seen
+            seen.add(gram)
+        lengths = [sum(min(len(words[at]), 12) == n for at in places) for n in range(1, 13)]
+        figures = [n / max(len(span), 1) for n in (len(span) - sum(known), *known)]
+        figures += [n / max(len(places), 1) for n in (*lengths, *(repeats[n] for n in range(4)))]
+        yield np.sqrt([*figures, len(places) / size, math.log1p(number) / 4]), [words[at] for at in places]
+
+
+def test_quality_scores_follow_from_a_plain_pass_over_the_passages(spark, rater, corpus):
+    rows, weights, expected = [row for row in corpus["documents"][-30:] if row[0] != 1006], rater.parameters, []
+    for doc_id, text, *_ in rows:
+        encoded, saliences = [], []
+        for figures, words in plain_passages((text or "").encode(), rater.passage_words):
+            wording = weights["embedding"][:, [xxh3_64_intdigest(word) >> 51 for word in words]].sum(axis=1)
+            passage = np.append((figures - rater.centre) / rater.spread, wording / max(len(words), 1) ** 0.5)
+            encoded.append(np.tanh(passage @ weights["encoder"] + weights["encoder_bias"]))
+            gated = np.tanh(encoded[-1] @ weights["content"]) / (1 + np.exp(-encoded[-1] @ weights["gate"]))
+            saliences.append(math.exp(gated @ weights["attention"]))
+        margin = np.average(encoded, 0, saliences) @ weights["classifier"] + weights["classifier_bias"][0]
+        expected.append((doc_id, 1 / (1 + math.exp(-margin))))
+    scored = quality.score_quality(table(spark, "documents", rows), rater)
+    assert_rows(scored.select("doc_id", "score"), expected, rel=1e-4)

@@ -1,5 +1,6 @@
 """Phrase counts against substring search, and accuracy on held-out texts."""
 
+import math
 import random
 import re
 
@@ -10,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkwalk.llm import queries
-from linkwalk.llm.language import LanguageModel, SuffixAutomaton, train_languages
+from linkwalk.llm.language import LanguageModel, SuffixAutomaton, identify_languages, train_languages
 from tests import brute_force as plain
-from tests.compare import rows_of
-from tests.llm.corpus import in_fold, prose, table, texts_table
+from tests.compare import assert_rows, rows_of
+from tests.llm.corpus import in_fold, prose, table, texts_table, write_corpus
 
 
 def greedy_phrases(specimen, text):
@@ -78,3 +79,31 @@ def test_copies_take_one_place_among_the_passages_of_a_language(spark):
 def test_too_many_languages_are_refused_rather_than_dropped(spark, corpus):
     with pytest.raises(ValueError, match="more than 2 languages"):
         train_languages(table(spark, "documents", corpus["documents"]), max_languages=2)
+
+
+def test_a_long_text_teaches_its_start_and_its_end(spark):
+    text = f"alpha {prose(random.Random(0), 50_000)} omega"
+    model = train_languages(texts_table(spark, [text]))
+    assert model.automata["en"].specimen_bytes == len(text)
+    assert model.phrases(pa.array(["alpha", "omega"])).tolist() == [[1], [1]]
+
+
+def test_scores_follow_from_a_plain_parse_of_the_training_texts(spark, corpus):
+    rows, unseen = corpus["documents"][:60], corpus["documents"][60:80]
+    letters = {text: re.sub("[^a-zü]+", " ", text).encode().decode("latin-1") for _, text, *_ in rows + unseen}
+    specimens = {
+        lang: " ".join(map(letters.get, sorted(row[1] for row in rows if row[2] == lang))) for lang in ("de", "en")
+    }
+    expected = []
+    for doc_id, text, *_ in unseen:
+        bits = [greedy_phrases(own, letters[text]) * (math.log2(len(own) + 1) + 8) for own in specimens.values()]
+        odds = sum(2 ** ((min(bits) - own) / math.sqrt(1 + min(bits))) for own in bits)
+        expected.append((doc_id, list(specimens)[np.argmin(bits)], 1 / odds))
+    found = identify_languages(table(spark, "documents", unseen), train_languages(table(spark, "documents", rows)))
+    assert_rows(found.select("doc_id", "lang_pred", "score"), expected)
+
+
+def test_held_out_languages_change_nothing(spark, corpus, corpus_folder, tmp_path):
+    changed = [(n, text, "zz" if in_fold(n, 4, 2) else lang, None) for n, text, lang, _ in corpus["documents"]]
+    rows = rows_of(queries.languages(spark, write_corpus(tmp_path, documents=changed)))
+    assert_rows(queries.languages(spark, corpus_folder), rows)
