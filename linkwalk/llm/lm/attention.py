@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
 
@@ -21,11 +22,13 @@ from linkwalk.llm.training import Adam, Parameters
 from linkwalk.operators.skew import join_unique
 from linkwalk.runtime.lineage import materialize
 
-_WINDOWS_PER_BATCH = 384
+# The packed subwords in one group of texts, and the steps of descent into which every group is cut.
+_GROUP_BYTES, _STEPS_PER_GROUP = 2 << 20, 160
+_GROUPS_PER_TASK = 8
+# Weights are averaged as whole multiples of this, so that their sum does not depend on its order.
+_WEIGHT_UNIT = 2.0**-24
 # An odd number keeps the rows of an activation from competing for the same cache lines.
 _WINDOWS_SCORED_AT_ONCE = 385
-# With little text, smaller batches make sure that a task still takes this many steps.
-_MIN_STEPS = 48
 _RATE = 0.03
 _STEPS_TO_HALVE_RATE = 300
 
@@ -72,15 +75,16 @@ def train_attention_model(
     encoded: DataFrame,
     vocabulary: Subwords,
     shape: Architecture = Architecture(),
-    phases: Sequence[float] = (1, 7, 56),
+    phases: Sequence[float] = (1, 3, 12, 16, 16, 16),
     seed: int = 0,
 ) -> AttentionModel:
     """Train for one epoch over every token of every text, by local descent and averaging.
 
-    In each phase, all tasks start from the same weights and learn from their own texts, and Spark
-    averages the results by tokens seen. The short first phases bring the tasks into one basin,
-    where averages are good. The weights depend slightly on how the texts are partitioned. Without
-    any text the model stays untrained, and its scores are still finite.
+    A hash of each row decides its phase, its group there and its place in the group. In a phase, all
+    groups start from the same weights and learn from their own texts, and Spark averages the results
+    by tokens seen. The short first phases bring the groups into one basin, where averages are good.
+    The weights do not depend on how the texts are partitioned. Without any text the model stays
+    untrained, and its scores are still finite.
 
     Args:
         phases: The relative shares of the texts that the phases learn from.
@@ -90,11 +94,14 @@ def train_attention_model(
     model = AttentionModel(shape, classes, shape.initial_parameters(np.random.default_rng(seed)))
     # Descent needs the classes of tokens but not their far larger table of shares.
     light = replace(classes, log_share=classes.log_share[:0], log_total=classes.log_total[:0])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20) * sum(phases)
-    for low, high in pairwise([0, *accumulate(phases)]):
-        texts = encoded.where((draw >= low) & (draw < high))
+    drawn = encoded.select(F.xxhash64(F.lit(seed), "doc_id", "subwords").alias("draw"), "subwords")
+    (n_bytes,) = drawn.agg(F.sum(F.octet_length("subwords") + 2 * shape.window)).first()
+    turn = F.shiftrightunsigned("draw", 44) / (1 << 20) * sum(phases)
+    for phase, (low, high) in enumerate(pairwise([0, *accumulate(phases)])):
+        texts = drawn.where((turn >= low) & (turn < high))
+        n_groups = max(1, math.ceil((n_bytes or 0) * (high - low) / sum(phases) / _GROUP_BYTES))
         start = batches.share(encoded.sparkSession, replace(model, classes=light))
-        model = replace(model, parameters=_average_descent(texts, start, seed) or model.parameters)
+        model = replace(model, parameters=_average_descent(texts, n_groups, start, phase) or model.parameters)
         start.destroy()
     return replace(model, gains=gains)
 
@@ -104,7 +111,8 @@ def score_texts(encoded: DataFrame, model: AttentionModel) -> DataFrame:
 
     Windows overlap, and each token is scored once, in the window that shows it the most context.
     A null or empty text is scored as its end alone. Pairs with a rare token are joined to the
-    model's table of them, which may be of any size.
+    model's table of them, which may be of any size. A text is held whole in one task, at about 50
+    bytes of memory per subword.
     """
     shared = batches.share(encoded.sparkSession, replace(model, gains=None))
     returns = "n_subwords bigint, score double, rare_pairs array<bigint>"
@@ -127,35 +135,31 @@ def _examples(model: AttentionModel, following: np.ndarray, sizes: np.ndarray) -
     return windows, true_classes, places
 
 
-def _descend(model: AttentionModel, chunks: Iterator[pa.Array], seed: int) -> tuple[Parameters, int]:
-    """One task's pass over its texts: the weights that it ends with, and the tokens that it saw."""
+def _descend(model: AttentionModel, packed: pa.Array, phase: int) -> tuple[Parameters, int]:
+    """One group's pass over its texts: the weights that it ends with, and the tokens that it saw."""
     weights = {name: array.copy() for name, array in model.parameters.items()}
-    optimiser, generator = Adam(weights), np.random.default_rng(seed)
-    n_tokens = n_steps = 0
-    for packed in chunks:
-        ids, sizes = unpack(packed, model.classes.end_id)
-        windows, true_classes, _ = _examples(model, model.classes.number_of_id.take(ids), sizes)
-        n_batches = max(-(-len(windows) // _WINDOWS_PER_BATCH), min(_MIN_STEPS - n_steps, len(windows)))
-        for batch in np.array_split(generator.permutation(len(windows)), n_batches):
-            _, backward = forward(model.shape, weights, windows[batch])
-            rate = _RATE / (1 + n_steps / _STEPS_TO_HALVE_RATE)
-            optimiser.step(backward(true_classes[batch].ravel()), rate)
-            n_steps += 1
-        n_tokens += len(ids)
-    return weights, n_tokens
-
-
-def _average_descent(texts: DataFrame, start: Broadcast, seed: int) -> Parameters | None:
-    def learn(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (chunk for batch in arrivals for chunk in batches.chunks(batch["subwords"]))
-        weights, n_tokens = _descend(start.value, chunks, seed)
-        if n_tokens:
-            values = np.concatenate([array.ravel() for array in weights.values()])
-            places, seen = np.arange(len(values)), np.full(len(values), n_tokens)
-            yield pa.record_batch({"place": places, "value": values, "n_tokens": seen})
-
-    results = texts.select("subwords").mapInArrow(learn, "place bigint, value float, n_tokens bigint")
-    mean = F.sum(F.col("value").cast("double") * F.col("n_tokens")) / F.sum("n_tokens")
+    ids, sizes = unpack(packed, model.classes.end_id)
+    windows, true_classes, _ = _examples(model, model.classes.number_of_id.take(ids), sizes)
+    optimiser, order = Adam(weights), np.random.default_rng(phase).permutation(len(windows))
+    parts = np.array_split(order, _STEPS_PER_GROUP)
+    for step, batch in enumerate(filter(len, parts), phase * _STEPS_PER_GROUP):
+        _, backward = forward(model.shape, weights, windows[batch])
+        optimiser.step(backward(true_classes[batch].ravel()), _RATE / (1 + step / _STEPS_TO_HALVE_RATE))
+    return weights, len(ids)
+
+
+def _average_descent(texts: DataFrame, n_groups: int, start: Broadcast, phase: int) -> Parameters | None:
+    def learn(group: pa.Table) -> pa.Table:
+        weights, n_tokens = _descend(start.value, group.sort_by("draw")["subwords"].combine_chunks(), phase)
+        units = (np.concatenate([array.ravel() for array in weights.values()]) / _WEIGHT_UNIT).astype(np.int64)
+        seen = np.full(len(units), n_tokens)
+        return pa.table({"place": np.arange(len(units)), "amount": units * seen, "n_tokens": seen})
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    grouped = texts.withColumn("group", F.pmod("draw", F.lit(n_groups)).cast("int"))
+    dealt = grouped.repartitionById(max(min(n_groups, cores), n_groups // _GROUPS_PER_TASK), "group")
+    results = dealt.groupBy("group").applyInArrow(learn, "place bigint, amount bigint, n_tokens bigint")
+    mean = F.sum(F.col("amount").cast("decimal(28, 0)")).cast("double") / F.sum("n_tokens") * _WEIGHT_UNIT
     means = results.groupBy("place").agg(mean.cast("float").alias("value")).toArrow().sort_by("place")
     if not len(means):
         return None

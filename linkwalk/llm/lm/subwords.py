@@ -29,6 +29,8 @@ class Subwords:
     @classmethod
     def load(cls, path: str | None = None) -> Subwords:
         """Read a ``.tiktoken`` rank file; by default the multilingual one in ``TOKENIZER_DIR``."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a rank file, or set TOKENIZER_DIR to the folder with {DEFAULT_RANKS}")
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes())
 
     @cached_property

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from linkwalk.llm import queries
+from linkwalk.llm.lm import attention
 from linkwalk.llm.lm.attention import score_texts, train_attention_model
 from linkwalk.llm.lm.encoding import encode_corpus
 from linkwalk.llm.lm.network import STEPS_PER_NAT, Architecture, class_cells, fast_exp, forward
@@ -146,3 +147,49 @@ def test_the_quick_exponential_is_close_and_masks_exactly():
     values = np.linspace(-40, 40, 1001, dtype=np.float32)
     assert fast_exp(values * STEPS_PER_NAT, 1.0) == pytest.approx(np.exp(values + 1), rel=0.062, abs=0)
     assert not fast_exp(values * STEPS_PER_NAT, -np.inf).any()
+
+
+def plain_score(model, training, ids):
+    """A text's log10 probability, token by token, from the weights and from pair counts made here."""
+    shape, end = model.shape, model.classes.end_id
+    weights = {name: array.astype(float) for name, array in model.parameters.items()}
+    class_of = model.classes.class_of[model.classes.number_of_id]
+    pairs = Counter(pair for own in training for pair in pairwise([end, *own, end]))
+    frequency = np.bincount([token for own in training for token in [*own, end]]) + 0.01
+
+    def softmax(logits):
+        """With the exponential drawn straight between whole powers of two."""
+        whole, part = np.divmod(logits / math.log(2), 1)
+        return 2**whole * (1 + part) / (2**whole @ (1 + part))
+
+    margin, total = shape.window - shape.stride, 0.0
+    inputs = weights["embedding"][model.classes.number_of_id[[end] * (margin + 1) + ids]]
+    for at, (previous, token) in enumerate(pairwise([end, *ids, end])):
+        seen = inputs[at - at % shape.stride : at + margin + 1]
+        shares = softmax(seen @ weights["query"] @ seen[-1] + weights["distance"][: len(seen)][::-1])
+        hidden = weights["hidden"] @ np.append(seen[-1], shares @ seen) + weights["hidden_bias"].ravel()
+        of_class = softmax(weights["output"] @ hidden.clip(0))[class_of[token]]
+        prior = 20 * frequency[token] / frequency[class_of == class_of[token]].sum()
+        rivals = sum(n for (a, b), n in pairs.items() if a == previous and class_of[b] == class_of[token])
+        total += math.log10(of_class * (pairs[previous, token] + prior) / (rivals + 20))
+    return total
+
+
+def test_scores_equal_a_plain_pass_and_do_not_depend_on_partitions(spark, corpus, monkeypatch):
+    monkeypatch.setattr(attention, "_GROUP_BYTES", 8_000)
+    rows, vocabulary = corpus["documents"][:60] + ODD_DOCUMENTS[:5], Subwords.load()
+    docs = table(spark, "documents", rows)
+    encoded = encode_corpus(docs, vocabulary, count_words(docs))
+    shape, training = Architecture(n_tokens=40), encoded.where("doc_id < 56")
+    model, again = (train_attention_model(training.repartition(n), vocabulary, shape, (1, 3)) for n in (1, 16))
+    assert all(np.array_equal(array, again.parameters[name]) for name, array in model.parameters.items())
+
+    ids = [vocabulary.encoding.encode("".join(f" {word}" for word in words_of(row[1]))) for row in rows]
+    expected = [(row[0], plain_score(model, ids[:56], own)) for row, own in zip(rows[54:], ids[54:], strict=True)]
+    assert_rows(score_texts(encoded.where("doc_id >= 54"), model).select("doc_id", "score"), expected, rel=1e-4)
+
+
+def test_a_missing_vocabulary_says_what_to_set(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        Subwords.load()
