@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
-from linkwalk.llm.columns import free_name, readable
+from linkwalk.llm.columns import free_name, readable, row_identity, with_fields
 from linkwalk.llm.histogram import count_cells, locate, rank_among
-from linkwalk.runtime.lineage import discard, materialize
+from linkwalk.llm.sieve import join_sparse
+from linkwalk.runtime.lineage import GrowingTable, discard, materialize
 
 # Each cursor scans a stretch of this many words, and all cursors of a chunk move together.
 _STRETCH = 96
 _ITEM_OVERHEAD_BYTES = 16
+_BLOCKS_PER_SCAN = 16
+_HITS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -32,6 +35,7 @@ def find_contamination(
     window: int = 13,
     min_percent: int = 5,
     block_bytes: int = 4 << 20,
+    scan_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie inside an occurrence of a benchmark window.
 
@@ -40,39 +44,39 @@ def find_contamination(
     sorted) and ``contaminated``: at least one word and ``min_percent`` of all words are hit.
 
     Null and empty texts have no words, in either table. An item id that repeats is listed once;
-    an item without an id marks words but is not listed. Without items nothing is hit.
+    an item without an id marks words but is not listed. Without items nothing is hit. A text is held
+    whole in one task, at about 10 bytes of memory per byte.
 
     Args:
         benchmark: Items with ``item_id`` and ``text``.
-        block_bytes: The benchmark text that is indexed and broadcast at once, give or take an
-            item. A larger benchmark takes one pass per block. Documents are never shuffled.
+        block_bytes: The benchmark text that is indexed and broadcast at once, give or take an item.
+        scan_bytes: Blocks are searched in one scan of the documents until their indexes measure this
+            much. Between scans only the hits are kept, and no text is written.
     """
     if window < 1 or block_bytes < 1:
         raise ValueError("window and block_bytes must be positive")
-    found = free_name(docs, "found")
-    marked = docs.withColumns(
-        {"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")}
-    )
-    kept = marked
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        if number:
-            marked = materialize(marked)
-            discard(kept)
-            kept = marked
-        index = batches.share(docs.sparkSession, BenchmarkIndex.build(items, window))
-        marked = marked.withColumn(found, _search(index))
-        so_far = {name: F.array_union(name, F.col(found)[name]) for name in ("hit_words", "item_ids")}
-        marked = marked.withColumns({"n_words": F.col(found)["n_words"], **so_far}).drop(found)
-
+    row, earlier = free_name(docs, "row"), free_name(docs, "earlier")
+    keyed, hits = docs.withColumn(row, row_identity()), GrowingTable()
+    indexes, held, n_scans = [], 0, 0
+    for items in _item_blocks(benchmark, block_bytes):
+        if indexes and (held >= scan_bytes or len(indexes) == _BLOCKS_PER_SCAN):
+            hits.append(_with_hits(keyed, indexes).where(F.size("hit_words") > 0).select(row, *_HITS))
+            for searched in indexes:
+                searched.destroy()
+            indexes, held, n_scans = [], 0, n_scans + 1
+        index = BenchmarkIndex.build(items, window)
+        indexes.append(batches.share(docs.sparkSession, index))
+        held += index.n_bytes
+
+    if n_scans:
+        gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in _HITS))
+        keyed = join_sparse(keyed, hits.read().groupBy(row).agg(gathered.alias(earlier)), [row])
+        marked = _with_hits(keyed, indexes, F.col(earlier)).drop(row, earlier)
+    else:
+        marked = _with_hits(docs, indexes)
     n_hit = F.size("hit_words").cast("long")
-    return marked.withColumns(
-        {
-            "hit_words": F.sort_array("hit_words"),
-            "item_ids": F.sort_array("item_ids"),
-            "n_hit": n_hit,
-            "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")),
-        }
-    )
+    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
+    return marked.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
 @dataclass(frozen=True)
@@ -167,6 +171,11 @@ class BenchmarkIndex:
             tables.append(PatternTable.build(windows, np.repeat(members, n_windows)))
         return cls(encoded.dictionary, items["item_id"].combine_chunks(), tables)
 
+    @property
+    def n_bytes(self) -> int:
+        arrays = (np.asarray(field) for table in self.tables for field in vars(table).values())
+        return self.vocabulary.nbytes + self.item_ids.nbytes + sum(array.nbytes for array in arrays)
+
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text: its number of words, the words that are hit and the items that hit them."""
         words = batches.split_words(texts, batches.ALPHANUMERIC)
@@ -195,6 +204,16 @@ class BenchmarkIndex:
         )
 
 
+def _with_hits(docs: DataFrame, indexes: list[Broadcast], *earlier: Column) -> DataFrame:
+    """Add ``n_words``, and the hits of some blocks merged with earlier ones."""
+    found = {free_name(docs, f"found{number}"): _search(index) for number, index in enumerate(indexes)}
+    parts = [*map(F.col, found), *earlier]
+    lists = {name: F.flatten(F.array_compact(F.array(*(part[name] for part in parts)))) for name in _HITS}
+    merged = [F.sort_array(F.array_distinct(values)).alias(name) for name, values in lists.items()]
+    hits = F.struct(parts[0]["n_words"].alias("n_words"), *merged)
+    return with_fields(docs.withColumns(found), hits).drop(*found)
+
+
 def _search(index: Broadcast) -> Column:
     returns = "n_words bigint, hit_words array<int>, item_ids array<string>"
     return batches.map_texts(lambda texts: index.value.search(texts), returns, chunk_bytes=2 << 20)

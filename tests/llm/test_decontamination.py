@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from linkwalk.llm import queries
 from linkwalk.llm.decontamination import BenchmarkIndex, find_contamination
+from linkwalk.runtime.lineage import GrowingTable
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, table, texts_table
 
@@ -67,3 +68,12 @@ def test_a_twentieth_is_the_threshold(spark):
 def test_a_benchmark_in_several_blocks_gives_the_same_result(spark, corpus):
     docs, items = (table(spark, name, corpus[name]) for name in ("documents", "benchmark"))
     assert_rows(find_contamination(docs, items, block_bytes=400), rows_of(find_contamination(docs, items)))
+
+
+def test_between_scans_only_hits_are_written(spark, as_if_large, corpus, monkeypatch):
+    written, append = [], GrowingTable.append
+    monkeypatch.setattr(GrowingTable, "append", lambda own, rows: written.append(rows.columns) or append(own, rows))
+    docs, items = (table(spark, name, corpus[name]) for name in ("documents", "benchmark"))
+    in_scans = find_contamination(docs, items, block_bytes=200, scan_bytes=1)
+    assert len(written) >= 4 and all(columns == ["_row", "hit_words", "item_ids"] for columns in written)
+    assert_rows(in_scans, rows_of(find_contamination(docs, items)))
