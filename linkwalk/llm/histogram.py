@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import long_array
+from linkwalk.llm.columns import let, long_array
 
 MAX_KEY = 2**63 - 1
 _PROBES_PER_PASS = 4096
+#: With up to this many targets, a pass collects no more rows than with one. ``subdivide`` cuts finer.
+MAX_SPLITTERS = _PROBES_PER_PASS // 8
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,17 @@ def rank_among(key: Column, boundaries: Sequence[int]) -> Column:
     return F.aggregate(long_array(steps).cast("array<int>"), F.lit(0), advance)
 
 
+def subdivide(part: Column, key: Column, lows: Sequence[int], highs: Sequence[int], n_pieces: int) -> Column:
+    """Number finer parts in key order, by cutting each part's keys from low to high into equal spans."""
+
+    def piece(number: Column) -> Column:
+        low, high = (long_array(ends)[number].cast("decimal(20, 0)") for ends in (lows, highs))
+        inside = F.greatest(F.least(key, high), low) - low
+        return number * n_pieces + F.call_function("div", inside * n_pieces, high - low + 1).cast("int")
+
+    return part if n_pieces == 1 else let(part, piece)
+
+
 def count_cells(ledger: DataFrame, probes: Sequence[int] = ()) -> list[Cell]:
     """The non-empty cells that sorted probes cut the keys into. No probes give the grand totals."""
     totals = ledger.groupBy(rank_among(F.col("key"), probes).alias("cell")).agg(

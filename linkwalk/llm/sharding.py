@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwalk.llm.columns import free_name, let, long_array, row_draw, text_or_empty
-from linkwalk.llm.histogram import MAX_KEY, Cell, count_cells, locate, rank_among
+from linkwalk.llm.histogram import MAX_KEY, MAX_SPLITTERS, Cell, count_cells, locate, rank_among, subdivide
 from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
 
 #: What a record takes besides its text.
@@ -60,7 +60,9 @@ def shard_documents(
 
     Shards are consecutive key ranges. Their boundaries come from exact byte counts on a narrow
     copy of keys and sizes, so the documents themselves are exchanged only once. A large shard is
-    cut into parts in the same way, and no task sorts much more than ``part_bytes``.
+    cut into parts in the same way, and no task sorts much more than ``part_bytes``. Beyond a few
+    hundred parts, each is cut further into equal spans of keys, whose running totals stay in a table,
+    so what is collected does not grow with the data.
 
     A null text has size 16. Rows with the same key go by a hash of ``doc_id`` and text, and a key
     that outweighs the tolerance is cut between them. Rows that agree in key, id and text share a
@@ -75,7 +77,7 @@ def shard_documents(
     """
     if n_shards < 1 or part_bytes < 1 or tolerance < 0:
         raise ValueError("n_shards and part_bytes must be positive, and tolerance not negative")
-    order, tie, part = (free_name(docs, name) for name in ("order", "tie", "part"))
+    order, tie, part, first = (free_name(docs, name) for name in ("order", "tie", "part", "first"))
     keyed = docs.withColumns(
         {
             order: content_key() if key is None else F.coalesce(key.cast("long"), F.lit(0)),
@@ -90,27 +92,33 @@ def shard_documents(
         keep=materialize,
     )
     shard_bytes = (seen["total"] or 0) / n_shards
-    parts_per_shard = max(1, math.ceil(shard_bytes / part_bytes))
+    tasks_per_shard = max(1, math.ceil(shard_bytes / part_bytes))
+    parts_per_shard = min(tasks_per_shard, max(1, MAX_SPLITTERS // n_shards))
+    n_pieces = math.ceil(tasks_per_shard / parts_per_shard)
     n_parts = n_shards * parts_per_shard
-    slack = min(tolerance * shard_bytes, part_bytes / 4)
+    slack = min(tolerance * shard_bytes, n_pieces * part_bytes / 4)
 
     def close_enough(cell: Cell) -> bool:
         one_text = key is None and cell.low >> _ID_BITS == cell.high >> _ID_BITS
         return cell.weight <= slack or (one_text and cell.weight <= seen["largest"])
 
     splitters = _find_splitters(ledger, n_parts, slack, close_enough)
+    if n_pieces == 1:
+        rows_before = splitters.rows_before
+        first_slots = [rows - rows_before[i - i % parts_per_shard] for i, rows in enumerate(rows_before)]
+        dealt = keyed.withColumn(part, splitters.part_of(F.col(order), F.col(tie)))
+        dealt = dealt.repartitionById(n_parts, part).withColumn(first, long_array(first_slots)[F.col(part)])
+    else:
+        piece_of = _finer_parts(ledger, splitters, n_parts, n_pieces)
+        slots = _first_slots(ledger, piece_of(F.col("key"), F.col("tie")), parts_per_shard * n_pieces)
+        sides = keyed.withColumn(part, piece_of(F.col(order), F.col(tie))), slots.toDF(part, first)
+        dealt, slots = (side.repartitionById(n_parts * n_pieces, part) for side in sides)
+        dealt = dealt.join(slots.hint("shuffle_hash"), part)
     discard(ledger)
 
-    rows_before = splitters.rows_before
-    first_slots = [rows - rows_before[i - i % parts_per_shard] for i, rows in enumerate(rows_before)]
+    shard = F.floor(F.col(part) / (parts_per_shard * n_pieces)).cast("int")
     place = F.row_number().over(Window.partitionBy(part).orderBy(order, tie, "doc_id", "size")) - 1
-    return (
-        keyed.withColumn(part, splitters.part_of(F.col(order), F.col(tie)))
-        .repartitionById(n_parts, part)
-        .withColumn("shard", F.floor(F.col(part) / parts_per_shard).cast("int"))
-        .withColumn("slot", long_array(first_slots)[F.col(part)] + place)
-        .drop(order, tie, part)
-    )
+    return dealt.withColumns({"shard": shard, "slot": F.col(first) + place}).drop(order, tie, part, first)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -140,6 +148,33 @@ def _find_splitters(
     return _Splitters(between, list(map(_nearer_edge, cells, unmet)), sorted(heavy))
 
 
+def _finer_parts(
+    ledger: DataFrame, splitters: _Splitters, n_parts: int, n_pieces: int
+) -> Callable[[Column, Column], Column]:
+    """Like ``part_of``, with each part cut by its keys, or by its ties if it has only one key."""
+    ends = [extreme(name) for name in ("key", "tie") for extreme in (F.min, F.max)]
+    spans = ledger.groupBy(splitters.part_of(F.col("key"), F.col("tie"))).agg(*ends)
+    by_tie, lows, highs = ([0] * n_parts for _ in range(3))
+    for part, low, high, *ties in spans.collect():
+        by_tie[part], lows[part], highs[part] = (1, *ties) if low == high else (0, low, high)
+
+    def piece_of(key: Column, tie: Column) -> Column:
+        def within(part: Column) -> Column:
+            telling = F.when(long_array(by_tie)[part] > 0, tie).otherwise(key)
+            return subdivide(part, telling, lows, highs, n_pieces)
+
+        return let(splitters.part_of(key, tie), within)
+
+    return piece_of
+
+
+def _first_slots(ledger: DataFrame, piece: Column, per_shard: int) -> DataFrame:
+    """For each piece, the rows of its shard that come before it."""
+    in_shard = Window.partitionBy(F.floor(F.col("piece") / per_shard)).orderBy("piece")
+    counts = ledger.groupBy(piece.alias("piece")).count()
+    return materialize(counts.withColumn("count", F.sum("count").over(in_shard) - F.col("count")))
+
+
 def _nearer_edge(cell: Cell, target: int) -> tuple[int, int]:
     """The end of a cell that is closer to the target: the first key above it, and the rows below."""
     if 2 * (target - cell.weight_below) < cell.weight or cell.high == MAX_KEY:

@@ -18,7 +18,7 @@ CHARACTERS = r"(?s)."
 
 
 def anchors(text: Column, k: int = 6, s: int = 2, symbol: str = WORDS) -> Column:
-    """The closed syncmers of a non-null text, each with its ``position`` (from 0) and ``hash``.
+    """The closed syncmers of a non-null text, each with its ``position`` (from 0) and 64-bit ``hash``.
 
     A text too short to hold one, the empty text included, has a single anchor for all its symbols.
     """
@@ -34,10 +34,10 @@ def anchors(text: Column, k: int = 6, s: int = 2, symbol: str = WORDS) -> Column
             return closed
 
         def anchor(start: Column) -> Column:
-            return _anchor(start, F.hash(*(symbols[start + i] for i in range(k))))
+            return _anchor(start, F.xxhash64(*(symbols[start + i] for i in range(k))))
 
         found = F.transform(F.filter(_starts(symbols, k), is_closed), anchor)
-        whole = F.array(_anchor(F.lit(0), F.hash(symbols)))
+        whole = F.array(_anchor(F.lit(0), F.xxhash64(symbols)))
         return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
 
     def from_symbols(symbols: Column) -> Column:
@@ -53,8 +53,8 @@ def fingerprint(found: Column) -> Column:
 
 
 def as_hex(hashes: Column) -> Column:
-    """A fingerprint as text, with eight hexadecimal digits per hash."""
-    digits = F.transform(hashes, lambda value: F.substring(F.hex(value.cast("long") + (1 << 40)), -8, 8))
+    """A fingerprint as text, with sixteen hexadecimal digits per hash."""
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0"))
     return F.lower(F.array_join(digits, ""))
 
 
@@ -94,7 +94,8 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add the ``anchors`` and the ``fingerprint`` of each whole text, without a shuffle.
 
-    Equal texts have equal fingerprints, and a null text has that of the empty one.
+    Equal texts have equal fingerprints, and a null text has that of the empty one. A text is held whole
+    in one task, at about 100 bytes of memory per symbol.
 
     Args:
         column: The column with the text.

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linkwalk.llm import queries
+from linkwalk.llm import histogram, queries, sharding
 from linkwalk.llm.histogram import count_cells, locate
-from linkwalk.llm.sharding import shard_documents, write_shards
+from linkwalk.llm.sharding import content_key, shard_documents, write_shards
 from linkwalk.runtime.session import local_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, texts_table
@@ -90,3 +90,39 @@ def test_large_shards_are_sorted_in_parts_and_written_in_order(spark, tmp_path):
     parts = [pq.ParquetFile(path).read() for path in sorted(tmp_path.glob("shards/*/*.parquet"))]
     assert [doc_id for part in parts for doc_id in part["doc_id"].to_pylist()] == list(range(899, -1, -1))
     assert [slot for part in parts for slot in part["slot"].to_pylist()] == list(range(300)) * 3
+
+
+def test_the_query_cuts_the_sorted_documents_at_the_nearest_row(spark, supplied):
+    keys = dict(rows_of(queries.read_table(spark, supplied, "documents").select("doc_id", content_key())))
+    placed = queries.shard_assignment(spark, supplied).select("doc_id", "size", "shard", "slot")
+    rows = sorted(rows_of(placed), key=lambda row: keys[row[0]])
+    total, largest, before, filled = sum(row[1] for row in rows), max(row[1] for row in rows), 0, Counter()
+    for _, size, shard, slot in rows:
+        assert total * shard / 40 - largest / 2 <= before <= total * (shard + 1) / 40 + largest / 2 - size
+        assert slot == filled[shard]
+        before, filled[shard] = before + size, slot + 1
+
+
+@pytest.mark.parametrize("key", [None, "IF(doc_id % 3 = 0, 700, doc_id)"])
+def test_parts_beyond_the_collected_splitters_change_no_place(spark, monkeypatch, key):
+    docs = texts_table(spark, [f"{number % 3 and number:084}" for number in range(1500)])
+    whole = rows_of(shard_documents(docs, 3, key and F.expr(key), tolerance=0))
+    monkeypatch.setattr(sharding, "MAX_SPLITTERS", 12)
+    pieces = shard_documents(docs, 3, key and F.expr(key), tolerance=0, part_bytes=4_200)
+    assert_rows(pieces, whole)
+    assert pieces.select(F.spark_partition_id()).distinct().count() > 30
+    assert pieces.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_what_is_collected_does_not_grow_with_the_parts(spark, monkeypatch):
+    collected = []
+
+    def note_cells(*arguments):
+        collected.append(len(cells := count_cells(*arguments)))
+        return cells
+
+    monkeypatch.setattr(histogram, "count_cells", note_cells)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "lpad(id, 84, '0') AS text")
+    for n_parts in (40, 20_000):
+        shard_documents(docs, 40, part_bytes=6_000_000 // n_parts)
+    assert max(collected) <= 4096 + 2 * histogram.MAX_SPLITTERS

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from linkwalk.llm import syncmers
+from linkwalk.llm import revisions, syncmers
 from linkwalk.runtime.session import local_table
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table
 
 
@@ -52,7 +52,20 @@ def test_a_shared_passage_is_matched_at_its_offset_in_any_context(spark):
 
 def test_likeness_and_hexadecimal_form(spark):
     rows = local_table(
-        spark, [([1, -1, 255], [255, 7]), ([5], [5]), ([5], [6])], "a array<int>, b array<int>"
+        spark, [([1, -1, 255], [255, 7]), ([5], [5]), ([5], [6])], "a array<long>, b array<long>"
     )
     found = rows.select(syncmers.likeness(F.col("a"), F.col("b")), syncmers.as_hex(F.col("a")))
-    assert rows_of(found) == [(0.25, "00000001ffffffff000000ff"), (1.0, "00000005"), (0.0, "00000005")]
+    assert rows_of(found) == [(0.25, f"{1:016}{'f' * 16}{255:016x}"), (1.0, f"{5:016}"), (0.0, f"{5:016}")]
+
+
+@pytest.mark.parametrize("joins", ["spark", "as_if_large"])
+def test_each_text_meets_the_next_across_ranges_whatever_its_columns(spark, request, corpus, monkeypatch, joins):
+    request.getfixturevalue(joins)
+    monkeypatch.setattr(revisions, "MAX_SPLITTERS", 4)
+    rows = [row for row in corpus["documents"] if row[0] != 1006]
+    clashing = dict.fromkeys(["key", "range", "host", "is_guest", "edited", "next_text", "anchors"], F.lit("x"))
+    docs = table(spark, "documents", rows).withColumns(clashing)
+    compared = revisions.compare_with_edits(docs, lambda _, following: following, range_bytes=10_000)
+    ordered = sorted((row[0] is not None, row[0], row[1] or "") for row in rows)
+    expected = [(own[1], after[2], True) for own, after in zip(ordered, ordered[1:] + ordered[:1], strict=True)]
+    assert_rows(compared.selectExpr("doc_id", "edited", "near_edited = near_next"), expected)
