@@ -15,9 +15,10 @@ from linkwalk.graph import Graph
 from linkwalk.llm import batches
 from linkwalk.llm.columns import free_name, long_array, row_identity
 from linkwalk.llm.histogram import rank_among
+from linkwalk.llm.sieve import join_sparse
 from linkwalk.operators.components import weak_components
 from linkwalk.operators.skew import Lookup
-from linkwalk.runtime.lineage import materialize
+from linkwalk.runtime.lineage import keep_and_measure, materialize
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 50_000
@@ -47,7 +48,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a group is all that links
     reach. Texts without words share the fingerprint 0. Rows with a null id link like any other;
-    their ``component_id`` is null only if the whole group lacks ids.
+    their ``component_id`` is null only if the whole group lacks ids. A text is held whole in one
+    task, at about 10 bytes of memory per byte.
 
     Args:
         max_bucket: The most fingerprints that one task compares with each other. A fuller bucket
@@ -65,16 +67,22 @@ def drop_near_duplicates(
     """Keep one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the one with the smallest ``doc_id``. Null ids come last, a hash of the text settles
-    ties, and of rows that agree in id and text just one stays.
+    ties, and of rows that agree in id and text just one stays. Besides fingerprints, only the
+    documents that may have to go are shuffled.
     """
-    identity, row = row_identity(), free_name(docs, "row")
+    identity, row, stays = row_identity(), free_name(docs, "row"), free_name(docs, "stays")
     prints = docs.select("doc_id", identity.alias(row), simhash(shingle_words).alias("fingerprint"))
-    copies = materialize(prints.groupBy("doc_id", row, "fingerprint").count())
+    counted = prints.groupBy("doc_id", row, "fingerprint").count()
+    copies, seen = keep_and_measure(counted, F.max("count").alias("most"), keep=materialize)
+    grouped = materialize(_with_group(copies, radius, max_bucket))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row, "count")).alias("first")
-    firsts = _with_group(copies, radius, max_bucket).groupBy("group").agg(first)
-    keepers = Lookup(firsts.select(f"first.{row}", "first.count"), [row], F.max("count").alias("most"))
-    kept = keepers.join(docs.withColumn(row, identity), how="left_semi")
-    return (kept.dropDuplicates([row]) if (keepers.measures["most"] or 0) > 1 else kept).drop(row)
+    firsts = grouped.groupBy("group").agg(first).select(f"first.{row}", F.lit(True).alias(stays))
+    affected = grouped.join(firsts, row, "left").where(F.isnull(stays) | (F.col("count") > 1))
+    judged = join_sparse(docs.withColumn(row, identity), affected.select(row, stays).fillna(False), [row])
+    kept = judged.where(F.isnull(stays))
+    if (seen["most"] or 0) > 1:
+        kept = kept.union(judged.where(F.col(stays)).dropDuplicates([row]))
+    return kept.drop(row, stays)
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
