@@ -68,7 +68,8 @@ def mix_sources(
 
     A null or unnamed language or source belongs to ``OTHER``; where the recipe has no such entry,
     the document is not selected. A text without tokens costs nothing and is selected if its turn
-    comes. Repeated rows all count and are selected together.
+    comes. Repeated rows all count and are selected together. A text of any length is only counted
+    and hashed.
 
     Args:
         budget_share: The tokens wanted, as a multiple of all tokens that the recipe covers.
