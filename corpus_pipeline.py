@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``, in shards of near equal bytes."""
+    """Add ``size``, ``shard`` and ``slot``, in shards of near equal bytes; they replace any so named."""
     return shard_documents(docs, N_SHARDS)
 
 
