@@ -39,6 +39,16 @@ _REGIONS = {
     "content": "content main",
 }
 _REGION_CUES = {region: set(cues.split()) for region, cues in _REGIONS.items()}
+_ADVERT_CUES = set("ad adsbygoogle advert advertisement promo sponsor sponsored".split())
+# Cues that are also common titles of an article's own sections.
+_SECTION_TITLES = set(
+    "consent cookie copyright discussion form menu notice recommended related reply response social".split()
+)
+# Parts of names that only say where a part of a page lies or what it is made of.
+_LAYOUT_WORDS = set(
+    "area bar block body bottom box col container global inline inner item left link list media outer page"
+    " panel primary reader right secondary section site slot thread top unit user wrap wrapper".split()
+).union(*_REGION_CUES.values())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -55,9 +65,11 @@ class Element:
     Attributes:
         context: The tags and the parts of class names, ids and roles of it and its ancestors.
         regions: The last two different regions that they announce, the innermost last.
+        hint: The nearest cue that may be a mere topic: its region and tag, and how far up it is.
         holder: The nearest block-level element, from itself upwards.
         container: The nearest of those that groups paragraphs, such as a ``div``.
         prose: The characters outside links and asides of the blocks whose container it is.
+        linked: Their characters inside links.
     """
 
     tag: str
@@ -68,7 +80,9 @@ class Element:
     label: str | None = None
     holder: Element | None = field(default=None, repr=False)
     container: Element | None = field(default=None, repr=False)
+    hint: tuple[str, int] = ("", 0)
     prose: int = 0
+    linked: int = 0
 
     @property
     def is_aside(self) -> bool:
@@ -81,7 +95,7 @@ class Element:
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """Decoded text with single spaces, the element that holds it, and its share of link text."""
+    """Decoded text with single spaces, the innermost element around all of it, and its link share."""
 
     text: str
     element: Element
@@ -98,18 +112,21 @@ class _BlockReader(HTMLParser):
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._wrapper: Element | None = None
+        self._still_open = root
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag not in _INLINE and tag not in _UNRENDERED:
+        if is_block := tag not in _INLINE and tag not in _UNRENDERED:
             while (last := self._current.holder.tag) == "p" or last in _ENDED_BY_START.get(tag, ()):
                 self.handle_endtag(last)
-            if not self._current.hidden:
-                self._end_block()
-        self._current = self._child(tag, dict(attrs))
+        child = self._child(tag, dict(attrs))
+        if (is_block and not self._current.hidden) or (child.holder is child and not child.hidden):
+            self._end_block()
+        self._current = child
         self._open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -118,6 +135,7 @@ class _BlockReader(HTMLParser):
             if closed.holder is closed and not closed.hidden:
                 self._end_block()
             self._current = closed.parent
+            self._still_open = closed.parent if closed is self._still_open else self._still_open
             self._open[closed.tag] -= 1
             if closed.tag == tag:
                 return
@@ -127,7 +145,9 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data):
         if not self._current.hidden:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open["a"] else 0
+            if visible := data.strip():
+                self._link_chars += len(visible) if self._open["a"] else 0
+                self._wrapper = self._still_open = self._still_open if self._wrapper else self._current
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i, report)
@@ -139,31 +159,60 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent, names = self._current, set()
+        parent, names, doubtful = self._current, set(), set()
         child = Element(tag, parent, parent.context, parent.regions, parent.hidden or tag in _UNRENDERED)
         child.label = attributes.get(LABEL_ATTRIBUTE, parent.label)
-        child.holder = parent.holder if tag in _INLINE else child
-        child.container = parent.container if tag in _INLINE or tag in _TEXT_HOLDERS else child
         # Attributes of the outermost elements describe the whole page, not a part of it.
         if attributes and tag not in ("html", "body"):
             if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
                 child.hidden = True
-            written = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            names = {part.lower().removesuffix("s") for part in _NAME_PART.findall(written)}
-        cues = [f"in:{tag}", *(f"name:{name}" for name in names)]
+            names, doubtful = _read_names(tag, attributes, parent.regions[1] in ("article", "content"))
+        # An advert is a block of its own, whatever its tag.
+        is_inline = tag in _INLINE and not names & _ADVERT_CUES
+        child.holder = parent.holder if is_inline else child
+        child.container = parent.container if is_inline or tag in _TEXT_HOLDERS else child
+        cues = [f"name:{name}" for name in names] + ([] if tag in _INLINE else [f"in:{tag}"])
         child.context |= {cue for cue in cues if self._known is None or cue in self._known}
-        names.add(tag)
-        region = next((region for region, own in _REGION_CUES.items() if own & names), parent.regions[1])
-        if region != parent.regions[1] and parent.regions[1] != "comments":
-            child.regions = (parent.regions[1], region)
+        announced = _region_of(names | {tag})
+        if announced and parent.regions[1] not in (announced, "comments"):
+            child.regions = (parent.regions[1], announced)
+        if doubtful:
+            child.hint = (f"{_region_of(doubtful)}:{tag == 'section'}", 0)
+        elif parent.hint[0] and not announced:
+            child.hint = (parent.hint[0], parent.hint[1] + (not is_inline))
         return child
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            holder, link_chars = self._current.holder, min(self._link_chars, len(text))
-            holder.container.prose += 0 if holder.is_aside else len(text) - link_chars
-            self.blocks.append(Block(text, holder, link_chars / len(text)))
-        self._pieces, self._link_chars = [], 0
+            element, link_chars = self._wrapper, min(self._link_chars, len(text))
+            element.container.prose += 0 if element.is_aside else len(text) - link_chars
+            element.container.linked += link_chars
+            self.blocks.append(Block(text, element, link_chars / len(text)))
+        self._pieces, self._link_chars, self._wrapper = [], 0, None
+
+
+def _read_names(tag: str, attributes: dict[str, str | None], in_article: bool) -> tuple[set[str], set[str]]:
+    """The parts of an element's names, and apart from them those that may only name a topic.
+
+    A cue is in doubt beside a word that is not about layout, as in ``tag-cookies``, on an element
+    that also calls itself the article, and as the anchor or the name of a section of an article.
+    """
+    names, doubtful = set(), set()
+    is_article = tag in ("article", "main") or "post" in (attributes.get("class") or "").split()
+    for attribute in ("class", "id", "role"):
+        is_title = in_article and attribute != "role" and (attribute == "id" or tag == "section")
+        for written in (attributes.get(attribute) or "").split():
+            parts = {part.lower().removesuffix("s") for part in _NAME_PART.findall(written)}
+            region = _region_of(parts)
+            is_slot = tag in ("div", "ins") and "ad" in parts
+            is_topic = (parts - _LAYOUT_WORDS and not is_slot) or (is_title and parts <= _SECTION_TITLES)
+            in_doubt = (region in ("comments", "aside") and is_topic) or (region == "aside" and is_article)
+            (doubtful if in_doubt else names).update(parts)
+    return names, doubtful
+
+
+def _region_of(names: set[str]) -> str:
+    return next((region for region, cues in _REGION_CUES.items() if cues & names), "")
 
 
 def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
@@ -189,8 +238,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     containers = list(dict.fromkeys(block.element.container for block in blocks))
     all_prose = 1 + sum(container.prose for container in containers)
     richest = max(containers, key=lambda container: container.prose) if all_prose > 1 else None
-    titles = [i for i, block in enumerate(blocks) if block.element.tag == "h1" and block.link_share < 1]
+    titles = [i for i, each in enumerate(blocks) if each.element.holder.tag == "h1" and each.link_share < 1]
     titled = blocks[titles[-1]].element.container if titles else None
+    headed = {block.element.container for block in blocks if block.element.holder.tag in _HEADINGS}
 
     def standing(element: Element, target: Element | None) -> str:
         if target is None or element.container is target:
@@ -201,17 +251,21 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
     features = []
     for number, block in enumerate(blocks):
-        element, text = block.element, block.text
+        element, tag, text = block.element, block.element.holder.tag, block.text
         size, links = min(len(text).bit_length(), 10), round(3 * block.link_share)
-        kind = "heading" if element.tag in _HEADINGS else "text" if element.tag in _TEXT_HOLDERS else "bare"
+        kind = "heading" if tag in _HEADINGS else "text" if tag in _TEXT_HOLDERS else "bare"
         by_prose, by_title = standing(element, richest), standing(element, titled)
+        is_loose = element.regions[1] != "article"
         features.append(
             [
                 *sorted(element.context),
                 f"region:{element.regions[1]}",
                 f"regions:{':'.join(element.regions)}",
                 f"aside:{element.is_aside}",
-                f"tag:{element.tag}",
+                f"listing:{bool(element.hint[0])}:{element.container.linked > element.container.prose}",
+                f"hinted:{element.hint[0]}:{element.regions[1]}",
+                f"hint:{element.hint[0]}:{min(element.hint[1], 3) or kind}:{element.container in headed}",
+                f"tag:{tag}",
                 f"size:{kind}:{size}",
                 f"links:{links}",
                 f"sentence:{text[-1] in '.!?。'}",
@@ -220,7 +274,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"richest:{by_prose}",
                 f"title:{by_title}:{by_prose}",
                 f"early:{bool(titles) and number < titles[-1]}",
-                f"edge:{number == 0}:{number == len(blocks) - 1}",
+                f"edge:{is_loose and number == 0}:{is_loose and number == len(blocks) - 1}",
             ]
         )
     return features

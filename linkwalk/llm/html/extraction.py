@@ -8,27 +8,40 @@ from pyspark.sql import functions as F
 
 from linkwalk.llm import batches
 from linkwalk.llm.columns import text_or_empty
-from linkwalk.llm.html.blocks import N_RELATIONS, Block, block_features, leaf_blocks, relations
+from linkwalk.llm.html.blocks import (
+    LABEL_ATTRIBUTE,
+    N_RELATIONS,
+    Block,
+    block_features,
+    leaf_blocks,
+    relations,
+)
 from linkwalk.llm.html.crf import Chain, ChainModel, fit_chains
 from linkwalk.llm.html.layouts import layout_page
 from linkwalk.llm.training import SampleLimit, text_sample
 
+# What shows that a page is labelled by hand, and what that it is labelled by its own markup.
+_LABEL_SIGNS = (rf"(?i){LABEL_ATTRIBUTE}\s*=\s*[\"']?(main|other)\b", r"(?i)<article\b")
+
 
 def train_extractor(
     pages: DataFrame, limit: SampleLimit = SampleLimit(400, 8 << 20), n_layouts: int = 1200, seed: int = 0
 ) -> ChainModel:
-    """Fit the random field on those of a sample of ``html`` pages that carry labels.
+    """Fit the random field on a sample of those ``html`` pages that carry labels.
 
     A page is labelled by hand if its elements have ``data-label="main"`` or ``"other"``, and by its
     own markup if it has an ``article`` element. Other pages, null ones too, teach nothing.
 
     Args:
-        limit: The bound on the sample.
+        limit: The bound on the sample, which is filled with hand-labelled pages first.
         n_layouts: How many generated pages in common layouts to learn from as well.
     """
-    sample = text_sample(pages.select(F.col("html").alias("text")), limit, seed)
-    own = sorted(sample.toArrow()["text"].to_pylist())
-    chains = []
+    others = pages.select(F.lit(0).alias("doc_id"), F.col("html").alias("text"))
+    own, chains = [], []
+    for sign in map(F.col("text").rlike, _LABEL_SIGNS):
+        room = SampleLimit(limit.rows - len(own), limit.bytes - sum(len(html.encode()) for html in own))
+        own += sorted(text_sample(others.where(sign), room, seed).toArrow()["text"].to_pylist())
+        others = others.where(~sign)
     for html in [*own, *(layout_page(seed + number) for number in range(n_layouts))]:
         blocks = leaf_blocks(html)
         if labels := block_labels(blocks):
@@ -41,7 +54,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     The blocks that the model keeps are joined in page order by single spaces, with character
     references decoded. A page that is null, empty or has no such block gives the empty text.
-    Broken markup is read as far as it makes sense. Nothing is shuffled.
+    Broken markup is read as far as it makes sense. Nothing is shuffled, and a page is held whole in
+    one task, at about a kilobyte of memory per element.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

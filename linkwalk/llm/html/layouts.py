@@ -32,6 +32,11 @@ _PARTS = {
 _MISLEADING_FRAMES = [
     "<form>{}</form>", '<div class="has-sidebar">{}</div>', '<div class="with-ads">{}</div>'
 ]
+# Names that sound like parts of a page, but only say what an article or a section of it is about.
+_TOPIC_NAMES = (
+    "discussion response consent copyright reply-to-critics related-research social-history market-share"
+    " category-advertisement tag-newsletter comments-on-method"
+).split()
 _STOCK_PHRASES = {
     "advert": ["Advertisement", "Sponsored"],
     "notice": ["We use cookies.", "Subscribe to keep reading."],
@@ -77,11 +82,22 @@ class _Composer:
             title = f"<header>{title}</header>"
         marked = max(self.semantic, self.named)
         insets = self.some(advert=0.3 * marked, sidebar=0.15 * marked, form=0.1, notice=0.1 * marked)
-        body = self.prose(1, 6) + insets + self.prose(0, 6)
+        sections = "".join(self.section() for _ in range(3) if self.chance(0.15 * marked))
+        body = self.prose(1, 6) + insets + self.prose(0, 6) + sections + self.prose(0, 1)
         if self.chance(0.3):
             body = self.part("body", body) + (self.part("body", self.prose(1, 3)) if self.chance(0.4) else "")
-        ending = self.some(sharing=0.25, menu=0.1, comments=0.2 * marked, footer=0.15 * marked)
-        return self.part("article", title + body + ending, "main")
+        ending = self.some(sharing=0.25, sidebar=0.15 * marked, menu=0.1)
+        ending += self.some(comments=0.2 * marked, footer=0.15 * marked)
+        topic = self.random.choice(_TOPIC_NAMES[4:]) if self.chance(0.2) else ""
+        return self.part("article", title + body + ending, "main", topic)
+
+    def section(self) -> str:
+        tag, attribute = self.random.choice([("section", "id"), ("section", "class"), ("div", "id")])
+        inner = f"<h2>{self.words(1, 4)}</h2>" * self.chance(0.6)
+        inner += self.prose(1, 3) if self.chance(0.6) else f"<p>{self.sentence(12)}</p>"
+        if self.chance(0.25):
+            return inner.replace(">", f' id="{self.random.choice(_TOPIC_NAMES)}">', 1)
+        return f'<{tag} {attribute}="{self.random.choice(_TOPIC_NAMES)}">{inner}</{tag}>'
 
     def prose(self, least: int, most: int) -> str:
         blocks = []
@@ -126,12 +142,15 @@ class _Composer:
         author = f"<div>{self.link() if self.chance(0.5) else self.words(1, 3)}</div>" * self.chance(0.6)
         return f"<{tag}{name}>{author}<p>{self.sentence(self.random.choice([15, 40, 120]))}</p></{tag}>"
 
-    def part(self, kind: str, inner: str, label: str = "") -> str:
+    def part(self, kind: str, inner: str, label: str = "", topic: str = "") -> str:
         element, names = _PARTS[kind]
         tag = element if element and self.chance(1 if kind == "form" else self.semantic) else ""
         attributes = f' {LABEL_ATTRIBUTE}="{label}"' if label else ""
         if self.chance(self.named) or (self.semantic and not tag):
-            attributes += f' class="{self.random.choice(names.split())}"'
+            own_word = "-lorem" * (label == "other" and self.chance(0.3))
+            attributes += f' class="{self.random.choice(names.split())}{own_word} {topic}"'
+            if "<" not in inner and self.chance(0.5):
+                tag = self.random.choice(["span", "ins", "small"])
         tag = tag or self.random.choice(["div", "div", "div", "section"])
         return f"<{tag}{attributes}>{inner}</{tag}>"
 

@@ -38,6 +38,31 @@ LAYOUTS = {
     "wrapped in a form": f'<form id="page"><div id="nav">{LINKS}</div><div id="content">{STORY}</div></form>',
     "misleading wrapper": f'<div class="has-sidebar"><article>{STORY}</article><aside>{OTHER}</aside></div>',
     "bare": STORY,
+    "teasers": f'<article>{STORY}<div class="xy-related-posts"><h3>More</h3><p>{LINKS}</div></article>',
+    "anchored heading": f"<nav>{LINKS}</nav><main>{STORY.replace('<h1', '<h1 id=cookie-dough')}</main>",
+    **{
+        f"class {names}": f'<nav>{LINKS}</nav><{tag} class="{names}">{STORY}</{tag}><footer>{OTHER}'
+        for tag, names in [("article", "post tag-cookies"), ("div", "entry category-social-policy")]
+    },
+    **{
+        f"sections {first} and {second}": f"<article><h1>Flood in the valley</h1><p>{FIRST}</p>"
+        f'<section {first}><p>{SECOND}</p></section>'
+        f'<section {second}><p>Nobody was hurt.</p></section></article>'
+        for first, second in [
+            ('id="discussion"', 'id="related-work"'),
+            ('id="immune-response"', 'class="cookie-recipe"'),
+            ('id="menu"', 'id="modal-verbs"'),
+        ]
+    },
+    **{
+        f"inline {name}": f"<article>{STORY.replace(before, inset + before)}</article>"
+        for name, before, inset in [
+            ("advert", "<p>Nobody", '<ins class="adsbygoogle">Buy boots today.</ins>'),
+            ("advert slot", "<p>Nobody", '<div id="div-xyz-ad-12">Buy boots today.</div>'),
+            ("advert in a paragraph", "Nobody", f'<span class="advert">{OTHER}</span>'),
+            ("sharing", "<p>Nobody", '<span class="share-buttons"><b>Tell</b> your friends</span>'),
+        ]
+    },
 }
 
 
@@ -72,10 +97,11 @@ def test_blocks_of_broken_markup(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
 
 
-def test_hand_labels_teach_a_site_its_own_names(spark):
+def test_hand_labels_teach_a_site_its_own_names_among_many_unlabelled_pages(spark):
     page = f'<div class="zork"{{}}><p>{FIRST}</p></div><div class="quux"><p>{OTHER * 2}</p></div>{{}}'
     pages = [(n, None, page.format(' data-label="main"', f"<!-- {n} -->")) for n in range(30)]
-    taught = train_extractor(table(spark, "pages", pages), n_layouts=50)
+    others = spark.range(50_000).selectExpr("id", "null", "concat('<p>', id, '</p>')")
+    taught = train_extractor(table(spark, "pages", pages).union(others), n_layouts=50)
     assert main_text(page.format("", ""), taught) == FIRST
 
 
