@@ -140,9 +140,8 @@ class LanguageModel:
     def phrases(self, texts: pa.Array, segment_bytes: int = _SEGMENT) -> np.ndarray:
         """The number of phrases, with a row per text and a column per language."""
         segments, owners = _segments(*normalise(texts), segment_bytes)
-        counts = (
-            each.count_phrases(segments, owners, self._tables.get(lang)) for lang, each in self.automata.items()
-        )
+        parsers = [(automaton, self._tables.get(lang)) for lang, automaton in self.automata.items()]
+        counts = (automaton.count_phrases(segments, owners, table) for automaton, table in parsers)
         return np.column_stack([np.bincount(owners, own, len(texts)) for own in counts])
 
     def identify(self, texts: pa.Array) -> pa.Array:
@@ -174,7 +173,8 @@ def train_languages(
         max_languages: More languages are an error, which bounds the size of the model.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    ledger = training.text_ledger(labelled.where(readable().rlike(_LETTER)), seed, F.col("lang").cast("string"))
+    lettered = labelled.where(readable().rlike(_LETTER))
+    ledger = training.text_ledger(lettered, seed, F.col("lang").cast("string"))
     texts = training.different_texts(ledger, by=["lang"])
     counts = texts.groupBy("lang").count().take(max_languages + 1)
     if len(counts) > max_languages:

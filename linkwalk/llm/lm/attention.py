@@ -151,8 +151,8 @@ def _descend(model: AttentionModel, packed: pa.Array, phase: int) -> tuple[Param
 def _average_descent(texts: DataFrame, n_groups: int, start: Broadcast, phase: int) -> Parameters | None:
     def learn(group: pa.Table) -> pa.Table:
         weights, n_tokens = _descend(start.value, group.sort_by("draw")["subwords"].combine_chunks(), phase)
-        units = (np.concatenate([array.ravel() for array in weights.values()]) / _WEIGHT_UNIT).astype(np.int64)
-        seen = np.full(len(units), n_tokens)
+        values = np.concatenate([array.ravel() for array in weights.values()])
+        units, seen = (values / _WEIGHT_UNIT).astype(np.int64), np.full(len(values), n_tokens)
         return pa.table({"place": np.arange(len(units)), "amount": units * seen, "n_tokens": seen})
 
     cores = texts.sparkSession.sparkContext.defaultParallelism

@@ -70,8 +70,8 @@ class QualityModel:
         bags = describe_passages(texts, self.passage_words)
         scaled = bags._replace(features=(bags.features - self.centre) / self.spread)
         scores, attention, _ = forward(self.parameters, scaled)
-        lists = batches.lists_by_owner(batches.owners_of(bags.sizes), attention.astype(np.float32), len(texts))
-        return batches.record(score=scores, attention=lists)
+        weights = pa.ListArray.from_arrays(batches.offsets_of(bags.sizes), attention.astype(np.float32))
+        return batches.record(score=scores, attention=weights)
 
 
 def train_quality(

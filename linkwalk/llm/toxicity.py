@@ -110,7 +110,8 @@ def train_toxicity(
     texts = training.labelled_texts(ledger, training.known_labels(labels, "toxic"), "left")
     is_confirmed = F.col("label").eqNullSafe(1)
     n_toxic, n_rated, n_texts = texts.agg(F.count_if(is_confirmed), F.count("label"), F.count("*")).first()
-    positives, others = (training.draw_sample(texts.where(own), limit) for own in (is_confirmed, ~is_confirmed))
+    positives = training.draw_sample(texts.where(is_confirmed), limit)
+    others = training.draw_sample(texts.where(~is_confirmed), limit)
     discard(ledger, texts)
     if not len(positives):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
@@ -153,7 +154,9 @@ def risk_slopes(
     return (negative - prior * positive) * slopes
 
 
-def minimise_risk(examples: Examples, is_positive: np.ndarray, prior: float, confirmed: float) -> ToxicityModel:
+def minimise_risk(
+    examples: Examples, is_positive: np.ndarray, prior: float, confirmed: float
+) -> ToxicityModel:
     """Non-negative weights under a logarithmic penalty, which barely shrinks those that pay, and a bias.
 
     A weight at 0 stays there unless its gradient outweighs its penalty. So the steps pass over only
@@ -175,14 +178,15 @@ def minimise_risk(examples: Examples, is_positive: np.ndarray, prior: float, con
         for step in range(first, first + _STEPS_PER_REVIEW):
             margins = bias + np.bincount(owners, own[columns] * rates, len(is_positive))
             slopes = risk_slopes(margins, positive, unlabelled, prior)
-            pull = np.bincount(columns, slopes[owners] * rates, len(own)) + penalty / (1 + own / _SMALL_WEIGHT)
+            pull = penalty / (1 + own / _SMALL_WEIGHT)
+            pull += np.bincount(columns, slopes[owners] * rates, len(own))
             optimiser.step({"weights": pull, "bias": slopes.sum(keepdims=True)}, _RATE * (1 - step / _STEPS))
             np.maximum(own, 0, out=own)
         weights[free] = own
     return ToxicityModel(examples.features[weights > 0], weights[weights > 0], float(bias[0]))
 
 
-def _estimate_prior(n_toxic: int, n_rated: int, n_texts: int, n_unlabelled: int) -> float:
+def _estimate_prior(n_toxic: int, n_rated: int, n_texts: int, n_sampled: int) -> float:
     """The toxic share of rated texts, raised by its sampling error: too low a prior lets the fit overfit.
 
     Labels that only ever confirm say nothing about that share, but do set a floor among all texts.
@@ -190,7 +194,7 @@ def _estimate_prior(n_toxic: int, n_rated: int, n_texts: int, n_unlabelled: int)
     if n_toxic == n_rated:
         n_rated = max(n_texts, n_toxic + 1)
     share = n_toxic / n_rated
-    margin = 2 * math.sqrt(share * (1 - share) * (1 / n_rated + 1 / n_unlabelled))
+    margin = 2 * math.sqrt(share * (1 - share) * (1 / n_rated + 1 / n_sampled))
     return max(share, min(share + margin, 1.25 * share, 0.45))
 
 

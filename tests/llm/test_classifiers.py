@@ -166,7 +166,8 @@ def test_toxicity_scores_follow_from_plain_counts_of_words_and_stems(spark, corp
     docs = table(spark, "documents", corpus["documents"])
     model = train_toxicity(docs, table(spark, "labels", corpus["labels"]))
     weights, expected = dict(zip(model.features.tolist(), model.weights, strict=True)), []
-    texts = [re.findall(rb"[a-z0-9\x80-\xff]+", (row[1] or "").lower().encode()) for row in corpus["documents"]]
+    lowered = [(row[1] or "").lower().encode() for row in corpus["documents"]]
+    texts = [re.findall(rb"[a-z0-9\x80-\xff]+", text) for text in lowered]
     vocabulary, weight_of = sorted(set().union(*texts)), {}
     for word, hashes in zip(vocabulary, toxicity._hash_stems(pa.array(vocabulary)).tolist(), strict=True):
         names = [*(word[:n] + b"-" if n < len(word) else None for n in range(3, 9)), word]
@@ -188,8 +189,8 @@ def test_random_letters_in_the_shape_of_good_prose_are_rated_low(rater, supplied
     good = {n for n, is_good, _ in plain.table(supplied, "labels") if is_good and n % 4 == 0}
     texts, draw = [row[1] for row in plain.table(supplied, "documents") if row[0] in good], random.Random(0)
     scrambled = [re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), text) for text in texts]
-    passed = [(rater.judge(pa.array(own)).field("score").to_numpy() >= 0.3).mean() for own in (texts, scrambled)]
-    assert passed[0] > 0.9 and passed[1] < 0.1
+    before, after = (rater.judge(pa.array(own)).field("score").to_numpy() for own in (texts, scrambled))
+    assert (before >= 0.3).mean() > 0.9 and (after >= 0.3).mean() < 0.1
 
 
 def plain_passages(text, size):
@@ -213,7 +214,7 @@ def plain_passages(text, size):
 
 
 def test_quality_scores_follow_from_a_plain_pass_over_the_passages(spark, rater, corpus):
-    rows, weights, expected = [row for row in corpus["documents"][-30:] if row[0] != 1006], rater.parameters, []
+    rows, weights, expected = corpus["documents"][-30:], rater.parameters, []
     for doc_id, text, *_ in rows:
         encoded, saliences = [], []
         for figures, words in plain_passages((text or "").encode(), rater.passage_words):

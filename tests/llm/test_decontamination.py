@@ -72,7 +72,12 @@ def test_a_benchmark_in_several_blocks_gives_the_same_result(spark, corpus):
 
 def test_between_scans_only_hits_are_written(spark, as_if_large, corpus, monkeypatch):
     written, append = [], GrowingTable.append
-    monkeypatch.setattr(GrowingTable, "append", lambda own, rows: written.append(rows.columns) or append(own, rows))
+
+    def note_columns(own, rows):
+        written.append(rows.columns)
+        append(own, rows)
+
+    monkeypatch.setattr(GrowingTable, "append", note_columns)
     docs, items = (table(spark, name, corpus[name]) for name in ("documents", "benchmark"))
     in_scans = find_contamination(docs, items, block_bytes=200, scan_bytes=1)
     assert len(written) >= 4 and all(columns == ["_row", "hit_words", "item_ids"] for columns in written)

@@ -90,20 +90,22 @@ def test_a_long_text_teaches_its_start_and_its_end(spark):
 
 def test_scores_follow_from_a_plain_parse_of_the_training_texts(spark, corpus):
     rows, unseen = corpus["documents"][:60], corpus["documents"][60:80]
-    letters = {text: re.sub("[^a-zü]+", " ", text).encode().decode("latin-1") for _, text, *_ in rows + unseen}
-    specimens = {
-        lang: " ".join(map(letters.get, sorted(row[1] for row in rows if row[2] == lang))) for lang in ("de", "en")
-    }
-    expected = []
+
+    def letters(*texts):
+        return re.sub("[^a-zü]+", " ", " ".join(sorted(texts))).encode().decode("latin-1")
+
+    specimens, expected = [letters(*(row[1] for row in rows if row[2] == lang)) for lang in ("de", "en")], []
     for doc_id, text, *_ in unseen:
-        bits = [greedy_phrases(own, letters[text]) * (math.log2(len(own) + 1) + 8) for own in specimens.values()]
+        bits = [greedy_phrases(own, letters(text)) * (math.log2(len(own) + 1) + 8) for own in specimens]
         odds = sum(2 ** ((min(bits) - own) / math.sqrt(1 + min(bits))) for own in bits)
-        expected.append((doc_id, list(specimens)[np.argmin(bits)], 1 / odds))
-    found = identify_languages(table(spark, "documents", unseen), train_languages(table(spark, "documents", rows)))
+        expected.append((doc_id, ("de", "en")[np.argmin(bits)], 1 / odds))
+    model = train_languages(table(spark, "documents", rows))
+    found = identify_languages(table(spark, "documents", unseen), model)
     assert_rows(found.select("doc_id", "lang_pred", "score"), expected)
 
 
 def test_held_out_languages_change_nothing(spark, corpus, corpus_folder, tmp_path):
-    changed = [(n, text, "zz" if in_fold(n, 4, 2) else lang, None) for n, text, lang, _ in corpus["documents"]]
+    documents = corpus["documents"]
+    changed = [(n, text, "zz" if in_fold(n, 4, 2) else lang, None) for n, text, lang, _ in documents]
     rows = rows_of(queries.languages(spark, write_corpus(tmp_path, documents=changed)))
     assert_rows(queries.languages(spark, corpus_folder), rows)

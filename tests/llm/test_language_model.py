@@ -181,12 +181,14 @@ def test_scores_equal_a_plain_pass_and_do_not_depend_on_partitions(spark, corpus
     docs = table(spark, "documents", rows)
     encoded = encode_corpus(docs, vocabulary, count_words(docs))
     shape, training = Architecture(n_tokens=40), encoded.where("doc_id < 56")
-    model, again = (train_attention_model(training.repartition(n), vocabulary, shape, (1, 3)) for n in (1, 16))
+    layouts = training.repartition(1), training.repartition(16)
+    model, again = (train_attention_model(texts, vocabulary, shape, (1, 3)) for texts in layouts)
     assert all(np.array_equal(array, again.parameters[name]) for name, array in model.parameters.items())
 
     ids = [vocabulary.encoding.encode("".join(f" {word}" for word in words_of(row[1]))) for row in rows]
-    expected = [(row[0], plain_score(model, ids[:56], own)) for row, own in zip(rows[54:], ids[54:], strict=True)]
-    assert_rows(score_texts(encoded.where("doc_id >= 54"), model).select("doc_id", "score"), expected, rel=1e-4)
+    expected = [(rows[at][0], plain_score(model, ids[:56], ids[at])) for at in range(54, len(rows))]
+    scored = score_texts(encoded.where("doc_id >= 54"), model)
+    assert_rows(scored.select("doc_id", "score"), expected, rel=1e-4)
 
 
 def test_a_missing_vocabulary_says_what_to_set(monkeypatch):

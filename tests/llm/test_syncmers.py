@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,13 +60,13 @@ def test_likeness_and_hexadecimal_form(spark):
 
 
 @pytest.mark.parametrize("joins", ["spark", "as_if_large"])
-def test_each_text_meets_the_next_across_ranges_whatever_its_columns(spark, request, corpus, monkeypatch, joins):
+def test_each_text_meets_the_next_whatever_its_columns(spark, request, corpus, monkeypatch, joins):
     request.getfixturevalue(joins)
     monkeypatch.setattr(revisions, "MAX_SPLITTERS", 4)
     rows = [row for row in corpus["documents"] if row[0] != 1006]
-    clashing = dict.fromkeys(["key", "range", "host", "is_guest", "edited", "next_text", "anchors"], F.lit("x"))
+    clashing = dict.fromkeys("key range host is_guest edited next_text anchors".split(), F.lit("x"))
     docs = table(spark, "documents", rows).withColumns(clashing)
     compared = revisions.compare_with_edits(docs, lambda _, following: following, range_bytes=10_000)
     ordered = sorted((row[0] is not None, row[0], row[1] or "") for row in rows)
-    expected = [(own[1], after[2], True) for own, after in zip(ordered, ordered[1:] + ordered[:1], strict=True)]
+    expected = [(own[1], after[2], True) for own, after in pairwise([*ordered, ordered[0]])]
     assert_rows(compared.selectExpr("doc_id", "edited", "near_edited = near_next"), expected)
