@@ -100,7 +100,8 @@ class _Level:
             members: Where the vertices start; by default each alone.
         """
         alone = self.vertices.withColumn("community", F.col("id"))
-        state = in_session(alone if members is None else self.vertices.join(members, "id"), self.links.session)
+        start = alone if members is None else self.vertices.join(members, "id")
+        state = in_session(start, self.links.session)
         measures = F.sum("merit").alias("merit"), F.count_if("restless").alias("n_restless")
         merits, best, n_idle = [], state, 0
         for number in count():

@@ -53,7 +53,8 @@ def kendall_tau(rows: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> Data
     concordant = untied_a - F.col("tied_b") + F.col("tied_both") - F.col("discordant")
     scale = F.sqrt(untied_a.cast("double") * untied_b.cast("double"))
     tau_b = F.try_divide((concordant - F.col("discordant")).cast("double"), scale).alias("tau_b")
-    return totals.select("group.*", "n_rows", concordant.alias("concordant"), "discordant", tau_b).drop("_all")
+    counts = ["n_rows", concordant.alias("concordant"), "discordant"]
+    return totals.select("group.*", *counts, tau_b).drop("_all")
 
 
 def weighted_inversions(values: np.ndarray, weights: np.ndarray) -> int:

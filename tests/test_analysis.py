@@ -45,11 +45,12 @@ def test_communities_are_connected_and_beat_the_clubs(spark, request, tables):
 
 def test_planted_clubs_are_recovered_however_the_graph_is_partitioned(spark, request):
     draw = random.Random(1)
-    edges = [(a, b) for a, b in combinations(range(120), 2) if draw.random() < (0.02, 0.7)[a // 15 == b // 15]]
+    pairs = combinations(range(120), 2)
+    edges = [(a, b) for a, b in pairs if draw.random() < (0.02, 0.7)[a // 15 == b // 15]]
     ring = [(200 + n, 200 + (n + 1) % 30, 20.0) for n in range(30)]
     graph = small_graph(spark, [*edges, *ring, (0, 300, 0.0), (301, 301)], [302])
     found = as_dict(find_communities(graph))
-    assert [found[n] for n in (*range(120), 300, 301, 302)] == [*(n - n % 15 for n in range(120)), 300, 301, 302]
+    assert all(found[n] == n - n % 15 for n in range(120)) and all(found[n] == n for n in (300, 301, 302))
 
     request.getfixturevalue("as_if_large")
     with scoped_settings(spark, {TASK_ROWS.key: 500}):
@@ -57,7 +58,8 @@ def test_planted_clubs_are_recovered_however_the_graph_is_partitioned(spark, req
 
 
 def test_modularity_by_hand_and_without_weight(spark):
-    bridged = small_graph(spark, [*combinations("abc", 2), *combinations("xyz", 2), ("c", "x")], directed=False)
+    edges = [*combinations("abc", 2), *combinations("xyz", 2), ("c", "x")]
+    bridged = small_graph(spark, edges, directed=False)
     groups = local_table(spark, [(key, key < "x") for key in "abcxyz"], "id string, side boolean")
     assert modularity(bridged, groups) == pytest.approx(6 / 7 - 1 / 2)
     assert modularity(bridged, groups.withColumn("side", F.lit(True))) == 0
@@ -91,7 +93,8 @@ def check_profile(rows, net):
             seen |= frontier
     exact = list(accumulate(at_distance.values()))
     hops, n_pairs, diameters = zip(*sorted(rows), strict=True)
-    assert hops == tuple(range(len(rows))) and len(rows) <= len(exact) and exact[hops[-1]] >= 0.999 * exact[-1]
+    assert hops == tuple(range(len(rows))) and len(rows) <= len(exact)
+    assert exact[hops[-1]] >= 0.999 * exact[-1]
     assert n_pairs[0] == len(net.nodes) and list(n_pairs) == sorted(n_pairs)
     assert n_pairs == pytest.approx(exact[: len(rows)], rel=0.07)
     least, most = (sum(n < share * exact[-1] for n in exact) for share in (0.85, 0.95))
@@ -122,4 +125,5 @@ def test_depth_prefers_fewer_links_and_then_the_smaller_seed(spark, as_if_large)
         "one": {"a": (0, "a"), "b": (0, "b"), "c": (0, "c"), "m": (1, "a"), "x": (1, "b")},
         "two": {"m": (0, "m"), "x": (1, "m"), "a": (2, "m")},
     }
-    assert_rows(depths, [(t, key, *own.get(key, (None, None))) for t, own in reached.items() for key in "abcmxz"])
+    rows = [(topic, key, *own.get(key, (None, None))) for topic, own in reached.items() for key in "abcmxz"]
+    assert_rows(depths, rows)

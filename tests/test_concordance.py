@@ -68,5 +68,6 @@ def test_the_jump_models_against_each_other_and_visits(spark, request, tables):
 
 def test_nine_digits_decide_ties_and_tables_may_share_nothing(spark):
     sets = {"a": [(1, 1.0), (2, 1 + 1e-11), (3, 0.0)], "b": [(1, 5.0), (2, 4.0), (3, 1.0)], "c": [(9, 1.0)]}
-    found = rank_concordance({name: local_table(spark, rows, "id long, v double") for name, rows in sets.items()})
+    tables = {name: local_table(spark, rows, "id long, value double") for name, rows in sets.items()}
+    found = rank_concordance(tables)
     assert_rows(found, [("a", "b", 3, 2 / math.sqrt(6)), ("a", "c", 0, None), ("b", "c", 0, None)])

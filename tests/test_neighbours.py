@@ -15,8 +15,9 @@ def assert_nearest(spark, places, k, cell_points):
     ids = random.Random(0).sample(range(len(places)), len(places))
     points, expected = [(key, *place) for key, place in zip(ids, places, strict=True)], []
     for key, x, y in points:
-        others = sorted(((x - a) * (x - a) + (y - b) * (y - b), other) for other, a, b in points if other != key)
-        expected += [(key, other, 1.0, at, math.sqrt(square)) for at, (square, other) in enumerate(others[:k], 1)]
+        others = [((x - a) * (x - a) + (y - b) * (y - b), other) for other, a, b in points if other != key]
+        for position, (square, other) in enumerate(sorted(others)[:k], 1):
+            expected.append((key, other, 1.0, position, math.sqrt(square)))
     rows = local_table(spark, [*points, (-1, None, 0.0), (-2, 0.0, math.nan)], "id long, x double, y double")
     assert_rows(neighbour_graph(rows, k, cell_points).edges, expected)
 

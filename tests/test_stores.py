@@ -126,7 +126,9 @@ def test_a_small_change_is_sent_along_a_small_share_of_the_edges(spark, tmp_path
 
 
 @pytest.mark.parametrize("directed", [True, False])
-def test_batches_add_up_through_layers_merges_and_a_broken_run(spark, as_if_large, tmp_path, monkeypatch, directed):
+def test_batches_add_up_through_layers_merges_and_a_broken_run(
+    spark, as_if_large, tmp_path, monkeypatch, directed
+):
     ranking = LiveRanking(spark, str(tmp_path), max_layers=2)
     pairs = {(src, dst): (*weight, 1.0)[0] for src, dst, *weight in WHEEL if dst}
     ranking.create(small_graph(spark, [(*pair, w) for pair, w in pairs.items()], [50], directed), 0.01, 0.3)
