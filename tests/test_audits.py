@@ -1,9 +1,11 @@
-"""Hub and authority scores and the spam audit, against dense single-machine versions."""
+"""Hub and authority scores, the spam audit and the settled study, against dense single-machine versions."""
+
+from collections import Counter
 
 import numpy as np
 
 from linkwalk.plans.spam import audit_link_spam
-from linkwalk.queries import rankings
+from linkwalk.queries import jobs, rankings
 from linkwalk.runtime.session import local_table
 from linkwalk.sources.snapshots import Snapshots
 from tests import brute_force as plain
@@ -46,3 +48,24 @@ def test_without_trusted_pages_nothing_is_suspect(spark, tmp_path):
     )
     scores = plain.walk(plain.Network.of(FARMED), 0.1).scores
     assert_rows(audit, [(page, score, None, None, False, score) for page, score in scores.items()])
+
+
+def test_the_audit_of_the_supplied_links(spark, supplied):
+    net, chosen = plain.links(supplied), Counter()
+    for page, topic, weight in plain.usable(plain.table(supplied, "jump_targets")):
+        chosen[page] += weight * (topic == "trusted")
+    score, trust = (plain.walk(net, jump=jump).scores for jump in (None, chosen))
+    suspects = {n for n in net.nodes if score[n] > 2 / len(score) and trust[n] < 0.1 * score[n]}
+    arcs = {arc: weight for arc, weight in net.arcs.items() if suspects.isdisjoint(arc)}
+    clean = plain.walk(plain.Network(sorted(score.keys() - suspects), arcs)).scores
+    expected = [(n, score[n], trust[n], trust[n] / score[n], n in suspects, clean.get(n)) for n in net.nodes]
+    assert_rows(jobs.link_spam_audit(spark, supplied), expected)
+
+
+def test_the_settled_study_reaches_the_limits_of_all_seven_runs(spark, folder):
+    net, expected = plain.links(folder).pruned(), []
+    for jump, d in [*(("traditional", d) for d in plain.DAMPINGS), ("in_degree", 0.85), ("out_degree", 0.85)]:
+        scores = plain.settled(net, jump, d)
+        figures = (plain.gini(scores.values()), len(net.nodes), len(net.arcs))
+        expected += [(jump, d, page, score, *figures) for page, score in scores.items()]
+    assert_rows(jobs.settled_rank_study(spark, folder), expected, rel=1e-5)
