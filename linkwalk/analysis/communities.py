@@ -65,7 +65,8 @@ def find_communities(graph: Graph, resolution: float = 1.0, min_gain: float = 1e
 def modularity(graph: Graph, groups: DataFrame) -> float | None:
     """The share of weight inside groups, less what chance would put there; ``None`` without weight.
 
-    Direction is ignored, and a self-loop counts as one arc.
+    Direction is ignored, and a self-loop counts as one arc. The value has twelve digits, so that the
+    order of its sums does not show.
 
     Args:
         groups: Two columns, a vertex and its group. A vertex without a group stands alone.
@@ -81,7 +82,7 @@ def modularity(graph: Graph, groups: DataFrame) -> float | None:
         return None
     (value,) = sums.agg(F.sum(F.col("inside") / total - (F.col("volume") / total) ** 2)).first()
     discard(sums, members.table)
-    return value if abs(value) > NOISE_FLOOR else 0.0
+    return float(f"{value:.12g}") if abs(value) > NOISE_FLOOR else 0.0
 
 
 @dataclass(frozen=True)

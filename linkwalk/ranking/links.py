@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,14 +94,20 @@ class Links:
         parts = [f"{amount} * _{value}[_at] AS {amount}" for amount, value in amounts.items()]
         return self._unpack(rows).selectExpr("dst AS id", *parts)
 
+    def of_sources(self, sources: DataFrame) -> Links:
+        """A kept copy of just the lists of some vertices, partitioned as before."""
+        return replace(self, lists=checkpoint(self._join(sources.select("id")).select(*self.lists.columns)))
+
     def _unpack(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows).selectExpr("*", "posexplode_outer(_dst) AS (_at, dst)")
+
+    def _join(self, rows: DataFrame) -> DataFrame:
         key = ["id"]
         if self.hubs is not None:
             shards = "explode(sequence(0, coalesce(_n_shards, 1) - 1)) AS _shard"
             rows = rows.join(F.broadcast(self.hubs), "id", "left").selectExpr("*", shards)
             key.append("_shard")
-        joined = self.lists.join(rows.hint("shuffle_hash"), key)
-        return joined.selectExpr("*", "posexplode_outer(_dst) AS (_at, dst)")
+        return self.lists.join(rows.hint("shuffle_hash"), key)
 
 
 def open_links(snapshot: Snapshot, session: SparkSession, values: Sequence[str]) -> Links:

@@ -111,9 +111,14 @@ class Accuracy:
 
     def for_graph(self, n_vertices: Figures, damping: float, log: Callable = np.log) -> Tolerance:
         """The tolerance that guarantees this accuracy on a graph of that size, or on each of several."""
+        relative, absolute = self.allowances(n_vertices, damping, log)
+        return Tolerance(rtol=0.8 * relative, atol=0.15 * absolute)
+
+    def allowances(self, n_vertices: Figures, damping: float, log: Callable = np.log) -> tuple[Figures, ...]:
+        """The relative and the absolute change that would each use up the whole error."""
         floor = (1 - damping) / n_vertices
         mean_length = (log(floor) / math.log(damping) if damping else 0) + 1 / (1 - damping) + 1
-        return Tolerance(rtol=0.8 * self.error / mean_length, atol=0.15 * self.error * floor)
+        return self.error / mean_length, self.error * floor
 
 
 @dataclass(frozen=True)
