@@ -227,3 +227,11 @@ def test_quality_scores_follow_from_a_plain_pass_over_the_passages(spark, rater,
         expected.append((doc_id, 1 / (1 + math.exp(-margin))))
     scored = quality.score_quality(table(spark, "documents", rows), rater)
     assert_rows(scored.select("doc_id", "score"), expected, rel=1e-4)
+
+
+def test_quality_is_learned_from_a_whole_long_text(spark):
+    draw = random.Random(0)
+    texts = [prose(draw, 20_000) + " #!#" * 40, *(prose(draw, 80) for _ in range(99))]
+    labels = table(spark, "labels", [(number, int(number > 0), None) for number in range(100)])
+    (long,) = quality.train_quality(texts_table(spark, texts), labels).judge(pa.array(texts[:1])).to_pylist()
+    assert long["score"] < 0.3 and len(long["attention"]) == 501

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from linkwalk.llm import queries
-from linkwalk.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links
+from linkwalk.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from linkwalk.runtime.session import local_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table, words_of, write_corpus
@@ -78,3 +78,10 @@ def test_crowded_buckets_lose_no_link_and_list_no_pairs(spark, max_bucket):
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(table(spark, "documents", ODD_DOCUMENTS))
     assert_rows(kept, [ODD_DOCUMENTS[at] for at in (0, 3, 4, 5, 6, 7, 9, 11, 13)])
+
+
+def test_clashing_columns_change_no_group(spark):
+    docs = table(spark, "documents", [row for row in ODD_DOCUMENTS if row[0] != 1006])
+    names = "fingerprint group component_id mask bits count id src dst".split()
+    dressed = docs.selectExpr("*", *(f"'kept' AS `{name}`" for name in names))
+    assert_rows(near_duplicate_groups(dressed), rows_of(near_duplicate_groups(docs)))
