@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwalk.llm.columns import with_fields
+from linkwalk.llm.columns import free_name, with_fields
 from linkwalk.operators.ordering import with_positions
 from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
 from linkwalk.runtime.session import local_table
@@ -129,7 +129,8 @@ def prove(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
         F.lit(manifest.root).cast("string").alias("root"),
         F.reverse("path").alias("path"),
     )
-    return with_fields(found.select("row.*", proof.alias("leaf")), F.col("leaf"))
+    name = free_name(found.select("row.*"), "proof")
+    return with_fields(found.select("row.*", proof.alias(name)), F.col(name)).drop(name)
 
 
 def verify(proofs: DataFrame, leaf: Column | str = "leaf") -> DataFrame:
