@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.functions.numbers import NOISE_FLOOR, or_zero
@@ -123,33 +123,32 @@ class _Level:
         The merits add up to the modularity times the total weight. A vertex hears of its own
         community over its self-loop, and offers are partly added up before each shuffle.
         """
-        is_loop = F.col("id") == F.col("dst")
         heard = self.links.follow(_with_volumes(state.select("id", "community", "strength")))
         offers = heard.groupBy("dst", "community").agg(
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("tie"),
-            F.max(F.when(is_loop, F.col("weight"))).alias("loop"),
-            F.max("volume").alias("volume"),
-            F.max("dst_strength").alias("strength"),
+            F.expr("sum(IF(id = dst, 0, weight)) AS tie"),
+            F.expr("max(IF(id = dst, weight, NULL)) AS loop"),
+            F.expr("max(volume) AS volume"),
+            F.expr("max(dst_strength) AS strength"),
         )
-        is_own = F.col("loop").isNotNull()
-        others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
-        value = F.col("tie") - self.resolution * (F.col("strength") / self.total) * others
-        standing = F.struct("volume", F.xxhash64(F.lit(number), "community").alias("draw"), "community")
-        choices = offers.groupBy(F.col("dst").alias("id")).agg(
-            F.max(F.struct(value, is_own, standing.alias("standing")))["standing"].alias("wanted"),
-            F.max(F.when(is_own, standing)).alias("own"),
-            F.max(value.cast("long") + F.col("loop")).alias("merit"),
-            F.max("strength").alias("strength"),
+        by_chance = f"{self.resolution / self.total!r}D * strength * (volume - IF(loop IS NULL, 0, strength))"
+        valued = offers.selectExpr(
+            "*", f"tie - {by_chance} AS value", "struct(volume, xxhash64(community), community) AS standing"
         )
-        is_lucky = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(100)) < _DOWNHILL_PERCENT
-        moves = (F.col("wanted") > F.col("own")) | is_lucky
-        return choices.select(
-            "id",
+        choices = valued.groupBy("dst").agg(
+            F.expr("max(struct(value, loop IS NOT NULL, standing)).standing AS wanted"),
+            F.expr("max(IF(loop IS NULL, NULL, standing)) AS own"),
+            F.expr("max(bigint(value) + loop) AS merit"),
+            F.expr("max(strength) AS strength"),
+        )
+        # Inside an array, the round's number stays out of the generated code, which is then compiled once.
+        moves = f"wanted > own OR pmod(xxhash64(dst, array({number})), 100) < {_DOWNHILL_PERCENT}"
+        return choices.selectExpr(
+            "dst AS id",
             "strength",
             "merit",
-            F.when(moves, F.col("wanted.community")).otherwise(F.col("own.community")).alias("community"),
-            F.col("own.community").alias("held"),
-            (F.col("wanted") != F.col("own")).alias("restless"),
+            f"IF({moves}, wanted.community, own.community) AS community",
+            "own.community AS held",
+            "wanted != own AS restless",
         )
 
 
@@ -192,13 +191,13 @@ def _level(arcs: DataFrame, resolution: float) -> Iterator[_Level]:
 def _with_volumes(state: DataFrame) -> DataFrame:
     """Each ``id`` with its ``community`` and that one's total strength, spreading large ones over tasks."""
     n_salts = 4 * int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = state.withColumn("salt", F.pmod(F.hash("id"), F.lit(n_salts)))
-    parts = salted.groupBy("community", "salt").agg(F.sum("strength").alias("volume"))
-    volumes = parts.withColumn("volume", F.sum("volume").over(Window.partitionBy("community")))
+    salted = state.selectExpr("*", f"pmod(hash(id), {n_salts}) AS salt")
+    parts = salted.groupBy("community", "salt").agg(F.expr("sum(strength) AS part"))
+    volumes = parts.selectExpr("community", "salt", "sum(part) OVER (PARTITION BY community) AS volume")
     # A join of the state with its own sums would square the optimizer's size estimate in every round.
     together = salted.unionByName(volumes, allowMissingColumns=True)
-    volume = F.max("volume").over(Window.partitionBy("community", "salt")).alias("volume")
-    return together.select("id", "community", volume).where(F.col("id").isNotNull())
+    volume = "max(volume) OVER (PARTITION BY community, salt) AS volume"
+    return together.selectExpr("id", "community", volume).where("id IS NOT NULL")
 
 
 def _undirected(graph: Graph) -> DataFrame:
