@@ -37,7 +37,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in 13-word windows of the benchmark."""
-    found = find_contamination(_wrap(docs, "text"), read_table(spark, sf_dir, "benchmark"))
+    found = find_contamination(_wrap(docs, "doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
     return _unwrap(found.where(~F.col("contaminated")))
 
 
