@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from linkwalk.llm import batches, training
 from linkwalk.llm.columns import with_fields
 from linkwalk.llm.training import Adam, Parameters, SampleLimit, random_matrix, sigmoid
-from linkwalk.operators.skew import use_all_cores
 from linkwalk.runtime.lineage import discard
 
 _CHARACTER_KINDS = [
@@ -95,7 +94,7 @@ def train_quality(
         raise ValueError("passage_words must be positive")
     ledger = training.text_ledger(docs, seed, "doc_id")
     rated = training.labelled_texts(ledger, training.known_labels(labels, "quality"))
-    sample = use_all_cores(training.fetch_texts(docs, training.draw_sample(rated, limit)))
+    sample = training.fetch_texts(docs, training.draw_sample(rated, limit))
     discard(ledger, rated)
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,6 @@ therefore trained on those positives and on unlabelled text, which holds toxic d
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 
 from linkwalk.llm import batches, training
 from linkwalk.llm.training import Adam, SampleLimit, sigmoid
-from linkwalk.operators.skew import use_all_cores
-from linkwalk.runtime.lineage import discard
+from linkwalk.runtime.lineage import discard, materialize
 
 _STEM_BYTES = np.arange(3, 9)
 _NO_STEM = 0
@@ -27,7 +25,7 @@ _NO_STEM = 0
 _RATE_WORDS = 200
 # The slope of the penalty at 0, in standard errors of the first gradient, and the weight that halves it.
 _PENALTY, _SMALL_WEIGHT = 1.5, 0.003
-_STEPS, _STEPS_PER_REVIEW, _RATE = 400, 80, 0.1
+_STEPS, _RATE = 400, 0.1
 
 
 @dataclass(frozen=True)
@@ -44,48 +42,6 @@ class ToxicityModel:
         return pa.array(sigmoid(margins))
 
 
-class Examples:
-    """A sparse matrix of sampled texts by all their ``features``, in the parts that tasks encoded."""
-
-    SCHEMA = "numbers binary, sizes binary, features binary, columns binary, rates binary"
-    _TYPES = (np.int64, np.int64, np.int64, np.int32, np.float16)
-
-    @classmethod
-    def encode(cls, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """One part, from texts with their ``number`` among the examples."""
-        owners, columns, rates, features = _feature_rates(rows["text"])
-        arrays = (rows["number"], np.bincount(owners, minlength=len(rows)), features, columns, rates)
-        packed = [[np.asarray(array, kind).tobytes()] for array, kind in zip(arrays, cls._TYPES, strict=True)]
-        return pa.record_batch(packed, [field.split()[0] for field in cls.SCHEMA.split(",")])
-
-    def __init__(self, parts: pa.Table):
-        self._parts = [
-            [np.frombuffer(value.as_buffer(), kind) for value, kind in zip(row, self._TYPES, strict=True)]
-            for row in zip(*parts.columns, strict=True)
-        ]
-        own = [part[2] for part in self._parts]
-        self.features, places = np.unique(np.concatenate(own), return_inverse=True)
-        self._places = np.split(places, np.cumsum([len(features) for features in own[:-1]]))
-
-    def totals(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
-        """Per feature, the sum over the examples of their factor times a power of its rate."""
-        sums = np.zeros(len(self.features))
-        for (numbers, sizes, _, columns, rates), places in zip(self._parts, self._places, strict=True):
-            terms = factors[numbers].repeat(sizes) * rates.astype(np.float32) ** power
-            sums[places] += np.bincount(columns, terms, len(places))
-        return sums
-
-    def entries(self, chosen: np.ndarray) -> Sequence[np.ndarray]:
-        """Examples, places among the chosen features and rates, in an order that the parts do not decide."""
-        found, place_among_chosen = [], np.cumsum(chosen) - 1
-        for (numbers, sizes, _, columns, rates), places in zip(self._parts, self._places, strict=True):
-            at = np.flatnonzero(chosen[places].take(columns))
-            found.append((numbers.repeat(sizes)[at], place_among_chosen[places[columns[at]]], rates[at]))
-        owners, columns, rates = map(np.concatenate, zip(*found, strict=True))
-        order = np.lexsort((columns, owners))
-        return owners[order], columns[order], rates[order].astype(float)
-
-
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -98,7 +54,7 @@ def train_toxicity(
     No text is ever used as a negative example. Labels with a null id or value are ignored, and an
     id with conflicting labels is toxic. Without a confirmed document the model finds nothing toxic.
     Copies count once, in both samples and in the prior, and a text is toxic if any copy is confirmed.
-    Every word and stem in the samples has a weight, and a penalty keeps those at 0 that tell nothing.
+    Any number of words and stems can get a weight; a penalty keeps those at 0 that tell nothing.
 
     Args:
         prior: The share of all different texts that are toxic; by default estimated from the labels.
@@ -117,11 +73,27 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
 
     prior = prior or _estimate_prior(n_toxic, n_rated, n_texts, len(positives) + len(others))
+    # The confirmed share of all texts is known exactly. So the positives stand for that part of the
+    # unlabelled text too, and the other sample only for the rest.
+    sizes, confirmed = [len(positives), len(others)], n_toxic / n_texts
+    positive = np.repeat([1 / sizes[0], 0], sizes)
+    unlabelled = np.repeat([confirmed / sizes[0], (1 - confirmed) / max(sizes[1], 1)], sizes)
+    first_slopes = risk_slopes(np.full(sum(sizes), _log_odds(prior)), positive, unlabelled, prior)
+
     rows = np.concatenate([positives["row"], others["row"]])
-    sample = training.fetch_texts(docs, pa.table({"row": rows, "number": np.arange(len(rows))}))
-    encoded = batches.map_chunks(use_all_cores(sample), "text", Examples.encode, Examples.SCHEMA)
-    is_positive = np.arange(len(rows)) < len(positives)
-    return minimise_risk(Examples(encoded.toArrow()), is_positive, prior, n_toxic / n_texts)
+    drawn = pa.table({"row": rows, "number": np.arange(len(rows)), "slope": first_slopes})
+    examples = materialize(training.fetch_texts(docs, drawn))
+    features, penalties = _rising_features(examples)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        owners, columns, rates, _ = _feature_rates(texts, features)
+        return batches.lists_by_owner(owners, batches.record(column=columns, rate=rates), len(texts))
+
+    vector = batches.map_texts(encode, "array<struct<column: bigint, rate: double>>").alias("vector")
+    vectors = examples.select("number", vector).toArrow().sort_by("number")["vector"].combine_chunks()
+    discard(examples)
+    weights, bias = minimise_risk(vectors, positive, unlabelled, prior, penalties)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -155,35 +127,47 @@ def risk_slopes(
 
 
 def minimise_risk(
-    examples: Examples, is_positive: np.ndarray, prior: float, confirmed: float
-) -> ToxicityModel:
-    """Non-negative weights under a logarithmic penalty, which barely shrinks those that pay, and a bias.
+    vectors: pa.ListArray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias, for examples given as lists of ``column`` and ``rate``.
 
-    A weight at 0 stays there unless its gradient outweighs its penalty. So the steps pass over only
-    the other features, and all are reviewed at intervals for any that should join them.
+    The penalty on a weight is logarithmic: it has the given slope at 0, and barely shrinks a large one.
+    """
+    columns, rates = (field.to_numpy() for field in vectors.flatten().flatten())
+    owners = batches.owners_of(vectors.value_lengths().to_numpy())
+    weights, bias = np.zeros(len(penalties)), np.array([_log_odds(prior)])
+    optimiser = Adam({"weights": weights, "bias": bias})
+    for step in range(_STEPS):
+        margins = bias + np.bincount(owners, weights[columns] * rates, len(vectors))
+        slopes = risk_slopes(margins, positive, unlabelled, prior)
+        pull = penalties / (1 + weights / _SMALL_WEIGHT)
+        pull += np.bincount(columns, slopes[owners] * rates, len(weights))
+        optimiser.step({"weights": pull, "bias": slopes.sum(keepdims=True)}, _RATE * (1 - step / _STEPS))
+        np.maximum(weights, 0, out=weights)
+    return weights, float(bias[0])
 
-    Args:
-        confirmed: The share of all texts that is confirmed. The positives stand for that part of the
-            unlabelled text too, and the other examples for the rest, so neither adds sampling noise.
+
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
+
+
+def _rising_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All words and stems whose first gradient outweighs their penalty, and those penalties.
+
+    Spark takes that gradient for every feature of the samples. The other weights are left at 0.
     """
-    positive, rest = (members / max(members.sum(), 1) for members in (is_positive, ~is_positive))
-    unlabelled = confirmed * positive + (1 - confirmed) * rest
-    weights, bias = np.zeros(len(examples.features)), np.array([math.log(prior / (1 - prior))])
-    margins, costs = bias.repeat(len(is_positive)), unlabelled - 2 * prior * positive
-    penalties = _PENALTY * prior * (1 - prior) * np.sqrt(examples.totals(costs**2, power=2))
-    for first in range(0, _STEPS, _STEPS_PER_REVIEW):
-        free = (weights > 0) | (examples.totals(costs * sigmoid(margins) * sigmoid(-margins)) < -penalties)
-        (owners, columns, rates), own, penalty = examples.entries(free), weights[free], penalties[free]
-        optimiser = Adam({"weights": own, "bias": bias})
-        for step in range(first, first + _STEPS_PER_REVIEW):
-            margins = bias + np.bincount(owners, own[columns] * rates, len(is_positive))
-            slopes = risk_slopes(margins, positive, unlabelled, prior)
-            pull = penalty / (1 + own / _SMALL_WEIGHT)
-            pull += np.bincount(columns, slopes[owners] * rates, len(own))
-            optimiser.step({"weights": pull, "bias": slopes.sum(keepdims=True)}, _RATE * (1 - step / _STEPS))
-            np.maximum(own, 0, out=own)
-        weights[free] = own
-    return ToxicityModel(examples.features[weights > 0], weights[weights > 0], float(bias[0]))
+
+    def add_up(rows: pa.RecordBatch) -> pa.RecordBatch:
+        owners, columns, rates, features = _feature_rates(rows["text"])
+        terms = rows["slope"].to_numpy()[owners] * rates
+        sums = (np.bincount(columns, terms**power, len(features)).astype(float) for power in (1, 2))
+        return pa.record_batch([features, *sums], ["feature", "gradient", "square"])
+
+    partial = batches.map_chunks(examples, "text", add_up, "feature long, gradient double, square double")
+    penalty = (_PENALTY * F.sqrt(F.sum("square"))).cast("float").alias("penalty")
+    totals = partial.groupBy("feature").agg(F.sum("gradient").alias("gradient"), penalty)
+    rising = totals.where(F.col("gradient") < -F.col("penalty")).toArrow().sort_by("feature")
+    return rising["feature"].to_numpy(), rising["penalty"].to_numpy()
 
 
 def _estimate_prior(n_toxic: int, n_rated: int, n_texts: int, n_sampled: int) -> float:

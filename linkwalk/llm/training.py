@@ -108,10 +108,11 @@ def draw_bound(n_wanted: int, n_texts: int) -> int:
 
 
 def fetch_texts(docs: DataFrame, drawn: pa.Table) -> DataFrame:
-    """The drawn rows of a ledger, each with its whole ``text``."""
-    texts = docs.select(row_draw().alias("row"), "text")
-    found = texts.join(F.broadcast(docs.sparkSession.createDataFrame(drawn).limit(len(drawn))), "row")
-    return found.withColumn("text", readable()).distinct()
+    """The drawn rows of a ledger, each with its whole ``text``, spread over all cores."""
+    spark = docs.sparkSession
+    texts = docs.where(F.lit(len(drawn) > 0)).select(row_draw().alias("row"), "text")
+    found = texts.join(F.broadcast(spark.createDataFrame(drawn)), "row").withColumn("text", readable())
+    return found.distinct().repartition(spark.sparkContext.defaultParallelism)
 
 
 def text_sample(docs: DataFrame, limit: SampleLimit, seed: int) -> DataFrame:
