@@ -63,20 +63,16 @@ class VertexDictionary:
         return seen["n_keys"]
 
     def add_by_quarter(self, rows: DataFrame, time: str) -> None:
-        """Add both ends of edge rows in one load per quarter, such as ``2025-Q1``, and then ``undated``.
-
-        The rows are read once, and each key is offered only in the first load that has it.
-        """
+        """Add both ends of edge rows in one load per quarter, such as ``2025-Q1``, and then ``undated``."""
         quarter = F.year(time) * 4 + F.quarter(time) - 1
         ends = rows.select(F.explode(F.array("src", "dst")).alias("label"), quarter.alias("quarter"))
-        firsts = ends.groupBy("label").agg(F.min("quarter").alias("quarter"))
         with temporary_tables():
-            firsts = materialize(firsts.sortWithinPartitions("quarter"))
-            for batch in in_batches(firsts.select("quarter").dropna().distinct(), 1000):
+            offers = materialize(ends.distinct().sortWithinPartitions("quarter"))
+            for batch in in_batches(offers.select("quarter").dropna().distinct(), 1000):
                 for (number,) in batch:
-                    due = firsts.where(F.col("quarter") == number).select("label")
+                    due = offers.where(F.col("quarter") == number).select("label")
                     self.add(due, f"{number // 4}-Q{number % 4 + 1}")
-            self.add(firsts.where(F.isnull("quarter")).select("label"), "undated")
+            self.add(offers.where(F.isnull("quarter")).select("label"), "undated")
 
     def entries(self) -> DataFrame:
         """``label``, ``id`` and ``first_load`` of every key, as one scan however many loads there were."""

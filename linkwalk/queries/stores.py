@@ -12,6 +12,7 @@ from linkwalk.plans.inputs import edge_input
 from linkwalk.plans.live import LiveRanking
 from linkwalk.queries.definitions import LINK_GRAPH, PRUNED, ranking_of
 from linkwalk.runtime.lineage import scratch_folder
+from linkwalk.runtime.session import side_session
 from linkwalk.sources.tables import games_as_edges, link_graph, read_table
 
 
@@ -20,7 +21,7 @@ def stored_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     store, output = scratch_folder(spark, "graph"), scratch_folder(spark, "results")
     pages = read_table(spark, folder, "vertices").select("id", "label")
     prepare_store(edge_input(read_table(spark, folder, "edges"), pages), store)
-    rank_store(spark, store, output, ["traditional"])
+    rank_store(side_session(spark, {}), store, output, ["traditional"])
     return rank_store(spark, store, output, ["mapreduce"])
 
 

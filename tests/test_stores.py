@@ -152,6 +152,7 @@ def test_a_live_ranking_that_lost_a_file_is_noticed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ranking.scores()
     ranking.create(small_graph(spark, [(leaf, 0) for leaf in range(1, 9)]))
+    # The store is damaged on purpose, for the test.
     next(tmp_path.glob("*/state/*.parquet")).unlink()
     with pytest.raises(RankingError):
         ranking.check()
