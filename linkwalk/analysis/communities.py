@@ -103,7 +103,8 @@ class _Level:
         alone = self.vertices.withColumn("community", F.col("id"))
         start = alone if members is None else self.vertices.join(members, "id")
         state = in_session(start, self.links.session)
-        measures = F.sum("merit").alias("merit"), F.count_if("restless").alias("n_restless")
+        merit = F.sum(F.col("merit").cast("decimal(38, 0)")).cast("double").alias("merit")
+        measures = merit, F.count_if("restless").alias("n_restless")
         merits, best, n_idle = [], state, 0
         for number in count():
             earlier = [state, best]
@@ -137,7 +138,7 @@ class _Level:
         choices = valued.groupBy("dst").agg(
             F.expr("max(struct(value, loop IS NOT NULL, standing)).standing AS wanted"),
             F.expr("max(IF(loop IS NULL, NULL, standing)) AS own"),
-            F.expr("max(bigint(value) + loop) AS merit"),
+            F.expr("max(value + loop) AS merit"),
             F.expr("max(strength) AS strength"),
         )
         # Inside an array, the round's number stays out of the generated code, which is then compiled once.
