@@ -69,37 +69,30 @@ def recompress(words: np.ndarray, offsets: np.ndarray) -> Iterator[Symbols]:
 
 
 def window_anchors(words: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """One interior symbol for every window: its name, and the first and last window that chose it.
+    """The highest interior symbol of every window: its name, and the first and last window that chose it.
 
-    A symbol is interior if its context lies in the window, so equal windows have the same ones and
-    choose alike. They pass over short contexts, which are shared by chance, and take the shortest
-    of the rest, which serves most neighbouring windows too. The name returned covers the context.
-    A window without any such symbol stands for itself.
+    Each symbol is set in a frame of a good half window that holds its context. It is interior to the
+    windows that hold its frame, so equal windows have the same interior symbols and choose alike: the
+    longest, then by name, then the first. The name returned covers the words of the frame too, which
+    keeps it from being shared by chance.
     """
-    least, candidates = window // 3 + 1, []
-    for made in islice(recompress(words, offsets), window.bit_length() - 1 or 1):
-        width = made.highs - made.lows
-        candidates.append(made.where((width >= least) & (width <= window)))
-    symbols = _joined(candidates)
-    width = symbols.highs - symbols.lows
-    preference = width.astype(np.uint64) << np.uint64(40) | symbols.names[0] >> np.uint64(24)
-    symbols = symbols.take(np.argsort(preference, kind="stable"))
-
-    earliest = np.maximum(symbols.highs - window, 0)
-    n_served = np.maximum(symbols.lows - earliest + 1, 0)
-    choices = len(n_served) + np.arange(len(words))
-    np.minimum.at(choices, batches.ranges(earliest, n_served), batches.owners_of(n_served))
+    frame = window // 2 + 1
+    best = _preference(words, np.ones(len(words)))
+    for made in islice(recompress(words, offsets), frame.bit_length()):
+        slack = frame - (made.highs - made.lows)
+        places = made.lows - slack // 2
+        fits = np.flatnonzero((slack >= 0) & (places >= 0))
+        np.minimum.at(best, places[fits], _preference(made.names[0, fits], (made.stops - made.starts)[fits]))
+
+    best, span, n_frames = best | np.arange(len(words), dtype=np.uint64), 1, window - frame + 1
+    while step := min(span, n_frames - span):
+        best, span = np.minimum(best[:-step], best[step:]), span + step
     starts = window_starts(offsets, window)
-    firsts, lasts = np.full(len(n_served) + len(words), len(words)), np.full(len(n_served) + len(words), -1)
-    np.minimum.at(firsts, choices[starts], starts)
-    np.maximum.at(lasts, choices[starts], starts)
-
-    chosen = np.flatnonzero(lasts >= 0)
-    used, alone = symbols.take(chosen[chosen < len(n_served)]), firsts[chosen[chosen >= len(n_served)]]
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
-    names = running[np.append(used.highs, alone + window)] - running[np.append(used.lows, alone)]
-    names[: len(used.starts)] += used.names[1]
-    return names, firsts[chosen], lasts[chosen]
+    places = best[starts].astype(np.uint32).astype(np.int64)
+    is_first, is_last = np.diff(places, prepend=-1) != 0, np.diff(places, append=-1) != 0
+    running, frames = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)]), places[is_first]
+    names = (best[starts[is_first]] >> np.uint64(32)) + running[frames + frame] - running[frames]
+    return names, starts[is_first], starts[is_last]
 
 
 def long_symbols(words: np.ndarray, offsets: np.ndarray, least: int) -> Symbols:
@@ -120,6 +113,11 @@ def window_starts(offsets: np.ndarray, window: int) -> np.ndarray:
     return batches.ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
 
 
+def _preference(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Numbers that put longer symbols first, with the lower 32 bits left free for a place."""
+    return ~lengths.astype(np.uint64) << np.uint64(56) | names >> np.uint64(40) << np.uint64(32)
+
+
 def _name_runs(level: Symbols, words: np.ndarray, continues: np.ndarray) -> tuple[Symbols, Symbols]:
     """The next level and its new symbols. Mostly one word shows that a neighbour is another symbol."""
     heads, tails = words.take(level.starts), words.take(level.stops - 1)

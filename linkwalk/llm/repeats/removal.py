@@ -1,7 +1,7 @@
 """Remove every passage that has occurred before, in three rounds of naming and comparing symbols.
 
-1. All texts are recompressed a few levels up, and each window picks one interior symbol. A window
-   whose symbol is picked nowhere else cannot repeat. Only the stretches of the others go on.
+1. All texts are recompressed a few levels up, and each window picks its highest interior symbol. A
+   window whose symbol is picked nowhere else cannot repeat. Only the stretches of the others go on.
 2. The stretches are recompressed to the top. A long symbol that occurs earlier is a repeat as a
    whole, which settles most of the words of a copy with a few rows.
 3. The windows that are still open, first occurrences and the ends of repeats, are named one by one.
@@ -75,7 +75,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     stretches = _shared_stretches(in_session(texts, side_session(docs.sparkSession, _SETTINGS)), window)
 
     def long_symbols(words: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> Symbols:
-        return recompression.long_symbols(words, offsets, 2 * window)
+        return recompression.long_symbols(words, offsets, window + (window + 1) // 2)
 
     def open_windows(words: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> Symbols:
         starts = recompression.window_starts(offsets, window)
@@ -114,12 +114,10 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     anchors = materialize(batches.map_chunks(texts, "text", pick, f"name long, draw long, {_SPAN_SCHEMA}"))
     shared = materialize(anchors.groupBy("name").count().where(F.col("count") > 1).select("name"))
     hits = join_unique(anchors, shared, ["name"], "left_semi")
-    candidates = materialize(hits.groupBy("draw").agg(_spans(F.col("start"), F.col("stop"))))
+    candidates = hits.groupBy("draw").agg(_spans(F.col("start"), F.col("stop")))
+    marked = join_sparse(texts, candidates, ["draw"]).where(F.col("spans").isNotNull())
     discard(anchors, shared)
-    marked = texts.join(candidates.hint("merge"), "draw")
-    stretches = materialize(batches.map_chunks(marked, "text", extract, f"{_STRETCH_SCHEMA}, words binary"))
-    discard(candidates)
-    return stretches
+    return materialize(batches.map_chunks(marked, "text", extract, f"{_STRETCH_SCHEMA}, words binary"))
 
 
 def _later_occurrences(
