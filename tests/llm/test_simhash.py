@@ -7,7 +7,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from linkwalk.llm import queries
-from linkwalk.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from linkwalk.llm.simhash import (
+    covering_masks,
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+)
 from linkwalk.runtime.session import local_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table, words_of, write_corpus
