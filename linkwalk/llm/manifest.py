@@ -143,6 +143,27 @@ def verify(proofs: DataFrame, leaf: Column | str = "leaf") -> DataFrame:
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
 
+def audit(manifest: Manifest, docs: DataFrame, fields: Sequence[Column | str] = FIELDS) -> DataFrame:
+    """Hold a copy of the dataset against the root, with one row per ``doc_id`` of either.
+
+    ``n_missing`` counts the id's proven leaves that the copy lacks, and ``n_unproven`` its rows in
+    the copy that no proof covers. ``status`` is ``intact``, ``missing``, ``unproven``, or ``altered``
+    for both. Only leaves that descend from the root and fold back to it are proven, so lost or forged
+    nodes vouch for nothing. Each repeated row needs a leaf of its own, null ids count as one id, and
+    other columns are ignored. Only digests are shuffled, and they are counted up first.
+    """
+    requests = manifest.leaves.withColumn("row", F.struct("row.doc_id"))
+    proven = verify(prove(manifest, requests)).where("verified").selectExpr("doc_id", "leaf", "1 AS owed")
+    entries = proven.union(docs.select("doc_id", leaf_digest(fields), F.lit(-1)))
+    balances = entries.groupBy("doc_id", "leaf").agg(F.sum("owed").alias("owed"))
+    counts = balances.groupBy("doc_id").agg(
+        F.expr("sum(greatest(owed, 0)) AS n_missing"), F.expr("sum(greatest(-owed, 0)) AS n_unproven")
+    )
+    missing, unproven = F.col("n_missing") > 0, F.col("n_unproven") > 0
+    status = F.when(missing & unproven, "altered").when(missing, "missing").when(unproven, "unproven")
+    return counts.withColumn("status", status.otherwise("intact"))
+
+
 def proof_digest() -> Column:
     """One digest of all the siblings on ``path``, from the leaf's level up and from left to right."""
     siblings = F.transform("path", lambda segment: F.concat(segment["before"], segment["after"]))
