@@ -58,6 +58,16 @@ def links(folder):
     return Network.of(table(folder, "edges"), [row[0] for row in table(folder, "vertices")])
 
 
+def changed_links(folder):
+    arcs, listed = dict(links(folder).arcs), [row[0] for row in table(folder, "vertices")]
+    for _, op, src, dst, weight, _ in sorted(table(folder, "edge_changes"), key=lambda c: (c[5], c[0])):
+        if op == "delete":
+            arcs.pop((src, dst), None)
+        elif op == "upsert":
+            arcs |= {(src, dst): row[2] for row in usable([(src, dst, weight)])}
+    return Network.of([(*arc, weight) for arc, weight in arcs.items()], listed)
+
+
 def league(folder, listed=False):
     teams = [row[0] for row in table(folder, "teams")] if listed else ()
     return Network.of(table(folder, "games"), teams, directed=False)

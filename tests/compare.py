@@ -29,13 +29,13 @@ def assert_rows(actual, expected, rel=1e-9, tiny=1e-14):
             assert same, f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame, sql, folder):
+def assert_matches_sql(frame, sql, folder, **tolerances):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         cursor = database.execute(sql)
         assert frame.columns == [column[0] for column in cursor.description]
-        assert_rows(frame, cursor.fetchall())
+        assert_rows(frame, cursor.fetchall(), **tolerances)
 
 
 def _order(row):

@@ -45,10 +45,10 @@ def stopped_before_completion(monkeypatch, job, *arguments):
         job(*arguments)
 
 
-def change_rows(spark, changes):
-    """A feed from pairs mapped to their new weight, or to ``None`` for a delete."""
+def change_rows(spark, changes, day=1):
+    """A day's feed from pairs mapped to their new weight, or to ``None`` for a delete."""
     rows = [
-        (number, "delete" if weight is None else "upsert", *pair, weight, datetime(2026, 1, 1))
+        (number, "delete" if weight is None else "upsert", *pair, weight, datetime(2026, 1, day))
         for number, (pair, weight) in enumerate(changes.items())
     ]
     return local_table(spark, rows, SCHEMAS["edge_changes"])
@@ -98,15 +98,7 @@ def test_only_a_complete_preparation_counts_and_it_is_not_repeated(spark, tmp_pa
 
 
 def test_the_pushed_feed_gives_the_scores_of_the_changed_graph(spark, folder):
-    old, listed = plain.links(folder), [row[0] for row in plain.table(folder, "vertices")]
-    arcs = dict(old.arcs)
-    for _, op, src, dst, weight, _ in sorted(plain.table(folder, "edge_changes"), key=lambda c: (c[5], c[0])):
-        if op == "delete":
-            arcs.pop((src, dst), None)
-        elif op == "upsert":
-            arcs |= {(src, dst): row[2] for row in plain.usable([(src, dst, weight)])}
-    new = plain.Network.of([(*arc, weight) for arc, weight in arcs.items()], listed)
-    before, after = plain.exact(old), plain.exact(new)
+    before, after = plain.exact(plain.links(folder)), plain.exact(plain.changed_links(folder))
     expected = [(page, before.get(page), after.get(page)) for page in before | after]
     assert_rows(stores.live_rank_refresh(spark, folder).drop("n_sent"), expected, rel=1e-3)
 
@@ -139,12 +131,26 @@ def test_batches_add_up_through_layers_merges_and_a_broken_run(
     ]
     stopped_before_completion(monkeypatch, ranking.apply, change_rows(spark, {(1, 77): 0.0}), 1)
     for batch, changes in enumerate(deliveries if directed else deliveries[:1], 1):
-        ranking.apply(change_rows(spark, changes), batch)
+        ranking.apply(change_rows(spark, changes, day=batch), batch)
         pairs |= {pair: weight for pair, weight in changes.items() if weight != -1}
         net = plain.Network.of([(*pair, w) for pair, w in pairs.items() if w is not None], [50], directed)
         assert not ranking.apply(change_rows(spark, deliveries[0]), 1).n_touched
         assert_rows(ranking.scores(), plain.exact(net, 0.3).items(), rel=0.01)
         ranking.check()
+    assert_rows(ranking.arcs(), [(*arc, weight) for arc, weight in net.arcs.items()])
+
+
+def test_a_late_change_undoes_no_newer_one_even_after_a_merge(spark, tmp_path):
+    ranking = LiveRanking(spark, str(tmp_path), max_layers=2)
+    ranking.create(small_graph(spark, [(0, 1), (1, 2), (2, 3)], directed=False), 0.01, 0.1)
+    ranking.apply(change_rows(spark, {(0, 1): None, (1, 2): 5.0}, day=9))
+    ranking.apply(change_rows(spark, {(1, 0): 7.0, (3, 4): 2.0}, day=8))
+    outdated = change_rows(spark, {(2, 1): None, (0, 1): 3.0}, day=7)
+    assert not ranking.apply(outdated.union(change_rows(spark, {(1, 0): 7.0, (3, 4): 2.0}, day=8))).n_touched
+
+    net = plain.Network.of([(1, 2, 5.0), (2, 3, 1.0), (3, 4, 2.0)], directed=False)
+    assert_rows(ranking.arcs(), [(*arc, weight) for arc, weight in net.arcs.items()])
+    assert_rows(ranking.scores(), plain.exact(net, 0.1).items(), rel=0.01)
 
 
 def test_a_live_ranking_that_lost_a_file_is_noticed(spark, tmp_path):

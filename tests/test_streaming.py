@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from linkwalk.cli import main
 from linkwalk.runtime.session import local_table
-from linkwalk.sources.tables import SCHEMAS, games_as_edges
+from linkwalk.sources.tables import SCHEMAS, games_as_edges, link_graph
 from linkwalk.streaming import edges
 from linkwalk.streaming.job import parquet_stream
-from linkwalk.streaming.rankings import ArchiveRankJob, RankRefreshJob
+from linkwalk.streaming.rankings import ArchiveRankJob, LiveRankJob, RankRefreshJob
 from tests import brute_force as plain
 from tests.compare import assert_rows
 from tests.samples import LEAGUE_GML, arrow_table, zipped
@@ -141,3 +141,10 @@ def test_zip_files_are_ranked_as_they_arrive(spark, tmp_path):
         main(["stream", str(inbox), output, "--job", "zip-files"])
     summary = ArchiveRankJob(spark, output).result().select("path", "batch", "n_vertices")
     assert_rows(summary, [(f"file:{inbox}/first.zip", 0, 4), (f"file:{inbox}/second.zip", 1, 4)])
+
+
+def test_live_ranking(spark, run_roughly, folder, tmp_path):
+    LiveRankJob(spark, str(tmp_path / "job")).ranking.create(link_graph(spark, folder), 0.01, 0.2)
+    job, net = run_roughly(LiveRankJob, "edge_changes"), plain.changed_links(folder)
+    assert_rows(job.ranking.arcs(), [(*arc, weight) for arc, weight in net.arcs.items()])
+    assert_rows(job.result(), plain.exact(net, 0.2).items(), rel=0.01)
