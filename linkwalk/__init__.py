@@ -20,6 +20,7 @@ from linkwalk.plans.graph_store import StoredGraph, prepare_store, rank_store
 from linkwalk.plans.inputs import archive_input, edge_input, gml_input, matrix_input, point_input
 from linkwalk.plans.live import LiveRanking
 from linkwalk.plans.sweeps import damping_sweep, jump_sweep, mapreduce_report
+from linkwalk.plans.topics import TopicRankings
 from linkwalk.ranking.models import (
     degree_teleport_rank,
     in_degree_rank,
@@ -45,6 +46,7 @@ __all__ = [
     "Ranking",
     "StoredGraph",
     "Tolerance",
+    "TopicRankings",
     "VertexDictionary",
     "Walk",
     "archive_files",

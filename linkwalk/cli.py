@@ -21,6 +21,7 @@ from linkwalk.plans.refresh import EdgeTable
 from linkwalk.plans.requests import serve_requests
 from linkwalk.plans.resume import resumable_rank
 from linkwalk.plans.spam import audit_link_spam
+from linkwalk.plans.topics import TopicRankings
 from linkwalk.queries.catalog import QUERIES
 from linkwalk.queries.graphs import RADIUS
 from linkwalk.ranking import walk
@@ -43,6 +44,7 @@ STREAMS = {
     "archives": (ranking_streams.ArchiveRankJob, "archives"),
     "zip-files": (ranking_streams.ArchiveRankJob, None),
     "ranking": (ranking_streams.RankRefreshJob, "edges"),
+    "live-ranking": (ranking_streams.LiveRankJob, "edge_changes"),
     "undirected-ranking": (partial(ranking_streams.RankRefreshJob, directed=False), "edges"),
 }
 
@@ -154,6 +156,13 @@ def _rank_store(spark: SparkSession, options: Namespace) -> DataFrame:
     return graph_store.rank_store(spark, options.input, options.output, options.models, options.damping)
 
 
+def _rank_topics(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank a stored graph for each topic that is new or whose targets have changed."""
+    rankings, targets = TopicRankings(spark, options.output), spark.read.parquet(options.targets)
+    rankings.refresh(graph_store.StoredGraph(spark, options.input), targets, options.damping)
+    return rankings.topics()
+
+
 def _start_live(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank a graph into a store that can follow link changes."""
     ranking = LiveRanking(spark, options.output)
@@ -294,6 +303,8 @@ def _parser() -> ArgumentParser:
     add("--keep-sinks", action="store_true", help="do not drop the vertices without out-edges")
     add = command("rank-store", _rank_store, damping)
     add("--models", nargs="+", choices=graph_store.MODELS, default=["traditional"])
+    add = command("rank-topics", _rank_topics, damping)
+    add("--targets", required=True, help="a Parquet table of topic, id and optional weight")
     add = command("start-live", _start_live, graph, damping)
     add("--accuracy", type=float, default=1e-3, metavar="ERROR", help="the relative error of every score")
     add = command("push-changes", _push_changes)

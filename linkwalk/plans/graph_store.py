@@ -8,8 +8,8 @@ session, starts with its first step.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from linkwalk.operators.prepare import drop_sinks
 from linkwalk.plans.inputs import GraphInput
 from linkwalk.ranking.links import Links, bucket_session, open_links
 from linkwalk.ranking.models import rank_many
-from linkwalk.ranking.terrain import Terrain
+from linkwalk.ranking.terrain import Paths, Terrain
 from linkwalk.ranking.walk import DAMPING, JUMP_MODELS, UNWEIGHTED, RankingError, Walk
 from linkwalk.runtime.session import local_table
 from linkwalk.sources.buckets import Buckets
@@ -34,7 +34,10 @@ _CHANCES = ("weight", UNWEIGHTED)
 
 
 class StoredGraph:
-    """The newest complete graph in a store. ``rank_many`` takes it in place of a graph.
+    """The newest complete graph in a store.
+
+    ``rank_many``, ``personalized_rank``, ``estimate_top_ranked``, ``click_depth`` and ``reach_profile``
+    take it in place of a graph, and then shuffle no link.
 
     Attributes:
         vertices: ``id``, the ``attributes`` and the degrees and weights in both directions.
@@ -53,12 +56,14 @@ class StoredGraph:
         self.n_edges: int = version.note["n_edges"]
         self.identity: list = version.note["input"]
 
-    @contextmanager
-    def links(self) -> Iterator[Links]:
+    def links(self) -> AbstractContextManager[Links]:
         """The stored links, in a session whose shuffles match their buckets."""
-        session = bucket_session(self._version.spark, self._version.note["n_buckets"])
-        with open_links(self._version, session, _CHANCES).cached() as links:
-            yield links
+        return self._open(_CHANCES).cached()
+
+    def paths(self) -> Paths:
+        """The stored links whose given weight is positive, for a search."""
+        passable = self._open(["given"]).where_positive("given")
+        return Paths(self.vertices.select("id"), self.n_vertices, passable.cached())
 
     def graph(self) -> Graph:
         """The prepared graph with its weights as they were given, for work other than ranking."""
@@ -70,6 +75,10 @@ class StoredGraph:
         counts = [(self.n_vertices, self.n_edges)]
         return local_table(self._version.spark, counts, "n_vertices bigint, n_edges bigint")
 
+    def _open(self, values: Sequence[str]) -> Links:
+        session = bucket_session(self._version.spark, self._version.note["n_buckets"])
+        return open_links(self._version, session, values)
+
 
 def prepare_store(source: GraphInput, folder: str, prune: bool = True) -> StoredGraph:
     """Store a graph ready for ranking, with its rejected rows, unless the store holds it already.

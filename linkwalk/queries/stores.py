@@ -10,7 +10,9 @@ from linkwalk.plans.dictionary import VertexDictionary
 from linkwalk.plans.graph_store import prepare_store, rank_store
 from linkwalk.plans.inputs import edge_input
 from linkwalk.plans.live import LiveRanking
-from linkwalk.queries.definitions import LINK_GRAPH, PRUNED, ranking_of
+from linkwalk.plans.topics import TopicRankings
+from linkwalk.queries import structure
+from linkwalk.queries.definitions import LINK_GRAPH, PRUNED, degrees_of, ranking_of
 from linkwalk.runtime.lineage import scratch_folder
 from linkwalk.runtime.session import side_session
 from linkwalk.sources.tables import games_as_edges, link_graph, read_table
@@ -44,6 +46,43 @@ FROM (SELECT 'traditional' AS model, * FROM ranking
 LEFT JOIN vertices USING (id)"""
 
 
+def stored_topic_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's page scores, and each page's depth from its targets, from a stored link graph."""
+    pages = read_table(spark, folder, "vertices").select("id")
+    source = edge_input(read_table(spark, folder, "edges"), pages)
+    stored = prepare_store(source, scratch_folder(spark, "graph"), prune=False)
+    rankings = TopicRankings(spark, scratch_folder(spark, "topics"))
+    rankings.refresh(stored, read_table(spark, folder, "jump_targets"))
+    return rankings.scores()
+
+
+STORED_TOPIC_RANK_SQL = f"""SELECT * FROM (WITH RECURSIVE {LINK_GRAPH}, {degrees_of()},
+chances AS MATERIALIZED (
+    SELECT src, dst, weight / out_weight AS p FROM arcs JOIN degrees ON id = src WHERE out_weight > 0),
+jumps AS MATERIALIZED (
+    SELECT topic, id, sum(weight) / sum(sum(weight)) OVER (PARTITION BY topic) AS landing
+    FROM (SELECT topic, id, coalesce(weight, 1) AS weight FROM jump_targets JOIN nodes USING (id))
+    WHERE isfinite(weight) AND weight > 0 GROUP BY topic, id),
+walk(step, topic, id, dangling, landing, score, moving) AS (
+    SELECT 0, topic, id, out_weight = 0, coalesce(landing, 0), 1e0 / count(*) OVER (PARTITION BY topic), true
+    FROM (SELECT unnest((SELECT list(DISTINCT topic) FROM jumps)) AS topic, id, out_weight FROM degrees)
+    LEFT JOIN jumps USING (topic, id)
+    UNION ALL
+    SELECT step + 1, topic, id, dangling, landing, next,
+           bool_or(abs(next - score) > 1e-8 + 1e-5 * score) OVER (PARTITION BY topic)
+    FROM (
+        SELECT walk.*, 85e-2 * coalesce(inflow, 0)
+               + (85e-2 * sum(score * dangling::INT) OVER (PARTITION BY topic) + 15e-2) * landing AS next
+        FROM walk
+        LEFT JOIN (
+            SELECT topic, dst AS id, sum(score * p) AS inflow FROM walk JOIN chances ON src = walk.id
+            GROUP BY topic, dst) USING (topic, id)
+        WHERE moving AND step < 1000))
+SELECT topic, id, score, step AS iterations, NOT moving AS converged FROM walk
+WHERE NOT moving OR step = 1000)
+JOIN ({structure.CLICK_DEPTH_SQL}) USING (topic, id)"""
+
+
 def live_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Page scores, good to 0.1%, before and after the feed is pushed through a stored ranking."""
     store = scratch_folder(spark, "ranking")

@@ -98,6 +98,11 @@ class Links:
         """A kept copy of just the lists of some vertices, partitioned as before."""
         return replace(self, lists=checkpoint(self._join(sources.select("id")).select(*self.lists.columns)))
 
+    def where_positive(self, value: str) -> Links:
+        """Just the targets of the links with this value above 0, partitioned as before."""
+        targets = F.filter("_dst", lambda _, at: F.col(f"_{value}")[at] > 0).alias("_dst")
+        return Links(self.lists.select("id", "_shard", targets).where(F.size("_dst") > 0), (), self.hubs)
+
     def _unpack(self, rows: DataFrame) -> DataFrame:
         return self._join(rows).selectExpr("*", "posexplode_outer(_dst) AS (_at, dst)")
 

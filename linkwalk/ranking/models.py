@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterable, Mapping
 from dataclasses import replace
 from typing import TypeVar
 
@@ -42,7 +42,7 @@ _STEPS_PER_CHECK = 4
 
 def rank_many(graph: Graph | Prepared, walks: Mapping[K, Walk]) -> dict[K, Ranking]:
     """Carry out several runs on one graph, sharing its layout and their steps. Equal runs run once."""
-    terrain = Terrain.for_walks(graph, walks.values()) if isinstance(graph, Graph) else graph
+    terrain = _prepared(graph, walks.values())
     distinct = list(dict.fromkeys(walks.values()))
     done = {walk: rank_by_retention(terrain, walk) for walk in distinct if walk.retain}
     if following := [walk for walk in distinct if not walk.retain]:
@@ -168,7 +168,7 @@ def rank_to_accuracy(
     return rank(starting_from(graph, warm_start), Walk.to_accuracy(error, damping, "start"))
 
 
-def settle_leaders(graph: Graph, k: int, error: float, damping: float = DAMPING) -> Ranking:
+def settle_leaders(graph: Graph | Prepared, k: int, error: float, damping: float = DAMPING) -> Ranking:
     """Rank only until the scores near or above the ``k``-th highest are within a relative ``error``.
 
     The total change shrinks at least by the damping at each step, so the move over the last few steps
@@ -194,13 +194,13 @@ def settle_leaders(graph: Graph, k: int, error: float, damping: float = DAMPING)
         discard(earlier.pop(0))
         return settled
 
-    (ranking,) = iterate(Terrain(graph), [walk], leaders_are_settled)
+    (ranking,) = iterate(_prepared(graph, [walk]), [walk], leaders_are_settled)
     last = [step._replace(converged=True) for step in ranking.steps[-1:]]
     return replace(ranking, steps=(*ranking.steps[:-1], *last))
 
 
 def estimate_top_ranked(
-    graph: Graph, k: int, error: float = 0.04, damping: float = DAMPING
+    graph: Graph | Prepared, k: int, error: float = 0.04, damping: float = DAMPING
 ) -> DataFrame:
     """``position``, ``id`` and ``estimate`` of the ``k`` leaders; see ``settle_leaders``."""
     top = leaders(settle_leaders(graph, k, error, damping).scores, k, [F.desc("score"), "id"])
@@ -215,7 +215,10 @@ def target_weights(targets: DataFrame, *by: str) -> DataFrame:
 
 
 def personalized_rank(
-    graph: Graph, targets: DataFrame, damping: float = DAMPING, max_iterations: int = MAX_ITERATIONS
+    graph: Graph | Prepared,
+    targets: DataFrame,
+    damping: float = DAMPING,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """One ranking per ``topic``, whose jumps land on that topic's targets by their weight.
 
@@ -225,7 +228,8 @@ def personalized_rank(
         targets: ``topic``, ``id`` and optional ``weight``. Rows that name no vertex or have no
             finite, positive weight are ignored; repeated rows add up.
     """
-    terrain, base = Terrain(graph), Walk(damping, max_iterations)
+    base = Walk(damping, max_iterations)
+    terrain = _prepared(graph, [base])
     named = target_weights(targets.dropna(subset="topic"), "topic")
     chosen = materialize(named.join(terrain.vertices, "id", "left_semi"))
     results = GrowingTable()
@@ -245,3 +249,7 @@ def personalized_rank(
                 outcomes = {topic: r.with_outcome() for topic, r in zip(columns, rankings, strict=True)}
                 results.append(stack(outcomes, "topic", "string"))
     return results.read()
+
+
+def _prepared(graph: Graph | Prepared, walks: Iterable[Walk]) -> Prepared:
+    return Terrain.for_walks(graph, walks) if isinstance(graph, Graph) else graph

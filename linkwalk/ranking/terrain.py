@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,20 @@ class Prepared(Walkable, Protocol):
     n_edges: int
 
 
+class Paths(NamedTuple):
+    """What a search needs: the ``id`` of all vertices, and the links of positive weight, to be entered."""
+
+    vertices: DataFrame
+    n_vertices: int
+    links: AbstractContextManager[Links]
+
+
+class Searchable(Protocol):
+    """A graph that has its ``Paths`` at hand."""
+
+    def paths(self) -> Paths: ...
+
+
 @dataclass(frozen=True)
 class Packed:
     """A ``Walkable`` over links that are packed already, for further runs with other vertex columns."""
