@@ -6,13 +6,15 @@ blend that moves least has lost the slowest parts of the error, such as score th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkwalk.ranking.tiles import Vectors, combine
+
 #: The steps from which a run skips ahead. Their states are kept until then.
 CYCLE = 8
 
@@ -48,13 +50,52 @@ def extrapolated(moved: DataFrame, score: str, floor: float) -> str:
     products = np.zeros((CYCLE, CYCLE))
     sums = [f"sum(scale * m[{a}] * m[{b}])" for a, b in zip(*upper, strict=True)]
     products[upper] = products.T[upper] = rows.selectExpr(*sums).first()
-    blend = np.linalg.solve(products + (1e-14 * products.trace() + 1e-300) * np.eye(CYCLE), np.ones(CYCLE))
-    blend /= blend.sum()
+    blend = _least_moving(products)
 
     # Accepting only a smaller total move keeps the guarantee that the error shrinks by the damping.
     (helps,) = rows.selectExpr(f"sum(abs({_dot(blend, 'm')})) < sum(abs(m[{CYCLE - 1}]))").first()
     return f"{score} - ({_dot(np.cumsum(blend) - blend, f'{score}_moves')})" if helps else score
 
 
+def extrapolator(stacked: DataFrame, floors: Mapping[str, float]) -> Callable[[list[Vectors]], Vectors]:
+    """Like ``extrapolated``, for ``Tiles.stacked`` states: from a block's states to its vectors ahead.
+
+    Args:
+        floors: The scores to extrapolate, each with the least that it can be once settled.
+    """
+
+    def moves(states: list[Vectors], score: str) -> np.ndarray:
+        return np.diff([state[score] for state in states], axis=0)
+
+    def totals(measure: Callable[[list[Vectors], str], Sequence[float]], width: int) -> dict[str, np.ndarray]:
+        blocks = combine(stacked, lambda states: ({}, [measure(states, score) for score in floors]), [])
+        cells = blocks.select(F.posexplode(F.flatten("figures"))).groupBy("pos").sum("col").collect()
+        return dict(zip(floors, np.reshape([total for _, total in sorted(cells)], (-1, width)), strict=True))
+
+    def products(states: list[Vectors], score: str) -> np.ndarray:
+        scaled = moves(states, score) / np.sqrt(np.maximum(states[-1][score], floors[score]))
+        return np.einsum("av,bv->ab", scaled, scaled).ravel()
+
+    blends = {s: _least_moving(cells.reshape(CYCLE, -1)) for s, cells in totals(products, CYCLE**2).items()}
+
+    def lengths(states: list[Vectors], score: str) -> list[float]:
+        moved = moves(states, score)
+        return [np.abs(np.einsum("a,av", blends[score], moved)).sum(), np.abs(moved[-1]).sum()]
+
+    helped = [score for score, (blended, last) in totals(lengths, 2).items() if blended < last]
+    behind = {score: np.cumsum(blends[score]) - blends[score] for score in helped}
+
+    def ahead(states: list[Vectors]) -> Vectors:
+        last = states[-1]
+        return last | {s: last[s] - np.einsum("a,av", part, moves(states, s)) for s, part in behind.items()}
+
+    return ahead
+
+
+def _least_moving(products: np.ndarray) -> np.ndarray:
+    blend = np.linalg.solve(products + (1e-14 * products.trace() + 1e-300) * np.eye(CYCLE), np.ones(CYCLE))
+    return blend / blend.sum()
+
+
 def _dot(weights: np.ndarray, array: str) -> str:
     return " + ".join(f"{weight!r}D * {array}[{at}]" for at, weight in enumerate(weights.tolist()))

@@ -2,7 +2,8 @@
 
 A step is one Spark job with one shuffle: scores join their co-partitioned out-links, the amounts
 are added up by target, and the result is checkpointed. The few totals that steer the next step are
-observed while the checkpoint is written.
+observed while the checkpoint is written. A large graph takes the same steps on ``Tiles``, where Spark
+shuffles vectors between blocks of vertices instead of a row for every amount.
 
 Several runs advance side by side as columns of one table, so they share that job, and each ends at
 its own step. Runs with uniform jumps that differ only in damping even share one column of the
@@ -15,12 +16,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linkwalk.ranking.extrapolation import CYCLE, extrapolated, side_by_side
-from linkwalk.ranking.terrain import Sender, Walkable
+from linkwalk.ranking.extrapolation import CYCLE, extrapolated, extrapolator, side_by_side
+from linkwalk.ranking.terrain import Sender, Walkable, layout_of
+from linkwalk.ranking.tiles import Outcome, Tiles, Vectors, combine
 from linkwalk.ranking.walk import Accuracy, Ranking, RankingError, Step, Tolerance, Walk, is_one
 from linkwalk.runtime.lineage import checkpoint, discard, keep_and_measure
 from linkwalk.runtime.session import in_session
@@ -48,14 +52,15 @@ def iterate(
     """
     home = terrain.vertices.sparkSession
     runs = [_Run(walk, f"score_{at}", home, list(earlier_steps)) for at, walk in enumerate(walks)]
-    with terrain.links() as links:
+    with layout_of(terrain) as links:
+        start, make_update = (_start_tiled, _TiledUpdate) if isinstance(links, Tiles) else (_start, _Update)
         for together in batched(runs, RUNS_AT_ONCE):
             _choose_leaders(together)
-            states, update = [_start(terrain, together, links.session)], None
+            states, update = [start(terrain, together, links)], None
             while active := [run for run in together if not run.is_finished]:
                 # New code has to be compiled and warmed up, so finished runs ride along for a while.
                 if update is None or 2 * len(_with_leaders(active)) <= len(update.runs):
-                    update = _Update(links, _with_leaders(active))
+                    update = make_update(links, _with_leaders(active))
                 state, seen = update.apply(states[-1])
                 states.append(state)
                 for run in active:
@@ -65,7 +70,7 @@ def iterate(
                 if skipping and len(states) <= CYCLE:
                     continue
                 if slow := [run for run in skipping if run.is_slow]:
-                    states.append(_skip_ahead(states, update.runs, slow))
+                    states.append(update.skip_ahead(states, slow))
                 *passed, state = states
                 states = [state]
                 if not keep_steps:
@@ -83,6 +88,7 @@ class _Run:
     steps: list[Step]
     leader: _Run | None = None
     state: DataFrame | None = None
+    tiles: Tiles | None = None
     n_vertices: int = 0
     jump_total: float = 0.0
     pool: float = 0.0
@@ -110,6 +116,11 @@ class _Run:
         """Whether only the limit of the scores matters, and not the way there."""
         return isinstance(self.walk.stop, Accuracy)
 
+    @property
+    def floor(self) -> float:
+        """The least that a settled score can be."""
+        return (1 - self.walk.damping) / self.n_vertices
+
     @property
     def is_slow(self) -> bool:
         return self.steps[-1].l1 > 0.1 * self.steps[-CYCLE].l1
@@ -134,11 +145,15 @@ class _Run:
         """The part of the current pool that jumps to a vertex."""
         return f"{self._changing(self.pool / self.jump_total)} * {self.jump_weight()}"
 
+    @property
+    def factor(self) -> float:
+        """The part of its leader's next move that the run makes."""
+        return (self.walk.damping / self.leader.walk.damping) ** (len(self.steps) + 1)
+
     def following(self) -> str:
         """The next score, from the move that the leader has just made."""
         lead = self.leader.score
-        factor = (self.walk.damping / self.leader.walk.damping) ** (len(self.steps) + 1)
-        return f"old_{self.score} + {self._changing(factor)} * ({lead} - old_{lead})"
+        return f"old_{self.score} + {self._changing(self.factor)} * ({lead} - old_{lead})"
 
     def measures(self, of_step: bool) -> Column:
         """The totals that the next step depends on and, after a step, how far it moved."""
@@ -165,7 +180,10 @@ class _Run:
         self.state = state
 
     def ranking(self) -> Ranking:
-        rows = self.state.where((self.walk.within or "true") if self.steps else "false")
+        rows, within = self.state, self.walk.within
+        if self.tiles:
+            rows = self.tiles.unpack(rows, [self.score, within] if within else [self.score])
+        rows = rows.where(f"boolean({within or 'true'})" if self.steps else "false")
         scores = in_session(rows.selectExpr("id", f"{self.score} AS score"), self.home)
         return Ranking(scores, tuple(self.steps), self.n_vertices)
 
@@ -205,8 +223,108 @@ class _Update:
         _fill_pools(self.runs, seen)
         return state, seen
 
+    def skip_ahead(self, states: Sequence[DataFrame], slow: Sequence[_Run]) -> DataFrame:
+        """The last state, with the scores of the slow runs extrapolated from all of them."""
+        moved = checkpoint(side_by_side(states, [run.score for run in slow]))
+        ahead = {run.score: extrapolated(moved, run.score, run.floor) for run in slow}
+        columns = [f"{ahead.get(name, name)} AS {name}" for name in states[-1].columns]
+        measures = (run.measures(of_step=False) for run in self.runs)
+        state, seen = keep_and_measure(moved.selectExpr(*columns), *measures)
+        _fill_pools(self.runs, seen)
+        discard(moved)
+        return state
+
+
+class _Move(NamedTuple):
+    """What a task needs to know of a run's next step, to take it on a block's vectors."""
+
+    walk: Walk
+    score: str
+    flag: str
+    tolerance: Tolerance
+    landing: float
+    leader: str | None
+    factor: float | None
+
+    def moved(self, old: Vectors, new: Vectors, inflows: Vectors) -> np.ndarray:
+        if self.leader:
+            return old[self.score] + self.factor * (new[self.leader] - old[self.leader])
+        weight = old[self.walk.jump] if self.walk.jump else 1.0
+        if self.walk.within:
+            weight = np.where(old[self.walk.within], weight, 0.0)
+        return self.landing * weight + self.walk.damping * inflows[self.score]
+
+    def figures(self, old: Vectors, new: Vectors) -> list[float]:
+        """A block's part of each of the ``_TOTALS``."""
+        before, after = old[self.score], new[self.score]
+        change, flagged = np.abs(after - before), after[old[self.flag] > 0].sum()
+        n_moving = np.count_nonzero(self.tolerance.is_moving(change, before))
+        return [after.sum(), flagged, len(after), n_moving, change.sum(), (change**2).sum(), change.max()]
+
+
+_TOTALS = (
+    "sum({}) AS mass",
+    "sum({}) AS flagged",
+    "bigint(sum({})) AS n_scores",
+    "bigint(sum({})) AS n_moving",
+    "sum({}) AS l1",
+    "sqrt(sum({})) AS l2",
+    "max({}) AS linf",
+)
+
+
+class _TiledUpdate:
+    """The same as ``_Update``, on ``Tiles``."""
+
+    def __init__(self, tiles: Tiles, runs: list[_Run]):
+        self.runs = sorted(runs, key=lambda run: run.leader is not None)
+        self._tiles = tiles
+        self._names = list(dict.fromkeys(n for run in runs for n in (run.score, *run.fixed_columns())))
+        self._measures = []
+        for at, run in enumerate(self.runs):
+            totals = (total.format(f"figures[{at}][{place}]") for place, total in enumerate(_TOTALS))
+            self._measures.append(F.expr(f"struct({', '.join(totals)}) AS {run.score}"))
+
+    def apply(self, state: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
+        moves = self._moves()
+
+        def update(old: Vectors, inflows: Vectors) -> Outcome:
+            new = dict(old)
+            for move in moves:
+                new[move.score] = move.moved(old, new, inflows)
+            return new, [move.figures(old, new) for move in moves]
 
-def _start(terrain: Walkable, runs: Sequence[_Run], session: SparkSession) -> DataFrame:
+        amounts = {run.score: run.walk.weight for run in self.runs if not run.leader}
+        return self._keep(self._tiles.step(state.select("block", *self._names), amounts, update))
+
+    def skip_ahead(self, states: Sequence[DataFrame], slow: Sequence[_Run]) -> DataFrame:
+        floors, moves = {run.score: run.floor for run in slow}, self._moves()
+        earlier = [state.select("block", *floors) for state in states[:-1]]
+        stacked = self._tiles.stacked([*earlier, states[-1].select("block", *self._names)])
+        ahead = extrapolator(stacked, floors)
+
+        def update(passed: list[Vectors]) -> Outcome:
+            new = ahead(passed)
+            return new, [move.figures(passed[-1], new) for move in moves]
+
+        state, _ = self._keep(combine(stacked, update, self._names))
+        discard(stacked)
+        return state
+
+    def _moves(self) -> list[_Move]:
+        def move(run: _Run) -> _Move:
+            lead = (run.leader.score, run.factor) if run.leader else (None, None)
+            return _Move(run.walk, run.score, run.flag, run.tolerance, run.pool / run.jump_total, *lead)
+
+        return [move(run) for run in self.runs]
+
+    def _keep(self, blocks: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
+        state, seen = keep_and_measure(blocks, *self._measures)
+        _fill_pools(self.runs, seen)
+        return state, seen
+
+
+def _start(terrain: Walkable, runs: Sequence[_Run], links: Sender | Tiles) -> DataFrame:
     """The table of start scores, partitioned like the links."""
     sizes = [(terrain.n_vertices, terrain.n_vertices)] * len(runs)
     if any(run.walk.jump or run.walk.within for run in runs):
@@ -218,7 +336,7 @@ def _start(terrain: Walkable, runs: Sequence[_Run], session: SparkSession) -> Da
     columns = {name: sql for run in runs for name, sql in run.fixed_columns().items()}
     columns |= {run.score: run.start_score() for run in runs}
     rows = terrain.vertices.selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    rows = in_session(rows, session).repartition("id")
+    rows = in_session(rows, links.session).repartition("id")
     state, seen = keep_and_measure(rows, *(r.measures(of_step=False) for r in runs))
     _fill_pools(runs, seen)
     for run in runs:
@@ -227,16 +345,12 @@ def _start(terrain: Walkable, runs: Sequence[_Run], session: SparkSession) -> Da
     return state
 
 
-def _skip_ahead(states: Sequence[DataFrame], runs: Sequence[_Run], slow: Sequence[_Run]) -> DataFrame:
-    """The last state, with the scores of the slow runs extrapolated from all of them."""
-    moved = checkpoint(side_by_side(states, [run.score for run in slow]))
-    ahead = {
-        run.score: extrapolated(moved, run.score, (1 - run.walk.damping) / run.n_vertices) for run in slow
-    }
-    columns = [f"{ahead.get(name, name)} AS {name}" for name in states[-1].columns]
-    state, seen = keep_and_measure(moved.selectExpr(*columns), *(run.measures(of_step=False) for run in runs))
-    _fill_pools(runs, seen)
-    discard(moved)
+def _start_tiled(terrain: Walkable, runs: Sequence[_Run], tiles: Tiles) -> DataFrame:
+    rows = _start(terrain, runs, tiles)
+    state = checkpoint(tiles.pack(rows))
+    discard(rows)
+    for run in runs:
+        run.state, run.tiles = state, tiles
     return state
 
 

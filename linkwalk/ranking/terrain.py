@@ -9,14 +9,16 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from linkwalk.functions.numbers import or_zero
 from linkwalk.graph import Graph
 from linkwalk.operators.build import to_directed
 from linkwalk.operators.skew import Lookup
 from linkwalk.ranking.links import Links, loop_session, packed_links
+from linkwalk.ranking.tiles import Tiles, tiled_links
 from linkwalk.ranking.walk import UNWEIGHTED, Walk
-from linkwalk.runtime.session import in_session
+from linkwalk.runtime.session import TILE_ROWS, in_session
 
 
 class Sender(Protocol):
@@ -34,7 +36,7 @@ class Walkable(Protocol):
     vertices: DataFrame
     n_vertices: int
 
-    def links(self) -> AbstractContextManager[Sender]: ...
+    def links(self) -> AbstractContextManager[Sender | Tiles]: ...
 
 
 class Prepared(Walkable, Protocol):
@@ -63,9 +65,9 @@ class Packed:
 
     vertices: DataFrame
     n_vertices: int
-    sender: Sender
+    sender: Sender | Tiles
 
-    def links(self) -> AbstractContextManager[Sender]:
+    def links(self) -> AbstractContextManager[Sender | Tiles]:
         return nullcontext(self.sender)
 
 
@@ -129,3 +131,28 @@ class Terrain:
         max_degree = self._totals.measures["max_in_degree" if backwards else "max_out_degree"]
         session = session or loop_session(edges.sparkSession, self.n_vertices + self.n_edges)
         return packed_links(in_session(edges, session), list(values), self.n_edges, max_degree)
+
+    def layout(self, backwards: bool = False) -> AbstractContextManager[Links | Tiles]:
+        """The ``links`` for steps in which all vertices send: as tiles, if they fill more than one."""
+        kind, n_rows = self.vertices.schema["id"].dataType, self.n_vertices + self.n_edges
+        has_plain_ids = isinstance(kind, IntegralType) or kind == StringType()
+        if n_rows <= TILE_ROWS.get(self.vertices.sparkSession) or not has_plain_ids:
+            return self.links(backwards)
+        edges, ends, degree = self._graph.edges, ["src", "dst"], "out_degree"
+        values, totals = self._weights, {name: F.col(f"out_{name}") for name in self._weights}
+        if backwards:
+            edges = self._totals.join(edges, ["src"], prefix="src_")
+            ends, degree = [F.col("dst").alias("src"), F.col("src").alias("dst")], "in_degree"
+            values = {n: or_zero(F.try_divide(w, f"src_out_{n}")) for n, w in values.items()}
+            totals = dict.fromkeys(values, F.lit(1))
+
+        def doubles(columns: Mapping[str, Column]) -> list[Column]:
+            return [column.cast("double").alias(f"_{name}") for name, column in columns.items()]
+
+        senders = self.vertices.select("id", F.col(degree).alias("n_links"), *doubles(totals))
+        return tiled_links(senders, edges.select(*ends, *doubles(values)), n_rows)
+
+
+def layout_of(terrain: Walkable) -> AbstractContextManager[Sender | Tiles]:
+    """What power iteration should send over. Links that are laid out already stay as they are."""
+    return terrain.layout() if isinstance(terrain, Terrain) else terrain.links()

@@ -29,6 +29,8 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.linkwalk.hotKeyRows", 50_000)
 #: Vertices plus edges that one task handles in a step of an iteration.
 TASK_ROWS = Setting("spark.linkwalk.taskRows", 10_000_000)
+#: A graph with more vertices plus edges than this is ranked in tiles of at most about this many.
+TILE_ROWS = Setting("spark.linkwalk.tileRows", 3_300_000)
 #: A graph of a collection with more vertices plus edges than this is ranked across the cluster.
 SMALL_GRAPH_ROWS = Setting("spark.linkwalk.smallGraphRows", 1_000_000)
 
