@@ -55,6 +55,18 @@ def test_a_source_with_half_of_all_links_is_spread_over_tasks(spark, as_if_large
         assert largest_task_share(links.follow(ground.vertices.select("id"))) < 0.15
 
 
+def test_the_links_of_some_sources_are_not_estimated_larger_than_all(spark):
+    def estimated_bytes(frame):
+        return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    ground = terrain.Terrain(small_graph(spark, TRAP))
+    with ground.links() as links:
+        everything = rows_of(links.edges())
+        near = links.of_sources(ground.vertices.where("id < 2"))
+        assert_rows(near.edges(), [edge for edge in everything if edge[0] < 2])
+        assert estimated_bytes(near.lists) <= estimated_bytes(links.lists.select("*"))
+
+
 def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, as_if_large):
     rows = spark.range(9_000).selectExpr("id AS row", "IF(id % 2 = 0, 7, id) AS id")
     table = Lookup(spark.range(5_000).selectExpr("id", "-id AS value"), ["id"])
