@@ -14,7 +14,7 @@ from linkwalk.llm.columns import with_fields
 from linkwalk.llm.lm.subwords import Subwords, pack
 from linkwalk.llm.lm.unigram import WordCounts
 from linkwalk.runtime.lineage import materialize
-from linkwalk.runtime.session import in_session, side_session
+from linkwalk.runtime.session import scoped_settings
 
 _ENCODED = "subwords binary, n_words bigint, common_log_counts double, rare_words array<string>"
 _BATCH_BYTES = 12 << 20
@@ -37,13 +37,14 @@ def encode_corpus(
     words = common["word"].combine_chunks()
     encoder = _Encoder(Subwords(vocabulary.rank_file), words, vocabulary.cut(words), log_counts)
     shared = batches.share(docs.sparkSession, encoder)
-    # Encoding needs many times the memory of its input, so batches are smaller than Spark's default.
-    session = side_session(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
     fields = batches.map_texts(lambda some: shared.value.encode(some), _ENCODED, chunk_bytes=2 * _BATCH_BYTES)
     encoded = with_fields(docs, fields).drop("text").withColumn("row_key", F.monotonically_increasing_id())
-    kept = materialize(in_session(encoded, session))
+    # Encoding needs many times the memory of its input, so batches are smaller than Spark's default.
+    # Another session would start Python workers of its own, beside the idle ones of this session.
+    with scoped_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        kept = materialize(encoded)
     shared.destroy()
-    return in_session(kept, docs.sparkSession)
+    return kept
 
 
 @dataclass(frozen=True)

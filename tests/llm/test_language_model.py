@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from linkwalk.llm import queries
-from linkwalk.llm.lm import attention
+from linkwalk.llm.lm import attention, encoding
 from linkwalk.llm.lm.attention import score_texts, train_attention_model
 from linkwalk.llm.lm.encoding import encode_corpus
 from linkwalk.llm.lm.network import STEPS_PER_NAT, Architecture, class_cells, fast_exp, forward
@@ -41,6 +42,13 @@ def test_the_baseline_counts_every_training_word(spark, corpus, corpus_folder):
     assert all(row[4] == n_tokens and -math.inf < row[6] < 0 for row in rows)
 
 
+def test_encoding_stays_in_the_session_whose_python_workers_are_running(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "materialize", keeping := Mock(wraps=encoding.materialize))
+    docs, settings = spark.range(3).selectExpr("id AS doc_id", "'red green' AS text"), spark.conf.getAll
+    assert encode_corpus(docs, Subwords.load(), count_words(docs)).count() == 3
+    assert keeping.call_args.args[0].sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_rare_words_score_like_common_ones_and_subwords_decode_to_the_text(spark, corpus):
     rows, vocabulary = corpus["documents"][:60] + ODD_DOCUMENTS, Subwords.load()
     counts = count_words(table(spark, "documents", rows[:50]))
