@@ -22,6 +22,8 @@ from linkwalk.runtime.lineage import materialize
 from linkwalk.sources.gml_text import ENTRIES_SCHEMA, graph_entries
 
 OK = "ok"
+# As Python objects, entries take many times the memory of their text.
+_CHUNK_CHARS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def check_gml(documents: DataFrame, skip_lines: int) -> DataFrame:
 
     @F.arrow_udf(schema)
     def entries(texts: pa.Array) -> pa.Array:
-        return pa.array((graph_entries(text.as_py()) for text in texts), arrow_type)
+        return read_entries(texts, arrow_type)
 
     body = F.get(F.split("text", "\n", skip_lines + 1), skip_lines) if skip_lines else F.col("text")
     # Marked as not repeatable only so that the optimizer never evaluates it twice for one text.
@@ -104,6 +106,19 @@ def check_gml(documents: DataFrame, skip_lines: int) -> DataFrame:
     return checked.withColumns(fields).drop("text", "graph")
 
 
+def read_entries(texts: pa.Array, kind: pa.DataType, max_chars: int = _CHUNK_CHARS) -> pa.Array:
+    """The ``graph_entries`` of each text, turned into Arrow as soon as ``max_chars`` have been read."""
+    parts, graphs, n_chars = [], [], 0
+    for cell in texts:
+        text = cell.as_py() or ""
+        graphs.append(graph_entries(text))
+        n_chars += len(text)
+        if n_chars >= max_chars:
+            parts.append(pa.array(graphs, kind))
+            graphs, n_chars = [], 0
+    return pa.concat_arrays([*parts, pa.array(graphs, kind)])
+
+
 def _status(graph: Column) -> Column:
     nodes, edges = graph["nodes"], graph["edges"]
 

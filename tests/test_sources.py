@@ -1,12 +1,18 @@
 """Reading awkward files. Every document, archive and line here is made up, many broken on purpose."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 import linkwalk
 from linkwalk.plans.ingest import ArchiveCatalog, account_for_lines, ingest_edge_files
 from linkwalk.runtime.session import local_table
 from linkwalk.sources.archives import unreadable_archives, unzip_batches
+from linkwalk.sources.gml import read_entries
+from linkwalk.sources.gml_text import ENTRIES_SCHEMA, graph_entries
 from linkwalk.sources.tables import SCHEMAS, read_table
 from tests.compare import as_dict, assert_rows, rows_of
 from tests.samples import LEAGUE_GML, gml_text, zipped
@@ -158,3 +164,16 @@ def test_unlisted_ends_become_vertices_without_attributes(spark, folder):
     added = rows_of(graph.vertices.exceptAll(listed))
     assert added and {row[1:] for row in added} == {(None, None)}
     assert graph.vertices.count() == listed.count() + len(added)
+
+
+def test_a_batch_of_documents_is_never_held_whole_as_python_objects(spark):
+    kind = to_arrow_type(DataType.fromDDL(ENTRIES_SCHEMA))
+    texts = [LEAGUE_GML, None, "graph [", LEAGUE_GML] * 500
+    batch, expected = pa.array(texts), pa.array(list(map(graph_entries, texts)), kind)
+    tracemalloc.start()
+    try:
+        entries = read_entries(batch, kind, max_chars=2_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert entries.equals(expected) and peak < batch.nbytes
