@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwalk import click_depth, count_triangles, find_communities, modularity, reach_profile
-from linkwalk.analysis import triangles
+from linkwalk.analysis import distances, triangles
 from linkwalk.queries import estimates, structure
-from linkwalk.runtime.session import TASK_ROWS, local_table, scoped_settings
+from linkwalk.runtime import lineage
+from linkwalk.runtime.session import PASS_BYTES, TASK_ROWS, local_table, scoped_settings
 from tests import brute_force as plain
 from tests.compare import as_dict, assert_rows, rows_of
 from tests.samples import small_graph
@@ -112,6 +113,21 @@ def test_reach_beyond_what_sketches_count_exactly(spark, as_if_large):
     check_profile(rows_of(reach_profile(small_graph(spark, edges))), plain.Network.of(edges))
 
 
+def test_reach_in_several_passes_keeps_smaller_sketches_and_counts_all_pairs(spark, monkeypatch):
+    sizes = []
+
+    def note_size(frame, *measures):
+        state, seen = lineage.keep_and_measure(frame, *measures, F.max(F.length("sketch")).alias("n_bytes"))
+        sizes.append(seen["n_bytes"])
+        return state, seen
+
+    monkeypatch.setattr(distances, "keep_and_measure", note_size)
+    edges = [*((n, 0) for n in range(1, 900)), *((0, n) for n in range(600, 1200))]
+    with scoped_settings(spark, {PASS_BYTES.key: 2 << 20}):
+        check_profile(rows_of(reach_profile(small_graph(spark, edges))), plain.Network.of(edges))
+    assert max(sizes) < 600
+
+
 def test_a_long_chain_is_followed_to_its_end(spark):
     rows = rows_of(reach_profile(small_graph(spark, list(pairwise(range(36))))))
     assert len(rows) == 36 and max(rows)[1] == math.comb(37, 2)
