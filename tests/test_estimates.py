@@ -3,15 +3,18 @@
 import os
 from collections import defaultdict
 from itertools import groupby, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from linkwalk.operators.inequality import estimate_distribution
 from linkwalk.queries import estimates, sheets
+from linkwalk.ranking import similar
 from linkwalk.ranking.models import settle_leaders
 from linkwalk.ranking.sampling import random_walk_rank
 from linkwalk.ranking.similar import similar_vertices
+from linkwalk.runtime.session import PASS_BYTES, scoped_settings
 from linkwalk.sources.tables import link_graph
 from tests import brute_force as plain
 from tests.compare import as_dict, rows_of
@@ -134,6 +137,16 @@ def test_similar_teams(spark, folder):
     check_similar(rows_of(estimates.approx_similar_vertices(spark, folder)), plain.league(folder), 5)
 
 
+def test_similar_vertices_from_groups_of_targets(spark, monkeypatch):
+    monkeypatch.setattr(similar, "_push_backwards", pushing := Mock(wraps=similar._push_backwards))
+    edges = [(a, b, 1.0 + a * b % 7) for a in range(8) for b in range(a // 4 * 4 + 4, 12)]
+    with scoped_settings(spark, {PASS_BYTES.key: 40_000}):
+        rows = rows_of(similar_vertices(small_graph(spark, edges, directed=False), 3))
+    check_similar(rows, plain.Network.of(edges, directed=False), 3)
+    sizes = [call.args[0].count() for call in pushing.call_args_list]
+    assert sum(sizes) == 12 and max(sizes) < 12
+
+
 def test_similar_vertices_behind_a_hub_and_on_islands(spark):
     edges = [(0, leaf) for leaf in range(1, 150)] + [(200, 201), (300, 300), (400, 401, 0.0)]
     edges += [(a, b, 1e-4 ** (a - 500)) for a, b in pairwise(range(500, 507))]
