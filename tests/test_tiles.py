@@ -72,3 +72,15 @@ def test_a_slow_run_skips_ahead_in_tiles(spark):
     exact = {0: 50 / 6833, 1: 133 / 13666, 2: 6650 / 6833, 3: 133 / 13666}
     assert dict(ranking.scores.collect()) == pytest.approx(exact, rel=1e-8)
     assert ranking.iterations < 20
+
+
+def test_topics_share_the_tiles_of_a_large_graph(spark, monkeypatch):
+    monkeypatch.setattr(terrain, "tiled_links", tiling := Mock(wraps=terrain.tiled_links))
+    jumps = {f"topic {n}": {n % 4: 1.0, (n + 1) % 4: float(n + 1)} for n in range(11)}
+    rows = [(topic, *target) for topic, targets in jumps.items() for target in targets.items()]
+    targets = local_table(spark, rows, "topic string, id long, weight double")
+    with in_tiles(spark):
+        ranked = linkwalk.personalized_rank(small_graph(spark, TRAP), targets, max_iterations=2)
+    runs = {topic: plain.walk(plain.Network.of(TRAP), limit=2, jump=jump) for topic, jump in jumps.items()}
+    assert_rows(ranked, [row for topic, run in runs.items() for row in run.rows(topic)])
+    assert tiling.call_count == 1
