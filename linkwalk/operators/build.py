@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,26 @@ from pyspark.sql import functions as F
 from linkwalk.functions.numbers import is_amount
 from linkwalk.graph import Graph
 from linkwalk.operators.skew import Lookup
+from linkwalk.runtime.lineage import as_view
+from linkwalk.runtime.session import TILE_ROWS
+
+
+@dataclass
+class EdgeLog:
+    """The stored rows that merge into a directed graph's edges, for work that can merge them on its way.
+
+    Attributes:
+        rows: ``src``, ``dst`` and ``weight`` of the usable rows.
+        among: The graph's listed vertices, if only the rows between two of them count.
+        n_rows: The number of rows, once they have been counted.
+    """
+
+    rows: DataFrame
+    among: DataFrame | None = None
+    n_rows: int | None = None
+
+
+_logs: WeakKeyDictionary[DataFrame, EdgeLog] = WeakKeyDictionary()
 
 
 def edge_weight(rows: DataFrame) -> Column:
@@ -78,6 +99,7 @@ def graph_from_edges(
     directed: bool = True,
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
+    stored: bool = False,
 ) -> Graph:
     """Build a graph from a log of ``src``, ``dst`` and optional ``weight`` rows.
 
@@ -88,9 +110,35 @@ def graph_from_edges(
         vertices: Known vertices (unique ``id``) and their attributes.
         by: Columns that tell the graphs of a collection apart.
         also: Further aggregates over the rows of each pair, which become edge columns.
+        stored: The rows are cheap to read again, so that ranking a large graph needs no merged copy.
     """
     listed = None if vertices is None else vertices.where(F.col("id").isNotNull())
-    return Graph(merge_edges(rows, *also, directed=directed, by=by), listed, directed, tuple(by))
+    edges = merge_edges(rows, *also, directed=directed, by=by)
+    if stored and directed and not by and not also:
+        _logs[edges] = EdgeLog(as_view(usable_edges(rows).select("src", "dst", "weight")))
+    return Graph(edges, listed, directed, tuple(by))
+
+
+def large_log(graph: Graph) -> EdgeLog | None:
+    """The stored rows behind the graph's edges, if it has such and they fill more than one tile."""
+    log = _logs.get(graph.edges) if graph.directed else None
+    if log is None or (log.among is not None and log.among is not graph.listed):
+        return None
+    if log.n_rows is None:
+        log.n_rows = log.rows.count()
+    return log if log.n_rows > TILE_ROWS.get(log.rows.sparkSession) else None
+
+
+def kept_for_ranking(graph: Graph) -> Graph:
+    """The same graph, fit to be ranked several times: materialized, unless it has a ``large_log``."""
+    return graph if large_log(graph) else graph.materialized()
+
+
+def subgraph_of_log(log: EdgeLog, rows: DataFrame, vertices: DataFrame) -> Graph:
+    """The graph of some vertices. ``rows`` must be exactly those of the log between two of them."""
+    edges = merge_edges(rows)
+    _logs[edges] = replace(log, among=vertices)
+    return Graph(edges, vertices, all_listed=True)
 
 
 def to_directed(graph: Graph) -> Graph:

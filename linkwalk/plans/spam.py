@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.graph import Graph
+from linkwalk.operators.build import kept_for_ranking, large_log, subgraph_of_log
 from linkwalk.operators.skew import Lookup
-from linkwalk.ranking.models import link_rank, rank_many, target_weights, with_vertex_columns
+from linkwalk.ranking.models import link_rank, rank_many, target_weights
+from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import DAMPING, Walk
 from linkwalk.runtime.lineage import materialize
 from linkwalk.sources.snapshots import Snapshots
@@ -34,10 +36,11 @@ def audit_link_spam(
         min_score: A suspect has more than this many times the average score.
         max_trust_ratio: Its trust is less than this part of its score.
     """
-    graph = graph.materialized()
-    seeds = target_weights(trusted).join(graph.vertices, "id", "left_semi").toDF("id", "trust_weight")
+    graph = kept_for_ranking(graph)
+    terrain, seeds = Terrain(graph, for_steps=True), target_weights(trusted).toDF("id", "trust_weight")
     walks = {"score": Walk(damping), "trust": Walk(damping, jump="trust_weight")}
-    plain, trust = rank_many(with_vertex_columns(graph, seeds), walks).values()
+    seeded = terrain.with_vertices(materialize(terrain.vertices.join(seeds, "id", "left")))
+    plain, trust = rank_many(seeded, walks).values()
     ratio = F.try_divide("trust", "score")
     suspect = (F.col("score") > min_score / max(plain.n_vertices, 1)) & (ratio < max_trust_ratio)
     judged = plain.scores.join(trust.scores.toDF("id", "trust"), "id", "left")
@@ -45,10 +48,15 @@ def audit_link_spam(
 
     suspects, clean = Lookup(judged.where("suspect").select("id", "score", "trust_ratio"), ["id"]), plain
     if suspects.n_rows:
-        edges = suspects.join_both_ends(graph.edges, "left_anti")
-        others = judged.where("NOT suspect").select("id")
-        clean = link_rank(replace(graph, edges=edges, listed=others, all_listed=True), damping)
+        clean = link_rank(_without(graph, suspects, judged.where("NOT suspect").select("id")), damping)
     saved = Snapshots(judged.sparkSession, output).save(
         {"suspects": suspects.table, "clean_ranking": clean.scores}
     )
     return judged.join(saved.table("clean_ranking").toDF("id", "clean_score"), "id", "left")
+
+
+def _without(graph: Graph, suspects: Lookup, others: DataFrame) -> Graph:
+    if (log := large_log(graph)) and log.among is None:
+        return subgraph_of_log(log, suspects.join_both_ends(log.rows, "left_anti"), others)
+    edges = suspects.join_both_ends(graph.edges, "left_anti")
+    return replace(graph, edges=edges, listed=others, all_listed=True)

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from copy import copy
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 from linkwalk.functions.numbers import or_zero
 from linkwalk.graph import Graph
-from linkwalk.operators.build import to_directed
+from linkwalk.operators.build import large_log, to_directed
 from linkwalk.operators.skew import Lookup
 from linkwalk.ranking.links import Links, loop_session, packed_links
-from linkwalk.ranking.tiles import Tiles, tiled_links
+from linkwalk.ranking.tiles import Numbered, Tiles, number_links, tiled_links
 from linkwalk.ranking.walk import UNWEIGHTED, Walk
+from linkwalk.runtime.lineage import discard, materialize
 from linkwalk.runtime.session import TILE_ROWS, in_session
 
 
@@ -77,20 +80,38 @@ class Terrain:
     Attributes:
         vertices: ``id``, the ``attributes`` asked for, ``in_degree`` and ``out_degree``, and
             ``in_<w>`` and ``out_<w>`` for each weight column.
+
+    Args:
+        for_steps: The ``layout`` will be needed. A large graph is then laid out at once, and its totals
+            come from the tiles instead of a further shuffle of all edges.
     """
 
     def __init__(
-        self, graph: Graph, weights: Sequence[str] = ("weight",), attributes: Sequence[str] = ()
+        self,
+        graph: Graph,
+        weights: Sequence[str] = ("weight",),
+        attributes: Sequence[str] = (),
+        for_steps: bool = False,
     ):
         graph.require_single()
-        self._graph = to_directed(graph.materialized())
+        self._given = graph
         self._weights = {name: F.lit(1) if name == UNWEIGHTED else F.col(name) for name in weights}
         terms = {UNWEIGHTED: F.lit(1)} | self._weights
         incoming = {f"in_{name}": term for name, term in terms.items()}
         outgoing = {f"out_{name}": term for name, term in terms.items()}
         columns = dict.fromkeys(["id", *attributes, *incoming, *outgoing])
+        self._ready: list[Numbered] = []
+        if for_steps and self._fills_tiles(n_rows := self._count_rows()):
+            self._ready.append(numbered := self._number(n_rows))
+            degrees = {name: F.col(name).cast("long") for name in ("in_degree", "out_degree")}
+            totals = in_session(numbered.vertices(), graph.edges.sparkSession).withColumns(degrees)
+            further = [name for name in columns if name not in totals.columns]
+            if graph.listed is not None and (further or numbered.has_repeats):
+                totals = totals.join(graph.listed.select("id", *further), "id", "left")
+        else:
+            totals = self._graph.vertex_totals(incoming, outgoing)
         self._totals = Lookup(
-            self._graph.vertex_totals(incoming, outgoing).select(*columns),
+            totals.select(*columns),
             ["id"],
             or_zero(F.sum("out_degree")).alias("n_edges"),
             *(or_zero(F.max(name)).alias(f"max_{name}") for name in ("in_degree", "out_degree")),
@@ -104,7 +125,13 @@ class Terrain:
         """The terrain with every edge and vertex column that the runs name."""
         walks = list(walks)
         attributes = [name for w in walks for name in (w.jump, w.start, w.within) if name]
-        return cls(graph, [walk.weight for walk in walks], attributes)
+        return cls(graph, [walk.weight for walk in walks], attributes, any(not w.retain for w in walks))
+
+    def with_vertices(self, vertices: DataFrame) -> Terrain:
+        """The same terrain, with further columns on its ``vertices``."""
+        widened = copy(self)
+        widened.vertices = vertices
+        return widened
 
     def links(
         self,
@@ -134,23 +161,52 @@ class Terrain:
 
     def layout(self, backwards: bool = False) -> AbstractContextManager[Links | Tiles]:
         """The ``links`` for steps in which all vertices send: as tiles, if they fill more than one."""
-        kind, n_rows = self.vertices.schema["id"].dataType, self.n_vertices + self.n_edges
-        has_plain_ids = isinstance(kind, IntegralType) or kind == StringType()
-        if n_rows <= TILE_ROWS.get(self.vertices.sparkSession) or not has_plain_ids:
+        if self._ready and not backwards:
+            return tiled_links(self._ready.pop())
+        n_rows = self.n_vertices + self.n_edges
+        if not self._fills_tiles(n_rows):
             return self.links(backwards)
-        edges, ends, degree = self._graph.edges, ["src", "dst"], "out_degree"
-        values, totals = self._weights, {name: F.col(f"out_{name}") for name in self._weights}
-        if backwards:
-            edges = self._totals.join(edges, ["src"], prefix="src_")
-            ends, degree = [F.col("dst").alias("src"), F.col("src").alias("dst")], "in_degree"
-            values = {n: or_zero(F.try_divide(w, f"src_out_{n}")) for n, w in values.items()}
-            totals = dict.fromkeys(values, F.lit(1))
-
-        def doubles(columns: Mapping[str, Column]) -> list[Column]:
-            return [column.cast("double").alias(f"_{name}") for name, column in columns.items()]
-
-        senders = self.vertices.select("id", F.col(degree).alias("n_links"), *doubles(totals))
-        return tiled_links(senders, edges.select(*ends, *doubles(values)), n_rows)
+        if not backwards:
+            return tiled_links(self._number(self.n_edges))
+        edges = self._totals.join(self._graph.edges, ["src"], prefix="src_")
+        chances = {n: F.try_divide(w, f"src_out_{n}") for n, w in self._weights.items()}
+        turned = materialize(self._link_rows(edges, ["dst", "src"], chances))
+        numbered = number_links(turned, self.vertices.select("id"), n_rows, as_shares=False)
+        discard(turned)
+        return tiled_links(numbered)
+
+    @cached_property
+    def _graph(self) -> Graph:
+        return to_directed(self._given.materialized())
+
+    @cached_property
+    def _id_type(self) -> DataType:
+        edges, listed = self._given.edges, self._given.listed
+        ids = [edges.select("src"), edges.select("dst"), *([] if listed is None else [listed.select("id")])]
+        return reduce(DataFrame.union, ids).schema[0].dataType
+
+    def _count_rows(self) -> int:
+        log = large_log(self._given)
+        return log.n_rows if log else self._graph.edges.count()
+
+    def _fills_tiles(self, n_rows: int) -> bool:
+        is_large = n_rows > TILE_ROWS.get(self._given.edges.sparkSession)
+        return is_large and (isinstance(self._id_type, IntegralType) or self._id_type == StringType())
+
+    def _number(self, n_links: int) -> Numbered:
+        log, listed = large_log(self._given), self._given.listed
+        weights = {name: weight for name, weight in self._weights.items() if name != UNWEIGHTED}
+        rows = self._link_rows(log.rows if log else self._graph.edges, ["src", "dst"], weights)
+        ids = rows.selectExpr("src AS id").limit(0) if listed is None else listed
+        ids = materialize(ids.select(F.col("id").cast(self._id_type)))
+        numbered = number_links(rows, ids, n_links + ids.count(), bool(log) and log.among is not None)
+        discard(ids)
+        return numbered
+
+    def _link_rows(self, edges: DataFrame, ends: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+        src, dst = (F.col(end).cast(self._id_type) for end in ends)
+        doubles = (or_zero(value).cast("double").alias(f"values_{name}") for name, value in values.items())
+        return edges.select(src.alias("src"), dst.alias("dst"), *doubles)
 
 
 def layout_of(terrain: Walkable) -> AbstractContextManager[Sender | Tiles]:

@@ -5,6 +5,9 @@ ids. The links that leave a block form a tile, or several if a hub overfills it.
 it sends to each target, and every block learns once which of its vertices a tile's sums are for.
 After that no id is hashed, joined or shuffled again. Blocks and tiles have a bounded size, so a
 larger graph only has more of them.
+
+Rows are shuffled just once, into their tiles. Merging repeated pairs, cutting out a subgraph and
+adding up each vertex's weights are all done on the arrays.
 """
 
 from __future__ import annotations
@@ -14,15 +17,17 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwalk.ranking.links import bucket_session
-from linkwalk.runtime.lineage import checkpoint, discard
+from linkwalk.runtime.lineage import checkpoint, discard, keep_and_measure
 from linkwalk.runtime.session import TILE_ROWS, in_session
 
 #: One number per vertex of a block, under each name.
@@ -37,8 +42,8 @@ class Tiles:
 
     Attributes:
         ids: The sorted ``ids`` of each block.
-        tiles: For the links of each ``tile``: their sources' numbers, their values, and the slots of
-            the sums that they add to.
+        tiles: For the links of each ``tile``, ordered by target: their sources' numbers, their values,
+            and a bit that is set where the next target's sum begins.
         routes: By block and tile, the numbers of the ``targets`` of the sums that arrive.
         n_shards: How many tiles each block has.
     """
@@ -89,14 +94,16 @@ class Tiles:
         names, amounts = state.drop("block").columns, dict(amounts)
 
         def send(tile: pa.Table, own: pa.Table) -> pa.Table:
-            sources, slots, blocks, cuts = (
-                _array(tile[name][0], np.int32).astype(np.intp)
-                for name in ("sources", "slots", "blocks", "cuts")
-            )
-            sums = {"block": blocks.astype(np.int32), "tile": pa.repeat(tile["tile"][0], len(blocks))}
+            if not len(tile):
+                return pa.table({})
+            sources, blocks, cuts = (_array(tile[n][0], np.int32) for n in ("sources", "blocks", "cuts"))
+            slots = np.unpackbits(_array(tile["breaks"][0], np.uint8), count=len(sources)).astype(np.intp)
+            sources, slots = sources.astype(np.intp), np.cumsum(slots, out=slots)
+            values = {value: _link_values(tile, value, sources) for value in set(amounts.values())}
+            sums = {"block": blocks, "tile": pa.repeat(tile["tile"][0], len(blocks))}
             for name, vector in _vectors(own, amounts).items():
                 sent = vector.take(sources)
-                sent *= _array(tile[f"_{amounts[name]}"][0])
+                sent *= values[amounts[name]]
                 sums[name] = _binary(np.bincount(slots, sent), cuts)
             return pa.table(sums)
 
@@ -111,8 +118,8 @@ class Tiles:
                     np.add.at(inflow, numbers, _array(mail[name][at]))
             return _row(mail, update(own, inflows))
 
-        values = dict.fromkeys(f"_{value}" for value in amounts.values())
-        tiles = self.tiles.select("tile", "sources", "slots", "blocks", "cuts", *values).groupBy("tile")
+        values = [name for name in self.tiles.columns if name.partition("_")[2] in amounts.values()]
+        tiles = self.tiles.select("tile", "sources", "breaks", "blocks", "cuts", *values).groupBy("tile")
         copies = state.select(_every_tile(F.col("block"), self.n_shards), *amounts)
         sent = tiles.cogroup(copies.repartitionById(sum(self.n_shards), "tile").groupBy("tile"))
         sums = sent.applyInArrow(send, ", ".join(["block int, tile int", *(f"{n} binary" for n in amounts)]))
@@ -142,81 +149,217 @@ def combine(stacked: DataFrame, merge: Callable[[list[Vectors]], Outcome], names
     return stacked.groupBy("block").applyInArrow(apply, _state_schema(names))
 
 
+class Numbered(NamedTuple):
+    """A graph that ``number_links`` has laid out.
+
+    Attributes:
+        totals: A state with ``in_<value>`` and ``out_<value>``: the sums over each vertex's links.
+        has_repeats: Whether an id was listed more than once.
+    """
+
+    layout: Tiles
+    totals: DataFrame
+    has_repeats: bool
+
+    def vertices(self) -> DataFrame:
+        """One row per ``id`` with its totals."""
+        return self.layout.unpack(self.totals, self.totals.drop("block", "figures").columns)
+
+
 @contextmanager
-def tiled_links(vertices: DataFrame, edges: DataFrame, n_rows: int) -> Iterator[Tiles]:
-    """Lay a graph out as ``Tiles`` for the length of a ``with`` block. States can be unpacked after it.
+def tiled_links(numbered: Numbered) -> Iterator[Tiles]:
+    """Hold the tiles for the length of a ``with`` block, and free them. States can be unpacked after it."""
+    tiles, routes = numbered.layout.tiles.persist(), numbered.layout.routes.persist()
+    try:
+        yield numbered.layout
+    finally:
+        discard(tiles.unpersist(), routes.unpersist(), numbered.totals)
+
+
+def number_links(
+    rows: DataFrame, listed: DataFrame, n_rows: int, only_listed: bool = False, as_shares: bool = True
+) -> Numbered:
+    """Lay a graph out as ``Tiles``.
 
     Args:
-        vertices: ``id``, the number ``n_links`` of its out-links, and under each value's name what
-            these links' values are divided by. A divisor of 0 gives 0.
-        edges: ``src``, ``dst`` and the values, whose names begin with an underscore.
-        n_rows: The number of vertices plus edges.
+        rows: ``src``, ``dst`` and the values, each as ``values_<name>``. Repeated pairs merge by adding
+            them. Every link also has the value ``degree``, which is 1. The rows are read twice.
+        listed: The ``id`` of vertices that are known apart from the links, of the same type as the ends.
+        n_rows: About how many vertices plus links there are.
+        only_listed: Leave out the links with an end that is not listed.
+        as_shares: Steps divide each value by its total at the source. A total of 0 gives 0.
     """
-    spark, values = edges.sparkSession, edges.drop("src", "dst").columns
+    spark, kind = rows.sparkSession, listed.schema["id"].dataType.simpleString()
+    values = [name.removeprefix("values_") for name in rows.drop("src", "dst").columns]
     cores, tile_rows = spark.sparkContext.defaultParallelism, TILE_ROWS.get(spark)
-    n_blocks = cores * math.ceil(n_rows / tile_rows / cores)
-    session, kind = bucket_session(spark, n_blocks), vertices.schema["id"].dataType.simpleString()
-    vertices = in_session(vertices, session).withColumn("block", _block_of("id", n_blocks))
-    edges = in_session(edges, session).withColumns({end: F.col(end).cast(kind) for end in ("src", "dst")})
+    n_blocks, summed = cores * math.ceil(n_rows / tile_rows / cores), [*dict.fromkeys(["degree", *values])]
+    session = bucket_session(spark, n_blocks)
+    # Tiles have a bounded size already, and under any lower limit Spark measures its batch after every row.
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1)
+    rows, own = in_session(rows, session), _block_of("src", n_blocks)
 
-    n_links = dict(vertices.groupBy("block").agg(F.sum("n_links")).collect())
+    n_links = dict(rows.groupBy(own).count().collect())
     n_shards = [max(1, round(n_links.get(block, 0) * n_blocks / n_rows)) for block in range(n_blocks)]
-    n_tiles, own = sum(n_shards), _block_of("src", n_blocks)
-    tile = _first_tile(own, n_shards) + F.pmod(F.hash("src", "dst"), F.lit(n_shards)[own])
-    links = edges.select(tile.alias("tile"), _block_of("dst", n_blocks).alias("block"), *edges.columns)
-    senders = vertices.select(_every_tile(F.col("block"), n_shards), "id", *values)
-    links, senders = (rows.repartitionById(n_tiles, "tile").groupBy("tile") for rows in (links, senders))
-    arrays = (f"{name} binary" for name in ("sources", "slots", "blocks", "cuts", *values))
-    schema = f"tile int, {', '.join(arrays)}, named array<struct<block: int, ids: array<{kind}>>>"
-    numbered = checkpoint(links.cogroup(senders).applyInArrow(_number_links, schema))
-
-    members = vertices.select("block", "id").repartitionById(n_blocks, "block").groupBy("block")
-    ids = _keep_by(members.applyInArrow(_list_ids, f"block int, ids array<{kind}>"), "block", n_blocks)
-    named = numbered.select("tile", F.inline("named")).repartitionById(n_blocks, "block").groupBy("block")
-    found = ids.groupBy("block").cogroup(named).applyInArrow(_route, "block int, tile int, targets binary")
-    routes = _keep_by(found, "block", n_blocks).persist()
-    tiles = _keep_by(numbered.drop("named"), "tile", n_tiles).persist()
-    discard(numbered)
-    try:
-        yield Tiles(ids, tiles, routes, n_shards)
-    finally:
-        discard(tiles.unpersist(), routes.unpersist())
+    n_keys = {"block": n_blocks, "tile": sum(n_shards)}
 
+    def dealt(table: DataFrame, key: str) -> DataFrame:
+        return table.repartitionById(n_keys[key], key)
 
-def _list_ids(members: pa.Table) -> pa.Table:
-    ids = pc.unique(members["id"]).sort()
-    return pa.table({"block": members["block"][:1], "ids": pa.ListArray.from_arrays([0, len(ids)], ids)})
+    def binaries(*names: str) -> str:
+        return ", ".join(f"{name} binary" for name in names)
 
-
-def _number_links(links: pa.Table, senders: pa.Table) -> pa.Table:
-    """A tile's row. Its sums are ordered by block, and ``named`` lists the ids that they are for."""
-    ids = pc.unique(senders["id"]).sort()
-    senders = senders.take(pc.index_in(ids, senders["id"]))
-    sources = pc.index_in(links["src"], ids).combine_chunks().to_numpy()
-    targets = links["dst"].combine_chunks().dictionary_encode()
+    tile = _first_tile(own, n_shards) + F.pmod(F.hash("src", "dst"), F.lit(n_shards)[own])
+    links = rows.repartitionById(n_keys["tile"], tile).withColumn("block", _block_of("dst", n_blocks))
+    schema = f"tile int, {binaries('pairs', *(f'values_{name}' for name in values))}"
+    schema += f", named array<struct<block int, side string, ids array<{kind}>>>"
+    drafts = checkpoint(links.mapInArrow(lambda batches: _merge_links(list(batches), n_shards), schema))
+
+    named = dealt(drafts.select("tile", F.inline("named")), "block").groupBy("block")
+    members = in_session(listed.select(_block_of("id", n_blocks).alias("block"), "id"), session)
+    answers = named.cogroup(dealt(members, "block").groupBy("block")).applyInArrow(
+        lambda key, asked, known: _number_ids(key[0], asked, known, only_listed),
+        f"block int, ids array<{kind}>, has_repeats boolean,"
+        " found array<struct<tile int, side string, numbers binary>>",
+    )
+    answers, seen = keep_and_measure(answers, F.count_if("has_repeats").alias("n_repeating"))
+    ids = _keep_by(answers.select("block", "ids").where("size(ids) > 0"), "block", n_blocks)
+
+    found = dealt(answers.select("block", F.inline("found")), "tile").groupBy("tile")
+    coded = (f"{part}_{name}" for name in values for part in ("values", "codes"))
+    schema = f"tile int, {binaries('sources', 'breaks', 'blocks', 'cuts', *coded)}, parts array<struct<"
+    schema += f"block int, side string, {binaries('numbers', *(f'totals_{name}' for name in summed))}>>"
+    both = dealt(drafts.drop("named"), "tile").groupBy("tile").cogroup(found)
+    finished = checkpoint(both.applyInArrow(_finish_tile, schema))
+    discard(drafts, answers)
+
+    parts = finished.select("tile", F.inline("parts"))
+    both = ids.groupBy("block").cogroup(dealt(parts, "block").groupBy("block"))
+    sides = [f"{side}_{name}" for side in ("in", "out") for name in summed]
+    totals = checkpoint(both.applyInArrow(_add_up, _state_schema(sides)))
+    routes = parts.where("side = 'in'").selectExpr("block", "tile", "numbers AS targets")
+    tiles = dealt(finished.drop("parts"), "tile")
+    if as_shares:
+        divisors = (F.col(f"out_{name}").alias(f"totals_{name}") for name in summed)
+        copies = dealt(totals.select(_every_tile(F.col("block"), n_shards), *divisors), "tile")
+        tiles = tiles.join(copies.hint("shuffle_hash"), "tile", "left")
+    tiles, routes = checkpoint(tiles.sortWithinPartitions("tile")), _keep_by(routes, "block", n_blocks)
+    discard(finished)
+    return Numbered(Tiles(ids, tiles, routes, n_shards), totals, seen["n_repeating"] > 0)
+
+
+def _merge_links(batches: list[pa.RecordBatch], n_shards: list[int]) -> Iterator[pa.RecordBatch]:
+    """A tile's distinct ``pairs``, each as the places of its target and its source among those ``named``."""
+    if not batches:
+        return
+    links, tile = pa.Table.from_batches(batches), TaskContext.get().partitionId()
+    sources, targets = (links[end].combine_chunks().dictionary_encode() for end in ("src", "dst"))
     block_of = np.empty(len(targets.dictionary), np.int32)
     block_of[targets.indices.to_numpy()] = links["block"].to_numpy()
-    order = np.argsort(block_of, kind="stable")
-    slot_of = np.empty(len(order), np.int32)
-    slot_of[order] = np.arange(len(order))
-    blocks, sizes = np.unique(block_of, return_counts=True)
-    cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
-
-    slots = slot_of[targets.indices.to_numpy()]
-    arrays = {"sources": sources, "slots": slots, "blocks": blocks, "cuts": cuts}
-    for name in senders.drop_columns(["tile", "id"]).column_names:
-        totals = senders[name].to_numpy()[sources]
-        arrays[name] = np.divide(links[name].to_numpy(), totals, out=np.zeros(len(totals)), where=totals != 0)
-    lists = pa.ListArray.from_arrays(cuts, targets.dictionary.take(order))
-    named = pa.StructArray.from_arrays([pa.array(blocks), lists], ["block", "ids"])
-    row = {"tile": senders["tile"][:1], "named": pa.ListArray.from_arrays([0, len(named)], named)}
-    return pa.table(row | {name: _binary(array) for name, array in arrays.items()})
-
-
-def _route(block: pa.Table, named: pa.Table) -> pa.Table:
-    numbers = pc.index_in(_ids(named), _ids(block)).to_numpy()
+    by_block = np.argsort(block_of, kind="stable")
+    slot_of = np.empty(len(by_block), np.int64)
+    slot_of[by_block] = np.arange(len(by_block))
+
+    pairs = slot_of[targets.indices.to_numpy()] << 32 | sources.indices.to_numpy()
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    row = {"tile": pa.array([tile], pa.int32()), "pairs": _binary(pairs[starts])}
+    for name in _named(links, "values"):
+        row[f"values_{name}"] = _binary(np.add.reduceat(links[f"values_{name}"].to_numpy()[order], starts))
+    own = np.repeat(np.arange(len(n_shards)), n_shards)[tile]
+    heads, cuts = _parts(block_of, own, len(sources.dictionary))
+    ids = pa.concat_arrays([targets.dictionary.take(by_block), sources.dictionary])
+    row["named"] = _nested(heads | {"ids": pa.ListArray.from_arrays(cuts, ids)})
+    yield from pa.table(row).to_batches()
+
+
+def _number_ids(block: pa.Scalar, named: pa.Table, listed: pa.Table, only_listed: bool) -> pa.Table:
+    """A block's sorted ``ids``, and the numbers of those that each tile named; -1 if it is no vertex."""
+    known, asked = pc.unique(listed["id"]), _ids(named)
+    ids = (known if only_listed else pc.unique(pa.chunked_array([known, asked]))).sort()
+    numbers = pc.index_in(asked, ids).fill_null(-1).to_numpy()
     cuts = np.append(0, np.cumsum(pc.list_value_length(named["ids"]).to_numpy()))
-    return pa.table({"block": named["block"], "tile": named["tile"], "targets": _binary(numbers, cuts)})
+    found = {name: named[name].combine_chunks() for name in ("tile", "side")}
+    row = {"block": pa.repeat(block, 1), "ids": pa.ListArray.from_arrays([0, len(ids)], ids)}
+    row["has_repeats"] = [len(known) < len(listed)]
+    return pa.table(row | {"found": _nested(found | {"numbers": _binary(numbers, cuts)})})
+
+
+def _finish_tile(draft: pa.Table, found: pa.Table) -> pa.Table:
+    """A tile's row, if it has a link between vertices, with its ``parts`` of these vertices' totals."""
+    found = found.sort_by([("side", "ascending"), ("block", "ascending")])
+    *of_targets, of_sources = (_array(cell, np.int32) for cell in found["numbers"])
+    *blocks, own = found["block"].to_pylist()
+    numbers, block_of = np.concatenate(of_targets), np.repeat(blocks, [len(part) for part in of_targets])
+    pairs = _array(draft["pairs"][0], np.int64)
+    sources, slots = of_sources[pairs & 0xFFFFFFFF], pairs >> 32
+    if not (kept := (sources >= 0) & (numbers[slots] >= 0)).any():
+        return pa.table({})
+    sources, slots = sources[kept], slots[kept]
+    breaks = np.diff(slots, prepend=slots[0]) > 0
+    reached, senders = np.append(slots[0], slots[breaks]), np.flatnonzero(np.bincount(sources))
+    parts, cuts = _parts(block_of[reached], own, len(senders))
+    parts["numbers"] = _binary(np.append(numbers[reached], senders).astype(np.int32), cuts)
+
+    arrays = {"sources": sources, "breaks": np.packbits(breaks)}
+    arrays |= {"blocks": parts["block"].to_numpy()[:-1], "cuts": cuts[:-1]}
+    values = {name: _array(draft[f"values_{name}"][0])[kept] for name in _named(draft, "values")}
+    slots = np.cumsum(breaks)
+    for name, value in ({"degree": np.ones(len(sources))} | values).items():
+        totals = np.append(np.bincount(slots, value), np.bincount(sources, value)[senders])
+        parts[f"totals_{name}"] = _binary(totals, cuts)
+    for name, value in values.items():
+        arrays[f"values_{name}"], arrays[f"codes_{name}"] = _coded(value)
+    row = {name: _binary(array) for name, array in arrays.items()}
+    return pa.table({"tile": draft["tile"], **row, "parts": _nested(parts)})
+
+
+def _add_up(block: pa.Table, parts: pa.Table) -> pa.Table:
+    names, parts = _named(parts, "totals"), parts.sort_by("tile")
+    totals = {f"{side}_{name}": np.zeros(len(_ids(block))) for side in ("in", "out") for name in names}
+    for at, side in enumerate(parts["side"].to_pylist()):
+        numbers = _array(parts["numbers"][at], np.int32).astype(np.intp)
+        for name in names:
+            np.add.at(totals[f"{side}_{name}"], numbers, _array(parts[f"totals_{name}"][at]))
+    return _row(block, (totals, []))
+
+
+def _parts(block_of: np.ndarray, own: int, n_sources: int) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """``block`` and ``side`` of a tile's targets, block by block, and then of its sources; and the cuts."""
+    sizes = np.bincount(block_of)
+    blocks = np.flatnonzero(sizes)
+    heads = {"block": pa.array([*blocks, own], pa.int32()), "side": pa.array(["in"] * len(blocks) + ["out"])}
+    return heads, np.cumsum([0, *sizes[blocks], n_sources]).astype(np.int32)
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and a short code for each link or, if they are too many, all values and no code."""
+    coded = pa.array(values).dictionary_encode()
+    if len(coded.dictionary) > 1 << 16:
+        return values, np.empty(0, np.uint16)
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.uint16)
+
+
+def _link_values(tile: pa.Table, name: str, sources: np.ndarray) -> np.ndarray | float:
+    values = 1.0
+    if name in _named(tile, "values"):
+        values, codes = _array(tile[f"values_{name}"][0]), _array(tile[f"codes_{name}"][0], np.uint16)
+        values = values[codes] if len(codes) else values
+    if name not in _named(tile, "totals"):
+        return values
+    totals = _array(tile[f"totals_{name}"][0])
+    divisors = np.where(totals == 0, np.inf, totals).take(sources)
+    return np.divide(values, divisors, out=divisors)
+
+
+def _named(table: pa.Table, prefix: str) -> list[str]:
+    return [name.partition("_")[2] for name in table.column_names if name.startswith(f"{prefix}_")]
+
+
+def _nested(columns: Mapping[str, pa.Array]) -> pa.Array:
+    """Several rows as one value."""
+    rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return pa.ListArray.from_arrays([0, len(rows)], rows)
 
 
 def _keep_by(rows: DataFrame, key: str, n_keys: int) -> DataFrame:

@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def link_graph(spark: SparkSession, folder: str, listed: bool = True) -> Graph:
     """The directed graph of pages. With ``listed``, it has the unlinked pages and all attributes."""
     pages = read_table(spark, folder, "vertices") if listed else None
-    return graph_from_edges(read_table(spark, folder, "edges"), pages)
+    return graph_from_edges(read_table(spark, folder, "edges"), pages, stored=True)
 
 
 def games_as_edges(games: DataFrame) -> DataFrame:
