@@ -47,7 +47,7 @@ def edge_input(
     seen = Observation()
     rejected = materialize(rejected_edges(rows.observe(seen, checksum(rows))))
     identity = [directed, seen.get["checksum"], *([] if vertices is None else fingerprint(vertices))]
-    return GraphInput(graph_from_edges(rows, vertices, directed), rejected, identity)
+    return GraphInput(graph_from_edges(rows, vertices, directed, stored=True), rejected, identity)
 
 
 def point_input(points: DataFrame, radius: float) -> GraphInput:

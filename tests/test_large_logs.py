@@ -41,3 +41,7 @@ def test_the_spam_audit(assert_same_when_large):
     links, trusted = [*farm, (1, 0, 1.0), (0, 0, 1.0)], [(0, "trusted", 1.0), (99, "trusted", 1.0)]
     rows = assert_same_when_large("link_spam_audit", links, jump_targets=trusted)
     assert [page for page, *_, suspect, _ in rows if suspect] == [1]
+
+
+def test_the_resumed_ranking(assert_same_when_large):
+    assert_same_when_large("link_rank_resume", CLOSED)
