@@ -45,3 +45,7 @@ def test_the_spam_audit(assert_same_when_large):
 
 def test_the_resumed_ranking(assert_same_when_large):
     assert_same_when_large("link_rank_resume", CLOSED)
+
+
+def test_the_inequality_within_clubs(assert_same_when_large):
+    assert_same_when_large("club_score_inequality", CLOSED, vertices=[(1, None, "a"), (2, None, "a")])
