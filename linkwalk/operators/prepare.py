@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.graph import Graph
-from linkwalk.operators.build import graph_from_edges, order_ends, to_directed
+from linkwalk.operators.build import graph_from_edges, large_log, order_ends, subgraph_of_log, to_directed
 from linkwalk.operators.ordering import with_positions
 from linkwalk.operators.skew import Lookup
 from linkwalk.runtime.lineage import as_view, materialize
@@ -46,6 +46,10 @@ def drop_sinks(graph: Graph) -> Graph:
     ``dead_ends.peel_sinks`` follows such chains to their end. In an undirected graph only isolated
     vertices go.
     """
+    if (log := large_log(graph)) and log.among is None:
+        sources = Lookup(log.rows.selectExpr("src AS id").distinct(), ["id"])
+        remaining = sources.table if graph.listed is None else sources.table.join(graph.listed, "id", "left")
+        return subgraph_of_log(log, sources.join(log.rows, ["dst"], "left_semi"), remaining)
     edges = materialize(graph.edges)
     if graph.directed:
         sources = Lookup(edges.select(*graph.by, F.col("src").alias("id")).distinct(), graph.key)

@@ -43,6 +43,22 @@ def test_the_spam_audit(assert_same_when_large):
     assert [page for page, *_, suspect, _ in rows if suspect] == [1]
 
 
+@pytest.mark.parametrize("key", [int, str])
+def test_pruning_gives_the_same_edges_and_totals(spark, monkeypatch, key):
+    links = [(key(src), key(dst), weight) for src, dst, weight in [*LINKS, (6, 9, 1.0)] if src]
+    graph = graph_from_edges(edge_rows(spark, links), stored=True)
+    edges, totals = rows_of(drop_sinks(graph).edges), rows_of(Terrain(drop_sinks(graph)).vertices)
+    monkeypatch.setattr(Graph, "materialized", Mock(side_effect=AssertionError))
+    with scoped_settings(spark, {TILE_ROWS.key: 10}):
+        pruned = drop_sinks(graph)
+        assert_rows(pruned.edges, edges)
+        assert_rows(Terrain.for_walks(pruned, [Walk()]).vertices, totals)
+
+
+def test_the_pruned_ranking(assert_same_when_large):
+    assert_same_when_large("rank_graph")
+
+
 def test_the_resumed_ranking(assert_same_when_large):
     assert_same_when_large("link_rank_resume", CLOSED)
 
