@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwalk.graph import Graph
+from linkwalk.operators.build import kept_for_ranking
 from linkwalk.operators.ordering import in_batches
 from linkwalk.operators.prepare import drop_sinks
 from linkwalk.plans.inputs import GraphInput
@@ -64,7 +65,7 @@ def _carry_out(graph: Graph, pending: DataFrame, store: ResultStore) -> None:
     keyed = pending.withColumn("run", F.concat_ws(" ", *_RUN))
     pruned = None
     for runs in in_batches(keyed.select("run", *_RUN).distinct(), _RUNS_PER_BATCH):
-        pruned = pruned or drop_sinks(graph).materialized()
+        pruned = pruned or kept_for_ranking(drop_sinks(graph))
         walks = {run: Walk.named(*settings) for run, *settings in runs}
         with temporary_tables():
             tables = run_study(pruned, Study("run", "string", walks, normalize=True))

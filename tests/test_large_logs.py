@@ -65,3 +65,8 @@ def test_the_resumed_ranking(assert_same_when_large):
 
 def test_the_inequality_within_clubs(assert_same_when_large):
     assert_same_when_large("club_score_inequality", CLOSED, vertices=[(1, None, "a"), (2, None, "a")])
+
+
+def test_requested_rankings(assert_same_when_large):
+    requests = [(1, "uniform", 0.5, 1), (2, "in_degree_teleport", 0.8, 3), (3, "in_degree", None, None)]
+    assert_same_when_large("rank_graph_requests", run_requests=requests)
