@@ -338,7 +338,7 @@ class _TiledUpdate:
 
 
 def _start(terrain: Walkable, runs: Sequence[_Run], links: Sender | Tiles) -> DataFrame:
-    """The table of start scores, partitioned like the links."""
+    """The table of start scores, partitioned like the links unless it is to be packed for tiles."""
     sizes = [(terrain.n_vertices, terrain.n_vertices)] * len(runs)
     if any(run.walk.jump or run.walk.within for run in runs):
         sums = [f"array(sum({run.confined('1D')}), sum({run.jump_weight()}))" for run in runs]
@@ -349,7 +349,8 @@ def _start(terrain: Walkable, runs: Sequence[_Run], links: Sender | Tiles) -> Da
     columns = {name: sql for run in runs for name, sql in run.fixed_columns().items()}
     columns |= {run.score: run.start_score() for run in runs}
     rows = terrain.vertices.selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    rows = in_session(rows, links.session).repartition("id")
+    rows = in_session(rows, links.session)
+    rows = rows if isinstance(links, Tiles) else rows.repartition("id")
     state, seen = keep_and_measure(rows, *(r.measures(of_step=False) for r in runs))
     _fill_pools(runs, seen)
     for run in runs:

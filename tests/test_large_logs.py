@@ -70,3 +70,7 @@ def test_the_inequality_within_clubs(assert_same_when_large):
 def test_requested_rankings(assert_same_when_large):
     requests = [(1, "uniform", 0.5, 1), (2, "in_degree_teleport", 0.8, 3), (3, "in_degree", None, None)]
     assert_same_when_large("rank_graph_requests", run_requests=requests)
+
+
+def test_the_ranking_to_an_accuracy(assert_same_when_large):
+    assert_same_when_large("link_rank_to_accuracy", CLOSED)
