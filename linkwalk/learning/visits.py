@@ -27,7 +27,7 @@ def predict_visits(graph: Graph, visits: DataFrame) -> Evaluated:
     Args:
         visits: ``id`` and ``visits``, one row for each page that was measured.
     """
-    terrain = Terrain(graph)
+    terrain = Terrain(graph, for_steps=True)
     (ranking,) = iterate(terrain, [Walk()])
     observed, held_out = F.col("observed"), F.col("held_out")
     pages = checkpoint(

@@ -74,3 +74,8 @@ def test_requested_rankings(assert_same_when_large):
 
 def test_the_ranking_to_an_accuracy(assert_same_when_large):
     assert_same_when_large("link_rank_to_accuracy", CLOSED)
+
+
+def test_predicted_visits(assert_same_when_large):
+    visits = [(page, "visits", 1, 40.0 / page) for page in range(1, 9)]
+    assert_same_when_large("visit_prediction", CLOSED, score_sheets=visits)
