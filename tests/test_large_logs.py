@@ -79,3 +79,7 @@ def test_the_ranking_to_an_accuracy(assert_same_when_large):
 def test_predicted_visits(assert_same_when_large):
     visits = [(page, "visits", 1, 40.0 / page) for page in range(1, 9)]
     assert_same_when_large("visit_prediction", CLOSED, score_sheets=visits)
+
+
+def test_the_agreement_of_jump_models(assert_same_when_large):
+    assert_same_when_large("jump_model_agreement", [link for link in LINKS if link[0] not in (7, 8)])
