@@ -83,3 +83,7 @@ def test_predicted_visits(assert_same_when_large):
 
 def test_the_agreement_of_jump_models(assert_same_when_large):
     assert_same_when_large("jump_model_agreement", [link for link in LINKS if link[0] not in (7, 8)])
+
+
+def test_the_effect_of_pruning(assert_same_when_large):
+    assert_same_when_large("pruning_effect", CLOSED, vertices=[(9, None, None)])
