@@ -88,11 +88,15 @@ def group_inequality(vertices: DataFrame, scores: DataFrame, attribute: str) ->
     return figures.withColumnRenamed("n_ids", "n_vertices")
 
 
-def degree_score_profile(graph: Graph, scores: DataFrame) -> DataFrame:
-    """Count, total and range of the scores in each ``band`` of in-degree: 0, 1, 2, 4, 8 and so on."""
+def degree_score_profile(graph: Graph, scores: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """Count, total and range of the scores in each ``band`` of in-degree: 0, 1, 2, 4, 8 and so on.
+
+    Args:
+        degrees: Every vertex's ``in_degree``, if that has been counted already.
+    """
     band = F.expr("IF(in_degree = 0, 0L, shiftleft(1L, length(bin(in_degree)) - 1))")
     return (
-        in_degree(graph)
+        (in_degree(graph) if degrees is None else degrees.select(*graph.key, "in_degree"))
         .join(scores, graph.key)
         .groupBy(*graph.by, band.alias("band"))
         .agg(

@@ -20,6 +20,7 @@ from linkwalk.queries.definitions import (
 from linkwalk.ranking import comparisons
 from linkwalk.ranking.baskets import top_basket_items
 from linkwalk.ranking.models import link_rank, rank_many
+from linkwalk.ranking.terrain import Terrain
 from linkwalk.ranking.walk import DAMPING, SWEEP_DAMPINGS, SWEEP_JUMPS, Walk
 from linkwalk.sources.tables import (
     games_as_edges,
@@ -95,8 +96,9 @@ FROM ranking JOIN degrees USING (id) LEFT JOIN pairs ON src = id AND dst = id"""
 
 def degree_score_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Page scores by band of in-degree, to see how far counting links explains them."""
-    graph = link_graph(spark, folder).materialized()
-    return report.degree_score_profile(graph, link_rank(graph).scores)
+    graph = link_graph(spark, folder)
+    terrain = Terrain(graph, for_steps=True)
+    return report.degree_score_profile(graph, link_rank(terrain).scores, terrain.vertices)
 
 
 DEGREE_SCORE_PROFILE_SQL = f"""WITH {_RANKED_PAGES}

@@ -50,13 +50,13 @@ def rank_many(graph: Graph | Prepared, walks: Mapping[K, Walk]) -> dict[K, Ranki
     return {key: replace(done[walk], n_edges=terrain.n_edges) for key, walk in walks.items()}
 
 
-def rank(graph: Graph, walk: Walk) -> Ranking:
+def rank(graph: Graph | Prepared, walk: Walk) -> Ranking:
     """Carry out one run."""
     return rank_many(graph, {walk: walk})[walk]
 
 
 def link_rank(
-    graph: Graph,
+    graph: Graph | Prepared,
     damping: float = DAMPING,
     max_iterations: int = MAX_ITERATIONS,
     rtol: float = RTOL,

@@ -87,3 +87,7 @@ def test_the_agreement_of_jump_models(assert_same_when_large):
 
 def test_the_effect_of_pruning(assert_same_when_large):
     assert_same_when_large("pruning_effect", CLOSED, vertices=[(9, None, None)])
+
+
+def test_the_profile_by_degree(assert_same_when_large):
+    assert_same_when_large("degree_score_profile", CLOSED)
