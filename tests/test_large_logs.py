@@ -91,3 +91,7 @@ def test_the_effect_of_pruning(assert_same_when_large):
 
 def test_the_profile_by_degree(assert_same_when_large):
     assert_same_when_large("degree_score_profile", CLOSED)
+
+
+def test_jumps_by_degree(assert_same_when_large):
+    assert_same_when_large("degree_teleport_rank", [link for link in LINKS if link[0] not in (7, 8)])
