@@ -95,3 +95,7 @@ def test_the_profile_by_degree(assert_same_when_large):
 
 def test_jumps_by_degree(assert_same_when_large):
     assert_same_when_large("degree_teleport_rank", [link for link in LINKS if link[0] not in (7, 8)])
+
+
+def test_the_jump_sweep(assert_same_when_large):
+    assert_same_when_large("jump_sweep")
