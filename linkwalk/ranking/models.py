@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable, Iterable, Mapping
 from dataclasses import replace
 from typing import TypeVar
@@ -180,22 +181,28 @@ def settle_leaders(graph: Graph | Prepared, k: int, error: float, damping: float
     bounds all that is still to come. As much score arrives as leaves, so no vertex can gain or lose
     more than half of that. The run ends once this is within the error of the ``k``-th score, or once
     the test of ``rank_to_accuracy`` passes. Both bounds hold on any graph.
+
+    Measuring that move compares all scores. It is left out while the change in the first of these steps
+    alone proves the move too large for the highest that the ``k``-th score can have become.
     """
     if k < 1 or error <= 0:
         raise ValueError("k and error must be positive")
     walk, fade = Walk.to_accuracy(min(error, 0.05), damping), damping**_STEPS_PER_CHECK
     earlier: list[DataFrame] = []
+    highest_bar = math.inf
 
     def leaders_are_settled(ranking: Ranking) -> bool:
+        nonlocal highest_bar
         if ranking.iterations % _STEPS_PER_CHECK:
             return False
-        earlier.append(materialize(ranking.scores.toDF("id", "before")))
+        earlier.append(materialize(ranking.scores))
         if len(earlier) == 1:
             return False
-        bar = leaders(ranking.scores, k, [F.desc("score"), "id"]).agg(F.min("score")).scalar()
-        to_go = F.sum(F.abs(F.col("score") - F.col("before"))) * fade / (1 - fade) / 2
-        bound = ranking.scores.join(earlier[0], "id").agg(to_go.alias("most"))
-        (settled,) = bound.select(F.col("most") <= error * (bar - F.col("most"))).first()
+        settled = False
+        if ranking.steps[-_STEPS_PER_CHECK].l1 * fade / (1 + damping) / 2 <= error * highest_bar:
+            moved, bar = _move_and_bar(*earlier, k)
+            to_go = moved * fade / (1 - fade) / 2
+            settled, highest_bar = to_go <= error * (bar - to_go), bar + to_go
         discard(earlier.pop(0))
         return settled
 
@@ -204,6 +211,13 @@ def settle_leaders(graph: Graph | Prepared, k: int, error: float, damping: float
     return replace(ranking, steps=(*ranking.steps[:-1], *last))
 
 
+def _move_and_bar(before: DataFrame, scores: DataFrame, k: int) -> tuple[float, float]:
+    """The total change between two sets of scores, and the ``k``-th highest of the later one."""
+    bar = leaders(scores, k, [F.desc("score"), "id"]).agg(F.min("score")).scalar()
+    moved = F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved")
+    return scores.join(before.toDF("id", "before"), "id").agg(moved).select("moved", bar).first()
+
+
 def estimate_top_ranked(
     graph: Graph | Prepared, k: int, error: float = 0.04, damping: float = DAMPING
 ) -> DataFrame:
