@@ -22,7 +22,7 @@ from linkwalk.sources.gml import OK, GmlCollection, check_gml
 #: The members that hold an archive's description and its graph.
 TEXT_SUFFIXES = (".txt", ".gml")
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 1 << 20
 _Reader = Callable[[zipfile.ZipFile | None], Iterable[tuple]]
 # What the standard library raises for damaged, encrypted or unsupported ZIP data and bad UTF-8.
 _DAMAGE = (

@@ -6,15 +6,18 @@ arrive as an edge table instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from linkwalk.functions.numbers import is_amount
+from linkwalk.functions.slices import in_slices
 from linkwalk.graph import Graph
 from linkwalk.operators.build import both_ways, merge_edges, order_ends
 from linkwalk.operators.skew import use_all_cores
@@ -95,8 +98,8 @@ def check_gml(documents: DataFrame, skip_lines: int) -> DataFrame:
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def entries(texts: pa.Array) -> pa.Array:
-        return read_entries(texts, arrow_type)
+    def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return stream_entries(batches, arrow_type)
 
     body = F.get(F.split("text", "\n", skip_lines + 1), skip_lines) if skip_lines else F.col("text")
     # Marked as not repeatable only so that the optimizer never evaluates it twice for one text.
@@ -106,6 +109,13 @@ def check_gml(documents: DataFrame, skip_lines: int) -> DataFrame:
     return checked.withColumns(fields).drop("text", "graph")
 
 
+def stream_entries(batches: Iterator[pa.Array], kind: pa.DataType) -> Iterator[pa.Array]:
+    """``read_entries``, handed on a few texts at a time, however many a batch holds."""
+    for texts in batches:
+        for part in in_slices(texts, pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_CHARS):
+            yield read_entries(part, kind)
+
+
 def read_entries(texts: pa.Array, kind: pa.DataType, max_chars: int = _CHUNK_CHARS) -> pa.Array:
     """The ``graph_entries`` of each text, turned into Arrow as soon as ``max_chars`` have been read."""
     parts, graphs, n_chars = [], [], 0
