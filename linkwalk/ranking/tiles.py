@@ -1,10 +1,13 @@
 """Links as numbered arrays, so that a step over a large graph shuffles vectors instead of rows.
 
 A hash deals the vertices into blocks, and a vertex's number is its place among its block's sorted
-ids. The links that leave a block form a tile, or several if a hub overfills it. A tile adds up what
-it sends to each target, and every block learns once which of its vertices a tile's sums are for.
-After that no id is hashed, joined or shuffled again. Blocks and tiles have a bounded size, so a
-larger graph only has more of them.
+ids. The links that leave a block form a tile, or several if a hub overfills it. A task takes a bundle
+of tiles and adds up what they send to each target, and every block learns once which of its vertices
+a bundle's sums are for. After that no id is hashed, joined or shuffled again.
+
+The more tasks send, the more sums a target gets, so there are as few bundles as keep the cores busy.
+Their links pass through the task in pieces, one per target block. Blocks, tiles and bundles have a
+bounded size, so a larger graph only has more of them.
 
 Rows are shuffled just once, into their tiles. Merging repeated pairs, cutting out a subgraph and
 adding up each vertex's weights are all done on the arrays.
@@ -35,6 +38,9 @@ Vectors = dict[str, np.ndarray]
 #: A block's new vectors, and rows of figures about them for Spark to add up.
 Outcome = tuple[Vectors, Sequence[Sequence[float]]]
 
+# Bounds the vectors that a sending task holds.
+_TILES_PER_BUNDLE = 8
+
 
 @dataclass(frozen=True)
 class Tiles:
@@ -42,16 +48,19 @@ class Tiles:
 
     Attributes:
         ids: The sorted ``ids`` of each block.
-        tiles: For the links of each ``tile``, ordered by target: their sources' numbers, their values,
-            and a bit that is set where the next target's sum begins.
-        routes: By block and tile, the numbers of the ``targets`` of the sums that arrive.
+        tiles: For the links from each ``bundle`` to each ``block``, ordered by target: their sources'
+            numbers, their values, and a bit that is set where the next target's sum begins. A further
+            row per ``tile`` has the totals that its values are divided by, if they are.
+        routes: By block and bundle, the numbers of the ``targets`` of the sums that arrive.
         n_shards: How many tiles each block has.
+        bundles: The keys of the bundles, among which the tiles are dealt in turn.
     """
 
     ids: DataFrame
     tiles: DataFrame
     routes: DataFrame
     n_shards: list[int]
+    bundles: list[int]
 
     @property
     def session(self) -> SparkSession:
@@ -92,38 +101,30 @@ class Tiles:
             update: From a block's vectors and the inflow of each amount to its new vectors.
         """
         names, amounts = state.drop("block").columns, dict(amounts)
+        n_tiles, n_bundles = sum(self.n_shards), len(self.bundles)
 
-        def send(tile: pa.Table, own: pa.Table) -> pa.Table:
-            if not len(tile):
-                return pa.table({})
-            sources, blocks, cuts = (_array(tile[n][0], np.int32) for n in ("sources", "blocks", "cuts"))
-            slots = np.unpackbits(_array(tile["breaks"][0], np.uint8), count=len(sources)).astype(np.intp)
-            sources, slots = sources.astype(np.intp), np.cumsum(slots, out=slots)
-            values = {value: _link_values(tile, value, sources) for value in set(amounts.values())}
-            sums = {"block": blocks, "tile": pa.repeat(tile["tile"][0], len(blocks))}
-            for name, vector in _vectors(own, amounts).items():
-                sent = vector.take(sources)
-                sent *= values[amounts[name]]
-                sums[name] = _binary(np.bincount(slots, sent), cuts)
-            return pa.table(sums)
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _send(batches, amounts, n_tiles, n_bundles)
 
         def receive(routes: pa.Table, mail: pa.Table) -> pa.Table:
-            targets = dict(zip(routes["tile"].to_pylist(), routes["targets"], strict=True))
-            (_, first), *letters = sorted((tile, at) for at, tile in enumerate(mail["tile"].to_pylist()))
+            targets = dict(zip(routes["bundle"].to_pylist(), routes["targets"], strict=True))
+            (_, first), *letters = sorted((key, at) for at, key in enumerate(mail["bundle"].to_pylist()))
             own = _vectors(mail, names, first)
             inflows = {name: np.zeros(len(own[name])) for name in amounts}
-            for tile, at in letters:
-                numbers = _array(targets[tile], np.int32).astype(np.intp)
+            for bundle, at in letters:
+                numbers = _array(targets[bundle], np.int32).astype(np.intp)
                 for name, inflow in inflows.items():
                     np.add.at(inflow, numbers, _array(mail[name][at]))
             return _row(mail, update(own, inflows))
 
         values = [name for name in self.tiles.columns if name.partition("_")[2] in amounts.values()]
-        tiles = self.tiles.select("tile", "sources", "breaks", "blocks", "cuts", *values).groupBy("tile")
-        copies = state.select(_every_tile(F.col("block"), self.n_shards), *amounts)
-        sent = tiles.cogroup(copies.repartitionById(sum(self.n_shards), "tile").groupBy("tile"))
-        sums = sent.applyInArrow(send, ", ".join(["block int, tile int", *(f"{n} binary" for n in amounts)]))
-        mail = state.withColumn("tile", F.lit(-1)).unionByName(sums, allowMissingColumns=True)
+        pieces = self.tiles.select("bundle", "block", "tile", "sources", "breaks", *values)
+        copies = _for_tiles(state.select("block", *amounts), self.n_shards, self.bundles)
+        # Both sides are partitioned alike, so this union moves no link. Rows without a block come first.
+        sent = pieces.unionByName(copies.repartition(n_bundles, "bundle"), allowMissingColumns=True)
+        schema = ", ".join(["block int, bundle int", *(f"{name} binary" for name in amounts)])
+        sums = sent.sortWithinPartitions("bundle", "block").groupBy("bundle").applyInArrow(send, schema)
+        mail = state.withColumn("bundle", F.lit(-1)).unionByName(sums, allowMissingColumns=True)
         both = self.routes.groupBy("block").cogroup(self._by_block(mail).groupBy("block"))
         return both.applyInArrow(receive, _state_schema(names))
 
@@ -213,6 +214,8 @@ def number_links(
     schema = f"tile int, {binaries('pairs', *(f'values_{name}' for name in values))}"
     schema += f", named array<struct<block int, side string, ids array<{kind}>>>"
     drafts = checkpoint(links.mapInArrow(lambda batches: _merge_links(list(batches), n_shards), schema))
+    # From here on a row holds arrays, and a task should be handed only a few of them at a time.
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20)
 
     named = dealt(drafts.select("tile", F.inline("named")), "block").groupBy("block")
     members = in_session(listed.select(_block_of("id", n_blocks).alias("block"), "id"), session)
@@ -225,26 +228,32 @@ def number_links(
     ids = _keep_by(answers.select("block", "ids").where("size(ids) > 0"), "block", n_blocks)
 
     found = dealt(answers.select("block", F.inline("found")), "tile").groupBy("tile")
-    coded = (f"{part}_{name}" for name in values for part in ("values", "codes"))
-    schema = f"tile int, {binaries('sources', 'breaks', 'blocks', 'cuts', *coded)}, parts array<struct<"
-    schema += f"block int, side string, {binaries('numbers', *(f'totals_{name}' for name in summed))}>>"
+    per_link = ["sources", *(f"values_{name}" for name in values)]
+    arrays = binaries("numbers", *(f"totals_{name}" for name in summed), *per_link)
     both = dealt(drafts.drop("named"), "tile").groupBy("tile").cogroup(found)
-    finished = checkpoint(both.applyInArrow(_finish_tile, schema))
+    parts = both.applyInArrow(_finish_tile, f"tile int, block int, side string, {arrays}")
+    n_bundles = cores * math.ceil(n_keys["tile"] / _TILES_PER_BUNDLE / cores)
+    bundles = _key_per_partition(session, n_bundles)
+    parts = dealt(parts.withColumn("bundle", _bundle_of("tile", bundles)), "block")
+    parts = checkpoint(parts.sortWithinPartitions("block", "bundle"))
     discard(drafts, answers)
 
-    parts = finished.select("tile", F.inline("parts"))
-    both = ids.groupBy("block").cogroup(dealt(parts, "block").groupBy("block"))
+    sums = parts.drop(*per_link).groupBy("block")
     sides = [f"{side}_{name}" for side in ("in", "out") for name in summed]
-    totals = checkpoint(both.applyInArrow(_add_up, _state_schema(sides)))
-    routes = parts.where("side = 'in'").selectExpr("block", "tile", "numbers AS targets")
-    tiles = dealt(finished.drop("parts"), "tile")
+    totals = checkpoint(ids.groupBy("block").cogroup(sums).applyInArrow(_add_up, _state_schema(sides)))
+
+    coded = (f"{part}_{name}" for name in values for part in ("values", "codes"))
+    schema = f"block int, bundle int, {binaries('targets', 'sources', 'breaks', *coded)}"
+    arriving = parts.where("side = 'in'").groupBy("block", "bundle")
+    pieces = checkpoint(arriving.applyInArrow(lambda own: _piece(own, n_keys["tile"], n_bundles), schema))
+    tiles = pieces.drop("targets").withColumn("tile", F.lit(None).cast("int"))
     if as_shares:
-        divisors = (F.col(f"out_{name}").alias(f"totals_{name}") for name in summed)
-        copies = dealt(totals.select(_every_tile(F.col("block"), n_shards), *divisors), "tile")
-        tiles = tiles.join(copies.hint("shuffle_hash"), "tile", "left")
-    tiles, routes = checkpoint(tiles.sortWithinPartitions("tile")), _keep_by(routes, "block", n_blocks)
-    discard(finished)
-    return Numbered(Tiles(ids, tiles, routes, n_shards), totals, seen["n_repeating"] > 0)
+        divisors = totals.selectExpr("block", "X'' AS sources", *(f"out_{n} AS totals_{n}" for n in summed))
+        tiles = tiles.unionByName(_for_tiles(divisors, n_shards, bundles), allowMissingColumns=True)
+    tiles = checkpoint(tiles.repartition(n_bundles, "bundle"))
+    routes = _keep_by(pieces.select("block", "bundle", "targets"), "block", n_blocks)
+    discard(parts, pieces)
+    return Numbered(Tiles(ids, tiles, routes, n_shards, bundles), totals, seen["n_repeating"] > 0)
 
 
 def _merge_links(batches: list[pa.RecordBatch], n_shards: list[int]) -> Iterator[pa.RecordBatch]:
@@ -286,7 +295,7 @@ def _number_ids(block: pa.Scalar, named: pa.Table, listed: pa.Table, only_listed
 
 
 def _finish_tile(draft: pa.Table, found: pa.Table) -> pa.Table:
-    """A tile's row, if it has a link between vertices, with its ``parts`` of these vertices' totals."""
+    """A tile's links between vertices, by target ``block``, with its parts of these vertices' totals."""
     found = found.sort_by([("side", "ascending"), ("block", "ascending")])
     *of_targets, of_sources = (_array(cell, np.int32) for cell in found["numbers"])
     *blocks, own = found["block"].to_pylist()
@@ -301,17 +310,84 @@ def _finish_tile(draft: pa.Table, found: pa.Table) -> pa.Table:
     parts, cuts = _parts(block_of[reached], own, len(senders))
     parts["numbers"] = _binary(np.append(numbers[reached], senders).astype(np.int32), cuts)
 
-    arrays = {"sources": sources, "breaks": np.packbits(breaks)}
-    arrays |= {"blocks": parts["block"].to_numpy()[:-1], "cuts": cuts[:-1]}
     values = {name: _array(draft[f"values_{name}"][0])[kept] for name in _named(draft, "values")}
     slots = np.cumsum(breaks)
     for name, value in ({"degree": np.ones(len(sources))} | values).items():
         totals = np.append(np.bincount(slots, value), np.bincount(sources, value)[senders])
         parts[f"totals_{name}"] = _binary(totals, cuts)
-    for name, value in values.items():
-        arrays[f"values_{name}"], arrays[f"codes_{name}"] = _coded(value)
+    link_cuts = np.searchsorted(slots, cuts)
+    parts["sources"] = _binary(sources, link_cuts)
+    parts |= {f"values_{name}": _binary(value, link_cuts) for name, value in values.items()}
+    return pa.table({"tile": pa.repeat(draft["tile"][0], len(cuts) - 1), **parts})
+
+
+def _piece(parts: pa.Table, n_tiles: int, n_bundles: int) -> pa.Table:
+    """The links from a bundle's tiles to one block. Their sources are numbered as by ``_interleaved``."""
+    parts, width = parts.sort_by("tile"), math.ceil(n_tiles / n_bundles)
+
+    def joined(name: str, kind: type = np.float64) -> np.ndarray:
+        return np.concatenate([_array(cell, kind) for cell in parts[name]])
+
+    targets = joined("numbers", np.int32).astype(np.int64).repeat(joined("totals_degree").astype(np.intp))
+    ordered = np.sort(targets << 32 | np.arange(len(targets)))
+    targets, order = (ordered >> 32).astype(np.int32), ordered & 0xFFFFFFFF
+    breaks = np.diff(targets, prepend=targets[0]) > 0
+    n_links = pc.binary_length(parts["sources"]).to_numpy() // 4
+    places = (parts["tile"].to_numpy() // n_bundles).repeat(n_links)
+    arrays = {"targets": np.append(targets[0], targets[breaks]), "breaks": np.packbits(breaks)}
+    arrays["sources"] = (joined("sources", np.int32) * width + places)[order]
+    for name in _named(parts, "values"):
+        arrays[f"values_{name}"], arrays[f"codes_{name}"] = _coded(joined(f"values_{name}")[order])
     row = {name: _binary(array) for name, array in arrays.items()}
-    return pa.table({"tile": draft["tile"], **row, "parts": _nested(parts)})
+    return pa.table({"block": parts["block"][:1], "bundle": parts["bundle"][:1], **row})
+
+
+def _send(
+    batches: Iterator[pa.RecordBatch], amounts: Mapping[str, str], n_tiles: int, n_bundles: int
+) -> Iterator[pa.RecordBatch]:
+    """The sums of each of a bundle's pieces, which follow the vectors and totals of its tiles."""
+    given: dict[str, dict[int, np.ndarray]] = {}
+    vectors: Vectors = {}
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        if (tile := row["tile"][0].as_py()) is not None:
+            for name in (*amounts, *(f"totals_{value}" for value in _named(row, "totals"))):
+                if row[name][0].is_valid:
+                    given.setdefault(name, {})[tile // n_bundles] = _array(row[name][0])
+            continue
+        if not vectors:
+            width = math.ceil(n_tiles / n_bundles)
+            vectors = _divided({name: _interleaved(given.pop(name), width) for name in list(given)}, amounts)
+        sources = _array(row["sources"][0], np.int32).astype(np.intp)
+        slots = np.unpackbits(_array(row["breaks"][0], np.uint8), count=len(sources)).astype(np.intp)
+        np.cumsum(slots, out=slots)
+        values = {value: _link_values(row, value, sources, vectors) for value in set(amounts.values())}
+        sums = {"block": row["block"], "bundle": row["bundle"]}
+        for name, value in amounts.items():
+            sent = vectors[name].take(sources)
+            sent *= values[value]
+            sums[name] = _binary(np.bincount(slots, sent))
+        yield pa.record_batch(sums)
+
+
+def _interleaved(vectors: Mapping[int, np.ndarray], width: int) -> np.ndarray:
+    """One vector for a bundle: the first entries of its tiles' vectors, then the second ones, and so on."""
+    table = np.zeros((max(map(len, vectors.values())), width))
+    for place, vector in vectors.items():
+        table[: len(vector), place] = vector
+    return table.ravel()
+
+
+def _divided(vectors: Vectors, amounts: Mapping[str, str]) -> Vectors:
+    """Divide the amounts by their totals. Totals so extreme that this could overflow stay for the links."""
+    for value in set(amounts.values()):
+        if (totals := vectors.get(f"totals_{value}")) is not None:
+            is_moderate = np.all((totals == 0) | ((totals > 1e-30) & (totals < 1e30)))
+            totals[totals == 0] = np.inf
+            if is_moderate:
+                del vectors[f"totals_{value}"]
+                for name in (name for name in amounts if amounts[name] == value):
+                    vectors[name] /= totals
+    return vectors
 
 
 def _add_up(block: pa.Table, parts: pa.Table) -> pa.Table:
@@ -340,19 +416,15 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.uint16)
 
 
-def _link_values(tile: pa.Table, name: str, sources: np.ndarray) -> np.ndarray | float:
+def _link_values(piece: pa.RecordBatch, name: str, sources: np.ndarray, given: Vectors) -> np.ndarray | float:
     values = 1.0
-    if name in _named(tile, "values"):
-        values, codes = _array(tile[f"values_{name}"][0]), _array(tile[f"codes_{name}"][0], np.uint16)
-        values = values[codes] if len(codes) else values
-    if name not in _named(tile, "totals"):
-        return values
-    totals = _array(tile[f"totals_{name}"][0])
-    divisors = np.where(totals == 0, np.inf, totals).take(sources)
-    return np.divide(values, divisors, out=divisors)
+    if name in _named(piece, "values"):
+        values, codes = _array(piece[f"values_{name}"][0]), _array(piece[f"codes_{name}"][0], np.uint16)
+        values = values.take(codes) if len(codes) else values
+    return values / given[f"totals_{name}"].take(sources) if f"totals_{name}" in given else values
 
 
-def _named(table: pa.Table, prefix: str) -> list[str]:
+def _named(table: pa.Table | pa.RecordBatch, prefix: str) -> list[str]:
     return [name.partition("_")[2] for name in table.column_names if name.startswith(f"{prefix}_")]
 
 
@@ -382,6 +454,22 @@ def _every_tile(block: Column, n_shards: list[int]) -> Column:
     return F.explode(F.sequence(first, following - 1)).alias("tile")
 
 
+def _key_per_partition(session: SparkSession, n_partitions: int) -> list[int]:
+    """Keys that a hash deals into a partition each. Of all partitionings, a union keeps only that one."""
+    keys = session.range(64 * n_partitions, numPartitions=1).selectExpr("int(id) AS key")
+    return sorted(key for _, key in keys.groupBy(_block_of("key", n_partitions)).min("key").collect())
+
+
+def _bundle_of(tile: str, bundles: list[int]) -> Column:
+    return F.lit(bundles)[F.col(tile) % len(bundles)]
+
+
+def _for_tiles(state: DataFrame, n_shards: list[int], bundles: list[int]) -> DataFrame:
+    """A copy of each block's vectors for every ``tile`` of it, with that one's ``bundle``."""
+    copies = state.select("*", _every_tile(F.col("block"), n_shards)).drop("block")
+    return copies.withColumn("bundle", _bundle_of("tile", bundles))
+
+
 def _state_schema(names: Sequence[str]) -> str:
     return ", ".join(["block int", *(f"{name} binary" for name in names), "figures array<array<double>>"])
 
