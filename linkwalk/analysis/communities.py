@@ -3,6 +3,10 @@
 All vertices weigh their moves at once, in one Spark job per round. Weights are first turned into
 whole numbers, whose sums do not depend on their order, and every choice left to chance is a hash.
 So the same graph always gives the same communities, however it is partitioned.
+
+Until the communities are named, a vertex is known by a 64-bit hash that no other one has. A large level
+moves on ``Neighbourhoods``. A small one, or one with a hub that overfills a tile, makes the same moves
+row by row.
 """
 
 from __future__ import annotations
@@ -13,17 +17,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkwalk.analysis.neighbourhoods import Neighbourhoods, neighbourhoods, rehash
 from linkwalk.functions.numbers import NOISE_FLOOR, or_zero
 from linkwalk.graph import Graph
 from linkwalk.operators.build import both_ways, merge_edges
 from linkwalk.operators.components import weak_components
-from linkwalk.operators.skew import Lookup
+from linkwalk.operators.skew import Lookup, with_totals
 from linkwalk.ranking.links import Links, loop_session, packed_links
 from linkwalk.runtime.lineage import discard, keep_and_measure, materialize
-from linkwalk.runtime.session import in_session
+from linkwalk.runtime.session import TILE_ROWS, in_session
 
 # All weights together come to about 2 to this power.
 _TOTAL_BITS = 58
@@ -32,6 +38,8 @@ _TOTAL_BITS = 58
 _DOWNHILL_PERCENT = 30
 # Moving ends after this many rounds in a row that gain too little.
 _PATIENCE = 2
+# Arrays pay once the arcs fill this part of a tile.
+_LEAST_FILL = 1 / 32
 
 
 def find_communities(graph: Graph, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
@@ -51,15 +59,19 @@ def find_communities(graph: Graph, resolution: float = 1.0, min_gain: float = 1e
     graph = graph.materialized()
     edges = _undirected(graph).where(F.col("weight") > 0)
     (total,) = edges.agg(F.sum("weight")).first()
-    if total:
-        # Single precision hides the last bits, in which sums of the same weights can differ.
-        share = (F.col("weight") / 2.0 ** round(math.log2(total))).cast("float")
-        units = F.greatest(F.ceil(share * 2.0**_TOTAL_BITS), F.lit(1)).alias("weight")
-        arcs = materialize(both_ways(edges.select("src", "dst", units)))
-        members = Lookup(_cluster(arcs, resolution, min_gain), ["id"])
-        edges = members.join_both_ends(edges).where(F.col("src_community") == F.col("dst_community"))
-    pieces = weak_components(Graph(edges.select("src", "dst"), graph.vertices, all_listed=True))
-    return pieces.selectExpr("id", "component AS community", "component_size AS community_size")
+    if not total:
+        return graph.vertices.selectExpr("id", "id AS community", "1L AS community_size")
+    vertices, salt = _hashed_vertices(graph)
+    # Single precision hides the last bits, in which sums of the same weights can differ.
+    share = (F.col("weight") / 2.0 ** round(math.log2(total))).cast("float")
+    units = F.greatest(F.ceil(share * 2.0**_TOTAL_BITS), F.lit(1)).alias("weight")
+    ends = [_hash(F.col(end).cast(vertices.schema["id"].dataType), salt).alias(end) for end in ("src", "dst")]
+    inside = _cluster(materialize(both_ways(edges.select(*ends, units))), resolution, min_gain)
+    pieces = weak_components(Graph(inside, vertices.selectExpr("hash AS id").distinct(), all_listed=True))
+    members = materialize(vertices.join(pieces.selectExpr("id AS hash", "component"), "hash").drop("hash"))
+    discard(inside, vertices)
+    names = F.min("id").alias("community"), F.count("*").alias("community_size")
+    return with_totals(members, ["component"], *names).drop("component")
 
 
 def modularity(graph: Graph, groups: DataFrame) -> float | None:
@@ -72,9 +84,12 @@ def modularity(graph: Graph, groups: DataFrame) -> float | None:
         groups: Two columns, a vertex and its group. A vertex without a group stands alone.
     """
     members = Lookup(groups.toDF("id", "group").dropna(), ["id"])
-    arcs = members.join_both_ends(both_ways(_undirected(graph)), "left")
-    is_inside = (F.col("src") == F.col("dst")) | (F.col("src_group") == F.col("dst_group"))
-    sums = arcs.groupBy("src_group", F.when(F.isnull("src_group"), F.col("src"))).agg(
+    edges = members.join_both_ends(_undirected(graph), "left")
+    is_loop = F.col("src") == F.col("dst")
+    is_inside = is_loop | (F.col("src_group") == F.col("dst_group"))
+    ends = [F.expr(f"struct({end} AS id, {end}_group AS group)") for end in ("src", "dst")]
+    arcs = edges.select("*", F.inline(F.when(is_loop, F.array(ends[0])).otherwise(F.array(*ends))))
+    sums = arcs.groupBy("group", F.when(F.isnull("group"), F.col("id"))).agg(
         F.sum("weight").alias("volume"), or_zero(F.sum(F.when(is_inside, F.col("weight")))).alias("inside")
     )
     sums, seen = keep_and_measure(sums.select("volume", "inside"), F.sum("volume").alias("total"))
@@ -90,6 +105,7 @@ class _Level:
     """A graph whose vertices, each with its ``strength``, are ready to move."""
 
     vertices: DataFrame
+    arcs: DataFrame
     links: Links
     total: int
     resolution: float
@@ -101,10 +117,9 @@ class _Level:
             members: Where the vertices start; by default each alone.
         """
         alone = self.vertices.withColumn("community", F.col("id"))
-        start = alone if members is None else self.vertices.join(members, "id")
-        state = in_session(start, self.links.session)
+        state = self._start(alone if members is None else self.vertices.join(members, "id"))
         merit = F.sum(F.col("merit").cast("decimal(38, 0)")).cast("double").alias("merit")
-        measures = merit, F.count_if("restless").alias("n_restless")
+        measures = merit, F.sum("n_restless").alias("n_restless")
         merits, best, n_idle = [], state, 0
         for number in count():
             earlier = [state, best]
@@ -115,9 +130,19 @@ class _Level:
             discard(*(table for table in earlier if table is not best))
             n_idle = n_idle + 1 if gain < min_gain * self.total else 0
             if n_idle == _PATIENCE or not seen["n_restless"]:
-                found = in_session(best.selectExpr("id", "held AS community"), self.vertices.sparkSession)
+                found = in_session(self._held(best), self.vertices.sparkSession)
                 return materialize(found), (max(merits) - merits[0]) / self.total
 
+    def between(self, members: DataFrame) -> DataFrame:
+        """The arcs with ``src_community`` and ``dst_community``."""
+        return Lookup(members, ["id"]).join_both_ends(self.arcs)
+
+    def _start(self, members: DataFrame) -> DataFrame:
+        return in_session(members, self.links.session)
+
+    def _held(self, state: DataFrame) -> DataFrame:
+        return state.selectExpr("id", "held AS community")
+
     def _move(self, state: DataFrame, number: int) -> DataFrame:
         """Each vertex's next ``community``, the one that it ``held``, and its ``merit`` in that one.
 
@@ -132,9 +157,7 @@ class _Level:
             F.expr("max(dst_strength) AS strength"),
         )
         by_chance = f"{self.resolution / self.total!r}D * strength * (volume - IF(loop IS NULL, 0, strength))"
-        valued = offers.selectExpr(
-            "*", f"tie - {by_chance} AS value", "struct(volume, xxhash64(community), community) AS standing"
-        )
+        valued = offers.selectExpr("*", f"tie - {by_chance} AS value", "struct(volume, community) AS standing")
         choices = valued.groupBy("dst").agg(
             F.expr("max(struct(value, loop IS NOT NULL, standing)).standing AS wanted"),
             F.expr("max(IF(loop IS NULL, NULL, standing)) AS own"),
@@ -142,32 +165,75 @@ class _Level:
             F.expr("max(strength) AS strength"),
         )
         # Inside an array, the round's number stays out of the generated code, which is then compiled once.
-        moves = f"wanted > own OR pmod(xxhash64(dst, array({number})), 100) < {_DOWNHILL_PERCENT}"
-        return choices.selectExpr(
+        draw = F.arrow_udf(_draw, "long")("dst", F.array(F.lit(number)))
+        moves = f"wanted > own OR pmod(draw, 100) < {_DOWNHILL_PERCENT}"
+        return choices.withColumn("draw", draw).selectExpr(
             "dst AS id",
             "strength",
             "merit",
             f"IF({moves}, wanted.community, own.community) AS community",
             "own.community AS held",
-            "wanted != own AS restless",
+            "int(wanted != own) AS n_restless",
         )
 
 
+@dataclass(frozen=True)
+class _BlockLevel(_Level):
+    """The same as ``_Level``, on ``Neighbourhoods``."""
+
+    links: Neighbourhoods
+
+    def between(self, members: DataFrame) -> DataFrame:
+        return in_session(self.links.between(members), self.vertices.sparkSession)
+
+    def _start(self, members: DataFrame) -> DataFrame:
+        return self.links.pack(members)
+
+    def _held(self, state: DataFrame) -> DataFrame:
+        return self.links.held(state)
+
+    def _move(self, state: DataFrame, number: int) -> DataFrame:
+        return self.links.move(state, number, self.resolution / self.total, _DOWNHILL_PERCENT)
+
+
+def _hashed_vertices(graph: Graph) -> tuple[DataFrame, int]:
+    """Each ``id`` with its ``hash``, and the first salt under which no two of them collide."""
+    for salt in count():
+        vertices = materialize(graph.vertices.select("id", _hash(F.col("id"), salt).alias("hash")))
+        if vertices.repartition("hash").distinct().groupBy("hash").count().where("count > 1").isEmpty():
+            return vertices, salt
+        discard(vertices)
+
+
+def _hash(vertex: Column, salt: int) -> Column:
+    return F.xxhash64(F.lit(salt), F.to_json(F.array(vertex)), vertex) if salt else F.xxhash64(vertex)
+
+
+def _draw(hashes: pa.Array, numbers: pa.Array) -> pa.Array:
+    return pa.array(rehash(hashes.to_numpy(), numbers.flatten().to_numpy()))
+
+
 def _cluster(arcs: DataFrame, resolution: float, min_gain: float) -> DataFrame:
+    """``src`` and ``dst`` of the edges whose ends come to lie in the same community."""
     with _level(arcs, resolution) as finest:
         members, gain = finest.improve(None, min_gain)
-        merged = Lookup(members, ["id"])
-        while gain >= min_gain:
-            ends = [F.col(f"{end}_community").alias(end) for end in ("src", "dst")]
-            coarser = merged.join_both_ends(arcs).groupBy(*ends).agg(F.sum("weight").alias("weight"))
-            finer, arcs = arcs, materialize(coarser)
-            discard(finer)
-            with _level(arcs, resolution) as level:
+        coarser = _coarsened(finest, members) if gain >= min_gain else None
+        while (finer := coarser) is not None:
+            with _level(finer, resolution) as level:
                 groups, gain = level.improve(None, min_gain)
-            merged = Lookup(groups, ["id"])
-            regrouped = merged.join(members, ["community"], prefix="new_")
+                coarser = _coarsened(level, groups) if gain >= min_gain else None
+            discard(finer)
+            regrouped = Lookup(groups, ["id"]).join(members, ["community"], prefix="new_")
             members = materialize(regrouped.selectExpr("id", "new_community AS community"))
-        return finest.improve(members, min_gain)[0]
+        settled = finest.between(finest.improve(members, min_gain)[0]).where("src < dst")
+        inside = materialize(settled.where("src_community = dst_community").select("src", "dst"))
+    discard(arcs)
+    return inside
+
+
+def _coarsened(level: _Level, members: DataFrame) -> DataFrame:
+    ends = [F.col(f"{end}_community").alias(end) for end in ("src", "dst")]
+    return materialize(level.between(members).groupBy(*ends).agg(F.sum("weight").alias("weight")))
 
 
 @contextmanager
@@ -181,12 +247,17 @@ def _level(arcs: DataFrame, resolution: float) -> Iterator[_Level]:
     )
     sizes = F.sum("strength").alias("total"), F.sum("degree").alias("n_arcs"), F.max("degree").alias("most")
     vertices = Lookup(sums, ["id"], *sizes)
+    total, n_arcs, most = (vertices.measures[name] for name in ("total", "n_arcs", "most"))
+    strengths, tile_rows = vertices.table.select("id", "strength"), TILE_ROWS.get(arcs.sparkSession)
+    if n_arcs > _LEAST_FILL * tile_rows and most <= tile_rows:
+        with neighbourhoods(arcs, n_arcs) as blocks:
+            yield _BlockLevel(strengths, arcs, blocks, total, resolution)
+        return
     looped = arcs.where(~is_loop).union(vertices.table.select("id", "id", "loop"))
     edges = vertices.join_both_ends(looped).withColumnRenamed("src_degree", "out_degree")
-    total, n_arcs, most = (vertices.measures[name] for name in ("total", "n_arcs", "most"))
     edges = in_session(edges, loop_session(arcs.sparkSession, n_arcs))
     with packed_links(edges, ["weight", "dst_strength"], n_arcs, most) as links:
-        yield _Level(vertices.table.select("id", "strength"), links, total, resolution)
+        yield _Level(strengths, arcs, links, total, resolution)
 
 
 def _with_volumes(state: DataFrame) -> DataFrame:
@@ -203,5 +274,7 @@ def _with_volumes(state: DataFrame) -> DataFrame:
 
 def _undirected(graph: Graph) -> DataFrame:
     graph.require_single()
-    edges = graph.edges.select("src", "dst", "weight")
+    columns = ["src", "dst", "weight"]
+    # Handed on as they are, kept edges are not copied again before a join.
+    edges = graph.edges if graph.edges.columns == columns else graph.edges.select(*columns)
     return merge_edges(edges, directed=False) if graph.directed else edges
