@@ -1,14 +1,28 @@
 """What a step on tiles shuffles, and that shuffling less changes no score."""
 
+from unittest.mock import Mock
+
 import pytest
 
 import linkwalk
+from linkwalk.ranking import power
 from linkwalk.ranking.terrain import Terrain
+from linkwalk.runtime import lineage
 from linkwalk.runtime.session import TILE_ROWS, scoped_settings
 from tests import brute_force as plain
 from tests.compare import assert_rows
 from tests.samples import small_graph
 
+FAN = [*((0, n, 1.0 + n % 4) for n in range(1, 30)), *((n, n * n % 30, 1.0) for n in range(1, 30))]
+
+
+def shuffled_columns(plan):
+    """The column names of every shuffle in a physical plan, from the last one back."""
+    if plan.nodeName() == "Exchange":
+        yield set(plan.schema().fieldNames())
+    for at in range(plan.children().size()):
+        yield from shuffled_columns(plan.children().apply(at))
+
 
 def test_more_tiles_do_not_give_a_target_more_sums(spark):
     cores = spark.sparkContext.defaultParallelism
@@ -29,3 +43,14 @@ def test_extreme_weights_keep_their_shares(spark, unit):
         ranking = linkwalk.link_rank(small_graph(spark, links), max_iterations=2)
     moderate = plain.Network.of([(0, 1, 1.0), (0, 2, 3.0), *links[2:]])
     assert_rows(ranking.with_outcome(), plain.walk(moderate, limit=2).rows())
+
+
+def test_a_step_shuffles_only_its_sums_and_its_new_state(spark, monkeypatch):
+    monkeypatch.setattr(power, "keep_and_measure", keeping := Mock(wraps=lineage.keep_and_measure))
+    walks = {jump: linkwalk.Walk.named(jump, 0.85, 3) for jump in ("traditional", "in_degree_teleport")}
+    with scoped_settings(spark, {TILE_ROWS.key: 4}):
+        rankings = linkwalk.rank_many(small_graph(spark, FAN), walks)
+    for jump, ranking in rankings.items():
+        assert_rows(ranking.scores, plain.jump_model(plain.Network.of(FAN), jump, limit=3).scores.items())
+    new_state, sums = shuffled_columns(keeping.call_args.args[0]._jdf.queryExecution().executedPlan())
+    assert "figures" in new_state and "in_degree" not in sums
