@@ -121,7 +121,7 @@ class Tiles:
             for bundle, at in letters:
                 numbers = _array(targets[bundle], np.int32).astype(np.intp)
                 for name, inflow in inflows.items():
-                    np.add.at(inflow, numbers, _array(mail[name][at]))
+                    np.add.at(inflow, numbers, _from_planes(mail[name][at]))
             return _row(mail, update(own, inflows))
 
         values = [name for name in self.tiles.columns if name.partition("_")[2] in amounts.values()]
@@ -383,7 +383,7 @@ def _send(
         for name, value in amounts.items():
             sent = vectors[name].take(sources)
             sent *= values[value]
-            sums[name] = _binary(np.bincount(slots, sent))
+            sums[name] = _as_planes(np.bincount(slots, sent))
         yield pa.record_batch(sums)
 
 
@@ -521,6 +521,15 @@ def _array(cell: pa.BinaryScalar, kind: type = np.float64) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), kind)
 
 
+def _as_planes(doubles: np.ndarray) -> pa.Array:
+    """All first bytes, then all second ones and so on, in which order a shuffle can compress exponents."""
+    return _binary(doubles.view(np.uint8).reshape(-1, 8).T.ravel())
+
+
+def _from_planes(cell: pa.BinaryScalar) -> np.ndarray:
+    return np.stack(list(_array(cell, np.uint8).reshape(8, -1)), axis=1).view(np.float64).ravel()
+
+
 def _binary(array: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
     """The array's bytes, without copying them, as one value or as one between each two cuts."""
     offsets = pa.array((np.array([0, len(array)]) if cuts is None else cuts) * array.itemsize, pa.int32())

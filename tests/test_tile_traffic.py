@@ -2,10 +2,12 @@
 
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import linkwalk
-from linkwalk.ranking import power
+from linkwalk.ranking import power, tiles
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.runtime import lineage
 from linkwalk.runtime.session import TILE_ROWS, scoped_settings
@@ -54,3 +56,10 @@ def test_a_step_shuffles_only_its_sums_and_its_new_state(spark, monkeypatch):
         assert_rows(ranking.scores, plain.jump_model(plain.Network.of(FAN), jump, limit=3).scores.items())
     new_state, sums = shuffled_columns(keeping.call_args.args[0]._jdf.queryExecution().executedPlan())
     assert "figures" in new_state and "in_degree" not in sums
+
+
+def test_sums_travel_in_a_form_that_compresses_and_loses_no_bit():
+    sums = np.append(np.random.default_rng(1).lognormal(-18, 1, 20_000), [0.0, 5e-324, 1e308])
+    (letter,) = tiles._as_planes(sums)
+    assert tiles._from_planes(letter).tobytes() == sums.tobytes()
+    assert len(pa.compress(letter.as_py(), "lz4")) < 0.93 * len(pa.compress(sums.tobytes(), "lz4"))
