@@ -120,6 +120,8 @@ def rank_single(terrain: Terrain, study: Study) -> StudyTables:
     if study.normalize:
         rankings = {value: ranking.normalized() for value, ranking in rankings.items()}
     scores = stack({value: r.scores for value, r in rankings.items()}, study.parameter, study.kind)
+    # Storing the scores, sampling their ranges and sorting them would each unpack every run again.
+    scores = materialize(scores)
 
     spark, parameter = scores.sparkSession, f"{study.parameter} {study.kind}"
     steps = [(value, *step) for value, r in rankings.items() for step in r.steps]

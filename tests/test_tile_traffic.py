@@ -8,6 +8,7 @@ import pytest
 
 import linkwalk
 from linkwalk.ranking import power, tiles
+from linkwalk.ranking.collection import Study, run_study
 from linkwalk.ranking.terrain import Terrain
 from linkwalk.runtime import lineage
 from linkwalk.runtime.session import TILE_ROWS, scoped_settings
@@ -63,3 +64,12 @@ def test_sums_travel_in_a_form_that_compresses_and_loses_no_bit():
     (letter,) = tiles._as_planes(sums)
     assert tiles._from_planes(letter).tobytes() == sums.tobytes()
     assert len(pa.compress(letter.as_py(), "lz4")) < 0.93 * len(pa.compress(sums.tobytes(), "lz4"))
+
+
+def test_a_study_unpacks_its_scores_once_for_all_its_tables(spark):
+    study = Study("jump", "string", {"traditional": linkwalk.Walk(max_iterations=1)})
+    with scoped_settings(spark, {TILE_ROWS.key: 10}):
+        tables = run_study(small_graph(spark, FAN), study)
+    assert_rows(tables.scores.drop("jump"), plain.walk(plain.Network.of(FAN), limit=1).scores.items())
+    for table in (tables.scores, tables.summary):
+        assert "InArrow" not in table._jdf.queryExecution().executedPlan().toString()
