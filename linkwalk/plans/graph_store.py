@@ -2,14 +2,15 @@
 
 Merging, pruning and packing the links cost several shuffles of all edges; a ranking itself shuffles
 none. The store keeps the packed links bucketed and sorted by source, so a later job, in any
-session, starts with its first step.
+session, starts with its first step. A large graph's links are also kept as ``Stripes``, on which
+rankings and searches for depth shuffle far fewer sums.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from linkwalk.operators.prepare import drop_sinks
 from linkwalk.plans.inputs import GraphInput
 from linkwalk.ranking.links import Links, bucket_session, open_links
 from linkwalk.ranking.models import rank_many
+from linkwalk.ranking.stripes import Grid, Stripes, open_stripes, striped_tables
 from linkwalk.ranking.terrain import Paths, Terrain
 from linkwalk.ranking.walk import DAMPING, JUMP_MODELS, UNWEIGHTED, RankingError, Walk
 from linkwalk.runtime.session import local_table
@@ -60,10 +62,14 @@ class StoredGraph:
         """The stored links, in a session whose shuffles match their buckets."""
         return self._open(_CHANCES).cached()
 
+    def layout(self) -> AbstractContextManager[Links | Stripes]:
+        """The stored links for steps in which all vertices send: as stripes, if the store has them."""
+        return self._stripes(_CHANCES) or self.links()
+
     def paths(self) -> Paths:
         """The stored links whose given weight is positive, for a search."""
-        passable = self._open(["given"]).where_positive("given")
-        return Paths(self.vertices.select("id"), self.n_vertices, passable.cached())
+        passable = self._open(["given"]).where_positive("given").cached()
+        return Paths(self.vertices.select("id"), self.n_vertices, passable, self._stripes(["passable"]))
 
     def graph(self) -> Graph:
         """The prepared graph with its weights as they were given, for work other than ranking."""
@@ -79,6 +85,10 @@ class StoredGraph:
         session = bucket_session(self._version.spark, self._version.note["n_buckets"])
         return open_links(self._version, session, values)
 
+    def _stripes(self, values: Sequence[str]) -> AbstractContextManager[Stripes] | None:
+        grid = self._version.note.get("grid")
+        return grid and open_stripes(self._version, Grid(*grid), values)
+
 
 def prepare_store(source: GraphInput, folder: str, prune: bool = True) -> StoredGraph:
     """Store a graph ready for ranking, with its rejected rows, unless the store holds it already.
@@ -97,16 +107,23 @@ def prepare_store(source: GraphInput, folder: str, prune: bool = True) -> Stored
         if listed is not None:
             attributes = [name for name in listed.columns if name not in vertices.columns]
             vertices = vertices.join(listed.select("id", *attributes), "id", "left")
-        with terrain.links(also={"given": F.col("weight")}) as links:
+        grid = terrain.grid()
+        values = {name: F.col(name) for name in _CHANCES} | {"passable": F.col("given") > 0}
+        with (
+            terrain.links(also={"given": F.col("weight")}) as links,
+            striped_tables(links, terrain.vertices, grid, values) if grid else nullcontext({}) as stripes,
+        ):
             n_buckets = links.buckets.n_buckets
+            buckets = {"links": links.buckets, "vertices": Buckets(n_buckets, ["id"])}
             versions.save(
-                {**links.tables, "vertices": vertices, "quarantine": source.rejected},
-                buckets={"links": links.buckets, "vertices": Buckets(n_buckets, ["id"])},
+                {**links.tables, **stripes, "vertices": vertices, "quarantine": source.rejected},
+                buckets=buckets | (grid.buckets if grid else {}),
                 input=identity,
                 attributes=attributes,
                 n_vertices=terrain.n_vertices,
                 n_edges=terrain.n_edges,
                 n_buckets=n_buckets,
+                grid=grid,
             )
     stored = StoredGraph(spark, folder)
     logger.info("%s holds %d vertices and %d edges", folder, stored.n_vertices, stored.n_edges)
